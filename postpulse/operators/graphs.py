@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         nodes = checkpoint(_neighbourhoods(edges))
         if nodes.where("lower_neighbours > 0 AND neighbours > 1").isEmpty():
-            return edges.selectExpr("high AS node", "low AS component")
+            return nodes.selectExpr("node", "least AS component")
         edges = checkpoint(_small_star(checkpoint(_large_star(edges, nodes))))
 
 
