@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from postpulse.campaign import CANDIDATES
 from postpulse.functions.text import live_author, names, title_key
 from postpulse.functions.times import from_epoch
-from postpulse.operators.graphs import connected_components, page_rank
+from postpulse.operators.graphs import connected_components
+from postpulse.operators.page_rank import page_rank
 from postpulse.operators.scoring import Scorer
 from postpulse.storage.workspace import checkpoint
 
@@ -70,7 +71,7 @@ def _headline_links(posts: DataFrame, within_seconds: int) -> DataFrame:
     """Edges that connect the same authors as all close pairs would, but at most two per post.
 
     Time is cut into slots as long as the limit. All posts of a slot are close, so each links to
-    the slot's first author; two slots link if the last post of one is close to the next one's first.
+    the slot's first author; two slots link if one's last post is close to the next one's first.
     """
     slot = ["headline", "slot"]
     posts = posts.withColumn("slot", F.floor(F.col("created_utc") / within_seconds))
@@ -95,10 +96,9 @@ def _headline_links(posts: DataFrame, within_seconds: int) -> DataFrame:
 def reply_edges(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """How often (`weight`) each author `src` answered a post or comment of another, `dst`."""
     comments = checkpoint(comments.where(live_author("author").isNotNull()))
+    posts = posts.where(live_author("author").isNotNull())
     targets = comments.selectExpr("false AS is_post", "id AS target", "author AS dst").unionByName(
-        posts.select(
-            F.lit(True).alias("is_post"), F.col("id").alias("target"), live_author("author").alias("dst")
-        )
+        posts.selectExpr("true AS is_post", "id AS target", "author AS dst")
     )
     replies = comments.selectExpr(
         "parent_id IS NULL AS is_post", "coalesce(parent_id, post_id) AS target", "author AS src"

@@ -48,7 +48,7 @@ def daily_outliers(scored: DataFrame, start: Moment = REPORT_START) -> DataFrame
 
 
 def table_overview(stored: DataFrame, start: Moment = REPORT_START) -> DataFrame:
-    """Per community and keyword of a scored table: its shape, and its months and days after `start`."""
+    """Per community and keyword: the scored table's shape, months and days after `start`."""
 
     def listed(value: Column) -> Column:
         recent = F.when(F.col("timestamp") > instant(start), value)

@@ -14,6 +14,7 @@ from postpulse.operators.latest import latest_commits
 from postpulse.operators.ordered import with_earlier_max, with_previous
 from postpulse.operators.payloads import decode, with_topic_parts
 from postpulse.schemas import ARRIVAL_ORDER, GROUP_PARTITION_KEY, PARTITION_KEY
+from postpulse.storage.workspace import checkpoint
 
 # Watermarks to try, in seconds.
 WATERMARK_DELAYS = {"10_minutes": 600, "1_day": 86_400, "7_days": 604_800}
@@ -99,7 +100,7 @@ def late_messages(messages: DataFrame) -> DataFrame:
     )
     lag = F.greatest("earlier_max", "time") - F.col("time")
     return (
-        with_earlier_max(timed, ["topic"], ARRIVAL_ORDER, "time")
+        with_earlier_max(checkpoint(timed), ["topic"], ARRIVAL_ORDER, "time")
         .groupBy("topic")
         .agg(
             F.count("*").alias("messages"),
@@ -137,7 +138,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def fetch_throughput(
     runs: DataFrame, listings: DataFrame, keywords: Sequence[str] = CANDIDATES
 ) -> DataFrame:
-    """Per fetch run: the posts it listed, those naming a keyword, its latency and its throughput."""
+    """Per fetch run: the posts it listed, those naming a keyword, its latency and throughput."""
     listed = listings.groupBy("run_id").agg(
         F.count("*").alias("posts_fetched"),
         F.count_if(F.size(named_keywords("title", keywords)) > 0).alias("posts_matched"),

@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.numbers import TOLERANCE, ratio, sum_or_zero
 from postpulse.functions.text import title_key
-from postpulse.functions.times import from_epoch, micros_between
+from postpulse.functions.times import micros_between
 from postpulse.operators import ordered
 from postpulse.operators.scoring import Scorer
 from postpulse.schemas import FETCH_ORDER
+from postpulse.storage.workspace import checkpoint
 
 _MICROS_PER_HOUR = 3_600_000_000
 
 
 def newest_posts(posts: DataFrame, limit: int | None = None) -> DataFrame:
     """Each community's posts numbered from the newest: the first `limit` of them, or all."""
-    order = [F.desc("created_utc"), F.desc("id")]
+    order = ["created_utc", "id"]
     if limit is not None and limit <= ordered.PARTIAL_TOP_LIMIT:
-        listed = ordered.top_per_group(posts, ["community"], order, limit)
+        listed = ordered.top_per_group(posts, ["community"], [*map(F.desc, order)], limit)
     else:
-        age = -ordered.period_of(from_epoch("created_utc"))
-        listed = ordered.with_position(posts, ["community"], order, age)
+        listed = ordered.with_position_from_last(checkpoint(posts), ["community"], order)
         listed = listed if limit is None else listed.where(F.col("position") <= limit)
     return listed.select("community", "position", "id", "title", "created_utc", "num_comments")
 
@@ -54,16 +54,18 @@ def crossposts(posts: DataFrame) -> DataFrame:
 
 
 def engagement_growth(listings: DataFrame) -> DataFrame:
-    """Each sighting of a post but the first, with what changed since the one before."""
-    tracked = ["fetched_at", "score", "num_comments", "has_author"]
-    sightings = listings.withColumn("has_author", F.isnotnull("author"))
-    sightings = sightings.select("id", "run_id", *tracked).distinct()
+    """Each sighting of a post but the first, with what changed since the one before.
+
+    A repeated row sorts next to its original and is dropped there, which saves a shuffle.
+    """
+    tracked = [*FETCH_ORDER, "score", "num_comments", "has_author"]
+    sightings = listings.withColumn("has_author", F.isnotnull("author")).select("id", *tracked)
     before = F.col("previous")[0]
     hours = micros_between(before.fetched_at, "fetched_at") / _MICROS_PER_HOUR
     comment_gain = F.col("num_comments").cast("bigint") - before.num_comments
     return (
         ordered.with_previous(sightings, ["id"], FETCH_ORDER, tracked)
-        .where(before.isNotNull())
+        .where((before.fetched_at != F.col("fetched_at")) | (before.run_id != F.col("run_id")))
         .select(
             "id",
             "run_id",

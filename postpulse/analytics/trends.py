@@ -90,7 +90,7 @@ def shift_around(mentions: DataFrame, day: Moment = VOTE_DAY, days: int = 14) ->
 
 
 def weekly_tone(mentions: DataFrame) -> DataFrame:
-    """Per keyword and week: mentions by sign, and their mean tone plain and by votes and comments."""
+    """Per keyword and week: mentions by sign, and mean tone, plain and by votes and comments."""
     sentiment = F.col("sentiment")
     return (
         mentions.where(F.isnotnull("timestamp"))

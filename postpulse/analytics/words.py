@@ -8,6 +8,7 @@ from postpulse.functions.times import from_epoch, month_key, week_start
 from postpulse.operators.matching import match_terms
 from postpulse.operators.ordered import top_per_group
 from postpulse.operators.scoring import POLARITY_SCALE, Scorer
+from postpulse.storage.workspace import checkpoint
 
 
 def strongest_words(mentions: DataFrame, lexicon_entries: DataFrame, limit: int = 10) -> DataFrame:
@@ -29,14 +30,18 @@ def strongest_words(mentions: DataFrame, lexicon_entries: DataFrame, limit: int
 
 
 def trending_words(posts: DataFrame, limit: int = 20, min_posts: int = 5) -> DataFrame:
-    """Per week but the first, the title words whose number of posts grew most on the week before."""
-    weekly = posts.withColumn("week_start", week_start(from_epoch("created_utc")))
+    """Per week but the first, the title words whose posts grew most on the week before."""
+    # A title without words counts under a null word, since its week may be the first.
+    weekly = checkpoint(
+        posts.withColumn("week_start", week_start(from_epoch("created_utc")))
+        .withColumn("word", F.explode_outer(distinct_words("title")))
+        .groupBy("week_start", "word")
+        .agg(F.count("*").alias("posts"))
+    )
     first_week = weekly.select(F.min("week_start")).scalar()
     week_before = Window.partitionBy("word").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     rising = (
-        weekly.withColumn("word", F.explode(distinct_words("title")))
-        .groupBy("week_start", "word")
-        .agg(F.count("*").alias("posts"))
+        weekly.where(F.isnotnull("word"))
         .withColumn("previous_posts", F.coalesce(F.max("posts").over(week_before), F.lit(0)))
         .where((F.col("posts") >= min_posts) & (F.col("posts") > F.col("previous_posts")))
         .where(F.col("week_start") > first_week)
@@ -49,7 +54,7 @@ def trending_words(posts: DataFrame, limit: int = 20, min_posts: int = 5) -> Dat
 
 
 def term_mentions(posts: DataFrame, terms: DataFrame, scorer: Scorer) -> DataFrame:
-    """Per watched term and month: the posts whose title contains it, their spread and their tone."""
+    """Per watched term and month: the posts whose title contains it, their spread and tone."""
     monthly = posts.withColumn("month_key", month_key(from_epoch("created_utc")))
     return (
         match_terms(scorer.score(monthly, "title"), terms)

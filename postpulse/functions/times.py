@@ -12,6 +12,9 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 MONTH_FORMAT = "yyyy-MM"
 _TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
+# JSON options that keep microseconds, where Spark's default would cut times to milliseconds.
+EXACT_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 Moment = str | date
 
 

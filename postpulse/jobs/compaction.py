@@ -1,11 +1,14 @@
 """Rewrite the many small files that a stream leaves into few large ones."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.numbers import sum_or_zero
 from postpulse.operators.joins import broadcast_if_small, join_null_safe
 from postpulse.storage.scored import LAYOUT, ScoredTable
+from postpulse.storage.workspace import checkpoint
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -14,59 +17,75 @@ class CompactionMismatch(RuntimeError):
     """The new table does not hold the same rows as its source."""
 
 
-def compact(source: ScoredTable, root: str, target_bytes: int = TARGET_FILE_BYTES) -> ScoredTable:
-    """Copy the committed rows into a new table with the same schema and folders, and check it.
+@dataclass(frozen=True)
+class Compaction:
+    """A compacted table, with the `folder_profile` of its source and of itself."""
+
+    table: ScoredTable
+    before: DataFrame
+    after: DataFrame
+
+    def summary(self) -> DataFrame:
+        """Per community and keyword: what the new table holds, and the files before and after."""
+        summary = (
+            self.table.read()
+            .groupBy(*LAYOUT)
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.count_distinct("id").alias("distinct_posts"),
+                sum_or_zero("num_comments").alias("total_comments"),
+                F.sum("sentiment").alias("total_sentiment"),
+            )
+        )
+        for name, profile in {"files_before": self.before, "files_after": self.after}.items():
+            counts = profile.select(*LAYOUT, F.col("files").alias(name))
+            summary = join_null_safe(summary, counts, LAYOUT, "inner")
+        return summary
+
+    def verify(self) -> None:
+        """Raise `CompactionMismatch` unless each folder's row count and checksum were kept."""
+        old = self.before.selectExpr(*LAYOUT, "content AS old")
+        new = self.after.selectExpr(*LAYOUT, "content AS new")
+        if not join_null_safe(old, new, LAYOUT, "full").where("NOT old <=> new").isEmpty():
+            raise CompactionMismatch(f"{self.table.root} does not hold the rows of its source")
+
+
+def compact(source: ScoredTable, root: str, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+    """Copy the committed rows into a new table with the same schema and folders, and verify it.
 
     Each folder gets files of about `target_bytes`, never more than it had, and each file has a
     task of its own, so a large folder is written in parallel. The source is only read; stop its
     stream meanwhile.
-
-    Raises:
-        CompactionMismatch: The row counts or checksums of the two tables differ.
     """
-    target = ScoredTable(source.spark, root, source.positions, source.layout)
+    before = checkpoint(folder_profile(source))
     wanted = F.least("files", F.ceil(F.col("bytes") / target_bytes))
-    plan = broadcast_if_small(folder_sizes(source).select(*LAYOUT, wanted.alias("_files")))
-    tasks = max(plan.select(sum_or_zero("_files")).first()[0], 1)
+    tasks = max(before.select(sum_or_zero(wanted)).first()[0], 1)
+    plan = broadcast_if_small(before.select(*LAYOUT, wanted.alias("_files")))
     file_number = F.pmod(F.xxhash64("message_id", "id"), "_files")
     task = F.pmod(F.hash(*LAYOUT) + file_number, F.lit(tasks)).cast("int")
     rows = join_null_safe(source.read(), plan, LAYOUT, "inner")
-    target.create_as_partitioned(rows.repartitionById(tasks, task))
-    if _fingerprint(source) != _fingerprint(target):
-        raise CompactionMismatch(f"{root} does not hold the same rows as {source.root}")
-    return target
 
+    target = ScoredTable(source.spark, root, source.positions, source.layout)
+    target.create_as_partitioned(rows.repartitionById(tasks, task))
+    outcome = Compaction(target, before, checkpoint(folder_profile(target)))
+    outcome.verify()
+    return outcome
 
-def folder_sizes(table: ScoredTable) -> DataFrame:
-    """The number of committed data `files` and their `bytes`, per community and keyword."""
-    located = table.read(F.col("_metadata.file_path"), F.col("_metadata.file_size"))
-    return (
-        located.select(*LAYOUT, "file_path", "file_size")
-        .distinct()
-        .groupBy(*LAYOUT)
-        .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
-    )
 
+def folder_profile(table: ScoredTable) -> DataFrame:
+    """Per community and keyword: the committed data `files`, their `bytes` and their `content`.
 
-def compaction_summary(source: ScoredTable, compacted: ScoredTable) -> DataFrame:
-    """Per community and keyword: what the compacted table holds, and its files before and after."""
-    summary = (
-        compacted.read()
+    The content is the row count and a checksum of all columns, whatever the order of the rows.
+    """
+    row_hash = F.xxhash64(*table.generation(0).columns).cast("decimal(20, 0)")
+    return (
+        table.read(F.col("_metadata.file_path"), F.col("_metadata.file_size"))
+        .groupBy(*LAYOUT, "file_path", "file_size")
+        .agg(F.count("*").alias("n_rows"), F.sum(row_hash).alias("checksum"))
         .groupBy(*LAYOUT)
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("id").alias("distinct_posts"),
-            sum_or_zero("num_comments").alias("total_comments"),
-            F.sum("sentiment").alias("total_sentiment"),
+            F.count("*").alias("files"),
+            F.sum("file_size").alias("bytes"),
+            F.struct(F.sum("n_rows"), F.sum("checksum")).alias("content"),
         )
     )
-    for name, table in {"files_before": source, "files_after": compacted}.items():
-        counts = folder_sizes(table).select(*LAYOUT, F.col("files").alias(name))
-        summary = join_null_safe(summary, counts, LAYOUT, "inner")
-    return summary
-
-
-def _fingerprint(table: ScoredTable) -> tuple:
-    """The row count and a checksum over all columns that does not depend on the rows' order."""
-    rows = table.read().drop("generation")
-    return tuple(rows.select(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first())

@@ -13,12 +13,12 @@ from postpulse.schemas import MENTION_KEY
 from postpulse.storage.tables import KeyedTable
 
 _COUNTS = ("score", "num_comments")
+_SCHEMA = "keyword string, id string, action string, score int, num_comments int, as_of timestamp"
 
 
 def mention_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Each mention's counts `as_of` some time. `action` is what merging last did to the row."""
-    schema = "keyword string, id string, action string, score int, num_comments int, as_of timestamp"
-    return KeyedTable(spark, folder, schema, keys=MENTION_KEY)
+    return KeyedTable(spark, folder, _SCHEMA, keys=MENTION_KEY)
 
 
 def create_from_messages(messages: DataFrame, table: KeyedTable) -> None:

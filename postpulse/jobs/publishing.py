@@ -16,7 +16,7 @@ from postpulse.functions.topics import POLICY_TOPIC, RAW_TOPIC, post_topic
 from postpulse.operators.latest import latest_posts
 from postpulse.operators.matching import fan_out
 from postpulse.operators.payloads import decode_posts, encode_payload
-from postpulse.schemas import DELETED_AUTHOR
+from postpulse.schemas import DELETED_AUTHOR, MENTION_KEY
 from postpulse.sources.logs import ALL_POSTS, Destination, MessageLog
 
 logger = logging.getLogger(__name__)
@@ -145,12 +145,12 @@ def publish_unsent(
     The destination is searched as well as `earlier_logs`, so a second run sends nothing.
     """
     logs = (log.read(ALL_POSTS) for log in (destination, *earlier_logs))
-    sent = decode_posts(reduce(DataFrame.unionByName, logs), "id").select("keyword", "id").distinct()
+    sent = decode_posts(reduce(DataFrame.unionByName, logs), "id").select(*MENTION_KEY).distinct()
     details = ("community", "title", "selftext", "created_utc", "author", "score", "num_comments")
 
     def messages(sightings: DataFrame) -> DataFrame:
         mentions = fan_out(latest_posts(sightings, *details), keywords)
-        return candidate_messages(mentions.join(sent, ["keyword", "id"], "left_anti"))
+        return candidate_messages(mentions.join(sent, list(MENTION_KEY), "left_anti"))
 
     return _send(listings, messages, destination)
 
@@ -168,7 +168,11 @@ def _messages(posts: DataFrame, topic: Column, key_member: str | None = None) ->
     created = from_epoch("created_utc")
     key = F.col("keyword") if key_member else F.lit(None)
     payload = encode_payload(*PAYLOAD_MEMBERS, *([key.alias(key_member)] if key_member else []))
-    derived = {"timestamp": format_time(created), "month_key": month_key(created), "author": _author()}
+    derived = {
+        "timestamp": format_time(created),
+        "month_key": month_key(created),
+        "author": _author(),
+    }
     return posts.withColumns(derived).select(
         topic.alias("topic"), key.cast("binary").alias("msg_key"), payload.alias("msg_value")
     )

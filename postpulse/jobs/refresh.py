@@ -56,7 +56,7 @@ class IncrementalReport:
             self._update_report()
 
     def read(self) -> DataFrame:
-        """The report. `status` says whether the last change `added`, `recomputed` or `kept` a row."""
+        """The report. `status` says if the last change `added`, `recomputed` or `kept` a row."""
         is_recent = F.col("version") == self.report.last_version()
         status = F.when(is_recent, F.col("status")).otherwise("kept")
         return self.report.read().withColumn("status", status).drop("version")

@@ -27,7 +27,9 @@ class Evaluation:
         )
 
 
-def save_evaluation(test: DataFrame, metric: str, model: Column, baseline: Column, folder: str) -> Evaluation:
+def save_evaluation(
+    test: DataFrame, metric: str, model: Column, baseline: Column, folder: str
+) -> Evaluation:
     """Compute two aggregates over the test posts and write them as JSON to a new folder."""
     figures = test.select(
         F.lit(metric).alias("metric"),
@@ -41,9 +43,8 @@ def save_evaluation(test: DataFrame, metric: str, model: Column, baseline: Colum
 
 def split_by_time(training_end: Moment) -> Column:
     """`train` for posts created before the given time, else `test`: models face the future."""
-    return F.when(F.col("created_utc") < instant(training_end).cast("double"), "train").otherwise(
-        "test"
-    )
+    is_early = F.col("created_utc") < instant(training_end).cast("double")
+    return F.when(is_early, "train").otherwise("test")
 
 
 def ridge(rows: DataFrame, penalty: float, **settings) -> LinearRegression:

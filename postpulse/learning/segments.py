@@ -14,7 +14,7 @@ from postpulse.storage.workspace import checkpoint
 def author_stances(
     posts: DataFrame, scorer: Scorer, pair: Pair = CANDIDATES, min_posts: int = 3
 ) -> DataFrame:
-    """Per author with `min_posts` posts on one candidate alone: the first's share, and both tones."""
+    """Per author with `min_posts` single-candidate posts: the first's share, and both tones."""
     share = F.avg((F.col("keyword") == pair[0]).cast("int")).alias(f"{pair[0]}_share")
     return (
         scorer.score(naming_exactly_one(posts.where(F.isnotnull("author")), pair), "title")
@@ -32,5 +32,5 @@ def segment_authors(stances: DataFrame, segments: int = 4, seed: int = 1) -> Dat
     points = checkpoint(stances.withColumn("features", F.array(*measures)))
     if points.isEmpty():
         return points.drop("features").withColumn("segment", F.lit(0))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")

@@ -1,17 +1,18 @@
 """Suggest polarities for unknown words by spreading known ones through the titles they share."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.numbers import array_total
 from postpulse.functions.text import distinct_words
 from postpulse.operators.joins import BROADCAST_ROWS
-from postpulse.operators.scoring import POLARITY_SCALE
+from postpulse.operators.scoring import POLARITY_SCALE, Lexicon
 from postpulse.storage.workspace import checkpoint
 
 
 def spread_polarity(
     posts: DataFrame,
-    lexicon_entries: DataFrame,
+    lexicon: Lexicon,
     passes: int = 10,
     min_posts: int = 5,
     broadcast_rows: int = BROADCAST_ROWS,
@@ -19,34 +20,43 @@ def spread_polarity(
     """Each `word` outside the lexicon with at least `min_posts` `posts`, and its `polarity`.
 
     Unknown words start at 0. In each pass every title takes the mean of its distinct words, and
-    then every unknown word the mean of its titles. Known words never change, so their part of
-    each title is summed once beforehand. While the vocabulary is small enough to broadcast, the
-    uses of words stay partitioned by post, and a pass shuffles only one partial sum per word.
+    then every unknown word the mean of its titles. While the vocabulary is small enough to
+    broadcast, the titles stay where they are and a pass shuffles only partial sums per word.
+    Beyond that it is joined, and adaptive execution splits the common words.
     """
-    title = Window.partitionBy("id")
-    uses = checkpoint(
-        posts.select("id", F.explode(distinct_words("title")).alias("word"))
-        .join(lexicon_entries, "word", "left")
-        .withColumns(
-            {
-                "known": F.coalesce(F.sum("pol_i").over(title), F.lit(0)) / POLARITY_SCALE,
-                "length": F.count("*").over(title),
-            }
-        )
-        .where(F.isnull("pol_i"))
-        .drop("pol_i")
-    )
+    titles = checkpoint(_distinct_titles(posts, lexicon)).repartition("title")
+    uses = titles.withColumn("word", F.explode("unknown"))
     words = checkpoint(
-        uses.groupBy("word").agg(F.count("*").alias("posts"), F.lit(0.0).alias("polarity"))
+        uses.groupBy("word").agg(F.sum("copies").alias("posts"), F.lit(0.0).alias("polarity"))
     )
     is_small = words.count() <= broadcast_rows
-    uses = uses.repartition("id") if is_small else uses
-    title_mean = (F.col("known") + F.sum("polarity").over(title)) / F.col("length")
+    pull = F.col("copies") * (F.col("known") + F.col("learned")) / F.col("length")
     for _ in range(passes):
-        words = (
+        learned = (
             uses.join(F.broadcast(words) if is_small else checkpoint(words), "word")
-            .select("word", title_mean.alias("title_mean"))
+            .groupBy("title")
+            .agg(F.sum("polarity").alias("learned"))
+        )
+        words = (
+            titles.join(learned.hint("shuffle_hash"), "title")
+            .select("copies", pull.alias("pull"), F.explode("unknown").alias("word"))
             .groupBy("word")
-            .agg(F.count("*").alias("posts"), F.avg("title_mean").alias("polarity"))
+            .agg(F.sum("copies").alias("posts"), F.expr("sum(pull) / sum(copies) AS polarity"))
         )
     return words.where(F.col("posts") >= min_posts)
+
+
+def _distinct_titles(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """A numbered `title` per set of words, with its `copies`, `length` and `unknown` words.
+
+    The polarities of the `known` words never change, so they are summed once here.
+    """
+    word_sets = posts.groupBy(F.sort_array(distinct_words("title")).alias("words")).count()
+    looked_up = lexicon.with_values(word_sets, F.array_join("words", " "), "polarities")
+    return looked_up.select(
+        F.monotonically_increasing_id().alias("title"),
+        F.col("count").alias("copies"),
+        F.size("words").alias("length"),
+        (array_total(F.array_compact("polarities")) / POLARITY_SCALE).alias("known"),
+        F.filter("words", lambda _, at: F.col("polarities")[at].isNull()).alias("unknown"),
+    )

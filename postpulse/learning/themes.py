@@ -17,9 +17,14 @@ from postpulse.storage.workspace import checkpoint
 
 # The model has a weight per theme for this many of the most used words.
 VOCABULARY_SIZE = 20_000
-_MIN_POSTS = 5
+_MIN_HEADLINES = 5
 _LABEL_WORDS = 6
 
+# Online learning: in all, the updates read the headlines this many times, or more if they are few.
+_UPDATES = 20
+_EPOCHS = 3
+_MIN_HEADLINES_PER_UPDATE = 4000
+
 
 def assign_themes(
     posts: DataFrame,
@@ -34,19 +39,18 @@ def assign_themes(
     `tone_words` (a table with a column `word`) and words holding a known keyword. A title
     without any such word has no theme.
     """
-    titles = checkpoint(posts.withColumn("words", distinct_words("title")))
-    vocabulary = _subject_words(titles, tone_words, known_keywords)
+    titles = checkpoint(posts.withColumn("words", F.sort_array(distinct_words("title"))))
+    # Each headline teaches once, or a much repeated one would become a theme of its own.
+    headlines = checkpoint(titles.select("words").distinct())
+    vocabulary = _subject_words(headlines, tone_words, known_keywords)
     if not vocabulary:
-        return titles.selectExpr(*posts.columns, "int(NULL) AS theme", "string(NULL) AS theme_words")
-    encoded = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(titles)
-    model = LDA(
-        k=themes, seed=seed, maxIter=20, subsamplingRate=1.0, learningOffset=1.0, docConcentration=[0.1],
-        optimizeDocConcentration=False,
-    ).fit(encoded)
+        return posts.selectExpr("*", "int(NULL) AS theme", "string(NULL) AS theme_words")
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    model = _estimator(themes, headlines.count(), seed).fit(encoder.transform(headlines))
     labels = _labels(model.topicsMatrix().toArray(), vocabulary)
     best = F.array_max("shares")
     return (
-        model.transform(encoded)
+        model.transform(encoder.transform(titles))
         .withColumn("shares", vector_to_array(F.col("topicDistribution")))
         .withColumn("theme", F.when(best > 0, F.array_position("shares", best) - 1).cast("int"))
         .select(*posts.columns, "theme", F.get(F.lit(labels), "theme").alias("theme_words"))
@@ -56,7 +60,7 @@ def assign_themes(
 def sentiment_by_theme(
     themed: DataFrame, scorer: Scorer, keywords: Sequence[str] = CANDIDATES
 ) -> DataFrame:
-    """Per theme, null included, and candidate: posts, their tone and their share of the candidate's."""
+    """Per theme, null included, and candidate: posts, tone and share of the candidate's posts."""
     share = F.col("posts") / F.sum("posts").over(Window.partitionBy("keyword"))
     return (
         scorer.score(fan_out(themed, keywords), "title")
@@ -66,13 +70,28 @@ def sentiment_by_theme(
     )
 
 
+def _estimator(themes: int, headlines: int, seed: int) -> LDA:
+    per_update = max(_EPOCHS / _UPDATES, _MIN_HEADLINES_PER_UPDATE / headlines)
+    return LDA(
+        k=themes,
+        seed=seed,
+        maxIter=_UPDATES,
+        subsamplingRate=min(per_update, 1.0),
+        learningOffset=1.0,
+        # A title is short and mostly about one thing.
+        docConcentration=[0.05],
+        optimizeDocConcentration=False,
+    )
+
+
 def _subject_words(titles: DataFrame, tone_words: DataFrame, keywords: Sequence[str]) -> list[str]:
     stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
     most_used = (
         titles.select(F.explode("words").alias("word"))
         .groupBy("word")
         .count()
-        .where((F.col("count") >= _MIN_POSTS) & (F.size(named_keywords("word", keywords)) == 0))
+        .where(F.col("count") >= _MIN_HEADLINES)
+        .where(F.size(named_keywords("word", keywords)) == 0)
         .join(tone_words, "word", "left_anti")
         .orderBy(F.desc("count"), "word")
         .limit(VOCABULARY_SIZE)

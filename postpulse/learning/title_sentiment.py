@@ -46,6 +46,8 @@ def train_classifier(rated: DataFrame, folder: str) -> TitleClassifier:
         HashingTF(inputCol="_terms", outputCol="features", numFeatures=FEATURES),
         LogisticRegression(
             labelCol="class",
+            rawPredictionCol="",
+            probabilityCol="",
             regParam=_PENALTY / examples.count(),
             standardization=False,
             maxIter=40,

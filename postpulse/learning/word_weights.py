@@ -54,20 +54,20 @@ def _solve_as_vector(rated: DataFrame, vocabulary: DataFrame, penalty: float) ->
 
 def _solve_with_joins(rated: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
     """Conjugate gradients on the normal equations, preconditioned with their diagonal."""
-    uses = rated.select("id", F.explode("words").alias("word")).join(vocabulary, "word", "left_semi")
-    uses = checkpoint(uses)
+    uses = rated.select("id", F.explode("words").alias("word"))
+    uses = checkpoint(uses.join(vocabulary, "word", "left_semi"))
     residual, direction = F.col("residual"), F.col("direction")
-    scaled_residual = residual / (F.col("posts") + penalty)
+    scaled = residual / (F.col("posts") + penalty)
     state = vocabulary.selectExpr(
         "word", "posts", "0D AS weight", "double(label_total) AS residual", "0D AS direction"
     )
     previous_energy = float("inf")
     while True:
-        energy, squares = state.select(F.sum(residual * scaled_residual), F.sum(residual**2)).first()
+        energy, squares = state.select(F.sum(residual * scaled), F.sum(residual**2)).first()
         # No eigenvalue is below the penalty, so the residual's length bounds the error.
         if not squares or squares**0.5 <= _MAX_ERROR * penalty:
             return state
-        state = state.withColumn("direction", scaled_residual + energy / previous_energy * direction)
+        state = state.withColumn("direction", scaled + energy / previous_energy * direction)
         state = checkpoint(_with_product(state, uses, penalty))
         step = energy / state.select(F.sum(direction * F.col("product"))).first()[0]
         state = state.withColumns(

@@ -1,9 +1,12 @@
 """Order-dependent operators for groups too large for one task.
 
 A plain window sorts a whole group in one task, and one topic may hold a third of all messages.
-These operators cut each group into short periods, work within each period in parallel, and let
-only a few rows per period meet the rest of their group. What one task sees of a group is thus
-bounded by one period's traffic and by the calendar.
+These operators cut the rows, taken by group and order, into slices of similar size, work within
+each slice in parallel, and let only a few rows per slice meet the rest of their group. That holds
+however skewed the keys are and however many rows share one instant.
+
+The rows are read once to count them and once to place the cuts, so pass a table or a checkpoint
+rather than the outcome of a costly computation.
 """
 
 from collections.abc import Sequence
@@ -11,15 +14,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-PERIOD_SECONDS = 900
+from postpulse.functions.times import EXACT_JSON_TIMES
+
+# The cuts travel with the query plan. Even a trillion rows are then well divided.
+MAX_CUTS = 32_768
+_SLICES_PER_TASK = 16
 
 # Up to this many rows per group, Spark trims each task's rows before it shuffles them.
 PARTIAL_TOP_LIMIT = 1000
 
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+
+
+def slice_number(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A number that never falls as `columns` rise, and that divides `rows` about evenly.
+
+    The cuts are rows drawn at random. They decide only which task does what, never a result.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(tasks * _SLICES_PER_TASK, MAX_CUTS // 2)
+    place = F.struct(*columns)
+    drawn = rows.select(place.alias("cut")).sample(wanted / (rows.count() + wanted), seed=0)
+    listed = drawn.limit(MAX_CUTS).select(F.sort_array(F.collect_list("cut")).alias("cuts"))
+    text, size = listed.select(F.to_json("cuts", EXACT_JSON_TIMES), F.size("cuts")).first()
+    cuts = F.from_json(F.lit(text), listed.schema["cuts"].dataType, EXACT_JSON_TIMES)
+    steps = F.lit([2**power for power in reversed(range(max(size.bit_length(), 1)))])
+
+    def bisect(own: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step) <= own, passed + step).otherwise(passed)
 
-def period_of(time: str | Column) -> Column:
-    """The number of the period that a time falls in."""
-    return F.floor(F.unix_seconds(time) / PERIOD_SECONDS)
+        return F.aggregate(steps, F.lit(-1), advance)
+
+    # The array builds the row's place only once, and the coalesce spares joins a null check.
+    return F.coalesce(F.transform(F.array(place), bisect)[0], F.lit(-1))
 
 
 def with_previous(
@@ -31,27 +59,31 @@ def with_previous(
 ) -> DataFrame:
     """Add `previous`: an array of the `columns` of the `depth` rows before, the nearest first.
 
-    Elements are null where the group has no such row. `order` must be total within a group and
-    begin with a timestamp column.
+    Elements are null where the group has no such row. Rows that tie in `order` must be copies.
     """
 
     def previous(window: WindowSpec) -> Column:
-        return F.array(*(F.lag("_row", steps).over(window) for steps in range(1, depth + 1)))
+        earlier = (F.lag("_entry", steps).over(window) for steps in range(1, depth + 1))
+        own_group = F.col("_entry.group")
+        return F.array(*(F.when(entry.group == own_group, entry.values) for entry in earlier))
 
-    in_period = Window.partitionBy(*keys, "_period").orderBy(*order)
-    in_group = Window.partitionBy(*keys).orderBy(*order)
-    marked = rows.withColumns({"_period": period_of(order[0]), "_row": F.struct(*columns)})
-    marked = marked.withColumns(
+    in_slice = Window.partitionBy("_slice").orderBy(*keys, *order)
+    in_group = Window.partitionBy(*keys).orderBy("_slice", "_number")
+    marked = rows.withColumns(
         {
-            "previous": previous(in_period),
-            "_opens": F.row_number().over(in_period) <= depth,
-            "_closes": F.lead("_period", depth).over(in_period).isNull(),
+            "_slice": slice_number(rows, [*keys, *order]),
+            "_entry": F.struct(F.struct(*keys).alias("group"), F.struct(*columns).alias("values")),
+        }
+    ).withColumns(
+        {
+            "previous": previous(in_slice),
+            "_number": F.row_number().over(in_slice),
+            "_closes": F.lead("_slice", depth).over(in_slice).isNull(),
         }
     )
-    opening = (
-        marked.where("_opens OR _closes").withColumn("previous", previous(in_group)).where("_opens")
-    )
-    return marked.where("NOT _opens").unionByName(opening).select(*rows.columns, "previous")
+    opens = F.col("_number") <= depth
+    edges = marked.where(opens | F.col("_closes")).withColumn("previous", previous(in_group))
+    return marked.where(~opens).unionByName(edges.where(opens)).select(*rows.columns, "previous")
 
 
 def with_earlier_max(
@@ -59,24 +91,32 @@ def with_earlier_max(
 ) -> DataFrame:
     """Add `earlier_max`: the greatest `value` among all earlier rows of the group, or null.
 
-    `order` is as for `with_previous`. Keys must not be null.
+    `order` must be total within a group, and keys must not be null.
     """
-    before = (Window.unboundedPreceding, -1)
-    in_period = Window.partitionBy(*keys, "_period").orderBy(*order).rowsBetween(*before)
-    over_periods = Window.partitionBy(*keys).orderBy("_period").rowsBetween(*before)
-    local = (
-        rows.withColumn("_period", period_of(order[0]))
-        .where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-        .withColumn("_local", F.max(value).over(in_period))
-    )
-    carried = (
-        local.groupBy(*keys, "_period")
-        .agg(F.max(F.greatest("_local", value)).alias("_peak"))
-        .select(*keys, "_period", F.max("_peak").over(over_periods).alias("_carried"))
-    )
-    return local.join(carried, [*keys, "_period"]).select(
-        *rows.columns, F.greatest("_local", "_carried").alias("earlier_max")
-    )
+    part = [*keys, "_slice"]
+    sliced = rows.withColumn("_slice", slice_number(rows, [*keys, *order]))
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_EARLIER_ROWS)
+    carried = sliced.groupBy(*part).agg(F.max(F.max(value)).over(earlier_slices).alias("_carried"))
+    in_part = Window.partitionBy(*part).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
+    earlier_max = F.greatest("_carried", F.max(value).over(in_part))
+    return sliced.join(carried, part).select(*rows.columns, earlier_max.alias("earlier_max"))
+
+
+def with_position_from_last(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Number all rows of each group in `position`, giving 1 to the last in `order`.
+
+    `order` must be total within a group, and keys must not be null.
+    """
+    part = [*keys, "_slice"]
+    sliced = rows.withColumn("_slice", slice_number(rows, [*keys, *order]))
+    size = F.count("*")
+    from_here_on = F.sum(size).over(Window.partitionBy(*keys).orderBy(F.desc("_slice")))
+    later = sliced.groupBy(*part).agg((from_here_on - size).alias("_later"))
+    in_part = F.row_number().over(Window.partitionBy(*part).orderBy(*map(F.desc, order)))
+    position = (F.col("_later") + in_part).alias("position")
+    return sliced.join(later, part).select(*rows.columns, position)
 
 
 def top_per_group(
@@ -84,26 +124,6 @@ def top_per_group(
 ) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1 in `position`."""
     if limit > PARTIAL_TOP_LIMIT:
-        raise ValueError(f"limit must be at most {PARTIAL_TOP_LIMIT}; use with_position for more")
+        raise ValueError(f"limit must be at most {PARTIAL_TOP_LIMIT}")
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= limit)
-
-
-def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], period: Column
-) -> DataFrame:
-    """Number all rows of each group from 1 in `position`.
-
-    `period` must never fall as `order` proceeds. Keys must not be null.
-    """
-    periods = rows.withColumn("_period", period)
-    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_period"))
-    offsets = (
-        periods.groupBy(*keys, "_period")
-        .count()
-        .select(*keys, "_period", (so_far - F.col("count")).alias("_offset"))
-    )
-    in_period = F.row_number().over(Window.partitionBy(*keys, "_period").orderBy(*order))
-    return periods.join(offsets, [*keys, "_period"]).select(
-        *rows.columns, (F.col("_offset") + in_period).alias("position")
-    )

@@ -11,7 +11,6 @@ from postpulse.functions.text import or_empty, words
 from postpulse.storage.workspace import checkpoint
 
 INLINE_LIMIT = 200_000
-_WORDS_PER_BUCKET = 4
 
 
 class WordLookup:
@@ -39,10 +38,8 @@ class WordLookup:
 
     def _inline_values(self, text: ColumnOrName) -> Column:
         buckets = F.from_json(F.lit(json.dumps(self._buckets)), "array<map<string, int>>")
-        return F.transform(
-            words(text),
-            lambda word: buckets[(F.crc32(word) % len(self._buckets)).cast("int")][word],
-        )
+        count = len(self._buckets)
+        return F.transform(words(text), lambda word: buckets[F.crc32(word) % count][word])
 
     def _joined_values(self, rows: DataFrame, text: ColumnOrName, into: str) -> DataFrame:
         digest = F.sha2(or_empty(text), 256)
@@ -64,7 +61,7 @@ class WordLookup:
 
 def _hash_buckets(entries: dict[str, int]) -> list[dict[str, int]]:
     """Spread the entries over many tiny maps by CRC-32, because Spark scans a map key by key."""
-    buckets: list[dict[str, int]] = [{} for _ in range(len(entries) // _WORDS_PER_BUCKET + 1)]
+    buckets: list[dict[str, int]] = [{} for _ in range(len(entries) + 1)]
     for word, value in entries.items():
         buckets[zlib.crc32(word.encode()) % len(buckets)][word] = value
     return buckets

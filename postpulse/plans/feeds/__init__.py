@@ -1,8 +1,11 @@
 """Follow the feeds, and return the rows that their readers accepted."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.plans.forum import Forum
+from postpulse.sources.logs import EVERYTHING
 from postpulse.storage.workspace import new_folder
 from postpulse.streaming import feeds
 from postpulse.streaming.delivery import GroupDelivery
@@ -26,7 +29,8 @@ def stream_raw_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's text on one trimmed line."""
-    return _follow(Forum(spark, data_dir), "comment_messages", feeds.COMMENT_FEED)
+    whole_table = replace(feeds.COMMENT_FEED, subscription=EVERYTHING)
+    return _follow(Forum(spark, data_dir), "comment_messages", whole_table)
 
 
 def stream_title_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.plans.forum import Forum
+from postpulse.sources.logs import EVERYTHING
 from postpulse.storage.workspace import new_folder
 from postpulse.streaming import alerts, mentions, reactions, sessions
 from postpulse.streaming.sinks import AVAILABLE_NOW, wait_for
@@ -31,7 +32,7 @@ def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     forum = Forum(spark, data_dir)
     table = sessions.session_table(spark, new_folder(spark, "sessions"))
     for log in forum.replay("comment_messages"):
-        wait_for(sessions.start_sessions(log, forum.lexicon, table, AVAILABLE_NOW))
+        wait_for(sessions.start_sessions(log, forum.lexicon, table, AVAILABLE_NOW, EVERYTHING))
     return sessions.read_sessions(table)
 
 
@@ -40,7 +41,7 @@ def stream_early_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     forum = Forum(spark, data_dir)
     table = reactions.pair_table(spark, new_folder(spark, "early_comments"))
     for logs in zip(forum.replay("post_messages"), forum.replay("comment_messages"), strict=True):
-        wait_for(reactions.start_early_comments(*logs, table, AVAILABLE_NOW))
+        wait_for(reactions.start_early_comments(*logs, table, AVAILABLE_NOW, EVERYTHING))
     return reactions.read_pairs(table)
 
 

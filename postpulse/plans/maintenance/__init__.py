@@ -62,5 +62,4 @@ def compact_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     forum, scored = Forum(spark, data_dir), ScoredTable(spark, new_folder(spark, "scored"))
     for log in forum.replay("post_messages", periods=3):
         wait_for(start_scoring(log, forum.lexicon, scored, AVAILABLE_NOW))
-    compacted = compaction.compact(scored, new_folder(spark, "compacted"))
-    return compaction.compaction_summary(scored, compacted)
+    return compaction.compact(scored, new_folder(spark, "compacted")).summary()

@@ -28,7 +28,7 @@ def learned_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polarities for words that the lexicon lacks, from the known words that they appear with."""
     forum = Forum(spark, data_dir)
-    return spread_polarity(forum.posts("title"), forum.table("lexicon"))
+    return spread_polarity(forum.posts("title"), forum.lexicon)
 
 
 def learned_comment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,5 +50,6 @@ def learned_author_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_title_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes found in the titles, with each candidate's posts and sentiment per theme."""
     forum = Forum(spark, data_dir)
-    themed = themes.assign_themes(forum.posts("title"), forum.table("lexicon"))
+    polar, modifiers = (forum.table(name).select("word") for name in ("lexicon", "word_modifiers"))
+    themed = themes.assign_themes(forum.posts("title"), polar.union(modifiers))
     return themes.sentiment_by_theme(themed, forum.lexicon)

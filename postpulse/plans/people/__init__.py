@@ -15,7 +15,8 @@ def author_activity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coordinated_author_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that post the same headlines within ten minutes of each other."""
-    return authors.coordinated_groups(Forum(spark, data_dir).posts("author", "title", "created_utc"))
+    posts = Forum(spark, data_dir).posts("author", "title", "created_utc")
+    return authors.coordinated_groups(posts)
 
 
 def author_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from postpulse.streaming.sinks import AVAILABLE_NOW, wait_for
 
 
 def publish_candidate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A message per listed row and candidate in its title, on a topic per candidate and community."""
+    """A message per listed row and candidate in its title, routed by candidate and community."""
     topics = _new_topics(spark)
     listings = Forum(spark, data_dir).table("post_listings")
     publishing.publish_candidates(listings, topics, lines_folder=new_folder(spark, "mention_lines"))
@@ -49,8 +49,9 @@ def publish_unsent_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages for just those posts that a candidate's topics do not hold yet."""
     forum, topics = Forum(spark, data_dir), _new_topics(spark)
     publishing.publish_unsent(forum.table("post_listings"), topics, [forum.log("post_messages")])
-    sent = _read_back(topics, "id", "title", "timestamp", "num_comments")
-    return sent.selectExpr("msg_key AS keyword", "id", "topic", "title", "timestamp", "num_comments")
+    details = ("title", "timestamp", "num_comments")
+    sent = _read_back(topics, "id", *details)
+    return sent.selectExpr("msg_key AS keyword", "id", "topic", *details)
 
 
 def stream_publish_live_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def daily_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listings_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily report at the end of the whole chain: publish listings, score the stream, report."""
+    """The daily report by way of the whole chain: publish listings, score the stream, report."""
     forum, root = Forum(spark, data_dir), new_folder(spark, "chain")
     return reporting.report_from_listings(forum.table("post_listings"), forum.lexicon, root)
 

@@ -7,10 +7,9 @@ from postpulse.plans.forum import Forum
 from postpulse.schemas import POST_FIELDS
 from postpulse.sources.logs import Subscription
 from postpulse.storage.scored import ScoredTable
-from postpulse.storage.tables import BatchTable
 from postpulse.storage.workspace import new_folder
 from postpulse.streaming import scoring, totals
-from postpulse.streaming.progress import progress_table, record_progress
+from postpulse.streaming.progress import record_progress, scoring_progress_table
 from postpulse.streaming.sinks import AVAILABLE_NOW, wait_for
 
 _CONTENT = (*POST_FIELDS, "combined_text", "sentiment")
@@ -27,14 +26,13 @@ def stream_score_one_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored posts of all topics, from one table laid out by community and keyword."""
-    scored, _ = _score_all(Forum(spark, data_dir), periods=2)
+    scored = _score_all(Forum(spark, data_dir), periods=2)
     return scored.read().select("message_id", "community", "keyword", *_CONTENT)
 
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, duration, rate and bad messages for each batch of the scoring job."""
-    _, progress = _score_all(Forum(spark, data_dir), periods=3)
-    return progress.read()
+    return scoring_progress_table(_score_all(Forum(spark, data_dir), periods=3)).read()
 
 
 def stream_scores_with_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +45,9 @@ def stream_scores_with_daily_totals(spark: SparkSession, data_dir: str) -> DataF
     return totals.reconcile(daily.read(), scored.read())
 
 
-def _score_all(forum: Forum, periods: int) -> tuple[ScoredTable, BatchTable]:
+def _score_all(forum: Forum, periods: int) -> ScoredTable:
     scored = ScoredTable(forum.spark, new_folder(forum.spark, "scored"))
-    progress = progress_table(forum.spark, new_folder(forum.spark, "progress"))
+    progress = scoring_progress_table(scored)
     for log in forum.replay("post_messages", periods=periods):
         record_progress(scoring.start_scoring(log, forum.lexicon, scored, AVAILABLE_NOW), progress)
-    return scored, progress
+    return scored

@@ -34,7 +34,8 @@ def stream_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's sentiment over 24-hour windows that start every six hours."""
-    forum, table = Forum(spark, data_dir), windows.sliding_table(spark, new_folder(spark, "sliding"))
+    forum = Forum(spark, data_dir)
+    table = windows.sliding_table(spark, new_folder(spark, "sliding"))
     for log in forum.replay("post_messages"):
         wait_for(windows.start_sliding_sentiment(log, forum.lexicon, table, AVAILABLE_NOW))
     return table.read()

@@ -30,4 +30,5 @@ def engagement_weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFra
 def top_discussed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten posts with most comments per candidate and day."""
     forum = Forum(spark, data_dir)
-    return trends.most_discussed(forum.mentions("title", "timestamp", "num_comments"), forum.lexicon)
+    mentions = forum.mentions("title", "timestamp", "num_comments")
+    return trends.most_discussed(mentions, forum.lexicon)

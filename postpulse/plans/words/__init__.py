@@ -7,7 +7,7 @@ from postpulse.plans.forum import Forum
 
 
 def sentiment_driver_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per candidate and month, the ten words that lift the sentiment most and that lower it most."""
+    """Per candidate and month, the ten words that most lift, and most lower, the sentiment."""
     forum = Forum(spark, data_dir)
     return words.strongest_words(forum.mentions("title", "timestamp"), forum.table("lexicon"))
 

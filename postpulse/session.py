@@ -1,7 +1,7 @@
 """The Spark session and the settings that the library relies on."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,8 +40,12 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `REQUIRED_SETTINGS`. Every source does so, hence any session can be passed in."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply `REQUIRED_SETTINGS`. Every source does so, hence any session can be passed in.
+
+    A local session also gets defaults that suit one machine, where the user has set nothing.
+    """
+    defaults = _unset(spark, _local_defaults(spark)) if is_local(spark) else {}
+    for name, value in {**defaults, **REQUIRED_SETTINGS}.items():
         spark.conf.set(name, value)
     return spark
 
@@ -52,13 +56,33 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of `settings` that the user has not set."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` to the session for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Like `temporary_settings`, for just those of `settings` that the user has not set."""
+    return temporary_settings(spark, _unset(spark, settings))
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+def _local_defaults(spark: SparkSession) -> dict[str, str]:
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Local files open cheaply. At the default cost, a busy topic's files all go to one task.
+        "spark.sql.files.openCostInBytes": "128k",
+    }

@@ -4,12 +4,10 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.functions.times import EXACT_JSON_TIMES
 from postpulse.session import configure
 from postpulse.storage import files
 
-# Spark's default would cut times in JSON lines to milliseconds.
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
 
 def read_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
@@ -42,4 +40,4 @@ def stream_files(
 
 def land_json_lines(rows: DataFrame, folder: str) -> None:
     """Add the rows to a folder as JSON lines, the form in which a fetcher delivers listings."""
-    rows.write.mode("append").options(**_JSON_OPTIONS).json(folder)
+    rows.write.mode("append").options(**EXACT_JSON_TIMES).json(folder)

@@ -26,7 +26,7 @@ def from_records(records: DataFrame) -> DataFrame:
 
 def to_records(messages: DataFrame) -> DataFrame:
     """Messages as the columns that the Kafka sink expects."""
-    return messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value")
 
 
 class KafkaLog:

@@ -33,7 +33,8 @@ class ScreenedTable(AppendTable):
 
     def accepted(self) -> DataFrame:
         """The `message_id` and the typed columns of each sound message."""
-        return self.read().where("outcome = 'accepted'").select("message_id", *self.accepted_columns)
+        sound = self.read().where("outcome = 'accepted'")
+        return sound.select("message_id", *self.accepted_columns)
 
     def rejected(self) -> DataFrame:
         """Each rejected message as it came, with its log position and the `reason`."""

@@ -29,10 +29,9 @@ def negative_streaks(polar: DataFrame, length: int) -> DataFrame:
     streak = F.concat(F.array("sentiment"), F.slice("previous.sentiment", 1, length - 1))
     before_streak = F.coalesce(F.col("previous.sentiment")[length - 1], F.lit(1.0))
     total = F.aggregate(streak, F.lit(0.0), lambda so_far, value: so_far + value)
+    first = F.concat(F.array("message_id"), "previous.message_id")[length - 1]
     return rows.where(F.forall(streak, lambda value: value < 0) & (before_streak > 0)).select(
-        *polar.columns,
-        F.concat(F.array("message_id"), "previous.message_id")[length - 1].alias("first_message_id"),
-        (total / length).alias("mean_sentiment"),
+        *polar.columns, first.alias("first_message_id"), (total / length).alias("mean_sentiment")
     )
 
 

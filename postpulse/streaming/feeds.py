@@ -117,7 +117,7 @@ def read_feed(messages: DataFrame, feed: Feed) -> DataFrame:
 
 
 def feed_table(spark: SparkSession, root: str, feed: Feed) -> ScreenedTable:
-    """A reader's output below `root`. Each group name has its own folder and so its own position."""
+    """A reader's output below `root`. Each group name has its own folder and position."""
     group = feed.subscription.group
     return ScreenedTable(spark, f"{root}/{group}" if group else root, feed.schema)
 

@@ -4,10 +4,10 @@ import logging
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from postpulse.storage.scored import ScoredTable
 from postpulse.storage.tables import BatchTable
 from postpulse.streaming.scoring import QUALITY_METRICS
 
@@ -19,9 +19,10 @@ PROGRESS_SCHEMA = (
 )
 
 
-def progress_table(spark: SparkSession, folder: str) -> BatchTable:
-    """A row per batch of one query, across its restarts."""
-    return BatchTable(spark, folder, PROGRESS_SCHEMA)
+def scoring_progress_table(scored: ScoredTable) -> BatchTable:
+    """A row per batch of the job that fills the table's newest generation, across its restarts."""
+    folder = scored.generation(scored.last_generation()).folder
+    return BatchTable(scored.spark, f"{folder}/_progress", PROGRESS_SCHEMA)
 
 
 def record_progress(query: StreamingQuery, table: BatchTable, poll_seconds: float = 5) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators.payloads import decode, decode_posts
-from postpulse.sources.logs import ALL_COMMENTS, ALL_POSTS, MessageLog
+from postpulse.sources.logs import ALL_COMMENTS, ALL_POSTS, MessageLog, Subscription
 from postpulse.storage.tables import BatchTable
 from postpulse.streaming.mentions import first_seen
 from postpulse.streaming.sinks import for_each_batch
@@ -58,6 +58,7 @@ def start_early_comments(
     comment_log: MessageLog,
     table: BatchTable,
     trigger: str | None = None,
+    comment_topics: Subscription = ALL_COMMENTS,
     within_seconds: int = 3600,
 ) -> StreamingQuery:
     """Append each pair as soon as both its messages have arrived, be it months apart."""
@@ -65,7 +66,7 @@ def start_early_comments(
         raise ValueError(f"within_seconds must lie between 1 and {_PERIOD_SECONDS}")
     posts = decode_posts(post_log.stream(ALL_POSTS, table.checkpoint), "id", "created_utc")
     comments = decode(
-        comment_log.stream(ALL_COMMENTS, table.checkpoint), "id", "post_id", "created_utc"
+        comment_log.stream(comment_topics, table.checkpoint), "id", "post_id", "created_utc"
     )
     events = (
         posts.selectExpr("keyword", "id AS post_id", "created_utc AS time")

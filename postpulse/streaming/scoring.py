@@ -1,6 +1,7 @@
 """The scoring job: follow post topics, score each message and append it to the scored table."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,7 +80,8 @@ def recover(
     part = table.generation(number)
     if not checkpoint_matches(part, part.checkpoint):
         files.make_folder(table.spark, table.generation(number + 1).folder)
-    wait_for(start_scoring(log, scorer, table, AVAILABLE_NOW, subscription, text_fields))
+    whole_log = replace(subscription, start="earliest")
+    wait_for(start_scoring(log, scorer, table, AVAILABLE_NOW, whole_log, text_fields))
     files.touch(table.spark, _caught_up_marker(table))
 
 

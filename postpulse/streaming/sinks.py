@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from postpulse.session import default_settings, is_local
+from postpulse.session import default_settings
 from postpulse.storage import files
 from postpulse.storage.tables import AppendTable, BatchTable, KeyedTable, last_numbered_file
 
@@ -67,8 +67,6 @@ def start_query(
     }
     if files.scheme(spark, checkpoint) == "file":
         settings.update(_PLAIN_RENAMES)
-    if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()
 

@@ -17,7 +17,7 @@ from postpulse.sources.logs import ALL_POSTS, MessageLog, Subscription
 from postpulse.storage.scored import ScoredTable
 from postpulse.storage.tables import KeyedTable
 from postpulse.streaming.scoring import WATERMARK, start_scoring
-from postpulse.streaming.sinks import wait_for, write_changes, write_complete
+from postpulse.streaming.sinks import print_changes, wait_for, write_changes, write_complete
 
 
 def monthly_totals(messages: DataFrame, scorer: Scorer, keys: Sequence[str]) -> DataFrame:
@@ -55,6 +55,19 @@ def start_monthly_totals(
     return write_changes(totals, table, trigger)
 
 
+def print_monthly_totals(
+    log: MessageLog,
+    scorer: Scorer,
+    table: KeyedTable,
+    trigger: str | None = None,
+    subscription: Subscription = ALL_POSTS,
+) -> StreamingQuery:
+    """Show the changed months on the console. Only a checkpoint is kept, beside the table's."""
+    checkpoint = f"{table.checkpoint}_console"
+    totals = monthly_totals(log.stream(subscription, checkpoint), scorer, table.keys)
+    return print_changes(totals, checkpoint, trigger)
+
+
 def daily_activity(messages: DataFrame) -> DataFrame:
     """Messages and comments per community, keyword and day. No readable time is a null day."""
     return (

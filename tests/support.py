@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -59,6 +60,17 @@ def listing(post_id: str, title: str | None, **columns) -> dict:
     return {"id": post_id, "title": title, "author": "ana", **usual, **columns}
 
 
+def words_of(text: str | None) -> list[str]:
+    """A text's words, found without Spark."""
+    return regex.findall(r"\p{L}+", (text or "").lower())
+
+
+def sentiment_of(text: str | None) -> float:
+    """A text's sentiment under `LEXICON`, computed without Spark."""
+    hits = [LEXICON[word] for word in words_of(text) if word in LEXICON]
+    return sum(hits) / len(hits) / 10_000 if hits else 0.0
+
+
 def arrow_table(rows: Iterable[dict | tuple], schema: str) -> pa.Table:
     """Rows given as dicts, whose missing columns are null, or as tuples."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -71,6 +83,14 @@ def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> Dat
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
+    """Write all tables of a forum into a folder. Those that are not given are empty."""
+    for name, schema in TABLE_SCHEMAS.items():
+        table = arrow_table(tables.get(name, ()), schema.replace(" timestamp", " timestamp_ntz"))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, of all columns or of those named."""
     return sorted(map(tuple, result.select(*columns or "*").collect()), key=_sort_key)
@@ -106,6 +126,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def assert_matches_sql(columns: list[str], rows: list[Sequence], sql: str, data_dir: str) -> None:
+    """The columns and rows are those that DuckDB computes from the tables in the folder."""
+    with connect(data_dir) as database:
+        expected = database.sql(sql)
+        assert columns == expected.columns
+        assert_same_rows(rows, expected.fetchall())
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order. Floats may differ by rounding noise."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
