@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.analytics.daily import dated_after
-from postpulse.campaign import CANDIDATES, POLICIES, REPORT_START
+from postpulse.campaign import CANDIDATES, POLICIES, REPORT_START, Pair
 from postpulse.functions.numbers import TOLERANCE, mean_where, sum_or_zero
 from postpulse.functions.text import named_keywords
 from postpulse.functions.times import Moment, from_epoch, month_key
 from postpulse.operators.matching import fan_out, naming_exactly_one
 from postpulse.operators.scoring import Scorer
 
-Pair = tuple[str, str]
-
 # The group of a community that is unknown or has none.
 OTHER_GROUP = "other"
 

@@ -1,20 +1,17 @@
-"""Finer ways to score a post, and checks of how well the lexicon does."""
+"""Finer ways to score a post, and how much of the titles the lexicon covers."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.campaign import CANDIDATES
-from postpulse.functions.numbers import array_total, sign
+from postpulse.functions.numbers import array_total
 from postpulse.functions.text import is_blank, joined_text, named_keywords, words
 from postpulse.functions.times import from_epoch, month_key
 from postpulse.operators.scoring import POLARITY_SCALE, Lexicon, Scorer, mean_polarity
 from postpulse.operators.word_lookup import WordLookup
 
-LABELS = (-1, 0, 1)
-
 
 def title_and_body(
     posts: DataFrame, scorer: Scorer, title: str = "title", body: str = "selftext"
@@ -130,30 +127,3 @@ def lexicon_coverage(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
         F.sum("words").alias("words"),
         F.sum("hits").alias("lexicon_hits"),
     )
-
-
-def post_labels(ratings: DataFrame) -> DataFrame:
-    """Each rated post's `id` and `label`: the sign of the sum of its ratings."""
-    return (
-        ratings.where(F.isnotnull("label"))
-        .groupBy(F.col("post_id").alias("id"))
-        .agg(sign(F.sum("label")).alias("label"))
-    )
-
-
-def confusion_matrix(posts: DataFrame, ratings: DataFrame, scorer: Scorer) -> DataFrame:
-    """All nine cells of people's `label` against the sign that the scorer `predicted`."""
-
-    def cell(label: int, predicted: int) -> Column:
-        has_label = F.col("label") == label
-        in_cell = F.count_if(has_label & (sign("sentiment") == predicted))
-        return F.struct(
-            F.lit(label).alias("label"),
-            F.lit(predicted).alias("predicted"),
-            in_cell.alias("posts"),
-            F.try_divide(in_cell, F.count_if(has_label)).alias("share_of_label"),
-        )
-
-    rated = scorer.score(posts.join(post_labels(ratings), "id"), "title")
-    cells = F.array(*(cell(*pair) for pair in product(LABELS, LABELS)))
-    return rated.agg(cells.alias("cells")).select(F.inline("cells"))

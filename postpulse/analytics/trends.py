@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postpulse.analytics.daily import dated_after
 from postpulse.campaign import REPORT_START, VOTE_DAY
-from postpulse.functions.numbers import TOLERANCE, mean_where, ratio, weighted_mean
+from postpulse.functions.numbers import TOLERANCE, mean_where, ratio, sum_or_zero, weighted_mean
 from postpulse.functions.times import Moment, instant, week_start
 from postpulse.operators.ordered import top_per_group
 from postpulse.operators.scoring import Scorer
@@ -124,3 +124,63 @@ def most_discussed(mentions: DataFrame, scorer: Scorer, limit: int = 10) -> Data
         "sentiment",
         ratio(F.col("num_comments"), F.col("day_comments")).alias("share_of_day"),
     )
+
+
+def monthly_changes(scored: DataFrame) -> DataFrame:
+    """Per community, keyword and month of `timestamp`: totals, and the change on the month before.
+
+    After a month without messages, the change in tone is null.
+    """
+    months = F.year("month") * 12 + F.month("month")
+    month_before = Window.partitionBy("community", "keyword").orderBy(months).rangeBetween(-1, -1)
+    entries_before = F.coalesce(F.max("total_entries").over(month_before), F.lit(0))
+    tone_before = F.max("mean_sentiment").over(month_before)
+    return (
+        dated_after(scored, None)
+        .groupBy("community", "keyword", F.trunc("date", "month").alias("month"))
+        .agg(
+            F.count("*").alias("total_entries"),
+            sum_or_zero("num_comments").alias("total_comments"),
+            F.sum("sentiment").alias("total_sentiment"),
+            F.avg("sentiment").alias("mean_sentiment"),
+        )
+        .withColumns(
+            {
+                "entries_change": F.col("total_entries") - entries_before,
+                "sentiment_change": F.col("mean_sentiment") - tone_before,
+            }
+        )
+    )
+
+
+def turning_points(mentions: DataFrame, min_mentions: int = 10) -> DataFrame:
+    """Per community and keyword, the day from which on the tone differs most clearly from before.
+
+    `strength` is the difference of the two means times the root of their effective sample size,
+    the statistic of binary segmentation. Both sides need `min_mentions`; ties go to the first day.
+    """
+    series = ["community", "keyword"]
+    by_date = Window.partitionBy(*series).orderBy("date")
+    sides = {
+        "before": by_date.rowsBetween(Window.unboundedPreceding, -1),
+        "after": Window.partitionBy(*series).orderBy(F.desc("date")),
+    }
+    counts = {side: F.sum("mentions").over(window) for side, window in sides.items()}
+    means = {side: F.sum("total").over(window) / counts[side] for side, window in sides.items()}
+    error = F.sqrt(1 / counts["before"] + 1 / counts["after"])
+    splits = (
+        dated_after(mentions, None)
+        .groupBy(*series, "date")
+        .agg(F.count("*").alias("mentions"), F.sum("sentiment").alias("total"))
+        .select(
+            *series,
+            "date",
+            *(count.alias(f"mentions_{side}") for side, count in counts.items()),
+            *(mean.alias(f"sentiment_{side}") for side, mean in means.items()),
+            (F.abs(means["after"] - means["before"]) / error).alias("strength"),
+        )
+        .where(F.col("mentions_before") >= min_mentions)
+        .where(F.col("mentions_after") >= min_mentions)
+    )
+    clearest = [F.round("strength", 9).desc(), F.asc("date")]
+    return top_per_group(splits, series, clearest, 1).drop("position")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import distinct_words, words
+from postpulse.campaign import CANDIDATES, Pair
+from postpulse.functions.text import distinct_words, named_keywords, words
 from postpulse.functions.times import from_epoch, month_key, week_start
-from postpulse.operators.matching import match_terms
+from postpulse.operators.matching import match_terms, naming_exactly_one
 from postpulse.operators.ordered import top_per_group
 from postpulse.operators.scoring import POLARITY_SCALE, Scorer
 from postpulse.storage.workspace import checkpoint
@@ -65,3 +66,39 @@ def term_mentions(posts: DataFrame, terms: DataFrame, scorer: Scorer) -> DataFra
             F.avg("sentiment").alias("mean_sentiment"),
         )
     )
+
+
+def distinctive_words(posts: DataFrame, pair: Pair = CANDIDATES, limit: int = 25) -> DataFrame:
+    """For each of two candidates, the words that most set their titles apart from the other's.
+
+    `z_score` is the log odds ratio of a title having the word, over its standard error, with half
+    a post added to each of the four counts. Titles that name both, and the names, are left out.
+    """
+    # Every title also counts under the empty word, which gives the totals in the same pass.
+    counts = checkpoint(
+        naming_exactly_one(posts, pair)
+        .withColumn("word", F.explode(F.array_append(distinct_words("title"), "")))
+        .groupBy("word")
+        .agg(F.array(*(F.count_if(F.col("keyword") == name) for name in pair)).alias("uses"))
+    )
+    totals = counts.where("word = ''").select("uses").scalar()
+    having = [F.col("uses")[side] + 0.5 for side in (0, 1)]
+    lacking = [F.col("totals")[side] - F.col("uses")[side] + 0.5 for side in (0, 1)]
+    log_ratio = F.log((having[0] * lacking[1]) / (having[1] * lacking[0]))
+    lean = log_ratio / F.sqrt(sum(1 / count for count in having + lacking))
+    side = (F.col("lean") < 0).cast("int")
+    leaning = (
+        counts.where((F.col("word") != "") & (F.size(named_keywords("word", pair)) == 0))
+        .withColumn("totals", totals)
+        .withColumn("lean", lean)
+        .where("lean != 0")
+        .select(
+            F.lit(list(pair))[side].alias("keyword"),
+            "word",
+            F.col("uses")[side].alias("posts"),
+            F.col("uses")[1 - side].alias("rival_posts"),
+            F.abs("lean").alias("z_score"),
+        )
+    )
+    order = [F.round("z_score", 9).desc(), F.asc("word")]
+    return top_per_group(leaning, ["keyword"], order, limit)

@@ -1,5 +1,8 @@
 """The election that is followed by default. Every job also takes these values as arguments."""
 
+# Two candidates to compare.
+Pair = tuple[str, str]
+
 # Keywords looked for in post titles.
 CANDIDATES = ("velmor", "drask")
 POLICIES = ("economy", "healthcare", "education", "tax")

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from postpulse.cli import options
 from postpulse.cli.options import command, load_scorer, open_log, option, subscription
 from postpulse.jobs.publishing import start_publishing
+from postpulse.jobs.quarantine import quarantine_table, start_quarantine
 from postpulse.schemas import LISTING_SCHEMA, TABLE_SCHEMAS
 from postpulse.sources.files import read_files, stream_files
 from postpulse.storage.scored import ScoredTable
@@ -176,6 +177,13 @@ def follow_feed(spark: SparkSession, args: Namespace) -> None:
     wait_for(start(log, feed, feeds.feed_table(spark, args.out, feed), args.trigger))
 
 
+@command("quarantine-live", *_POSTS)
+def quarantine_live(spark: SparkSession, args: Namespace) -> None:
+    """Validate post messages as they arrive, setting the faulty ones aside with a reason."""
+    log, table = open_log(spark, args.log), quarantine_table(spark, args.out)
+    wait_for(start_quarantine(log, table, args.trigger, subscription(args)))
+
+
 @command("archive", *_POSTS)
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Store messages unchanged, as an archive that every command can read as its log."""
@@ -209,6 +217,7 @@ COMMANDS = (
     author_sessions,
     early_comments,
     follow_feed,
+    quarantine_live,
     archive,
     take_over,
 )

@@ -1,11 +1,14 @@
 """Validate post messages, pass the sound ones on as typed rows and set the others aside."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators.payloads import decode_posts
 from postpulse.schemas import POST_FIELDS, TYPED_POST_SCHEMA
+from postpulse.sources.logs import ALL_POSTS, MessageLog, Subscription
 from postpulse.storage.screened import ScreenedTable
+from postpulse.streaming.sinks import append_to
 
 
 def validate(messages: DataFrame) -> DataFrame:
@@ -29,3 +32,21 @@ def quarantine(messages: DataFrame, table: ScreenedTable) -> None:
     """Write every message to a new table, as accepted or as rejected."""
     rows = table.arrange(validate(messages))
     rows.write.partitionBy(table.partition_by).parquet(table.folder)
+
+
+def start_quarantine(
+    log: MessageLog,
+    table: ScreenedTable,
+    trigger: str | None = None,
+    subscription: Subscription = ALL_POSTS,
+) -> StreamingQuery:
+    """Like `quarantine`, continuously, with each message written exactly once."""
+    messages = log.stream(subscription, table.checkpoint)
+    return append_to(table.arrange(validate(messages)), table, trigger)
+
+
+def rejection_rates(table: ScreenedTable) -> DataFrame:
+    """Per topic and `reason`: the rejected messages and their share of the topic."""
+    share = F.col("messages") / F.sum("messages").over(Window.partitionBy("topic"))
+    counts = table.read().groupBy("topic", "reason").agg(F.count("*").alias("messages"))
+    return counts.withColumn("share_of_topic", share).where(F.isnotnull("reason"))

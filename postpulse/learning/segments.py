@@ -1,11 +1,12 @@
 """Cluster authors into camps by which candidate they post about, and in what tone."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.analytics.candidates import Pair, sentiment_by_keyword
-from postpulse.campaign import CANDIDATES
+from postpulse.analytics.candidates import sentiment_by_keyword
+from postpulse.campaign import CANDIDATES, Pair
 from postpulse.operators.matching import naming_exactly_one
 from postpulse.operators.scoring import Scorer
 from postpulse.storage.workspace import checkpoint
@@ -29,7 +30,7 @@ def author_stances(
 def segment_authors(stances: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
     """Add each author's `segment`, found by k-means on the unscaled `author_stances`."""
     measures = [column for column in stances.columns if column != "author"]
-    points = checkpoint(stances.withColumn("features", F.array(*measures)))
+    points = checkpoint(stances.withColumn("features", array_to_vector(F.array(*measures))))
     if points.isEmpty():
         return points.drop("features").withColumn("segment", F.lit(0))
     k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")

@@ -8,7 +8,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.analytics.tone import LABELS, post_labels
+from postpulse.analytics.ratings import LABELS, post_labels
 from postpulse.campaign import TRAINING_END
 from postpulse.functions import ColumnOrName
 from postpulse.functions.text import is_blank, words

@@ -4,10 +4,10 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.analytics.tone import post_labels
+from postpulse.analytics.ratings import post_labels
 from postpulse.functions.text import distinct_words
 from postpulse.learning.common import ridge
-from postpulse.storage.workspace import checkpoint
+from postpulse.storage.workspace import LoopTable, checkpoint
 
 # MLlib keeps all weights in one vector, which it sends to every executor.
 VECTOR_LIMIT = 2_000_000
@@ -61,14 +61,14 @@ def _solve_with_joins(rated: DataFrame, vocabulary: DataFrame, penalty: float) -
     state = vocabulary.selectExpr(
         "word", "posts", "0D AS weight", "double(label_total) AS residual", "0D AS direction"
     )
-    previous_energy = float("inf")
+    table, previous_energy = LoopTable(rated.sparkSession, "word_weights"), float("inf")
     while True:
         energy, squares = state.select(F.sum(residual * scaled), F.sum(residual**2)).first()
         # No eigenvalue is below the penalty, so the residual's length bounds the error.
         if not squares or squares**0.5 <= _MAX_ERROR * penalty:
             return state
         state = state.withColumn("direction", scaled + energy / previous_energy * direction)
-        state = checkpoint(_with_product(state, uses, penalty))
+        state = table.replace(_with_product(state, uses, penalty))
         step = energy / state.select(F.sum(direction * F.col("product"))).first()[0]
         state = state.withColumns(
             {

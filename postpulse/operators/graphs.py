@@ -1,9 +1,9 @@
-"""Graph algorithms as repeated joins. Lineage is cut with reliable checkpoints as they go."""
+"""Graph algorithms as repeated joins. Each pass is stored in the shared folder."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.storage.workspace import checkpoint
+from postpulse.storage.workspace import LoopTable, checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,12 +16,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where("src != dst").select(
         F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
     )
-    edges = checkpoint(edges.distinct())
+    table = LoopTable(edges.sparkSession, "components")
+    edges = table.replace(edges.distinct())
     while True:
         nodes = checkpoint(_neighbourhoods(edges))
         if nodes.where("lower_neighbours > 0 AND neighbours > 1").isEmpty():
             return nodes.selectExpr("node", "least AS component")
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges, nodes))))
+        edges = table.replace(_small_star(checkpoint(_large_star(edges, nodes))))
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -60,9 +61,9 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         "IF(has_parent, 1L, 0L) AS depth",
         "has_parent IS NULL AS done",
     )
-    pending_before = None
+    table, pending_before = LoopTable(nodes.sparkSession, "roots"), None
     while True:
-        links = checkpoint(links)
+        links = table.replace(links)
         done, pending = links.where("done"), links.where("NOT done")
         pending_now = pending.count()
         if pending_now in (0, pending_before):

@@ -19,16 +19,17 @@ def encode_payload(*members: ColumnOrName) -> Column:
 def with_json_object(messages: DataFrame, data_type: str) -> DataFrame:
     """Add `payload`: `msg_value` as a struct or map, null unless it is one complete JSON object.
 
-    `from_json` ignores whatever follows the first value, so the bytes are framed in an outer
-    object whose last member is reached only if they end where they should. Passing the result
-    through a generator keeps the optimizer from copying the parse into every later filter.
+    `from_json` ignores whatever follows the first value. So the bytes are framed: they must be
+    the only element of an array, and the member after that array must be reached. Passing the
+    result through a generator keeps the optimizer from copying the parse into every later filter.
     """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    framed = F.concat(F.lit('{"_body":'), text, F.lit(',"_complete":true}'))
-    parsed = F.from_json(framed, f"_body {data_type}, _complete boolean", _STRICT_JSON)
+    framed = F.concat(F.lit('{"_body":['), text, F.lit('],"_complete":true}'))
+    parsed = F.from_json(framed, f"_body array<{data_type}>, _complete boolean", _STRICT_JSON)
+    is_sound = F.col("_complete") & (F.size("_body") == 1)
     return (
         messages.select("*", F.inline_outer(F.array(parsed)))
-        .withColumn("payload", F.when(F.col("_complete"), F.col("_body")))
+        .withColumn("payload", F.when(is_sound, F.get("_body", 0)))
         .drop("_body", "_complete")
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.analytics import log_health, payload_quality
+from postpulse.analytics import ingestion, log_health, payload_quality
 from postpulse.plans.forum import Forum
 from postpulse.storage.workspace import checkpoint, new_folder
 
@@ -52,3 +52,25 @@ def duplicate_inflation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much resent posts distort each topic's count, comments and mean sentiment."""
     scored = Forum(spark, data_dir).scored_messages("id", "num_comments")
     return payload_quality.duplicate_inflation(scored)
+
+
+def publish_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each community's candidate posts that reached a topic."""
+    forum = Forum(spark, data_dir)
+    return ingestion.publish_coverage(forum.posts("community", "title"), forum.mentions())
+
+
+def post_discovery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each community's posts exist before a fetch first sees them."""
+    return ingestion.discovery_delays(Forum(spark, data_dir).table("post_listings"))
+
+
+def message_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, the messages whose key, candidate, title, month or clock does not fit."""
+    return ingestion.routing_faults(Forum(spark, data_dir).table("post_messages"))
+
+
+def keyword_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longer words through which keywords match, and the posts and tone that they bring in."""
+    forum = Forum(spark, data_dir)
+    return ingestion.keyword_matches(forum.posts("title"), forum.lexicon)

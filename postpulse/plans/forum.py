@@ -13,7 +13,7 @@ from postpulse.schemas import TABLE_SCHEMAS
 from postpulse.sources.files import read_files
 from postpulse.sources.logs import EVERYTHING, ArchiveLog, Subscription
 from postpulse.sources.replay import even_cuts, replay
-from postpulse.storage.workspace import new_folder
+from postpulse.storage.workspace import scratch_folder
 
 
 class Forum:
@@ -73,12 +73,13 @@ class Forum:
     ) -> Iterator[ArchiveLog]:
         """A message table as a log that fills in arrival order, yielded after each period.
 
-        `periods` is their number, or the times that separate them.
+        `periods` is their number, or the times that separate them. The log ends with the loop.
         """
         messages = self.log(name).read(subscription)
         cuts = even_cuts(messages, "appended_at", periods) if isinstance(periods, int) else periods
-        for folder in replay(messages, "appended_at", cuts, new_folder(self.spark, name)):
-            yield ArchiveLog(self.spark, folder)
+        with scratch_folder(self.spark, name) as folder:
+            for _ in replay(messages, "appended_at", cuts, folder):
+                yield ArchiveLog(self.spark, folder)
 
     def _path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"

@@ -27,6 +27,14 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.rejected().select("message_id", "topic", "reason", size)
 
 
+def stream_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each topic that validation of the live stream sets aside, by reason."""
+    table = quarantine.quarantine_table(spark, new_folder(spark, "quarantine"))
+    log = Forum(spark, data_dir).log("post_messages")
+    wait_for(quarantine.start_quarantine(log, table, AVAILABLE_NOW))
+    return quarantine.rejection_rates(table)
+
+
 def backfill_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table scored on titles, after the months around the vote were scored again with bodies."""
     forum = Forum(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.analytics import authors
+from postpulse.analytics import authors, opinion
 from postpulse.plans.forum import Forum
 
 
@@ -24,3 +24,14 @@ def author_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     forum = Forum(spark, data_dir)
     comments = forum.comments("parent_id", "post_id", "author")
     return authors.influence_rank(forum.posts("author"), comments)
+
+
+def author_balanced_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's weekly tone when every author has one voice, however much they post."""
+    mentions = Forum(spark, data_dir).scored_mentions("author", "timestamp")
+    return opinion.balanced_weekly_tone(mentions)
+
+
+def author_stance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many authors changed their tone toward each candidate, or fell silent, with the vote."""
+    return opinion.stance_changes(Forum(spark, data_dir).scored_mentions("author", "timestamp"))

@@ -11,7 +11,7 @@ from postpulse.schemas import LISTING_SCHEMA
 from postpulse.sources.files import stream_files
 from postpulse.sources.logs import TopicFolder
 from postpulse.sources.replay import even_cuts, replay
-from postpulse.storage.workspace import new_folder
+from postpulse.storage.workspace import new_folder, scratch_folder
 from postpulse.streaming.sinks import AVAILABLE_NOW, wait_for
 
 
@@ -59,9 +59,10 @@ def stream_publish_live_listing(spark: SparkSession, data_dir: str) -> DataFrame
     listings, topics = Forum(spark, data_dir).table("post_listings"), _new_topics(spark)
     checkpoint = new_folder(spark, "publisher")
     cuts = even_cuts(listings, "fetched_at", periods=2)
-    for folder in replay(listings, "fetched_at", cuts, new_folder(spark, "listings")):
-        landed = stream_files(spark, folder, LISTING_SCHEMA)
-        wait_for(publishing.start_publishing(landed, topics, checkpoint, AVAILABLE_NOW))
+    with scratch_folder(spark, "listings") as folder:
+        for _ in replay(listings, "fetched_at", cuts, folder):
+            landed = stream_files(spark, folder, LISTING_SCHEMA)
+            wait_for(publishing.start_publishing(landed, topics, checkpoint, AVAILABLE_NOW))
     return _read_back(topics, "id", "title", "timestamp", "author", "num_comments", "month_key")
 
 

@@ -1,8 +1,8 @@
-"""Finer scores for each post, and checks of the lexicon."""
+"""Finer scores for each post, and checks of the lexicon and of the ratings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.analytics import tone
+from postpulse.analytics import ratings, tone
 from postpulse.operators.latest import latest_posts
 from postpulse.operators.word_lookup import WordLookup
 from postpulse.plans.forum import Forum
@@ -39,4 +39,10 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon_vs_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix of the lexicon's verdicts against people's ratings."""
     forum = Forum(spark, data_dir)
-    return tone.confusion_matrix(forum.posts("title"), forum.table("title_ratings"), forum.lexicon)
+    posts = forum.posts("title")
+    return ratings.confusion_matrix(posts, forum.table("title_ratings"), forum.lexicon)
+
+
+def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each rater agrees with the others, and whether they rate warmer or colder."""
+    return ratings.rater_agreement(Forum(spark, data_dir).table("title_ratings"))

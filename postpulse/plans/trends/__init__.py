@@ -32,3 +32,14 @@ def top_discussed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     forum = Forum(spark, data_dir)
     mentions = forum.mentions("title", "timestamp", "num_comments")
     return trends.most_discussed(mentions, forum.lexicon)
+
+
+def monthly_sentiment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per community and candidate, and how they moved from the month before."""
+    scored = Forum(spark, data_dir).scored_messages("timestamp", "num_comments")
+    return trends.monthly_changes(scored)
+
+
+def sentiment_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each community's tone toward each candidate changed most clearly."""
+    return trends.turning_points(Forum(spark, data_dir).scored_mentions("timestamp"))

@@ -22,3 +22,8 @@ def watch_term_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     forum = Forum(spark, data_dir)
     posts = forum.posts("community", "title", "created_utc")
     return words.term_mentions(posts, forum.table("watch_terms"), forum.lexicon)
+
+
+def distinctive_candidate_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 title words that most set each candidate's posts apart from the rival's."""
+    return words.distinctive_words(Forum(spark, data_dir).posts("title"))

@@ -14,6 +14,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key over many tasks even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # On a local relation Spark would build constants such as the lexicon anew for every word.
+    "spark.sql.execution.arrow.localRelationThreshold": "0",
 }
 
 _STARTUP_SETTINGS = {

@@ -26,7 +26,8 @@ def stream_files(
 ) -> DataFrame:
     """The files that are there and those that land later, oldest first.
 
-    With `tolerate_loss`, a file that expires before it is read does not stop the stream.
+    Spark skips a file that is gone when its batch starts. With `tolerate_loss` it also skips one
+    that goes while the batch runs.
     """
     reader = configure(spark).readStream.schema(schema).format(file_format)
     if files_per_batch:

@@ -29,7 +29,8 @@ class Subscription:
         pattern: A regular expression that the whole topic name must match.
         start: Where a reader begins at its very first start; later its checkpoint decides.
         group: The reader's name, which a broker shows as its consumer group.
-        tolerate_loss: Go on when messages have expired or a topic was recreated.
+        tolerate_loss: Go on when messages have expired or a topic was recreated. Only a broker
+            always notices that; in a folder, `analytics.log_health.loss_report` finds it later.
     """
 
     topics: Sequence[str] = ()

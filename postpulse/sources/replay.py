@@ -25,11 +25,13 @@ def even_cuts(rows: DataFrame, time_column: str, periods: int) -> list[Moment]:
     return [datetime.fromtimestamp(cut, UTC) for cut in cuts or [0] * len(shares)]
 
 
-def replay(rows: DataFrame, time_column: str, cuts: Sequence[Moment], folder: str) -> Iterator[str]:
-    """Add the rows before each cut, and lastly the rest, to `folder`; yield it after each step."""
+def replay(
+    rows: DataFrame, time_column: str, cuts: Sequence[Moment], folder: str
+) -> Iterator[Moment | None]:
+    """Add the rows before each cut to `folder` and yield that cut; lastly add the rest."""
     time = F.col(time_column)
     for since, until in pairwise([None, *cuts, None]):
         period = rows if since is None else rows.where(time >= instant(since))
         period = period if until is None else period.where(time < instant(until))
         period.write.mode("append").parquet(folder)
-        yield folder
+        yield until

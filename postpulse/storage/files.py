@@ -61,5 +61,13 @@ class OwnFolders:
     def remove_older_than(self, kept: str) -> None:
         """Remove the folders that were handed out before `kept`."""
         while kept in self._paths[1:]:
-            file_system, location = _locate(self._spark, self._paths.pop(0))
-            file_system.delete(location, True)
+            self._remove_oldest()
+
+    def remove_all(self) -> None:
+        """Remove every folder that was handed out."""
+        while self._paths:
+            self._remove_oldest()
+
+    def _remove_oldest(self) -> None:
+        file_system, location = _locate(self._spark, self._paths.pop(0))
+        file_system.delete(location, True)

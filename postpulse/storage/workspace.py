@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.session import is_local
+from postpulse.storage.files import OwnFolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,12 +31,41 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like `new_folder`, for a folder that is removed again at the end of the block."""
+    own = OwnFolders(spark)
+    try:
+        yield own.new(f"{shared_folder(spark)}/{purpose}")
+    finally:
+        own.remove_all()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now, store them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+class LoopTable:
+    """The state of a loop, as a table in the shared folder.
+
+    A checkpoint takes its size estimate from its plan. In a loop that joins its state with itself,
+    that number's digits double with each pass until planning stalls. A table has its true size.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._prefix = f"{shared_folder(spark)}/{purpose}"
+        self._own = OwnFolders(spark)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the next state and return it. Earlier states can no longer be read."""
+        folder = self._own.new(self._prefix)
+        rows.write.parquet(folder)
+        self._own.remove_older_than(folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of the block. Lost parts are recomputed."""

@@ -14,8 +14,8 @@ TERMS = ["tax", "syntax", "a", "very good", "😀", "(", "never used"]
 
 _WORDS = [*LEXICON, *MODIFIERS, "Velmor", "DRASK", "velmorton", "velmordrask", "syntax", "economy"]
 _WORDS += ["bad", "awful", "SCHÖN", "выборы", "rent", "2024", "😀", '"', "\\", "good's", "(good)"]
-_SEPARATORS = [" ", " ", " ", "\n", "-", " ", "3"]
-_BLANK = [None, "", " \t\n", "　 ", "​", "!!!"]
+_SEPARATORS = [" ", " ", " ", "\n", "-", "\u00a0", "3"]
+_BLANK = [None, "", " \t\n", "\u3000\u00a0", "\u200b", "!!!"]
 _BAD_TIMES = ["2024-02-30 10:00:00", "2024-11-05T10:00:00", "2024-11-05 10:00:00 ", "", None]
 _EDGE_TIMES = ["2024-01-01 00:00:00", "2024-01-01 00:00:01", "2024-11-05 00:00:00"]
 _BAD_NUMBERS = ["12", 3.5, True, 2**31, None, [1], {"n": 1}, ""]

@@ -1,23 +1,29 @@
 """Builders for small inputs, and comparison of results. All posts and names here are made up."""
 
+import io
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 import regex
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postpulse.schemas import MESSAGE_SCHEMA, TABLE_SCHEMAS
 from postpulse.sources.logs import ArchiveLog
+from postpulse.storage.tables import BatchTable
 
 START = datetime(2024, 11, 1)
 LEXICON = {"good": 5000, "great": 10000, "bad": -5000, "awful": -10000, "plain": 0, "schön": 3000}
@@ -117,6 +123,27 @@ class GrowingLog(ArchiveLog):
         return path
 
 
+@contextmanager
+def crash_after_write(table: BatchTable) -> Iterator[None]:
+    """Expect the block's stream to die after storing a batch and before recording it as done."""
+    write = table.write
+
+    def write_then_crash(rows: DataFrame, version: int) -> None:
+        write(rows, version)
+        raise RuntimeError("crash made up for the test")
+
+    with patch.object(table, "write", write_then_crash):
+        with pytest.raises(StreamingQueryException, match="made up for the test"):
+            yield
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table."""
     database = duckdb.connect()
