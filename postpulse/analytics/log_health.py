@@ -11,7 +11,7 @@ from postpulse.functions.text import named_keywords
 from postpulse.functions.times import micros_between
 from postpulse.operators.joins import broadcast_if_small
 from postpulse.operators.latest import latest_commits
-from postpulse.operators.ordered import with_earlier_max, with_previous
+from postpulse.operators.ordered import with_previous, with_running_max
 from postpulse.operators.payloads import decode, with_topic_parts
 from postpulse.schemas import ARRIVAL_ORDER, GROUP_PARTITION_KEY, PARTITION_KEY
 from postpulse.storage.workspace import checkpoint
@@ -98,9 +98,9 @@ def late_messages(messages: DataFrame) -> DataFrame:
     timed = decode(messages, "timestamp").select(
         "topic", *ARRIVAL_ORDER, F.unix_seconds("timestamp").alias("time")
     )
-    lag = F.greatest("earlier_max", "time") - F.col("time")
+    lag = F.col("so_far") - F.col("time")
     return (
-        with_earlier_max(checkpoint(timed), ["topic"], ARRIVAL_ORDER, "time")
+        with_running_max(checkpoint(timed), ["topic"], ARRIVAL_ORDER, "time")
         .groupBy("topic")
         .agg(
             F.count("*").alias("messages"),

@@ -20,7 +20,8 @@ def newest_posts(posts: DataFrame, limit: int | None = None) -> DataFrame:
     if limit is not None and limit <= ordered.PARTIAL_TOP_LIMIT:
         listed = ordered.top_per_group(posts, ["community"], [*map(F.desc, order)], limit)
     else:
-        listed = ordered.with_position_from_last(checkpoint(posts), ["community"], order)
+        counted = ordered.with_running_sum(checkpoint(posts), ["community"], order, F.lit(1))
+        listed = counted.withColumn("position", F.col("overall") - F.col("so_far") + 1)
         listed = listed if limit is None else listed.where(F.col("position") <= limit)
     return listed.select("community", "position", "id", "title", "created_utc", "num_comments")
 

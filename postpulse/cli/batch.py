@@ -128,22 +128,24 @@ def screen(spark: SparkSession, args: Namespace) -> None:
     quarantine.quarantine(_post_messages(spark, args), quarantine.quarantine_table(spark, args.out))
 
 
+@command("score-months", options.LOG, options.scorer_options, options.OUT, options.TEXT_FIELDS)
+def score_months(spark: SparkSession, args: Namespace) -> None:
+    """Score all post messages in batch, into a new table that is laid out by month."""
+    table = backfill.monthly_scored_table(spark, args.out)
+    backfill.create_table(_post_messages(spark, args), load_scorer(spark, args), table, args.text)
+
+
 @command(
     "backfill",
-    options.LOG,
-    options.scorer_options,
     options.TABLE,
+    options.scorer_options,
     options.TEXT_FIELDS,
-    option("--months", "the months (yyyy-MM) to replace; without, create the table", nargs="+"),
+    option("--months", "the months to replace, as yyyy-MM", nargs="+", required=True),
 )
 def rescore(spark: SparkSession, args: Namespace) -> None:
-    """Score whole months in batch, into a table that is laid out by month."""
-    messages, scorer = _post_messages(spark, args), load_scorer(spark, args)
+    """Score chosen months of a table from score-months again, and replace only those."""
     table = backfill.monthly_scored_table(spark, args.table)
-    if args.months:
-        backfill.backfill(messages, scorer, table, args.months, args.text)
-    else:
-        backfill.create_table(messages, scorer, table, args.text)
+    backfill.backfill(load_scorer(spark, args), table, args.months, args.text)
 
 
 @command("merge", options.listing_options, options.LOG, options.TABLE, options.KEYWORDS)
@@ -216,6 +218,7 @@ COMMANDS = (
     chain,
     refresh,
     screen,
+    score_months,
     rescore,
     merge,
     compact,

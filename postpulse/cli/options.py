@@ -5,6 +5,8 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import cast
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,20 +72,21 @@ TEXT_FIELDS = option(
 )
 
 
-def open_log(spark: SparkSession, address: str) -> MessageLog:
+def open_log(spark: SparkSession, address: str, files_per_batch: int | None = None) -> MessageLog:
     """The log at an address. A plain path is an archive."""
-    if address.startswith((_KAFKA, _TOPICS)):
-        return open_destination(spark, address)
-    return ArchiveLog(spark, address)
+    if address.startswith(_KAFKA):
+        parts = urlsplit(address)
+        return KafkaLog(spark, parts.netloc, dict(parse_qsl(parts.query)), parts.path.lstrip("/"))
+    if address.startswith(_TOPICS):
+        return TopicFolder(spark, address.removeprefix(_TOPICS), files_per_batch)
+    return ArchiveLog(spark, address, files_per_batch)
 
 
 def open_destination(spark: SparkSession, address: str) -> Destination:
     """The broker, or the folder that stands in for one, at an address."""
-    if address.startswith(_KAFKA):
-        return KafkaLog(spark, address.removeprefix(_KAFKA))
-    if address.startswith(_TOPICS):
-        return TopicFolder(spark, address.removeprefix(_TOPICS))
-    raise UsageError(f"messages can only be sent to {_KAFKA}HOST:PORT or {_TOPICS}FOLDER")
+    if not address.startswith((_KAFKA, _TOPICS)):
+        raise UsageError(f"messages can only be sent to {_KAFKA}HOST:PORT or {_TOPICS}FOLDER")
+    return cast(Destination, open_log(spark, address))
 
 
 def listing_options(parser: ArgumentParser) -> None:

@@ -10,6 +10,7 @@ from postpulse.jobs.publishing import start_publishing
 from postpulse.jobs.quarantine import quarantine_table, start_quarantine
 from postpulse.schemas import LISTING_SCHEMA, TABLE_SCHEMAS
 from postpulse.sources.files import read_files, stream_files
+from postpulse.sources.logs import MessageLog
 from postpulse.storage.scored import ScoredTable
 from postpulse.streaming import (
     alerts,
@@ -25,7 +26,8 @@ from postpulse.streaming import (
 from postpulse.streaming.progress import record_progress, scoring_progress_table
 from postpulse.streaming.sinks import wait_for
 
-_STREAM = (options.LOG, options.OUT, options.TRIGGER)
+_BATCH_SIZE = option("--files-per-batch", "work off a folder's backlog in steps", type=int)
+_STREAM = (options.LOG, options.OUT, options.TRIGGER, _BATCH_SIZE)
 _POSTS = (*_STREAM, options.subscription_options)
 _SCORED_POSTS = (*_POSTS, options.scorer_options)
 _CONSOLE = option("--console", "print rows; --out keeps only the position", action="store_true")
@@ -54,7 +56,7 @@ def publish_live(spark: SparkSession, args: Namespace) -> None:
 )
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score post messages into one table, laid out by community and keyword."""
-    log, scorer = open_log(spark, args.log), load_scorer(spark, args)
+    log, scorer = _log(spark, args), load_scorer(spark, args)
     table = ScoredTable(spark, args.out)
     if args.recover:
         scoring.recover(log, scorer, table, subscription(args), args.text)
@@ -71,7 +73,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
 )
 def score_topic(spark: SparkSession, args: Namespace) -> None:
     """Score one candidate's posts in one community into <out>/<community>/<keyword>."""
-    log, scorer = open_log(spark, args.log), load_scorer(spark, args)
+    log, scorer = _log(spark, args), load_scorer(spark, args)
     topic = (args.keyword, args.community)
     wait_for(scoring.start_topic_scoring(log, scorer, *topic, args.out, args.trigger))
 
@@ -79,7 +81,7 @@ def score_topic(spark: SparkSession, args: Namespace) -> None:
 @command("score-with-totals", *_SCORED_POSTS)
 def score_with_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep <out>/scored and <out>/daily side by side; a failure of either stops both."""
-    log, scorer = open_log(spark, args.log), load_scorer(spark, args)
+    log, scorer = _log(spark, args), load_scorer(spark, args)
     scored = ScoredTable(spark, f"{args.out}/scored")
     daily = totals.daily_table(spark, f"{args.out}/daily")
     totals.run_scores_with_daily_totals(
@@ -95,7 +97,7 @@ def score_with_totals(spark: SparkSession, args: Namespace) -> None:
 )
 def monthly_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep running totals of messages, comments and sentiment per month."""
-    log, scorer = open_log(spark, args.log), load_scorer(spark, args)
+    log, scorer = _log(spark, args), load_scorer(spark, args)
     table = totals.monthly_table(spark, args.out, args.by)
     start = totals.print_monthly_totals if args.console else totals.start_monthly_totals
     wait_for(start(log, scorer, table, args.trigger, subscription(args)))
@@ -104,21 +106,21 @@ def monthly_totals(spark: SparkSession, args: Namespace) -> None:
 @command("daily-totals", *_POSTS)
 def daily_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep a complete table of messages and comments per community, keyword and day."""
-    log, table = open_log(spark, args.log), totals.daily_table(spark, args.out)
+    log, table = _log(spark, args), totals.daily_table(spark, args.out)
     wait_for(totals.start_daily_activity(log, table, args.trigger, subscription(args)))
 
 
 @command("candidate-counts", *_POSTS)
 def candidate_counts(spark: SparkSession, args: Namespace) -> None:
     """Keep a running count of messages per candidate."""
-    log, table = open_log(spark, args.log), totals.candidate_count_table(spark, args.out)
+    log, table = _log(spark, args), totals.candidate_count_table(spark, args.out)
     wait_for(totals.start_candidate_counts(log, table, args.trigger, subscription(args)))
 
 
 @command("sliding-sentiment", *_SCORED_POSTS)
 def sliding_sentiment(spark: SparkSession, args: Namespace) -> None:
     """Keep each candidate's sentiment over 24-hour windows that start every six hours."""
-    log, scorer = open_log(spark, args.log), load_scorer(spark, args)
+    log, scorer = _log(spark, args), load_scorer(spark, args)
     table = windows.sliding_table(spark, args.out)
     wait_for(windows.start_sliding_sentiment(log, scorer, table, args.trigger, subscription(args)))
 
@@ -126,14 +128,14 @@ def sliding_sentiment(spark: SparkSession, args: Namespace) -> None:
 @command("closed-days", *_POSTS, option("--grace", "how long a day stays open", default="7 days"))
 def closed_days(spark: SparkSession, args: Namespace) -> None:
     """Append each day's final message count, dropping what arrives after its grace period."""
-    log, table = open_log(spark, args.log), windows.closed_day_table(spark, args.out)
+    log, table = _log(spark, args), windows.closed_day_table(spark, args.out)
     wait_for(windows.start_closed_days(log, table, args.trigger, subscription(args), args.grace))
 
 
 @command("first-mentions", *_SCORED_POSTS)
 def first_mentions(spark: SparkSession, args: Namespace) -> None:
     """Append each post once per candidate, however often it is sent."""
-    log, scorer = open_log(spark, args.log), load_scorer(spark, args)
+    log, scorer = _log(spark, args), load_scorer(spark, args)
     table = mentions.first_mention_table(spark, args.out)
     wait_for(mentions.start_first_mentions(log, scorer, table, args.trigger, subscription(args)))
 
@@ -141,7 +143,7 @@ def first_mentions(spark: SparkSession, args: Namespace) -> None:
 @command("latest-mentions", *_SCORED_POSTS)
 def latest_mentions(spark: SparkSession, args: Namespace) -> None:
     """Keep one current row per post and candidate."""
-    log, scorer = open_log(spark, args.log), load_scorer(spark, args)
+    log, scorer = _log(spark, args), load_scorer(spark, args)
     table = mentions.latest_mention_table(spark, args.out)
     wait_for(mentions.start_latest_mentions(log, scorer, table, args.trigger, subscription(args)))
 
@@ -149,7 +151,7 @@ def latest_mentions(spark: SparkSession, args: Namespace) -> None:
 @command("streak-alerts", *_SCORED_POSTS)
 def streak_alerts(spark: SparkSession, args: Namespace) -> None:
     """Append an alert for each run of five negative posts in a topic partition."""
-    log, scorer = open_log(spark, args.log), load_scorer(spark, args)
+    log, scorer = _log(spark, args), load_scorer(spark, args)
     table = alerts.alert_table(spark, args.out)
     wait_for(alerts.start_streak_alerts(log, scorer, table, args.trigger, subscription(args)))
 
@@ -157,14 +159,15 @@ def streak_alerts(spark: SparkSession, args: Namespace) -> None:
 @command("sessions", *_STREAM, options.scorer_options)
 def author_sessions(spark: SparkSession, args: Namespace) -> None:
     """Keep each author's sessions of continuous commenting."""
-    log, table = open_log(spark, args.log), sessions.session_table(spark, args.out)
+    log, table = _log(spark, args), sessions.session_table(spark, args.out)
     wait_for(sessions.start_sessions(log, load_scorer(spark, args), table, args.trigger))
 
 
 @command("early-comments", *_STREAM, option("--comment-log", "where comments are, if not in --log"))
 def early_comments(spark: SparkSession, args: Namespace) -> None:
     """Pair candidate posts with the comments of their first hour."""
-    posts, comments = open_log(spark, args.log), open_log(spark, args.comment_log or args.log)
+    posts = _log(spark, args)
+    comments = open_log(spark, args.comment_log or args.log, args.files_per_batch)
     table = reactions.pair_table(spark, args.out)
     wait_for(reactions.start_early_comments(posts, comments, table, args.trigger))
 
@@ -172,7 +175,7 @@ def early_comments(spark: SparkSession, args: Namespace) -> None:
 @command("feed", option("name", "the feed", choices=feeds.FEEDS), *_STREAM, _CONSOLE)
 def follow_feed(spark: SparkSession, args: Namespace) -> None:
     """Turn each message of a feed into a short row, setting bad messages aside."""
-    log, feed = open_log(spark, args.log), feeds.FEEDS[args.name]
+    log, feed = _log(spark, args), feeds.FEEDS[args.name]
     start = feeds.print_feed if args.console else feeds.start_feed
     wait_for(start(log, feed, feeds.feed_table(spark, args.out, feed), args.trigger))
 
@@ -180,14 +183,14 @@ def follow_feed(spark: SparkSession, args: Namespace) -> None:
 @command("quarantine-live", *_POSTS)
 def quarantine_live(spark: SparkSession, args: Namespace) -> None:
     """Validate post messages as they arrive, setting the faulty ones aside with a reason."""
-    log, table = open_log(spark, args.log), quarantine_table(spark, args.out)
+    log, table = _log(spark, args), quarantine_table(spark, args.out)
     wait_for(start_quarantine(log, table, args.trigger, subscription(args)))
 
 
 @command("archive", *_POSTS)
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Store messages unchanged, as an archive that every command can read as its log."""
-    log, table = open_log(spark, args.log), delivery.archive_table(spark, args.out)
+    log, table = _log(spark, args), delivery.archive_table(spark, args.out)
     wait_for(delivery.start_archiving(log, table, args.trigger, subscription(args)))
 
 
@@ -198,7 +201,11 @@ def take_over(spark: SparkSession, args: Namespace) -> None:
     """Deliver to each consumer group the messages that it has not read yet."""
     commits = read_files(spark, args.commits, TABLE_SCHEMAS["offset_commits"])
     groups = delivery.GroupDelivery(spark, args.out)
-    wait_for(groups.start(open_log(spark, args.log), commits, args.trigger))
+    wait_for(groups.start(_log(spark, args), commits, args.trigger))
+
+
+def _log(spark: SparkSession, args: Namespace) -> MessageLog:
+    return open_log(spark, args.log, args.files_per_batch)
 
 
 COMMANDS = (

@@ -5,49 +5,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions.text import joined_text
 from postpulse.functions.times import month_key
-from postpulse.operators.scoring import Scorer, score_messages
+from postpulse.operators.payloads import decode_posts
+from postpulse.operators.scoring import Scorer
+from postpulse.schemas import POST_FIELDS
 from postpulse.storage.scored import SCORED_SCHEMA
-from postpulse.storage.tables import AppendTable
+from postpulse.storage.tables import PartitionTable
 
 # What a payload member is called in `scored_on`.
 _TEXT_LABELS = {"selftext": "body"}
 
 
-def monthly_scored_table(spark: SparkSession, folder: str) -> AppendTable:
+def monthly_scored_table(spark: SparkSession, folder: str) -> PartitionTable:
     """Scored messages by `event_month`, each saying in `scored_on` which text was scored."""
     schema = f"{SCORED_SCHEMA}, scored_on string, event_month string"
-    return AppendTable(spark, folder, schema, partition_by=["event_month"])
+    return PartitionTable(spark, folder, schema, "event_month")
 
 
 def create_table(
-    messages: DataFrame, scorer: Scorer, table: AppendTable, text_fields: Sequence[str] = ("title",)
+    messages: DataFrame,
+    scorer: Scorer,
+    table: PartitionTable,
+    text_fields: Sequence[str] = ("title",),
 ) -> None:
-    """Score all messages into a new table."""
-    rows = _scored_rows(messages, scorer, text_fields).select(table.columns)
-    rows.hint("rebalance", "event_month").write.partitionBy("event_month").parquet(table.folder)
+    """Score all messages into a new table. An existing table stays as it is."""
+    posts = decode_posts(messages, *POST_FIELDS).withColumn("event_month", month_key("timestamp"))
+    rows = _scored(posts, scorer, text_fields).select(table.columns)
+    table.write(rows.hint("rebalance", "event_month"), version=0)
 
 
 def backfill(
-    messages: DataFrame,
-    scorer: Scorer,
-    table: AppendTable,
-    months: Sequence[str],
-    text_fields: Sequence[str],
+    scorer: Scorer, table: PartitionTable, months: Sequence[str], text_fields: Sequence[str]
 ) -> None:
-    """Replace the given months (yyyy-MM) with their messages scored on `text_fields`.
+    """Replace the given months (yyyy-MM) with their stored posts, scored on `text_fields`.
 
-    `messages` must hold all messages of those months. Other months' files are not touched, and
-    running the job again, also after a failure, gives the same table.
+    Only those months are read and written, without a shuffle, and their messages may long have
+    expired. Running the job again, also after a failure, gives the same table.
     """
-    rows = _scored_rows(messages, scorer, text_fields).where(F.col("event_month").isin(*months))
-    writer = rows.select(table.columns).hint("rebalance", "event_month").write
-    writer = writer.partitionBy("event_month").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(table.folder)
+    posts = table.read().where(F.col("event_month").isin(*months))
+    table.write(_scored(posts, scorer, text_fields))
 
 
-def _scored_rows(messages: DataFrame, scorer: Scorer, text_fields: Sequence[str]) -> DataFrame:
+def _scored(posts: DataFrame, scorer: Scorer, text_fields: Sequence[str]) -> DataFrame:
     label = "_and_".join(_TEXT_LABELS.get(field, field) for field in text_fields)
-    return score_messages(messages, scorer, text_fields).withColumns(
-        {"scored_on": F.lit(label), "event_month": month_key("timestamp")}
-    )
+    added = {"combined_text": joined_text(text_fields), "scored_on": F.lit(label)}
+    return scorer.score(posts.withColumns(added), "combined_text")

@@ -9,11 +9,12 @@ The rows are read once to count them and once to place the cuts, so pass a table
 rather than the outcome of a costly computation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from postpulse.functions import ColumnOrName
 from postpulse.functions.times import EXACT_JSON_TIMES
 
 # The cuts travel with the query plan. Even a trillion rows are then well divided.
@@ -23,8 +24,6 @@ _SLICES_PER_TASK = 16
 # Up to this many rows per group, Spark trims each task's rows before it shuffles them.
 PARTIAL_TOP_LIMIT = 1000
 
-_EARLIER_ROWS = (Window.unboundedPreceding, -1)
-
 
 def slice_number(rows: DataFrame, columns: Sequence[str]) -> Column:
     """A number that never falls as `columns` rise, and that divides `rows` about evenly.
@@ -86,37 +85,42 @@ def with_previous(
     return marked.where(~opens).unionByName(edges.where(opens)).select(*rows.columns, "previous")
 
 
-def with_earlier_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+def with_running_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: ColumnOrName
 ) -> DataFrame:
-    """Add `earlier_max`: the greatest `value` among all earlier rows of the group, or null.
-
-    `order` must be total within a group, and keys must not be null.
-    """
-    part = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", slice_number(rows, [*keys, *order]))
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_EARLIER_ROWS)
-    carried = sliced.groupBy(*part).agg(F.max(F.max(value)).over(earlier_slices).alias("_carried"))
-    in_part = Window.partitionBy(*part).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
-    earlier_max = F.greatest("_carried", F.max(value).over(in_part))
-    return sliced.join(carried, part).select(*rows.columns, earlier_max.alias("earlier_max"))
+    """Add the greatest `value` of the group up to and including each row, as `so_far`."""
+    return _with_running(rows, keys, order, value, F.max, F.greatest).drop("overall")
 
 
-def with_position_from_last(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+def with_running_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: ColumnOrName
 ) -> DataFrame:
-    """Number all rows of each group in `position`, giving 1 to the last in `order`.
+    """Add the group's sum of a non-null `value`: `so_far`, each row included, and `overall`."""
+    return _with_running(rows, keys, order, value, F.sum, lambda a, b: F.zeroifnull(a) + b)
 
-    `order` must be total within a group, and keys must not be null.
-    """
-    part = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", slice_number(rows, [*keys, *order]))
-    size = F.count("*")
-    from_here_on = F.sum(size).over(Window.partitionBy(*keys).orderBy(F.desc("_slice")))
-    later = sliced.groupBy(*part).agg((from_here_on - size).alias("_later"))
-    in_part = F.row_number().over(Window.partitionBy(*part).orderBy(*map(F.desc, order)))
-    position = (F.col("_later") + in_part).alias("position")
-    return sliced.join(later, part).select(*rows.columns, position)
+
+def _with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: ColumnOrName,
+    aggregate: Callable[[ColumnOrName], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Combine the aggregate of a group's earlier slices with the running one of a row's own."""
+    part = ["_group", "_slice"]
+    sliced = rows.withColumns(
+        {"_group": F.struct(*keys), "_slice": slice_number(rows, [*keys, *order])}
+    )
+    group = Window.partitionBy("_group")
+    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy(*part).agg(
+        aggregate(aggregate(value)).over(earlier_slices).alias("_carried"),
+        aggregate(aggregate(value)).over(group).alias("overall"),
+    )
+    in_part = aggregate(value).over(Window.partitionBy(*part).orderBy(*order))
+    so_far = combine(F.col("_carried"), in_part).alias("so_far")
+    return sliced.join(carried, part).select(*rows.columns, so_far, "overall")
 
 
 def top_per_group(

@@ -1,17 +1,23 @@
 """Exact quartiles and box-plot whiskers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.numbers import TOLERANCE, sum_or_zero
+from postpulse.operators.joins import join_null_safe
+from postpulse.operators.ordered import with_running_sum
+from postpulse.storage.workspace import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # Tukey's fences lie this many interquartile ranges outside the box.
 FENCE_DISTANCE = 1.5
 
+# The most distinct values of one group that a single task sorts.
+VALUES_PER_TASK = 500_000
+
 
 def outlier_side(value: str) -> Column:
     """`low` or `high` for a value beyond the fences given by `q1` and `q3`, else null."""
@@ -21,43 +27,67 @@ def outlier_side(value: str) -> Column:
 
 
 def box_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, totals: Mapping[str, str] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    totals: Mapping[str, str] | None = None,
+    values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
     """Per group: `n`, `whisker_low`, `q1`, `median`, `q3` and `whisker_high` of a non-null value.
 
     Quartiles are interpolated linearly. Whiskers reach to the outermost values inside the
     fences, and never into the box. `totals` names further columns to sum, as {result: column}.
 
-    Rows are first counted per distinct value, and only those counts are sorted. Lexicon scores
-    are small fractions with few distinct values, so this step stays small for any group.
+    Rows are first counted per distinct value, and only those counts are sorted. If a group has
+    more than `values_per_task` of them, they are sorted in slices, with the same result.
     """
     totals = totals or {}
-    group = Window.partitionBy(*keys)
-    histogram = rows.groupBy(*keys, value).agg(
-        F.count("*").alias("_copies"),
-        *(F.sum(column).alias(name) for name, column in totals.items()),
-    )
-    ranked = histogram.withColumns(
-        {"_up_to": F.sum("_copies").over(group.orderBy(value)), "n": F.sum("_copies").over(group)}
+    histogram = checkpoint(
+        rows.groupBy(*keys, value).agg(
+            F.count("*").alias("_copies"),
+            *(F.sum(column).alias(name) for name, column in totals.items()),
+        )
     )
-
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("_up_to") > rank, F.col(value))).over(group)
-
-    def quantile(share: float) -> Column:
-        position = (F.col("n") - 1) * share
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * (position - F.floor(position))
-
+    oversized = histogram.groupBy(*keys).count().where(F.col("count") > values_per_task)
+    with_quartiles = _by_window if oversized.isEmpty() else _by_slices
     inside = F.when(outlier_side(value).isNull(), F.col(value))
     return (
-        ranked.withColumns({name: quantile(share) for name, share in QUARTILES.items()})
+        with_quartiles(histogram, keys, value)
         .groupBy(*keys)
         .agg(
-            F.max("n").alias("n"),
+            F.sum("_copies").alias("n"),
             *(sum_or_zero(name).alias(name) for name in totals),
             F.min(F.least(inside, "q1")).alias("whisker_low"),
             *(F.max(name).alias(name) for name in QUARTILES),
             F.max(F.greatest(inside, "q3")).alias("whisker_high"),
         )
     )
+
+
+def _by_window(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    group, copies = Window.partitionBy(*keys), F.sum("_copies")
+    ranked = histogram.withColumns(
+        {"so_far": copies.over(group.orderBy(value)), "overall": copies.over(group)}
+    )
+    return ranked.withColumns(_quartiles(value, lambda values: F.min(values).over(group)))
+
+
+def _by_slices(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    ranked = with_running_sum(histogram, keys, [value], "_copies")
+    quartiles = (quartile.alias(name) for name, quartile in _quartiles(value, F.min).items())
+    boxes = checkpoint(ranked.groupBy(*keys).agg(*quartiles))
+    return join_null_safe(histogram, boxes, keys, "inner")
+
+
+def _quartiles(value: str, least: Callable[[Column], Column]) -> dict[str, Column]:
+    """The quartiles of counts that run up in `so_far` to `overall`, given a group's minimum."""
+
+    def value_at(rank: Column) -> Column:
+        return least(F.when(F.col("so_far") > rank, F.col(value)))
+
+    def quantile(share: float) -> Column:
+        position = (F.col("overall") - 1) * share
+        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+        return below + (above - below) * least(position - F.floor(position))
+
+    return {name: quantile(share) for name, share in QUARTILES.items()}

@@ -38,10 +38,9 @@ def stream_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table scored on titles, after the months around the vote were scored again with bodies."""
     forum = Forum(spark, data_dir)
-    messages = forum.table("post_messages")
     table = backfill.monthly_scored_table(spark, new_folder(spark, "scored_by_month"))
-    backfill.create_table(messages, forum.lexicon, table)
-    backfill.backfill(messages, forum.lexicon, table, BACKFILL_MONTHS, ["title", "selftext"])
+    backfill.create_table(forum.table("post_messages"), forum.lexicon, table)
+    backfill.backfill(forum.lexicon, table, BACKFILL_MONTHS, ["title", "selftext"])
     return table.read().select("message_id", "keyword", "event_month", "scored_on", "sentiment")
 
 

@@ -1,5 +1,6 @@
 """Apache Kafka as a message log. Needs the `spark-sql-kafka-0-10` package on the class path."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,11 @@ from postpulse.sources.logs import EVERYTHING, Subscription
 from postpulse.streaming.sinks import start_query
 
 
-def from_records(records: DataFrame) -> DataFrame:
+def from_records(records: DataFrame, topic_prefix: str = "") -> DataFrame:
     """Kafka records as messages. The offset serves as `message_id`; see `MESSAGE_KEY`."""
     return records.select(
         F.col("offset").alias("message_id"),
-        "topic",
+        F.substr("topic", F.lit(len(topic_prefix) + 1)).alias("topic"),
         F.col("partition").alias("partition_no"),
         F.col("offset").alias("offset_no"),
         F.col("timestamp").alias("appended_at"),
@@ -24,9 +25,13 @@ def from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_records(messages: DataFrame) -> DataFrame:
+def to_records(messages: DataFrame, topic_prefix: str = "") -> DataFrame:
     """Messages as the columns that the Kafka sink expects."""
-    return messages.selectExpr("topic", "msg_key AS key", "msg_value AS value")
+    return messages.select(
+        F.concat(F.lit(topic_prefix), "topic").alias("topic"),
+        F.col("msg_key").alias("key"),
+        F.col("msg_value").alias("value"),
+    )
 
 
 class KafkaLog:
@@ -34,11 +39,19 @@ class KafkaLog:
 
     `options` go to the connector as they are, for example security settings,
     `maxOffsetsPerTrigger`, or `minPartitions` to read a busy partition with several tasks.
+    `topic_prefix` stands before every topic name on the cluster; jobs see the names without it.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        servers: str,
+        options: Mapping[str, str] | None = None,
+        topic_prefix: str = "",
+    ):
         self.spark = configure(spark)
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self._prefix = topic_prefix
 
     def reader_options(self, subscription: Subscription) -> dict[str, str]:
         """The connector options that express a subscription."""
@@ -47,7 +60,9 @@ class KafkaLog:
             "failOnDataLoss": "false" if subscription.tolerate_loss else "true",
         }
         if subscription.topics:
-            options["subscribe"] = ",".join(subscription.topics)
+            options["subscribe"] = ",".join(self._prefix + topic for topic in subscription.topics)
+        elif self._prefix:
+            options["subscribePattern"] = f"{re.escape(self._prefix)}(?:{subscription.pattern})"
         else:
             options["subscribePattern"] = subscription.pattern
         if subscription.group:
@@ -57,20 +72,21 @@ class KafkaLog:
     def read(self, subscription: Subscription = EVERYTHING) -> DataFrame:
         """All subscribed messages that the cluster holds now."""
         options = {**self.reader_options(subscription), "startingOffsets": "earliest"}
-        return from_records(self.spark.read.format("kafka").options(**options).load())
+        reader = self.spark.read.format("kafka").options(**options)
+        return from_records(reader.load(), self._prefix)
 
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
         """The subscribed messages as a stream. The connector keeps its start in the checkpoint."""
-        reader = self.spark.readStream.format("kafka")
-        return from_records(reader.options(**self.reader_options(subscription)).load())
+        reader = self.spark.readStream.format("kafka").options(**self.reader_options(subscription))
+        return from_records(reader.load(), self._prefix)
 
     def send(self, messages: DataFrame) -> None:
         """Send a batch of messages, each at least once."""
-        to_records(messages).write.format("kafka").options(**self._options).save()
+        to_records(messages, self._prefix).write.format("kafka").options(**self._options).save()
 
     def send_stream(
         self, messages: DataFrame, checkpoint: str, trigger: str | None = None
     ) -> StreamingQuery:
         """Start sending a stream of messages, each at least once."""
-        writer = to_records(messages).writeStream.format("kafka").options(**self._options)
-        return start_query(self.spark, writer, checkpoint, trigger)
+        writer = to_records(messages, self._prefix).writeStream.format("kafka")
+        return start_query(self.spark, writer.options(**self._options), checkpoint, trigger)

@@ -1,7 +1,7 @@
 """Parquet tables that stay right when a batch is written twice or a writer dies halfway.
 
 `AppendTable` is the output of Spark's own streaming file sink. That sink can only append, so
-jobs that update rows, or write from `foreachBatch`, use `BatchTable` and `KeyedTable`: every
+jobs that update rows, or write from `foreachBatch`, use a kind of `BatchTable`: every
 numbered batch goes to a new subfolder, which counts once Spark has marked it `_SUCCESS`.
 """
 
@@ -115,6 +115,26 @@ class BatchTable(Table):
         return reader.option("basePath", self.folder).parquet(*folders)
 
 
+class PartitionTable(BatchTable):
+    """A table in which `write` replaces, all at once, those partitions for which it has rows.
+
+    Unlike Spark's partition overwrite it removes nothing, so readers under way are not disturbed
+    and the new rows may be computed from the old.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: str):
+        super().__init__(spark, folder, schema, [partition])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest version of each partition, now or as it was before a version."""
+        newest = {
+            posixpath.basename(partition): partition
+            for folder in self._folders(0, before)
+            for partition in files.glob(self.spark, f"{folder}/*=*")
+        }
+        return self._load(list(newest.values())).select(self.columns)
+
+
 class KeyedTable(BatchTable):
     """A table with one row per key. `write` is an upsert and takes at most one row per key.
 

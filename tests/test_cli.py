@@ -6,7 +6,10 @@ import pytest
 
 from postpulse.cli import batch, streams
 from postpulse.cli.main import main
+from postpulse.cli.options import open_destination
+from postpulse.jobs.backfill import monthly_scored_table
 from postpulse.plans.catalog import all_queries
+from postpulse.sources.logs import Subscription
 from postpulse.storage.scored import ScoredTable
 from tests.support import LEXICON, at, data_files, epoch, listing, message, rows_of, write_tables
 
@@ -27,13 +30,12 @@ ARGUMENTS = {
     "chain": f"{LISTINGS} {SCORER} --out {{out}}",
     "refresh": f"{POSTS} {SCORER} --out {{out}}",
     "quarantine": f"{POSTS} --out {{out}}",
-    "backfill": f"{POSTS} {SCORER} --table {{out}}",
     "merge": f"{POSTS} {LISTINGS} --table {{out}}",
     "query": "topic_catalog --data {data} --out {out}",
     "score-topic": f"{POSTS} {SCORER} {STREAM} --keyword drask --community Town",
     "score-with-totals": f"{POSTS} {SCORER} {STREAM}",
     "monthly-totals": f"{POSTS} {SCORER} {STREAM} --by topic --topics posts_drask_Town",
-    "daily-totals": f"{POSTS} {STREAM}",
+    "daily-totals": f"{POSTS} {STREAM} --files-per-batch 1",
     "candidate-counts": f"{POSTS} {STREAM}",
     "sliding-sentiment": f"{POSTS} {SCORER} {STREAM}",
     "closed-days": f"{POSTS} {STREAM}",
@@ -47,7 +49,7 @@ ARGUMENTS = {
     "archive": f"{POSTS} {STREAM}",
     "take-over": f"{FEEDS} --commits {{data}}/offset_commits.parquet {STREAM}",
 }
-TESTED_IN_SEQUENCE = {"score", "report", "overview", "compact", "train"}
+TESTED_IN_SEQUENCE = {"score", "report", "overview", "compact", "score-months", "backfill", "train"}
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +96,12 @@ def test_from_listings_to_the_report_stage_by_stage(spark, run, out, capsys):
     assert "2024-11-01" in capsys.readouterr().out
 
 
+def test_stored_months_can_be_scored_with_another_scorer(spark, run, out):
+    run(f"score-months {POSTS} {SCORER} --out {out}")
+    run(f"backfill --table {out} --function builtins:len --months 2024-11")
+    assert rows_of(monthly_scored_table(spark, out).read(), "sentiment") == [(3.0,)] * 5
+
+
 def test_a_trained_classifier_scores_a_stream(spark, run, out):
     ratings = "--ratings {data}/title_ratings.parquet"
     run(f"train {LISTINGS} {ratings} --out {out}/model --test-from 2025-01-01")
@@ -102,6 +110,14 @@ def test_a_trained_classifier_scores_a_stream(spark, run, out):
     assert scored.where("sentiment IN (-1, 0, 1)").count() == 5
 
 
+def test_a_kafka_address_carries_a_topic_prefix_and_options(spark):
+    # The brokers' addresses are made up for the test; nothing connects to them.
+    log = open_destination(spark, "kafka://a.invalid:1,b.invalid:2/forum_?minPartitions=64")
+    reader = log.reader_options(Subscription(topics=["raw"]))
+    assert reader["kafka.bootstrap.servers"] == "a.invalid:1,b.invalid:2"
+    assert (reader["subscribe"], reader["minPartitions"]) == ("forum_raw", "64")
+
+
 def test_queries_are_listed(run, capsys):
     run("query")
     listed = [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()]

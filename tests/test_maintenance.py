@@ -59,15 +59,16 @@ def test_a_backfill_touches_only_its_months_and_can_be_repeated(spark, messages,
     source = messages(*(post(day, selftext="awful") for day in days))
     table = backfill.monthly_scored_table(spark, out)
     backfill.create_table(source, lexicon, table)
-    untouched = {item for item in data_files(Path(out)).items() if "2024-10" not in str(item[0])}
+    created = data_files(Path(out))
     for _ in range(2):
-        backfill.backfill(source, lexicon, table, ["2024-10"], ["title", "selftext"])
+        backfill.backfill(lexicon, table, ["2024-10"], ["title", "selftext"])
         assert rows_of(table.read(), "event_month", "scored_on", "sentiment") == [
             (None, "title", 0.5),
             ("2024-09", "title", 0.5),
             ("2024-10", "title_and_body", -0.25),
         ]
-    assert len(untouched) == 2 and untouched <= data_files(Path(out)).items()
+    assert len(created) == 3 and created.items() <= data_files(Path(out)).items()
+    assert rows_of(table.written(since=1), "event_month") == [("2024-10",)] * 2
 
 
 def test_merging_the_same_listings_again_changes_nothing(spark, messages, out):

@@ -59,14 +59,14 @@ def test_only_one_of_several_copies_follows_the_row_before(spark, events):
     assert rows_of(firsts, "number") == [(number,) for number in range(len(events))]
 
 
-def test_earlier_max(spark, events):
-    rows = ordered.with_earlier_max(frame(spark, events, SCHEMA), ["key"], ORDER, "value")
+def test_running_max(spark, events):
+    rows = ordered.with_running_max(frame(spark, events, SCHEMA), ["key"], ORDER, "value")
     expected = [
-        (event[2], max((other[3] for other in group[:index] if other[3] is not None), default=None))
+        (event[2], max((other[3] for other in group[:seen] if other[3] is not None), default=None))
         for group in groups(events)
-        for index, event in enumerate(group)
+        for seen, event in enumerate(group, start=1)
     ]
-    assert rows_of(rows, "number", "earlier_max") == sorted(expected)
+    assert rows_of(rows, "number", "so_far") == sorted(expected)
 
 
 @pytest.mark.parametrize("limit", [3, 1100, None])
@@ -79,7 +79,8 @@ def test_newest_posts_with_any_limit_or_none(spark, limit):
     assert found == [*expected, ("town", 1, "alone")]
 
 
-def test_box_statistics_equal_those_of_the_sorted_values(spark):
+@pytest.mark.parametrize("values_per_task", [1000, 10], ids=["whole", "sliced"])
+def test_box_statistics_equal_those_of_the_sorted_values(spark, values_per_task):
     draw = random.Random(3)
     samples = {
         "single": [0.3],
@@ -95,5 +96,6 @@ def test_box_statistics_equal_those_of_the_sorted_values(spark):
         inside = [value for value in values if q1 - reach <= value <= q3 + reach]
         expected.append((key, len(values), min(*inside, q1), q1, median, q3, max(*inside, q3)))
     rows = [(key, value) for key, values in samples.items() for value in values]
-    boxes = box_statistics(frame(spark, rows, "key string, value double"), ["key"], "value")
+    scored = frame(spark, rows, "key string, value double")
+    boxes = box_statistics(scored, ["key"], "value", values_per_task=values_per_task)
     assert_same_rows(boxes.collect(), expected)

@@ -1,10 +1,12 @@
 """Properties of the physical plans on which the behaviour at scale depends."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from postpulse.analytics.daily import daily_report
+from postpulse.operators import quantiles
 from postpulse.operators.scoring import score_messages
 from postpulse.plans import audits, candidates, posts, tone, trends
 from postpulse.plans.forum import Forum
@@ -30,7 +32,9 @@ def test_scoring_parses_once_and_needs_no_shuffle_and_no_python(spark):
 def test_the_report_reads_three_columns_of_the_wanted_folders(spark, out):
     forum, table = Forum(spark, sample_data("sf0.001")), ScoredTable(spark, out)
     table.create(score_messages(forum.table("post_messages"), forum.lexicon))
-    plan = physical_plan(daily_report(table.read().where("keyword = 'drask'")))
+    with patch.object(quantiles, "checkpoint", wraps=quantiles.checkpoint) as first_step:
+        daily_report(table.read().where("keyword = 'drask'"))
+    plan = physical_plan(*first_step.call_args.args)
     assert "ReadSchema: struct<timestamp:timestamp,num_comments:int,sentiment:double>" in plan
     assert re.search(r"PartitionFilters: .*keyword#\d+ = drask", plan)
     assert "GreaterThan(timestamp," in plan and "partial_count" in plan

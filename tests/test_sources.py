@@ -79,11 +79,18 @@ def test_kafka_options_express_the_subscription(spark):
     }
 
 
-def test_kafka_records_become_messages_and_back(spark):
+def test_a_topic_prefix_is_taken_literally_in_a_pattern(spark):
+    log = kafka.KafkaLog(spark, "broker.invalid:9092", topic_prefix="forum.")
+    assert log.reader_options(Subscription(pattern="a|b"))["subscribePattern"] == r"forum\.(?:a|b)"
+
+
+@pytest.mark.parametrize("prefix", ["", "forum."])
+def test_kafka_records_become_messages_and_back(spark, prefix):
     schema = (
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     )
-    messages = kafka.from_records(frame(spark, [(b"k", b"v", "raw", 2, 7, at())], schema))
+    record = (b"k", b"v", f"{prefix}raw", 2, 7, at())
+    messages = kafka.from_records(frame(spark, [record], schema), prefix)
     assert messages.dtypes == frame(spark, [], MESSAGE_SCHEMA).dtypes
     assert rows_of(messages) == [(7, "raw", 2, 7, at(), b"k", b"v")]
-    assert rows_of(kafka.to_records(messages), "topic", "key", "value") == [("raw", b"k", b"v")]
+    assert rows_of(kafka.to_records(messages, prefix), "key", "value", "topic") == [record[:3]]
