@@ -16,7 +16,7 @@ from postpulse.functions.topics import POLICY_TOPIC, RAW_TOPIC, post_topic
 from postpulse.operators.latest import latest_posts
 from postpulse.operators.matching import fan_out
 from postpulse.operators.payloads import decode_posts, encode_payload
-from postpulse.schemas import DELETED_AUTHOR, MENTION_KEY
+from postpulse.schemas import DELETED_AUTHOR
 from postpulse.sources.logs import ALL_POSTS, Destination, MessageLog
 
 logger = logging.getLogger(__name__)
@@ -145,12 +145,19 @@ def publish_unsent(
     The destination is searched as well as `earlier_logs`, so a second run sends nothing.
     """
     logs = (log.read(ALL_POSTS) for log in (destination, *earlier_logs))
-    sent = decode_posts(reduce(DataFrame.unionByName, logs), "id").select(*MENTION_KEY).distinct()
+    sent = (
+        decode_posts(reduce(DataFrame.unionByName, logs), "id")
+        .where(F.col("keyword").isin([keyword.lower() for keyword in keywords]))
+        .groupBy("id")
+        .agg(F.collect_set("keyword").alias("sent_for"))
+    )
     details = ("community", "title", "selftext", "created_utc", "author", "score", "num_comments")
 
     def messages(sightings: DataFrame) -> DataFrame:
-        mentions = fan_out(latest_posts(sightings, *details), keywords)
-        return candidate_messages(mentions.join(sent, list(MENTION_KEY), "left_anti"))
+        # Both sides are already grouped by id, so the bodies are not shuffled a second time.
+        posts = latest_posts(sightings, *details).join(sent, "id", "left")
+        is_due = "sent_for IS NULL OR NOT array_contains(sent_for, keyword)"
+        return candidate_messages(fan_out(posts, keywords).where(is_due))
 
     return _send(listings, messages, destination)
 

@@ -3,20 +3,24 @@
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.campaign import TRAINING_END
 from postpulse.functions.text import distinct_words, or_empty
 from postpulse.functions.times import Moment, from_epoch
-from postpulse.learning.common import Evaluation, ridge, save_evaluation, split_by_time
+from postpulse.learning.common import (
+    MIN_POSTS_PER_TERM,
+    Evaluation,
+    ridge,
+    save_evaluation,
+    split_by_time,
+    term_counts,
+)
 from postpulse.storage.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
-# Terms are hashed, so the model has this many weights however many words and authors there are.
-FEATURES = 2**17
 _PENALTY = 60.0
 
 # A term that counts k times is penalised k^2 times less. Communities differ far more than words.
@@ -28,11 +32,9 @@ def train_model(posts: DataFrame, folder: str) -> PipelineModel:
     """Fit a ridge regression of ln(1 + `num_comments`) and save it. Without posts it predicts 0."""
     examples = checkpoint(posts.select(_terms(), F.log1p("num_comments").alias("label")))
     if examples.isEmpty():
-        examples = posts.sparkSession.range(1).selectExpr("array('') AS terms", "0D AS label")
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES),
-        ridge(examples, _PENALTY, maxIter=60, tol=1e-5),
-    ]
+        blanks = posts.sparkSession.range(MIN_POSTS_PER_TERM)
+        examples = blanks.selectExpr("array('') AS terms", "0D AS label")
+    stages = [term_counts("terms"), ridge(examples, _PENALTY, maxIter=60, tol=1e-5)]
     model = Pipeline(stages=stages).fit(examples)
     model.save(f"{folder}/model")
     return model

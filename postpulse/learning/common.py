@@ -1,13 +1,18 @@
-"""What the learned jobs share: the split by time, ridge regression and the test report."""
+"""What the learned jobs share: the split by time, features, ridge regression and the report."""
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.times import Moment, instant
 
+# A model has weights for at most this many of the most used terms, whatever the data.
+MODEL_TERMS = 2**17
+MIN_POSTS_PER_TERM = 2
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -47,6 +52,16 @@ def split_by_time(training_end: Moment) -> Column:
     return F.when(is_early, "train").otherwise("test")
 
 
+def term_counts(column: str) -> CountVectorizer:
+    """An estimator that turns an array of terms into `features`.
+
+    Hashed terms would leave the weights sparse, and MLlib reads through those for every row.
+    """
+    return CountVectorizer(
+        inputCol=column, outputCol="features", vocabSize=MODEL_TERMS, minDF=MIN_POSTS_PER_TERM
+    )
+
+
 def ridge(rows: DataFrame, penalty: float, **settings) -> LinearRegression:
     """An estimator that minimises the rows' summed squared error plus `penalty` times |weights|^2.
 

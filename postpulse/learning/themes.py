@@ -3,16 +3,17 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.campaign import CANDIDATES, POLICIES
-from postpulse.functions.text import distinct_words, named_keywords
+from postpulse.functions.text import distinct_words, named_keywords, title_key
+from postpulse.learning.mixture import fit_mixture, with_theme
 from postpulse.operators.matching import fan_out
 from postpulse.operators.scoring import Scorer
+from postpulse.operators.word_lookup import WordLookup
 from postpulse.storage.workspace import checkpoint
 
 # The model has a weight per theme for this many of the most used words.
@@ -20,11 +21,6 @@ VOCABULARY_SIZE = 20_000
 _MIN_HEADLINES = 5
 _LABEL_WORDS = 6
 
-# Online learning: in all, the updates read the headlines this many times, or more if they are few.
-_UPDATES = 20
-_EPOCHS = 3
-_MIN_HEADLINES_PER_UPDATE = 4000
-
 
 def assign_themes(
     posts: DataFrame,
@@ -35,26 +31,23 @@ def assign_themes(
 ) -> DataFrame:
     """Add each post's most likely `theme`, and `theme_words`, the words that mark that theme.
 
-    Themes are learned by latent Dirichlet allocation from the title words other than stop words,
-    `tone_words` (a table with a column `word`) and words holding a known keyword. A title
-    without any such word has no theme.
+    Themes are learned from the title words other than stop words, `tone_words` (a table with a
+    column `word`) and words holding a known keyword. A title without any such word has no theme.
+    Each headline teaches once, or a much repeated one would become a theme of its own.
     """
-    titles = checkpoint(posts.withColumn("words", F.sort_array(distinct_words("title"))))
-    # Each headline teaches once, or a much repeated one would become a theme of its own.
-    headlines = checkpoint(titles.select("words").distinct())
+    posts = checkpoint(posts)
+    headlines = checkpoint(posts.select(title_key("title").alias("title")).distinct())
     vocabulary = _subject_words(headlines, tone_words, known_keywords)
     if not vocabulary:
         return posts.selectExpr("*", "int(NULL) AS theme", "string(NULL) AS theme_words")
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    model = _estimator(themes, headlines.count(), seed).fit(encoder.transform(headlines))
-    labels = _labels(model.topicsMatrix().toArray(), vocabulary)
-    best = F.array_max("shares")
-    return (
-        model.transform(encoder.transform(titles))
-        .withColumn("shares", vector_to_array(F.col("topicDistribution")))
-        .withColumn("theme", F.when(best > 0, F.array_position("shares", best) - 1).cast("int"))
-        .select(*posts.columns, "theme", F.get(F.lit(labels), "theme").alias("theme_words"))
-    )
+    numbered = vocabulary.append_column("number", [np.arange(len(vocabulary))])
+    numbers = WordLookup(posts.sparkSession.createDataFrame(numbered), "number")
+
+    texts = checkpoint(numbers.with_hits(headlines, "title").select("hits"))
+    model = fit_mixture(texts, "hits", vocabulary["count"].to_numpy(), themes, seed)
+    label = F.get(F.lit(_labels(model, vocabulary["word"].to_pylist())), "theme")
+    themed = with_theme(numbers.with_hits(posts, "title"), "hits", model)
+    return themed.select(*posts.columns, "theme", label.alias("theme_words"))
 
 
 def sentiment_by_theme(
@@ -70,38 +63,23 @@ def sentiment_by_theme(
     )
 
 
-def _estimator(themes: int, headlines: int, seed: int) -> LDA:
-    per_update = max(_EPOCHS / _UPDATES, _MIN_HEADLINES_PER_UPDATE / headlines)
-    return LDA(
-        k=themes,
-        seed=seed,
-        maxIter=_UPDATES,
-        subsamplingRate=min(per_update, 1.0),
-        learningOffset=1.0,
-        # A title is short and mostly about one thing.
-        docConcentration=[0.05],
-        optimizeDocConcentration=False,
-    )
-
-
-def _subject_words(titles: DataFrame, tone_words: DataFrame, keywords: Sequence[str]) -> list[str]:
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    most_used = (
-        titles.select(F.explode("words").alias("word"))
+def _subject_words(titles: DataFrame, tone_words: DataFrame, keywords: Sequence[str]) -> pa.Table:
+    return (
+        titles.select(F.explode(distinct_words("title")).alias("word"))
         .groupBy("word")
         .count()
         .where(F.col("count") >= _MIN_HEADLINES)
+        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .where(F.size(named_keywords("word", keywords)) == 0)
         .join(tone_words, "word", "left_anti")
         .orderBy(F.desc("count"), "word")
         .limit(VOCABULARY_SIZE)
+        .toArrow()
     )
-    return [row.word for row in most_used.collect() if row.word not in stop_words]
 
 
-def _labels(counts: np.ndarray, vocabulary: Sequence[str]) -> list[str]:
-    """For each theme, the words that are both frequent in it and rarer in the others."""
-    in_theme = counts / counts.sum(axis=0)
-    overall = counts.sum(axis=1, keepdims=True) / counts.sum()
-    best = np.argsort(-in_theme * np.log(in_theme / overall), axis=0)[:_LABEL_WORDS]
+def _labels(model: np.ndarray, vocabulary: Sequence[str]) -> list[str]:
+    """For each theme, the words that it uses most in excess of what its size would explain."""
+    expected = np.outer(model.sum(axis=1), model.sum(axis=0)) / model.sum()
+    best = np.argsort((expected - model) / np.sqrt(expected + 1), axis=0)[:_LABEL_WORDS]
     return [", ".join(vocabulary[index] for index in column) for column in best.T]

@@ -4,7 +4,6 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +12,11 @@ from postpulse.campaign import TRAINING_END
 from postpulse.functions import ColumnOrName
 from postpulse.functions.text import is_blank, words
 from postpulse.functions.times import Moment
-from postpulse.learning.common import Evaluation, save_evaluation, split_by_time
+from postpulse.learning.common import Evaluation, save_evaluation, split_by_time, term_counts
 from postpulse.storage.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
-# Terms are hashed, so the model has this many weights per class whatever the vocabulary.
-FEATURES = 2**16
 _PENALTY = 3.0
 
 
@@ -38,12 +35,12 @@ class TitleClassifier:
 
 def train_classifier(rated: DataFrame, folder: str) -> TitleClassifier:
     """Fit a logistic regression of `label` on the words and word pairs of `title`, and save it."""
-    # One empty title per class smooths the class priors and keeps every class known.
-    prior = rated.sparkSession.range(len(LABELS), numPartitions=1).selectExpr("'' AS title", "id")
-    examples = rated.select("title", (F.col("label") - min(LABELS)).alias("class")).union(prior)
-    examples = checkpoint(_with_terms(examples, "title").select("_terms", "class"))
+    # One wordless example per class smooths the class priors and keeps every class known.
+    prior = rated.sparkSession.range(len(LABELS), numPartitions=1).selectExpr("array('')", "id")
+    number = (F.col("label") - min(LABELS)).alias("class")
+    examples = checkpoint(_with_terms(rated, "title").select("_terms", number).union(prior))
     stages = [
-        HashingTF(inputCol="_terms", outputCol="features", numFeatures=FEATURES),
+        term_counts("_terms"),
         LogisticRegression(
             labelCol="class",
             rawPredictionCol="",

@@ -11,7 +11,7 @@ go on plainly, and those always converge.
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations_with_replacement, count
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -87,11 +87,12 @@ def _side_by_side(ranks: DataFrame, residuals: Sequence[DataFrame]) -> DataFrame
 def _best_mix(steps: DataFrame) -> np.ndarray:
     """The weights, adding up to 1, that combine the cycle's residuals into the shortest one."""
     size = _STEPS_PER_CYCLE + 1
-    pairs = list(combinations_with_replacement(range(size), 2))
-    products = steps.selectExpr(*(f"coalesce(sum(r{i} * r{j}), 0)" for i, j in pairs)).first()
+    names = [f"r{step}" for step in range(size)]
+    spread = steps.select(*names, F.posexplode(F.array(*names)).alias("step", "own"))
+    products = spread.groupBy("step").agg(*(F.expr(f"sum(own * {name})") for name in names))
     gram = np.zeros((size, size))
-    for (i, j), product in zip(pairs, products, strict=True):
-        gram[i, j] = gram[j, i] = product
+    for step, *row in products.collect():
+        gram[step] = row
     if gram[-1, -1] == 0:
         return np.eye(size)[-1]
     scale = gram.diagonal() ** -0.5

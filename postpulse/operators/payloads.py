@@ -8,7 +8,11 @@ from postpulse.functions.times import parse_time
 from postpulse.functions.topics import topic_community, topic_keyword
 from postpulse.schemas import PAYLOAD_FIELDS
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_doubtful",
+}
 
 
 def encode_payload(*members: ColumnOrName) -> Column:
@@ -20,18 +24,21 @@ def with_json_object(messages: DataFrame, data_type: str) -> DataFrame:
     """Add `payload`: `msg_value` as a struct or map, null unless it is one complete JSON object.
 
     `from_json` ignores whatever follows the first value. So the bytes are framed: they must be
-    the only element of an array, and the member after that array must be reached. Passing the
-    result through a generator keeps the optimizer from copying the parse into every later filter.
+    the only element of an array, and the member after that array must be reached. It also reads
+    on after a member that it cannot read, so just those rows are parsed again for syntax alone.
     """
+
+    def body_if_sound(frame: Column) -> Column:
+        rechecked = F.from_json(frame["_doubtful"], "_complete boolean", _STRICT_JSON)
+        is_valid = frame["_complete"] & (frame["_doubtful"].isNull() | rechecked["_complete"])
+        return F.when(is_valid & (F.size(frame["_body"]) == 1), frame["_body"][0])
+
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     framed = F.concat(F.lit('{"_body":['), text, F.lit('],"_complete":true}'))
-    parsed = F.from_json(framed, f"_body array<{data_type}>, _complete boolean", _STRICT_JSON)
-    is_sound = F.col("_complete") & (F.size("_body") == 1)
-    return (
-        messages.select("*", F.inline_outer(F.array(parsed)))
-        .withColumn("payload", F.when(is_sound, F.get("_body", 0)))
-        .drop("_body", "_complete")
-    )
+    schema = f"_body array<{data_type}>, _complete boolean, _doubtful string"
+    parsed = F.array(F.from_json(framed, schema, _STRICT_JSON))
+    # The generator keeps the optimizer from copying the parse into every later filter.
+    return messages.withColumn("payload", F.explode_outer(F.transform(parsed, body_if_sound)))
 
 
 def with_payload(messages: DataFrame, *fields: str) -> DataFrame:

@@ -34,10 +34,6 @@ class Lexicon(WordLookup):
     def __init__(self, entries: DataFrame, inline_limit: int = INLINE_LIMIT):
         super().__init__(entries, "pol_i", inline_limit)
 
-    def with_hits(self, rows: DataFrame, text: ColumnOrName, into: str = "hits") -> DataFrame:
-        """Add the array of `pol_i` of those words of `text` that the lexicon knows."""
-        return self.with_values(rows, text, into).withColumn(into, F.array_compact(into))
-
     def score(self, rows: DataFrame, text: ColumnOrName, into: str = "sentiment") -> DataFrame:
         """Add the sentiment of `text`, which is 0 without any known word."""
         hits = self.with_hits(rows, text, into)

@@ -36,6 +36,10 @@ class WordLookup:
             )
         return self._joined_values(rows, text, into)
 
+    def with_hits(self, rows: DataFrame, text: ColumnOrName, into: str = "hits") -> DataFrame:
+        """Add the array of the values of just those words of `text` that the table has."""
+        return self.with_values(rows, text, into).withColumn(into, F.array_compact(into))
+
     def _inline_values(self, text: ColumnOrName) -> Column:
         buckets = F.from_json(F.lit(json.dumps(self._buckets)), "array<map<string, int>>")
         count = len(self._buckets)

@@ -51,6 +51,6 @@ def stream_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _follow(forum: Forum, messages: str, feed: feeds.Feed) -> DataFrame:
     table = feeds.feed_table(forum.spark, new_folder(forum.spark, "feed"), feed)
-    for log in forum.replay(messages, feed.subscription):
+    for log in forum.in_steps(messages, feed.subscription):
         wait_for(feeds.start_feed(log, feed, table, AVAILABLE_NOW))
     return table.accepted()

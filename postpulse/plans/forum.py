@@ -9,12 +9,16 @@ from postpulse.functions.times import Moment
 from postpulse.operators.latest import latest_comments, latest_mentions, latest_posts
 from postpulse.operators.payloads import decode, decode_posts
 from postpulse.operators.scoring import Lexicon, score_titles
-from postpulse.schemas import TABLE_SCHEMAS
-from postpulse.sources.files import read_files
+from postpulse.schemas import LISTING_SCHEMA, TABLE_SCHEMAS
+from postpulse.sources.files import read_files, stream_files
 from postpulse.sources.logs import EVERYTHING, ArchiveLog, Subscription
 from postpulse.sources.replay import even_cuts, replay
+from postpulse.storage import files
 from postpulse.storage.workspace import scratch_folder
 
+# Keeps a large cluster busy, and bounds the work that a failed batch repeats.
+FILES_PER_BATCH = 20_000
+
 
 class Forum:
     """Reads `<data_dir>/<table>.parquet`. Views take the columns wanted and decode no others."""
@@ -63,7 +67,32 @@ class Forum:
 
     def log(self, name: str) -> ArchiveLog:
         """A message table as a log, read in place. For jobs to which order does not matter."""
-        return ArchiveLog(self.spark, self._path(name))
+        return ArchiveLog(self.spark, self._path(name), FILES_PER_BATCH)
+
+    def in_steps(
+        self, name: str, subscription: Subscription = EVERYTHING, periods: int = 2
+    ) -> Iterator[ArchiveLog]:
+        """A message table as a log that grows, so that a job stops and resumes, in any order.
+
+        A folder is read in place: first one of its files, then the others. Only a single file,
+        which a stream cannot divide, is copied by `replay`.
+        """
+        if files.is_file(self.spark, self._path(name)):
+            yield from self.replay(name, subscription, periods)
+            return
+        if first := self.table(name).select("_metadata.file_name").first():
+            yield ArchiveLog(self.spark, self._path(name), file_names=first.file_name)
+        yield self.log(name)
+
+    def landing_listings(self) -> Iterator[DataFrame]:
+        """`post_listings` as a stream: a folder in place, or a single file landed in two halves."""
+        path, listings = self._path("post_listings"), self.table("post_listings")
+        if not files.is_file(self.spark, path):
+            yield stream_files(self.spark, path, LISTING_SCHEMA, files_per_batch=FILES_PER_BATCH)
+            return
+        with scratch_folder(self.spark, "listings") as folder:
+            for _ in replay(listings, "fetched_at", even_cuts(listings, "fetched_at", 2), folder):
+                yield stream_files(self.spark, folder, LISTING_SCHEMA)
 
     def replay(
         self,

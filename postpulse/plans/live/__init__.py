@@ -22,7 +22,7 @@ def stream_upsert_latest_mentions(spark: SparkSession, data_dir: str) -> DataFra
     """Each post once per candidate, as it was last sent, with the number of its versions."""
     forum = Forum(spark, data_dir)
     table = mentions.latest_mention_table(spark, new_folder(spark, "latest_mentions"))
-    for log in forum.replay("post_messages", periods=3):
+    for log in forum.in_steps("post_messages", periods=3):
         wait_for(mentions.start_latest_mentions(log, forum.lexicon, table, AVAILABLE_NOW))
     return table.read()
 
@@ -31,7 +31,7 @@ def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's sessions of comments at most 30 minutes apart, with their tone."""
     forum = Forum(spark, data_dir)
     table = sessions.session_table(spark, new_folder(spark, "sessions"))
-    for log in forum.replay("comment_messages"):
+    for log in forum.in_steps("comment_messages"):
         wait_for(sessions.start_sessions(log, forum.lexicon, table, AVAILABLE_NOW, EVERYTHING))
     return sessions.read_sessions(table)
 
@@ -40,8 +40,9 @@ def stream_early_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments written within an hour of a candidate post, with their delay."""
     forum = Forum(spark, data_dir)
     table = reactions.pair_table(spark, new_folder(spark, "early_comments"))
-    for logs in zip(forum.replay("post_messages"), forum.replay("comment_messages"), strict=True):
-        wait_for(reactions.start_early_comments(*logs, table, AVAILABLE_NOW, EVERYTHING))
+    posts = forum.log("post_messages")
+    for comments in forum.in_steps("comment_messages"):
+        wait_for(reactions.start_early_comments(posts, comments, table, AVAILABLE_NOW, EVERYTHING))
     return reactions.read_pairs(table)
 
 

@@ -67,6 +67,6 @@ def refresh_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contents and file counts of the scoring job's table, after compaction."""
     forum, scored = Forum(spark, data_dir), ScoredTable(spark, new_folder(spark, "scored"))
-    for log in forum.replay("post_messages", periods=3):
+    for log in forum.in_steps("post_messages", periods=3):
         wait_for(start_scoring(log, forum.lexicon, scored, AVAILABLE_NOW))
     return compaction.compact(scored, new_folder(spark, "compacted")).summary()

@@ -7,11 +7,8 @@ from postpulse.campaign import CAMPAIGN_END, CAMPAIGN_START
 from postpulse.jobs import publishing
 from postpulse.operators.payloads import with_payload
 from postpulse.plans.forum import Forum
-from postpulse.schemas import LISTING_SCHEMA
-from postpulse.sources.files import stream_files
 from postpulse.sources.logs import TopicFolder
-from postpulse.sources.replay import even_cuts, replay
-from postpulse.storage.workspace import new_folder, scratch_folder
+from postpulse.storage.workspace import new_folder
 from postpulse.streaming.sinks import AVAILABLE_NOW, wait_for
 
 
@@ -56,13 +53,9 @@ def publish_unsent_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_publish_live_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate messages, published as listings land, by a job that is stopped and resumed."""
-    listings, topics = Forum(spark, data_dir).table("post_listings"), _new_topics(spark)
-    checkpoint = new_folder(spark, "publisher")
-    cuts = even_cuts(listings, "fetched_at", periods=2)
-    with scratch_folder(spark, "listings") as folder:
-        for _ in replay(listings, "fetched_at", cuts, folder):
-            landed = stream_files(spark, folder, LISTING_SCHEMA)
-            wait_for(publishing.start_publishing(landed, topics, checkpoint, AVAILABLE_NOW))
+    topics, checkpoint = _new_topics(spark), new_folder(spark, "publisher")
+    for landed in Forum(spark, data_dir).landing_listings():
+        wait_for(publishing.start_publishing(landed, topics, checkpoint, AVAILABLE_NOW))
     return _read_back(topics, "id", "title", "timestamp", "author", "num_comments", "month_key")
 
 

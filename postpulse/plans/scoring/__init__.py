@@ -19,7 +19,7 @@ def stream_score_one_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored posts of one candidate in one community, from that pair's own table."""
     forum, root = Forum(spark, data_dir), new_folder(spark, "scored")
     pair = (FOLLOWED_KEYWORD, FOLLOWED_COMMUNITY)
-    for log in forum.replay("post_messages", Subscription.to_posts(*pair)):
+    for log in forum.in_steps("post_messages", Subscription.to_posts(*pair)):
         wait_for(scoring.start_topic_scoring(log, forum.lexicon, *pair, root, AVAILABLE_NOW))
     return ScoredTable.of_topic(spark, root, *pair).read().select(*_CONTENT)
 
@@ -48,6 +48,6 @@ def stream_scores_with_daily_totals(spark: SparkSession, data_dir: str) -> DataF
 def _score_all(forum: Forum, periods: int) -> ScoredTable:
     scored = ScoredTable(forum.spark, new_folder(forum.spark, "scored"))
     progress = scoring_progress_table(scored)
-    for log in forum.replay("post_messages", periods=periods):
+    for log in forum.in_steps("post_messages", periods=periods):
         record_progress(scoring.start_scoring(log, forum.lexicon, scored, AVAILABLE_NOW), progress)
     return scored

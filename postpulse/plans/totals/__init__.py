@@ -19,7 +19,7 @@ def stream_monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_activity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and comments per community, candidate and day, stored complete after each batch."""
     table = totals.daily_table(spark, new_folder(spark, "daily_activity"))
-    for log in Forum(spark, data_dir).replay("post_messages"):
+    for log in Forum(spark, data_dir).in_steps("post_messages"):
         wait_for(totals.start_daily_activity(log, table, AVAILABLE_NOW))
     return table.read()
 
@@ -36,7 +36,7 @@ def stream_sliding_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's sentiment over 24-hour windows that start every six hours."""
     forum = Forum(spark, data_dir)
     table = windows.sliding_table(spark, new_folder(spark, "sliding"))
-    for log in forum.replay("post_messages"):
+    for log in forum.in_steps("post_messages"):
         wait_for(windows.start_sliding_sentiment(log, forum.lexicon, table, AVAILABLE_NOW))
     return table.read()
 

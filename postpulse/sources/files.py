@@ -8,6 +8,9 @@ from postpulse.functions.times import EXACT_JSON_TIMES
 from postpulse.session import configure
 from postpulse.storage import files
 
+# By default Spark ignores a file that lands with a modification time a week behind the others.
+_ANY_AGE = "36500d"
+
 
 def read_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
@@ -23,8 +26,9 @@ def stream_files(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
     tolerate_loss: bool = False,
+    file_names: str = "*",
 ) -> DataFrame:
-    """The files that are there and those that land later, oldest first.
+    """The files that are there and those that land later, oldest first, if `file_names` match.
 
     Spark skips a file that is gone when its batch starts. With `tolerate_loss` it also skips one
     that goes while the batch runs.
@@ -36,7 +40,9 @@ def stream_files(
         # A stream accepts a folder or a glob pattern, but not the plain path of a file.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    return reader.option("ignoreMissingFiles", tolerate_loss).load(path)
+    return reader.load(
+        path, ignoreMissingFiles=tolerate_loss, pathGlobFilter=file_names, maxFileAge=_ANY_AGE
+    )
 
 
 def land_json_lines(rows: DataFrame, folder: str) -> None:

@@ -85,14 +85,24 @@ class Destination(MessageLog, Protocol):
 
 
 class ArchiveLog:
-    """Broker records saved as Parquet with their log positions, in a file or a growing folder."""
+    """Broker records saved as Parquet with their log positions, in a file or a growing folder.
+
+    Streams read only the files that match the glob pattern `file_names`.
+    """
 
     _stored_schema = MESSAGE_SCHEMA
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        files_per_batch: int | None = None,
+        file_names: str = "*",
+    ):
         self.spark = spark
         self.path = path
         self._files_per_batch = files_per_batch
+        self._file_names = file_names
 
     def read(self, subscription: Subscription = EVERYTHING) -> DataFrame:
         """All subscribed messages that the log holds now."""
@@ -107,6 +117,7 @@ class ArchiveLog:
             self._stored_schema,
             files_per_batch=self._files_per_batch,
             tolerate_loss=subscription.tolerate_loss,
+            file_names=self._file_names,
         )
         wanted = subscription.covers() & self._after_start(subscription, checkpoint)
         return self._as_messages(stored).where(wanted)

@@ -23,8 +23,8 @@ _BAD_PAYLOADS = [None, b"", b"null", b"[]", b'[{"id":"p1"}]', b'{"id":"p1"', b'{
 _BAD_PAYLOADS += [b'{"id":"\xff"}', b"{'id':'p1'}", b"{}", b'{"ID":"p1"}']
 
 
-def write_odd_forum(folder: Path, seed: int = 7) -> str:
-    """Write all tables into the folder."""
+def write_odd_forum(folder: Path, parts: int | None = None, seed: int = 7) -> str:
+    """Write all tables into the folder; see `write_tables`."""
     draw = random.Random(seed)
     titles = [_text(draw) for _ in range(60)]
     posts = {f"p{number}": (draw.choice(titles), _time(draw)) for number in range(150)}
@@ -34,6 +34,7 @@ def write_odd_forum(folder: Path, seed: int = 7) -> str:
     listings = [_listing(draw, posts, run_id=number % 12, minute=number) for number in range(400)]
     return write_tables(
         folder,
+        parts,
         post_listings=listings + listings[:30],
         fetch_runs=[
             (run, "007", at(), draw.choice([None, at(), at(seconds=-1), at(microseconds=1500)]))

@@ -89,11 +89,17 @@ def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> Dat
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
-def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
-    """Write all tables of a forum into a folder. Those that are not given are empty."""
+def write_tables(folder: Path, parts: int | None = None, **tables: Iterable[dict | tuple]) -> str:
+    """Write a forum's tables, each as one file or as a folder of `parts`. Others are left empty."""
     for name, schema in TABLE_SCHEMAS.items():
         table = arrow_table(tables.get(name, ()), schema.replace(" timestamp", " timestamp_ntz"))
-        pq.write_table(table, folder / f"{name}.parquet")
+        path = folder / f"{name}.parquet"
+        if parts:
+            path.mkdir()
+            for part in range(parts):
+                pq.write_table(table[part::parts], path / f"part-{part}.parquet")
+        else:
+            pq.write_table(table, path)
     return str(folder)
 
 

@@ -1,5 +1,7 @@
 """Decoding and encoding payloads. The damaged payloads are made up for these tests."""
 
+import json
+import random
 from datetime import datetime
 
 from postpulse.operators.payloads import decode, encode_payload, with_payload
@@ -12,6 +14,19 @@ def decoded(spark, payloads, *fields):
     return [row[1:] for row in rows_of(decode(messages, *fields), "message_id", *fields, "broken")]
 
 
+def strictly_read(payload: bytes) -> tuple:
+    """The `id`, `title` and `score` as Python reads them, and whether the payload is broken."""
+    try:
+        members = json.loads(payload.decode())
+    except ValueError:
+        members = None
+    if not isinstance(members, dict):
+        return None, None, None, True
+    score = members.get("score")
+    fits = type(score) is int and -(2**31) <= score < 2**31
+    return members.get("id"), members.get("title"), score if fits else None, False
+
+
 def test_anything_but_one_complete_object_is_broken(spark):
     payloads = [
         None,
@@ -56,6 +71,21 @@ def test_a_mistyped_integer_leaves_the_other_members(spark):
     assert decoded(spark, payloads, "title", "score", "id") == expected
 
 
+def test_randomly_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark):
+    draw = random.Random(8)
+    sound = b'{"id": "a", "more": [{"n": 1}, null], "title": "x, \\"y\\": \xc3\xa9", "score": 12}'
+    payloads = []
+    for _ in range(30_000):
+        damaged = bytearray(sound)
+        for _ in range(draw.randint(1, 3)):
+            start = draw.randint(0, len(damaged))
+            inserted = draw.choices(b'{}[]",:\\\n 0.e-x\xff', k=draw.randrange(3))
+            damaged[start : start + draw.choice([0, 1, 1, 2, 9, 99])] = inserted
+        payloads.append(bytes(damaged))
+    found = decoded(spark, payloads, "id", "title", "score")
+    assert [pair for pair in zip(payloads, found) if pair[1] != strictly_read(pair[0])] == []
+
+
 def test_times_are_typed(spark):
     payloads = [
         {"created_utc": 1730779873.9, "timestamp": "2024-11-05 04:11:13"},

@@ -19,7 +19,7 @@ _CONCURRENT_QUERIES = 6
 def folders(spark, tmp_path_factory):
     return {
         "sample": sample_data("sf0.01"),
-        "odd": write_odd_forum(tmp_path_factory.mktemp("odd")),
+        "odd": write_odd_forum(tmp_path_factory.mktemp("odd"), parts=3),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
 

@@ -1,5 +1,7 @@
 """Message logs: subscriptions, start positions, replays and the Kafka connector's settings."""
 
+import os
+
 import pytest
 
 from postpulse.schemas import MESSAGE_SCHEMA
@@ -8,7 +10,7 @@ from postpulse.sources.logs import ALL_POSTS, ArchiveLog, Subscription, TopicFol
 from postpulse.sources.replay import even_cuts, replay
 from postpulse.streaming import delivery
 from postpulse.streaming.sinks import AVAILABLE_NOW, wait_for
-from tests.support import at, frame, message, rows_of
+from tests.support import at, epoch, frame, message, rows_of
 
 
 def test_subscriptions_match_whole_topic_names_in_their_case(log):
@@ -49,6 +51,14 @@ def test_a_running_reader_sees_topics_that_appear_later(spark, tmp_path, out):
     assert rows_of(table.read(), "topic", "msg_value") == [("007", b"x"), ("raw", b"x")]
 
 
+def test_a_file_that_lands_with_an_old_date_is_read(spark, log, out):
+    table = delivery.archive_table(spark, out)
+    for age in (0, 400):
+        os.utime(log.add(message(None)), (epoch(at(days=-age)),) * 2)
+        wait_for(delivery.start_archiving(log, table, AVAILABLE_NOW))
+    assert table.read().count() == 2
+
+
 def test_a_replay_delivers_every_row_once_and_in_order(spark, out):
     minutes = [5, 0, 0, 9, 3, 3, 3, 7, 1]
     rows = frame(spark, [message(None, appended_at=at(minutes=n)) for n in minutes], MESSAGE_SCHEMA)
