@@ -10,12 +10,13 @@ from postpulse.campaign import POLICIES, TRAINING_END
 from postpulse.cli import options
 from postpulse.cli.options import command, load_scorer, option, read_listings, time_option
 from postpulse.jobs import backfill, compaction, merging, publishing, quarantine, reporting
+from postpulse.jobs.importing import import_topic_folders
 from postpulse.jobs.refresh import IncrementalReport
 from postpulse.learning.title_sentiment import classify_posts
 from postpulse.operators.latest import latest_posts
 from postpulse.plans.catalog import all_queries
 from postpulse.schemas import TABLE_SCHEMAS
-from postpulse.sources.files import read_files
+from postpulse.sources.files import FILE_FORMATS, read_files
 from postpulse.sources.logs import ALL_POSTS
 from postpulse.storage.scored import ScoredTable
 
@@ -169,6 +170,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     outcome.summary().show(args.rows, truncate=False)
 
 
+@command("import", option("--root", "holds <community>/<keyword>/*/", required=True), options.OUT)
+def import_folders(spark: SparkSession, args: Namespace) -> None:
+    """Copy posts that were scored elsewhere, in a folder per topic, into a new scored table."""
+    import_topic_folders(spark, args.root, args.out)
+
+
 @command(
     "train",
     options.listing_options,
@@ -188,6 +195,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
     option("name", "the query; without one, all are listed", nargs="?"),
     option("--data", "the folder that holds the forum's tables"),
     option("--out", "a new folder for the whole result, instead of printing its start"),
+    option("--format", "the format to write", choices=FILE_FORMATS, default="parquet"),
     _ROWS,
 )
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -199,7 +207,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
     elif args.name not in queries or not args.data:
         raise options.UsageError("name one of the listed queries, and its tables with --data")
     elif args.out:
-        queries[args.name](spark, args.data).write.parquet(args.out)
+        queries[args.name](spark, args.data).write.save(args.out, args.format)
     else:
         queries[args.name](spark, args.data).show(args.rows, truncate=100)
 
@@ -222,6 +230,7 @@ COMMANDS = (
     rescore,
     merge,
     compact,
+    import_folders,
     train,
     query,
 )

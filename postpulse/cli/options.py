@@ -15,7 +15,7 @@ from postpulse.functions.topics import POST_TOPIC_PATTERN
 from postpulse.learning.title_sentiment import TitleClassifier
 from postpulse.operators.scoring import FunctionScorer, Lexicon, Scorer
 from postpulse.schemas import LISTING_SCHEMA, TABLE_SCHEMAS
-from postpulse.sources.files import read_files
+from postpulse.sources.files import FILE_FORMATS, read_files
 from postpulse.sources.kafka import KafkaLog
 from postpulse.sources.logs import (
     START_POSITIONS,
@@ -92,7 +92,7 @@ def open_destination(spark: SparkSession, address: str) -> Destination:
 def listing_options(parser: ArgumentParser) -> None:
     """The options that `read_listings` takes."""
     parser.add_argument("--listings", required=True, help="a file or folder of listed posts")
-    parser.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    parser.add_argument("--format", choices=FILE_FORMATS, default="parquet")
 
 
 def read_listings(spark: SparkSession, args: Namespace) -> DataFrame:

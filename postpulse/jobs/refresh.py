@@ -56,8 +56,11 @@ class IncrementalReport:
             self._update_report()
 
     def read(self) -> DataFrame:
-        """The report. `status` says if the last change `added`, `recomputed` or `kept` a row."""
-        is_recent = F.col("version") == self.report.last_version()
+        """The report. `status` says if the last change `added`, `recomputed` or `kept` a row.
+
+        Drawing up the first report is no change, so all its rows count as kept.
+        """
+        is_recent = F.col("version") == max(self.report.last_version(), 1)
         status = F.when(is_recent, F.col("status")).otherwise("kept")
         return self.report.read().withColumn("status", status).drop("version")
 

@@ -21,6 +21,16 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Leave out the rows whose key is not in a stored `wanted`, if that is small; else keep all.
+
+    This spares a job with a small batch from shuffling its whole history.
+    """
+    if wanted.count() > BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like `left.join(right, keys, how)`, except that a null key matches a null key."""
     left, right = (side.withColumn("_key", F.struct(*keys)).drop(*keys) for side in (left, right))

@@ -8,6 +8,9 @@ from postpulse.functions.times import EXACT_JSON_TIMES
 from postpulse.session import configure
 from postpulse.storage import files
 
+# Formats that keep nulls and line breaks, and whose large files several tasks can share.
+FILE_FORMATS = ("parquet", "orc", "json")
+
 # By default Spark ignores a file that lands with a modification time a week behind the others.
 _ANY_AGE = "36500d"
 

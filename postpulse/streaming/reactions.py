@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse.operators.joins import narrow_to
 from postpulse.operators.payloads import decode, decode_posts
 from postpulse.sources.logs import ALL_COMMENTS, ALL_POSTS, MessageLog, Subscription
 from postpulse.storage.tables import BatchTable
@@ -89,11 +90,11 @@ def start_early_comments(
 
 
 def _near(stored: DataFrame, new: DataFrame, within_seconds: int) -> DataFrame:
-    """Prune the stored events to the 30-day periods that a new event could pair into."""
+    """Prune the stored events to the posts and 30-day periods that a new event could pair into."""
     shifts = (-within_seconds, 0, within_seconds)
     reach = F.array(*(F.floor((F.col("time") + shift) / _PERIOD_SECONDS) for shift in shifts))
     periods = [row[0] for row in new.select(F.explode(reach)).distinct().collect()]
-    return stored.where(F.col("period").isin(periods))
+    return narrow_to(stored.where(F.col("period").isin(periods)), new, "post_id")
 
 
 def _new_pairs(old: DataFrame, new: DataFrame, within_seconds: int) -> DataFrame:

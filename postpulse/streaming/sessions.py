@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.text import live_author
 from postpulse.functions.times import from_epoch
+from postpulse.operators.joins import narrow_to
 from postpulse.operators.payloads import decode
 from postpulse.operators.scoring import Scorer
 from postpulse.sources.logs import ALL_COMMENTS, MessageLog, Subscription
@@ -76,7 +77,7 @@ def _within_reach(sessions: DataFrame, new: DataFrame, gap_seconds: int) -> Data
     """The stored sessions that new stretches might touch. The time bound skips older files."""
     earliest = new.select(F.min(F.unix_seconds("first_at")) - gap_seconds).first()[0]
     recent = sessions.where(F.col("last_at") >= F.timestamp_seconds(F.lit(earliest).cast("bigint")))
-    return recent.join(new.select("author").distinct(), "author", "left_semi")
+    return narrow_to(recent, new, "author")
 
 
 def _changed_sessions(stored: DataFrame, new: DataFrame, gap_seconds: int) -> DataFrame:

@@ -9,9 +9,21 @@ from postpulse.cli.main import main
 from postpulse.cli.options import open_destination
 from postpulse.jobs.backfill import monthly_scored_table
 from postpulse.plans.catalog import all_queries
+from postpulse.schemas import LISTING_SCHEMA
+from postpulse.sources.files import read_files
 from postpulse.sources.logs import Subscription
 from postpulse.storage.scored import ScoredTable
-from tests.support import LEXICON, at, data_files, epoch, listing, message, rows_of, write_tables
+from tests.support import (
+    LEXICON,
+    at,
+    data_files,
+    epoch,
+    frame,
+    listing,
+    message,
+    rows_of,
+    write_tables,
+)
 
 POSTS = "--log {data}/post_messages.parquet"
 FEEDS = "--log {data}/feed_messages.parquet"
@@ -49,7 +61,7 @@ ARGUMENTS = {
     "archive": f"{POSTS} {STREAM}",
     "take-over": f"{FEEDS} --commits {{data}}/offset_commits.parquet {STREAM}",
 }
-TESTED_IN_SEQUENCE = {"score", "report", "overview", "compact", "score-months", "backfill", "train"}
+TESTED_IN_SEQUENCE = set("score report overview compact score-months backfill train import".split())
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +114,27 @@ def test_stored_months_can_be_scored_with_another_scorer(spark, run, out):
     assert rows_of(monthly_scored_table(spark, out).read(), "sentiment") == [(3.0,)] * 5
 
 
+def test_posts_scored_elsewhere_can_be_reported_on(spark, run, out):
+    posts = frame(spark, [(at(), 0.25)], "timestamp timestamp, sentiment double")
+    for topic in ("Town/Drask", "town/Velmor"):
+        posts.write.parquet(f"{out}/old/{topic}/rows")
+        Path(out, "old", topic, "rows", "_spark_metadata").mkdir()
+    run(f"import --root {out}/old --out {out}/scored")
+    run(f"report --table {out}/scored --out {out}/report")
+    days = rows_of(spark.read.parquet(f"{out}/report"), "community", "keyword", "median")
+    assert days == [("Town", "drask", 0.25), ("town", "velmor", 0.25)]
+
+
+@pytest.mark.parametrize("file_format", ["orc", "json"])
+def test_listings_and_results_in_other_formats(spark, run, data, out, file_format):
+    listings = read_files(spark, f"{data}/post_listings.parquet", LISTING_SCHEMA)
+    listings.write.save(f"{out}/listings", file_format)
+    run(f"publish-raw --listings {out}/listings --format {file_format} --log topics:{out}/topics")
+    assert spark.read.parquet(f"{out}/topics").count() == 2
+    run(f"query topic_catalog --data {data} --out {out}/catalog --format {file_format}")
+    assert rows_of(spark.read.load(f"{out}/catalog", file_format), "messages") == [(5,)]
+
+
 def test_a_trained_classifier_scores_a_stream(spark, run, out):
     ratings = "--ratings {data}/title_ratings.parquet"
     run(f"train {LISTINGS} {ratings} --out {out}/model --test-from 2025-01-01")

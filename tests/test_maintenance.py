@@ -94,6 +94,7 @@ def test_a_refresh_writes_only_touched_days_and_can_be_repeated(spark, messages,
     old = [post("2024-03-01"), post("2024-03-02"), message(None)]
     new = [post("2024-03-02", "great", num_comments=3), post("2024-04-01", "bad"), message(None)]
     report.refresh(messages(*old))
+    assert rows_of(report.read(), "status") == [("kept",)] * 2
     report.refresh(messages(old[0], *new))
     assert report.report.written(since=1).count() == 2
     refreshed = data_files(Path(out))

@@ -42,5 +42,6 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 def test_query_runs_and_matches_its_sql(request, results, folders, name, data):
     columns, rows = results[request.node.name].result()
+    assert rows or data == "empty", "the data does not exercise this query"
     if sql_file(QUERIES[name]).exists():
         assert_matches_sql(columns, rows, expected_sql(QUERIES[name]), folders[data])
