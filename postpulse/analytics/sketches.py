@@ -16,6 +16,8 @@ AUTHOR_SKETCH_SCHEMA = "keyword string, date date, messages bigint, sketch binar
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _HLL_PRECISION = 14
 
+_MERGE_LANES = 1000
+
 
 def approximate_quartiles(
     scored: DataFrame, start: Moment = REPORT_START, rank_error: float = 0.001
@@ -69,11 +71,16 @@ def frequent_words(messages: DataFrame, share: float = 0.002) -> DataFrame:
     """
     cutoff = 0.75 * share
     reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    frequent = F.call_function("approx_top_k", F.col("word"), F.lit(reported), F.lit(tracked))
+    # With only a few keywords, a single task would otherwise merge the sketches of all others.
+    lane = F.spark_partition_id() % _MERGE_LANES
+    merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     return (
-        messages.withColumn("word", F.explode(words(joined_text(["title", "selftext"]))))
+        messages.withColumn("lane", lane)
+        .withColumn("word", F.explode(words(joined_text(["title", "selftext"]))))
+        .groupBy("keyword", "lane")
+        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.count("*").alias("n"))
         .groupBy("keyword")
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_words"))
+        .agg(merged.alias("frequent"), F.sum("n").alias("total_words"))
         .select("keyword", F.inline("frequent").alias("word", "occurrences"), "total_words")
         .where(F.col("occurrences") >= cutoff * F.col("total_words"))
     )

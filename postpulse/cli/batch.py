@@ -1,7 +1,7 @@
 """Commands that do their work once and end."""
 
 import inspect
-from argparse import Namespace
+from argparse import Action, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -190,26 +190,31 @@ def train(spark: SparkSession, args: Namespace) -> None:
     classify_posts(posts, ratings, args.out, args.test_from)
 
 
+class _ListQueries(Action):
+    """Like `--help`, this answers before Spark is started."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        for name, function in all_queries().items():
+            print(f"{name}: {inspect.getdoc(function)}")
+        parser.exit()
+
+
 @command(
     "query",
-    option("name", "the query; without one, all are listed", nargs="?"),
-    option("--data", "the folder that holds the forum's tables"),
+    option("name", "the query", choices=all_queries(), metavar="NAME"),
+    option("--list", "list the queries and exit", action=_ListQueries, nargs=0),
+    option("--data", "the folder that holds the forum's tables", required=True),
     option("--out", "a new folder for the whole result, instead of printing its start"),
     option("--format", "the format to write", choices=FILE_FORMATS, default="parquet"),
     _ROWS,
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries."""
-    queries = all_queries()
-    if args.name is None:
-        for name, function in queries.items():
-            print(f"{name}: {inspect.getdoc(function)}")
-    elif args.name not in queries or not args.data:
-        raise options.UsageError("name one of the listed queries, and its tables with --data")
-    elif args.out:
-        queries[args.name](spark, args.data).write.save(args.out, args.format)
+    result = all_queries()[args.name](spark, args.data)
+    if args.out:
+        result.write.save(args.out, args.format)
     else:
-        queries[args.name](spark, args.data).show(args.rows, truncate=100)
+        result.show(args.rows, truncate=100)
 
 
 def _post_messages(spark: SparkSession, args: Namespace) -> DataFrame:

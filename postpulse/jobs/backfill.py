@@ -31,8 +31,7 @@ def create_table(
 ) -> None:
     """Score all messages into a new table. An existing table stays as it is."""
     posts = decode_posts(messages, *POST_FIELDS).withColumn("event_month", month_key("timestamp"))
-    rows = _scored(posts, scorer, text_fields).select(table.columns)
-    table.write(rows.hint("rebalance", "event_month"), version=0)
+    table.write(_scored(posts, scorer, text_fields), version=0)
 
 
 def backfill(

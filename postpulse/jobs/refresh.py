@@ -51,7 +51,7 @@ class IncrementalReport:
             new = checkpoint(new)
             new = checkpoint(new.join(self._stored_months_of(new), list(MESSAGE_KEY), "left_anti"))
         if is_first or not new.isEmpty():
-            self.scored.write(new.hint("rebalance", "event_month"))
+            self.scored.write(new)
         if self.report.last_version() < self.scored.last_version():
             self._update_report()
 

@@ -151,14 +151,29 @@ def test_a_kafka_address_carries_a_topic_prefix_and_options(spark):
     assert (reader["subscribe"], reader["minPartitions"]) == ("forum_raw", "64")
 
 
+def test_the_guides_name_every_command_and_query():
+    root = Path(__file__).parents[1]
+    commands = [command.name for command in (*batch.COMMANDS, *streams.COMMANDS)]
+    for guide, names in {"README.md": commands, "docs/queries.md": all_queries()}.items():
+        text = (root / guide).read_text("utf-8")
+        assert [name for name in names if f"`{name}`" not in text] == []
+
+
 def test_queries_are_listed(run, capsys):
-    run("query")
+    with pytest.raises(SystemExit, match="0"):
+        run("query --list")
     listed = [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()]
     assert listed == list(all_queries())
 
 
-@pytest.mark.parametrize("line", ["query unknown --data {data}", f"publish {LISTINGS} {POSTS}"])
-def test_misuse_ends_with_a_message(run, capsys, line):
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("query unknown --data {data}", "postpulse query: error: argument NAME: invalid choice"),
+        (f"publish {LISTINGS} {POSTS}", "postpulse publish: messages can only be sent to"),
+    ],
+)
+def test_misuse_ends_with_a_message(run, capsys, line, complaint):
     with pytest.raises(SystemExit) as ended:
         run(line)
-    assert ended.value.code == 2 and capsys.readouterr().err.startswith("postpulse ")
+    assert ended.value.code == 2 and complaint in capsys.readouterr().err
