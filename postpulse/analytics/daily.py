@@ -42,9 +42,9 @@ def daily_outliers(scored: DataFrame, start: Moment = REPORT_START) -> DataFrame
     """The messages that their topic's box plot for the day hides, and on which `side`."""
     day = ["topic", "date"]
     rows = checkpoint(dated_after(scored, start).select("message_id", *day, "id", "sentiment"))
-    boxes = broadcast_if_small(box_statistics(rows, day, "sentiment").select(*day, "q1", "q3"))
-    sided = rows.join(boxes, day).select(*rows.columns, outlier_side("sentiment").alias("side"))
-    return sided.where(F.isnotnull("side"))
+    boxes = checkpoint(box_statistics(rows, day, "sentiment").select(*day, "q1", "q3"))
+    sided = rows.join(broadcast_if_small(boxes), day).withColumn("side", outlier_side("sentiment"))
+    return sided.where(F.isnotnull("side")).select(*rows.columns, "side")
 
 
 def table_overview(stored: DataFrame, start: Moment = REPORT_START) -> DataFrame:

@@ -118,7 +118,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Per consumer group and partition of the topics it reads: its position and what is unread."""
     positions = latest_commits(commits)
     partitions = messages.groupBy(*PARTITION_KEY).agg((F.max("offset_no") + 1).alias("end_offset"))
-    readers = (
+    readers = checkpoint(
         positions.select("group_name", "topic")
         .distinct()
         .join(partitions, "topic")

@@ -9,6 +9,7 @@ from postpulse.analytics.daily import table_overview
 from postpulse.campaign import POLICIES, TRAINING_END
 from postpulse.cli import options
 from postpulse.cli.options import command, load_scorer, option, read_listings, time_option
+from postpulse.functions.times import instant
 from postpulse.jobs import backfill, compaction, merging, publishing, quarantine, reporting
 from postpulse.jobs.importing import import_topic_folders
 from postpulse.jobs.refresh import IncrementalReport
@@ -116,11 +117,20 @@ def chain(spark: SparkSession, args: Namespace) -> None:
     days.show(args.rows, truncate=False)
 
 
-@command("refresh", options.LOG, options.scorer_options, options.OUT, options.AFTER)
+@command(
+    "refresh",
+    options.LOG,
+    options.scorer_options,
+    options.OUT,
+    options.AFTER,
+    time_option("--appended-since", "skip older messages; overlapping the last run is harmless"),
+)
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring a stored daily report up to date, computing only the days with new messages."""
-    stored = IncrementalReport(spark, args.out, load_scorer(spark, args), args.after)
-    stored.refresh(_post_messages(spark, args))
+    messages = _post_messages(spark, args)
+    if args.appended_since:
+        messages = messages.where(messages.appended_at >= instant(args.appended_since))
+    IncrementalReport(spark, args.out, load_scorer(spark, args), args.after).refresh(messages)
 
 
 @command("quarantine", options.LOG, options.OUT)

@@ -72,9 +72,8 @@ class IncrementalReport:
     def _update_report(self) -> None:
         version = self.scored.last_version()
         new = dated_after(self.scored.written(since=self.report.last_version() + 1), self._start)
-        touched = broadcast_if_small(
-            new.groupBy(*_DAY, "event_month").agg(F.count("*").alias("new_messages"))
-        )
+        counts = new.groupBy(*_DAY, "event_month").agg(F.count("*").alias("new_messages"))
+        touched = broadcast_if_small(checkpoint(counts))
         rows = dated_after(self._stored_months_of(touched), self._start)
         days = box_statistics(
             rows.join(touched, _DAY, "left_semi"), _DAY, "sentiment", {"comments": "num_comments"}

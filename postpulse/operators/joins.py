@@ -5,19 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.storage.workspace import checkpoint
-
 # A million rows of a few keys and numbers take some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow join side once, and mark it for broadcast if its row count allows.
+def broadcast_if_small(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow table or checkpoint, and mark it for broadcast if it has few enough rows.
 
     Spark cannot foresee that an aggregate is small, and would shuffle the large side before
     finding out. Above the limit both sides are shuffled, and adaptive execution splits hot keys.
     """
-    stored = checkpoint(lookup)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 

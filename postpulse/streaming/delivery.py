@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse.operators.joins import broadcast_if_small
 from postpulse.operators.latest import latest_commits, latest_per_key
 from postpulse.operators.payloads import with_payload
 from postpulse.schemas import ARRIVAL_ORDER, GROUP_PARTITION_KEY, MESSAGE_SCHEMA
@@ -47,10 +48,11 @@ class GroupDelivery:
         """
         self._taken_over.write(latest_commits(commits), version=0)
         taken_over = self._taken_over.read()
+        subscribed = taken_over.select("group_name", "topic").distinct()
         unread = (
             with_payload(log.stream(EVERYTHING, self._moved.checkpoint), "id")
-            .join(taken_over.select("group_name", "topic").distinct(), "topic")
-            .join(taken_over, list(GROUP_PARTITION_KEY), "left")
+            .join(broadcast_if_small(subscribed), "topic")
+            .join(broadcast_if_small(taken_over), list(GROUP_PARTITION_KEY), "left")
             .where("next_offset IS NULL OR offset_no >= next_offset")
         )
         return for_each_batch(unread, self._moved, self._store, trigger)

@@ -40,7 +40,7 @@ ARGUMENTS = {
     "publish-raw": f"{LISTINGS} --log topics:{{out}}",
     "publish-live": f"{LISTINGS} --log topics:{{out}} --checkpoint {{out}}_position {ONCE}",
     "chain": f"{LISTINGS} {SCORER} --out {{out}}",
-    "refresh": f"{POSTS} {SCORER} --out {{out}}",
+    "refresh": f"{POSTS} {SCORER} --out {{out}} --appended-since 2024-11-01T09:00+09:00",
     "quarantine": f"{POSTS} --out {{out}}",
     "merge": f"{POSTS} {LISTINGS} --table {{out}}",
     "query": "topic_catalog --data {data} --out {out}",
