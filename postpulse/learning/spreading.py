@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.numbers import array_total
 from postpulse.functions.text import distinct_words
-from postpulse.operators.joins import BROADCAST_ROWS
+from postpulse.operators.joins import BROADCAST_ROWS, RepeatedJoin
 from postpulse.operators.scoring import POLARITY_SCALE, Lexicon
 from postpulse.storage.workspace import checkpoint
 
@@ -20,23 +20,18 @@ def spread_polarity(
     """Each `word` outside the lexicon with at least `min_posts` `posts`, and its `polarity`.
 
     Unknown words start at 0. In each pass every title takes the mean of its distinct words, and
-    then every unknown word the mean of its titles. While the vocabulary is small enough to
-    broadcast, the titles stay where they are and a pass shuffles only partial sums per word.
-    Beyond that it is joined, and adaptive execution splits the common words.
+    then every unknown word the mean of its titles. A pass shuffles only partial sums, never the
+    single uses of words.
     """
     titles = checkpoint(_distinct_titles(posts, lexicon)).repartition("title")
     uses = titles.withColumn("word", F.explode("unknown"))
     words = checkpoint(
         uses.groupBy("word").agg(F.sum("copies").alias("posts"), F.lit(0.0).alias("polarity"))
     )
-    is_small = words.count() <= broadcast_rows
+    valued = RepeatedJoin(uses.select("title", "word"), words.drop("polarity"), broadcast_rows)
     pull = F.col("copies") * (F.col("known") + F.col("learned")) / F.col("length")
     for _ in range(passes):
-        learned = (
-            uses.join(F.broadcast(words) if is_small else checkpoint(words), "word")
-            .groupBy("title")
-            .agg(F.sum("polarity").alias("learned"))
-        )
+        learned = valued.to(words).groupBy("title").agg(F.sum("polarity").alias("learned"))
         words = (
             titles.join(learned.hint("shuffle_hash"), "title")
             .select("copies", pull.alias("pull"), F.explode("unknown").alias("word"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from postpulse.analytics.ratings import post_labels
 from postpulse.functions.text import distinct_words
 from postpulse.learning.common import ridge
+from postpulse.operators.joins import RepeatedJoin
 from postpulse.storage.workspace import LoopTable, checkpoint
 
 # MLlib keeps all weights in one vector, which it sends to every executor.
@@ -54,8 +55,8 @@ def _solve_as_vector(rated: DataFrame, vocabulary: DataFrame, penalty: float) ->
 
 def _solve_with_joins(rated: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
     """Conjugate gradients on the normal equations, preconditioned with their diagonal."""
-    uses = rated.select("id", F.explode("words").alias("word"))
-    uses = checkpoint(uses.join(vocabulary, "word", "left_semi"))
+    title_words = rated.select("id", F.explode("words").alias("word"))
+    uses = RepeatedJoin(title_words, vocabulary.select("word", "posts"))
     residual, direction = F.col("residual"), F.col("direction")
     scaled = residual / (F.col("posts") + penalty)
     state = vocabulary.selectExpr(
@@ -79,9 +80,9 @@ def _solve_with_joins(rated: DataFrame, vocabulary: DataFrame, penalty: float) -
         previous_energy = energy
 
 
-def _with_product(state: DataFrame, uses: DataFrame, penalty: float) -> DataFrame:
+def _with_product(state: DataFrame, uses: RepeatedJoin, penalty: float) -> DataFrame:
     """Add `product`: the matrix of the normal equations times `direction`."""
-    estimates = uses.join(state.select("word", "direction"), "word").selectExpr(
+    estimates = uses.to(state.select("word", "direction")).selectExpr(
         "word", "sum(direction) OVER (PARTITION BY id) AS estimate"
     )
     totals = estimates.groupBy("word").agg(F.sum("estimate").alias("product"))

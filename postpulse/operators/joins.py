@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.session import temporary_settings
+from postpulse.storage.workspace import checkpoint
+
 # A million rows of a few keys and numbers take some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
@@ -32,3 +35,35 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """Like `left.join(right, keys, how)`, except that a null key matches a null key."""
     left, right = (side.withColumn("_key", F.struct(*keys)).drop(*keys) for side in (left, right))
     return left.join(right, "_key", how).select("_key.*", "*").drop("_key")
+
+
+class RepeatedJoin:
+    """Joins large, stored `rows` to a new lookup in every pass of a loop, without shuffling them.
+
+    `weights` is stored and has two columns: each key that a lookup can hold, and its number of
+    rows or some bound on it. At most `max_keys` keys are broadcast. If there are more, these are
+    the keys with over 1 / `max_keys` of the weight, so no hot key remains among the others, whose
+    rows are partitioned and sorted once.
+    """
+
+    def __init__(self, rows: DataFrame, weights: DataFrame, max_keys: int = BROADCAST_ROWS):
+        self._rows, (self._key, weight) = rows, weights.columns
+        self.key_count, total = weights.select(F.count("*"), F.sum(weight)).first()
+        self.broadcasts_all = self.key_count <= max_keys
+        if self.broadcasts_all:
+            return
+        hot = weights.where(F.col(weight) / total * max_keys > 1).select(self._key)
+        self._hot_keys = F.broadcast(checkpoint(hot))
+        others = rows.join(self._hot_keys, self._key, "left_anti").repartition(self._key)
+        # The checkpoint of an adaptive plan would forget how its rows are partitioned.
+        with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            self._other_rows = checkpoint(others.sortWithinPartitions(self._key))
+
+    def to(self, lookup: DataFrame) -> DataFrame:
+        """The inner join of the rows with a lookup that has at most one row per key."""
+        if self.broadcasts_all:
+            return self._rows.join(F.broadcast(lookup), self._key)
+        lookup = checkpoint(lookup)
+        hot = F.broadcast(lookup.join(self._hot_keys, self._key, "left_semi"))
+        others = self._other_rows.join(lookup.hint("merge"), self._key)
+        return self._rows.join(hot, self._key).unionByName(others)

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import BROADCAST_ROWS
+from postpulse.operators.joins import BROADCAST_ROWS, RepeatedJoin
 from postpulse.session import temporary_settings
 from postpulse.storage.workspace import checkpoint
 
@@ -34,23 +34,19 @@ def page_rank(
 ) -> DataFrame:
     """Each `node` of the edges (`src`, `dst`, `weight`) with its `rank`. Ranks average 1.
 
-    The edges are read twice. With at most `broadcast_rows` nodes they are never shuffled again;
-    with more, each step is a shuffled join, whose hot nodes adaptive execution splits.
+    The edges are read twice and then stay in place; a step shuffles only partial sums per node.
     """
     ends = F.inline(F.expr("array(struct(src AS node, weight), struct(dst AS node, 0 AS weight))"))
     nodes = checkpoint(edges.select(ends).groupBy("node").agg(F.sum("weight").alias("outgoing")))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
     outward = edges.withColumnRenamed("src", "node").join(nodes, "node")
-    links = checkpoint(outward.select("node", "dst", share))
-    node_count = nodes.count()
+    links = RepeatedJoin(checkpoint(outward.select("node", "dst", share)), nodes, broadcast_rows)
 
     state = nodes.selectExpr("node", "0D AS rank", "1D AS residual")
     for cycle in count():
         residuals = [state.drop("rank")]
-        for _ in range(_STEPS_PER_CYCLE):
-            if node_count <= broadcast_rows:
-                residuals.append(_push_by_broadcast(residuals[-1], links, node_count))
-            else:
+        with temporary_settings(edges.sparkSession, _step_settings(links)):
+            for _ in range(_STEPS_PER_CYCLE):
                 residuals.append(_push(residuals[-1], links))
         steps = checkpoint(_side_by_side(state.drop("residual"), residuals))
         is_plain = cycle >= _EXTRAPOLATED_CYCLES
@@ -60,20 +56,20 @@ def page_rank(
             return state.select("node", (F.col("rank") / F.lit(mean)).alias("rank"))
 
 
-def _push(residual: DataFrame, links: DataFrame) -> DataFrame:
+def _push(residual: DataFrame, links: RepeatedJoin) -> DataFrame:
     """M times the residual. Nodes that it does not reach are left out."""
     inflow = F.sum(F.col("share") * F.col("residual")).alias("residual")
-    return checkpoint(links.join(residual, "node").groupBy(F.col("dst").alias("node")).agg(inflow))
+    return checkpoint(links.to(residual).groupBy(F.col("dst").alias("node")).agg(inflow))
 
 
-def _push_by_broadcast(residual: DataFrame, links: DataFrame, node_count: int) -> DataFrame:
-    """Only a sum per node is shuffled, so planning each stage anew would just add delay."""
-    settings = {
+def _step_settings(links: RepeatedJoin) -> dict[str, str]:
+    """With few nodes the shuffle is known to be small, and planning it anew only adds delay."""
+    if not links.broadcasts_all:
+        return {}
+    return {
         "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(node_count // _NODES_PER_TASK + 1),
+        "spark.sql.shuffle.partitions": str(links.key_count // _NODES_PER_TASK + 1),
     }
-    with temporary_settings(links.sparkSession, settings):
-        return _push(F.broadcast(residual), links)
 
 
 def _side_by_side(ranks: DataFrame, residuals: Sequence[DataFrame]) -> DataFrame:

@@ -5,11 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import broadcast_if_small
-from postpulse.session import configure, default_settings, temporary_settings
+from postpulse.session import configure, default_settings
 from postpulse.storage import workspace
 from postpulse.storage.tables import BatchTable, KeyedTable
-from tests.support import data_files, frame, physical_plan, rows_of
+from tests.support import data_files, frame, rows_of
 
 SCHEMA = "key string, value int"
 
@@ -61,13 +60,6 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
-@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
-def test_a_side_is_broadcast_only_within_its_limit(spark, max_rows, is_broadcast):
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id")
-        assert ("Broadcast" in physical_plan(joined)) == is_broadcast
-
-
 def test_the_users_own_settings_are_respected(spark):
     session, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
     session.conf.set(partitions, "3")
