@@ -7,7 +7,6 @@ from postpulse.functions.numbers import mean_where
 from postpulse.functions.text import live_author
 from postpulse.operators.graphs import find_roots
 from postpulse.operators.scoring import Scorer
-from postpulse.storage.workspace import checkpoint
 
 
 def reactions_by_post(posts: DataFrame, comments: DataFrame, scorer: Scorer) -> DataFrame:
@@ -34,15 +33,13 @@ def threads(comments: DataFrame) -> DataFrame:
 
     A root whose parent is named but missing is an `orphan`.
     """
-    comments = checkpoint(comments.select("id", "parent_id", "post_id", "sentiment"))
-    roots = find_roots(comments.selectExpr("id", "parent_id AS parent"))
     is_root = F.col("depth") == 0
     return (
-        comments.join(roots, "id")
+        find_roots(comments.selectExpr("id", "parent_id AS parent", "post_id", "sentiment"))
         .groupBy(F.col("root").alias("root_id"))
         .agg(
             F.max(F.when(is_root, F.col("post_id"))).alias("post_id"),
-            F.bool_or(is_root & F.isnotnull("parent_id")).alias("orphan"),
+            F.bool_or(is_root & F.isnotnull("parent")).alias("orphan"),
             F.count("*").alias("comments"),
             F.max("depth").cast("int").alias("max_depth"),
             mean_where(is_root, "sentiment").alias("root_sentiment"),

@@ -1,9 +1,12 @@
 """Graph algorithms as repeated joins. Each pass is stored in the shared folder."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.storage.workspace import LoopTable, checkpoint
+from postpulse.operators.joins import narrow_to
+from postpulse.storage.workspace import LoopTable, checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,29 +51,28 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
-    """Each `id` with the `root` that its `parent` links lead to, and its `depth` below it.
+    """Add to each `id` the `root` that its `parent` links lead to, and its `depth` below it.
 
     A root's parent is null or no node. Nodes that reach no root, as in a cycle, are left out.
-    Every pass doubles the length of the links, so depth d takes about log2(d) passes.
+    Every pass doubles how far up a node has looked, so depth d takes about log2(d) passes, and
+    only the nodes that are still on their way are written again.
     """
-    ids = nodes.selectExpr("id AS parent", "true AS has_parent")
-    links = nodes.where("parent IS NOT NULL").join(ids, "parent", "left")
-    links = links.unionByName(nodes.where("parent IS NULL"), allowMissingColumns=True).selectExpr(
-        "id",
-        "IF(has_parent, parent, id) AS root",
-        "IF(has_parent, 1L, 0L) AS depth",
-        "has_parent IS NULL AS done",
-    )
-    table, pending_before = LoopTable(nodes.sparkSession, "roots"), None
+    climbing = nodes.selectExpr("*", "id AS root", "0L AS depth", "parent AS next")
+    arrived, count_before = [], None
     while True:
-        links = table.replace(links)
-        done, pending = links.where("done"), links.where("NOT done")
-        pending_now = pending.count()
-        if pending_now in (0, pending_before):
-            return done.drop("done")
-        pending_before = pending_now
-        above = links.selectExpr("id AS root", "struct(root, depth, done) AS above")
-        jumped = pending.join(above, "root").selectExpr(
-            "id", "above.root", "depth + above.depth AS depth", "above.done"
+        stored = materialize(climbing, "roots")
+        arrived.append(stored.where("next IS NULL"))
+        climbing = stored.where("next IS NOT NULL")
+        count = climbing.count()
+        # While any node can still arrive, the one nearest to its root does so in the next pass.
+        if count in (0, count_before):
+            return reduce(DataFrame.union, arrived).drop("next")
+        count_before = count
+        everyone = reduce(DataFrame.union, arrived, climbing)
+        above = everyone.selectExpr("struct(root, depth, next) AS above", "id AS next")
+        climbing = climbing.join(narrow_to(above, climbing, "next"), "next", "left").selectExpr(
+            *nodes.columns,
+            "coalesce(above.root, root) AS root",
+            "depth + coalesce(above.depth + 1, 0) AS depth",
+            "above.next AS next",
         )
-        links = done.unionByName(jumped)

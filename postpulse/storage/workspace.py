@@ -47,12 +47,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class LoopTable:
-    """The state of a loop, as a table in the shared folder.
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as a table, whose true size Spark knows.
 
     A checkpoint takes its size estimate from its plan. In a loop that joins its state with itself,
-    that number's digits double with each pass until planning stalls. A table has its true size.
+    that number's digits double with each pass until planning stalls.
     """
+    return _as_table(rows, new_folder(rows.sparkSession, purpose))
+
+
+class LoopTable:
+    """Like `materialize`, for the state of a loop, of which only the newest is kept."""
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._prefix = f"{shared_folder(spark)}/{purpose}"
@@ -61,9 +66,9 @@ class LoopTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the next state and return it. Earlier states can no longer be read."""
         folder = self._own.new(self._prefix)
-        rows.write.parquet(folder)
+        state = _as_table(rows, folder)
         self._own.remove_older_than(folder)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        return state
 
 
 @contextmanager
@@ -73,3 +78,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _as_table(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
