@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.session import configure
+from postpulse.session import configure, temporary_settings
 from postpulse.sources.logs import EVERYTHING, Subscription
 from postpulse.streaming.sinks import start_query
 
+CONNECTOR = "kafka"
+_OLDER_PATH = "spark.sql.sources.useV1SourceList"
+
 
 def from_records(records: DataFrame, topic_prefix: str = "") -> DataFrame:
     """Kafka records as messages. The offset serves as `message_id`; see `MESSAGE_KEY`."""
@@ -72,21 +75,24 @@ class KafkaLog:
     def read(self, subscription: Subscription = EVERYTHING) -> DataFrame:
         """All subscribed messages that the cluster holds now."""
         options = {**self.reader_options(subscription), "startingOffsets": "earliest"}
-        reader = self.spark.read.format("kafka").options(**options)
-        return from_records(reader.load(), self._prefix)
+        return from_records(self.spark.read.load(format=CONNECTOR, **options), self._prefix)
 
     def stream(self, subscription: Subscription, checkpoint: str) -> DataFrame:
         """The subscribed messages as a stream. The connector keeps its start in the checkpoint."""
-        reader = self.spark.readStream.format("kafka").options(**self.reader_options(subscription))
-        return from_records(reader.load(), self._prefix)
+        records = self.spark.readStream.load(format=CONNECTOR, **self.reader_options(subscription))
+        return from_records(records, self._prefix)
 
     def send(self, messages: DataFrame) -> None:
         """Send a batch of messages, each at least once."""
-        to_records(messages, self._prefix).write.format("kafka").options(**self._options).save()
+        # The connector's older write path runs outside the query, where `observe` sees nothing.
+        older = set(self.spark.conf.get(_OLDER_PATH).split(",")) - {CONNECTOR}
+        with temporary_settings(self.spark, {_OLDER_PATH: ",".join(older)}):
+            records = to_records(messages, self._prefix)
+            records.write.save(format=CONNECTOR, mode="append", **self._options)
 
     def send_stream(
         self, messages: DataFrame, checkpoint: str, trigger: str | None = None
     ) -> StreamingQuery:
         """Start sending a stream of messages, each at least once."""
-        writer = to_records(messages, self._prefix).writeStream.format("kafka")
+        writer = to_records(messages, self._prefix).writeStream.format(CONNECTOR)
         return start_query(self.spark, writer.options(**self._options), checkpoint, trigger)

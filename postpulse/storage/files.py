@@ -25,7 +25,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
+    found = file_system.globStatus(location)
+    if not found:
+        return []
+    # Joined in the JVM, because a call from Python per path is slow for long-lived tables.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    lines = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(lines.split("\n"))
 
 
 def scheme(spark: SparkSession, path: str) -> str:

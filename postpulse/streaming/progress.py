@@ -1,9 +1,13 @@
 """Keep the figures of every batch of a streaming query in a table."""
 
 import logging
+import time
+from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime
 
 import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -17,6 +21,10 @@ PROGRESS_SCHEMA = (
     "batch_id bigint, started_at timestamp, input_rows bigint, duration_ms bigint, "
     "rows_per_second double, broken_payloads bigint, late_messages bigint"
 )
+_BATCH_LINE = "Batch %(batch_id)s: %(input_rows)s messages, %(broken_payloads)s broken payloads"
+
+# Spark remembers only the last 100 batches, so fewer must pass between two looks.
+_POLL_SECONDS = 5
 
 
 def scoring_progress_table(scored: ScoredTable) -> BatchTable:
@@ -25,35 +33,46 @@ def scoring_progress_table(scored: ScoredTable) -> BatchTable:
     return BatchTable(scored.spark, f"{folder}/_progress", PROGRESS_SCHEMA)
 
 
-def record_progress(query: StreamingQuery, table: BatchTable, poll_seconds: float = 5) -> None:
-    """Wait for the query to end, storing and logging the figures of its batches as they finish.
+def record_progress(query: StreamingQuery, table: BatchTable, flush_seconds: float = 600) -> None:
+    """Wait for the query to end, logging the figures of its batches as they finish.
 
-    Spark remembers the last 100 batches by default, so fewer must pass within `poll_seconds`.
+    They are stored every `flush_seconds`, and when the query ends or fails.
     """
-    ended = False
-    while not ended:
-        try:
-            ended = query.awaitTermination(poll_seconds)
-        finally:
-            _store_new_batches(query, table)
-
-
-def _store_new_batches(query: StreamingQuery, table: BatchTable) -> None:
-    stored = table.last_version()
-    figures = [
-        _figures(progress)
-        for progress in query.recentProgress
-        if progress.batchId > stored and "addBatch" in progress.durationMs
-    ]
-    for batch in figures:
-        logger.log(
-            logging.WARNING if batch["broken_payloads"] else logging.INFO,
-            "Batch %(batch_id)s: %(input_rows)s messages, %(broken_payloads)s broken payloads",
-            batch,
-        )
-    if figures:
-        rows = table.spark.createDataFrame(pa.Table.from_pylist(figures), table.schema)
-        table.write(rows.coalesce(1), figures[-1]["batch_id"])
+    unstored, flushed_at = [], time.monotonic()
+    try:
+        for batches in _finished_batches(query, after=table.last_version()):
+            unstored += batches
+            if time.monotonic() - flushed_at >= flush_seconds:
+                _store(unstored, table)
+                unstored, flushed_at = [], time.monotonic()
+    finally:
+        _store(unstored, table)
+
+
+def _finished_batches(query: StreamingQuery, after: int) -> Iterator[list[dict]]:
+    """Every few seconds, the figures of the new batches; lastly the query's error, if any."""
+    running = True
+    while running:
+        with suppress(StreamingQueryException):
+            query.awaitTermination(_POLL_SECONDS)
+        running = query.isActive
+        new = [
+            _figures(progress)
+            for progress in query.recentProgress
+            if progress.batchId > after and "addBatch" in progress.durationMs
+        ]
+        for batch in new:
+            level = logging.WARNING if batch["broken_payloads"] else logging.INFO
+            logger.log(level, _BATCH_LINE, batch)
+            after = batch["batch_id"]
+        yield new
+    query.awaitTermination()
+
+
+def _store(batches: list[dict], table: BatchTable) -> None:
+    if batches:
+        rows = table.spark.createDataFrame(pa.Table.from_pylist(batches), table.schema)
+        table.write(rows.coalesce(1), batches[-1]["batch_id"])
 
 
 def _figures(progress: StreamingQueryProgress) -> dict[str, object]:

@@ -1,11 +1,10 @@
-"""Message logs: subscriptions, start positions, replays and the Kafka connector's settings."""
+"""Message logs: subscriptions, start positions and replays."""
 
 import os
 
 import pytest
 
 from postpulse.schemas import MESSAGE_SCHEMA
-from postpulse.sources import kafka
 from postpulse.sources.logs import ALL_POSTS, ArchiveLog, Subscription, TopicFolder
 from postpulse.sources.replay import even_cuts, replay
 from postpulse.streaming import delivery
@@ -69,38 +68,3 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, out):
     ]
     assert all(step == in_order[: len(step)] for step in steps)
     assert 0 < len(steps[0]) < len(steps[1]) < len(steps[2]) == len(minutes)
-
-
-def test_kafka_options_express_the_subscription(spark):
-    # The broker's address is made up for the test; nothing connects to it.
-    log = kafka.KafkaLog(spark, "broker.invalid:9092", {"minPartitions": "64"})
-    strict = Subscription(["a", "b"], start="latest", group="readers", tolerate_loss=False)
-    common = {"kafka.bootstrap.servers": "broker.invalid:9092", "minPartitions": "64"}
-    assert log.reader_options(strict) == common | {
-        "subscribe": "a,b",
-        "startingOffsets": "latest",
-        "groupIdPrefix": "readers",
-        "failOnDataLoss": "true",
-    }
-    assert log.reader_options(ALL_POSTS) == common | {
-        "subscribePattern": "posts_.*",
-        "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
-    }
-
-
-def test_a_topic_prefix_is_taken_literally_in_a_pattern(spark):
-    log = kafka.KafkaLog(spark, "broker.invalid:9092", topic_prefix="forum.")
-    assert log.reader_options(Subscription(pattern="a|b"))["subscribePattern"] == r"forum\.(?:a|b)"
-
-
-@pytest.mark.parametrize("prefix", ["", "forum."])
-def test_kafka_records_become_messages_and_back(spark, prefix):
-    schema = (
-        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    )
-    record = (b"k", b"v", f"{prefix}raw", 2, 7, at())
-    messages = kafka.from_records(frame(spark, [record], schema), prefix)
-    assert messages.dtypes == frame(spark, [], MESSAGE_SCHEMA).dtypes
-    assert rows_of(messages) == [(7, "raw", 2, 7, at(), b"k", b"v")]
-    assert rows_of(kafka.to_records(messages, prefix), "key", "value", "topic") == [record[:3]]

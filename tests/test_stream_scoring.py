@@ -55,6 +55,16 @@ def test_repeated_late_and_broken_messages_are_kept_and_counted(log, lexicon, ta
     assert Path(out, "generation=0", "community=Town", "keyword=drask").is_dir()
 
 
+def test_progress_is_kept_up_to_a_failure(log, lexicon, table):
+    log.add(message({}))
+    # The damaged file is made up for the test.
+    log.add(message({})).write_bytes(b"no Parquet file")
+    progress = scoring_progress_table(table)
+    with pytest.raises(StreamingQueryException):
+        record_progress(scoring.start_scoring(log, lexicon, table), progress, flush_seconds=0)
+    assert rows_of(progress.read(), "batch_id", "input_rows") == [(0, 1)]
+
+
 def test_one_topic_has_its_own_folder_and_checkpoint(spark, log, lexicon, out):
     log.add(message({"id": "a"}), message({"id": "b"}, "posts_drask_town"))
     wait_for(scoring.start_topic_scoring(log, lexicon, "drask", "Town", out, AVAILABLE_NOW))
