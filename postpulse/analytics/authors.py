@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.campaign import CANDIDATES
@@ -33,7 +33,7 @@ def activity_profiles(
     )
     of_community = F.isnotnull("community")
 
-    def total(column: str):
+    def total(column: str) -> Column:
         return F.sum(F.when(of_community, F.col(column)))
 
     busiest = F.min(F.when(of_community, F.struct(-F.col("posts"), "community")))

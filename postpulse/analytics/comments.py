@@ -1,11 +1,17 @@
 """The tone of the comments that posts draw."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.campaign import CANDIDATES
 from postpulse.functions.numbers import mean_where
 from postpulse.functions.text import live_author
+from postpulse.functions.times import from_epoch
 from postpulse.operators.graphs import find_roots
+from postpulse.operators.matching import fan_out
+from postpulse.operators.quantiles import box_statistics
 from postpulse.operators.scoring import Scorer
 
 
@@ -46,3 +52,13 @@ def threads(comments: DataFrame) -> DataFrame:
             mean_where(~is_root, "sentiment").alias("reply_sentiment"),
         )
     )
+
+
+def daily_comment_report(comments: DataFrame, keywords: Sequence[str] = CANDIDATES) -> DataFrame:
+    """Per keyword and day: box-plot figures of the comments under titles that name the keyword.
+
+    A comment carries its post's title, so those of unlisted posts count too and nothing is joined.
+    """
+    dated = comments.withColumn("date", F.to_date(from_epoch("created_utc"))).dropna(subset="date")
+    boxes = box_statistics(fan_out(dated, keywords), ["keyword", "date"], "sentiment")
+    return boxes.withColumnRenamed("n", "comments")

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from postpulse.campaign import CANDIDATES, POLICIES
 from postpulse.functions.text import distinct_words
-from postpulse.functions.times import month_key
+from postpulse.functions.times import micros_between, month_key
+from postpulse.operators.joins import broadcast_if_small
 from postpulse.operators.matching import fan_out
+from postpulse.operators.ordered import with_previous
 from postpulse.operators.payloads import decode_posts
 from postpulse.operators.quantiles import QUARTILES, box_statistics
 from postpulse.operators.scoring import Scorer
 from postpulse.schemas import FETCH_ORDER, MENTION_KEY
+from postpulse.storage.workspace import checkpoint
 
 
 def publish_coverage(
@@ -53,6 +56,30 @@ def discovery_delays(listings: DataFrame) -> DataFrame:
     )
 
 
+def fetch_outages(runs: DataFrame, factor: float = 5) -> DataFrame:
+    """The pauses between a community's finished fetches that exceed `factor` times its mean one.
+
+    A listing reaches back only so far, so these are the times from which posts may be missing.
+    A run that crashed does not end a pause.
+    """
+    finished = runs.where(F.isnotnull("ended_at")).select("community", "started_at", "run_id")
+    span = micros_between(F.min("started_at"), F.max("started_at"))
+    usual = finished.groupBy("community").agg(F.try_divide(span, F.count("*") - 1).alias("usual"))
+    since = F.col("previous")[0].started_at
+    pause = micros_between(since, "started_at")
+    return (
+        with_previous(finished, ["community"], ["started_at", "run_id"], ["started_at"])
+        .join(broadcast_if_small(checkpoint(usual)), "community")
+        .where(pause > factor * F.col("usual"))
+        .select(
+            "community",
+            since.alias("paused_at"),
+            F.col("started_at").alias("resumed_at"),
+            F.try_divide(pause, "usual").alias("times_usual"),
+        )
+    )
+
+
 def routing_faults(messages: DataFrame) -> DataFrame:
     """Per post topic, the messages whose parts contradict the topic or each other.
 

@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.numbers import sign
+from postpulse.functions.numbers import TOLERANCE, sign
 from postpulse.operators.scoring import Scorer
 from postpulse.storage.workspace import checkpoint
 
@@ -39,6 +39,33 @@ def confusion_matrix(posts: DataFrame, ratings: DataFrame, scorer: Scorer) -> Da
     return rated.agg(cells.alias("cells")).select(F.inline("cells"))
 
 
+def accuracy_by_threshold(
+    posts: DataFrame, ratings: DataFrame, scorer: Scorer, steps: int = 20
+) -> DataFrame:
+    """Per `threshold` from 0 to 1: how often a verdict is right if scores within it are neutral.
+
+    Rated posts are counted once by label, sign and strength, and only those counts meet the
+    thresholds.
+    """
+    strength = F.ceil(F.abs("sentiment") * steps - TOLERANCE).alias("strength")
+    rated = scorer.score(posts.join(post_labels(ratings), "id"), "title")
+    counts = rated.groupBy("label", sign("sentiment").alias("side"), strength).count()
+    verdict = F.when(F.col("strength") > F.col("step"), F.col("side")).otherwise(0)
+
+    def share(condition: Column) -> Column:
+        return F.sum(condition.cast("int") * F.col("count")) / F.sum("count")
+
+    return (
+        counts.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
+        .groupBy((F.col("step") / steps).alias("threshold"))
+        .agg(
+            F.sum("count").alias("posts"),
+            share(verdict == 0).alias("neutral_share"),
+            share(verdict == F.col("label")).alias("accuracy"),
+        )
+    )
+
+
 def rater_agreement(ratings: DataFrame) -> DataFrame:
     """Per rater: how often a label equals the one that the post's other raters give together.
 

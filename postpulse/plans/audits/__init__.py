@@ -65,6 +65,11 @@ def post_discovery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.discovery_delays(Forum(spark, data_dir).table("post_listings"))
 
 
+def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times when a community went unfetched for over five times as long as usual."""
+    return ingestion.fetch_outages(Forum(spark, data_dir).table("fetch_runs"))
+
+
 def message_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic, the messages whose key, candidate, title, month or clock does not fit."""
     return ingestion.routing_faults(Forum(spark, data_dir).table("post_messages"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.analytics import daily
+from postpulse.analytics import comments, daily
 from postpulse.jobs import reporting
 from postpulse.operators.scoring import score_messages
 from postpulse.plans.forum import Forum
@@ -27,6 +27,12 @@ def daily_sentiment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_outliers(Forum(spark, data_dir).scored_messages("id", "timestamp"))
 
 
+def daily_comment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily box-plot figures of the sentiment of the comments under each candidate's posts."""
+    scored = Forum(spark, data_dir).scored_comments("title", "created_utc")
+    return comments.daily_comment_report(scored)
+
+
 def scored_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the scored table per community and candidate, and the months and days in it."""
     return daily.table_overview(_scored_table(Forum(spark, data_dir)).read())

@@ -43,6 +43,13 @@ def lexicon_vs_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.confusion_matrix(posts, forum.table("title_ratings"), forum.lexicon)
 
 
+def neutral_threshold_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well verdicts match people's ratings for each width of the band that is neutral."""
+    forum = Forum(spark, data_dir)
+    posts = forum.posts("title")
+    return ratings.accuracy_by_threshold(posts, forum.table("title_ratings"), forum.lexicon)
+
+
 def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each rater agrees with the others, and whether they rate warmer or colder."""
     return ratings.rater_agreement(Forum(spark, data_dir).table("title_ratings"))

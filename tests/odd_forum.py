@@ -31,14 +31,15 @@ def write_odd_forum(folder: Path, parts: int | None = None, seed: int = 7) -> st
     post_topics = [f"posts_{word}_{name}" for word in ("velmor", "drask") for name in COMMUNITIES]
     post_topics += ["posts_velmor", "posts_other_007", *["posts_drask_OstravalePolitics"] * 4]
     feeds = ["candidate", "policy", "raw"]
+    ends = [None, at(), at(seconds=-1), at(microseconds=1500)]
     listings = [_listing(draw, posts, run_id=number % 12, minute=number) for number in range(400)]
     return write_tables(
         folder,
         parts,
         post_listings=listings + listings[:30],
         fetch_runs=[
-            (run, "007", at(), draw.choice([None, at(), at(seconds=-1), at(microseconds=1500)]))
-            for run in range(2, 15)
+            *((run, "007", at(), draw.choice(ends)) for run in range(2, 15)),
+            *((n, "tax_porch", at(hours=n // 2, days=n // 40), at()) for n in range(20, 50)),
         ],
         post_messages=[_record(draw, post_topics, _post(draw, posts)) for _ in range(600)],
         feed_messages=[_record(draw, feeds, _post(draw, posts)) for _ in range(120)],
