@@ -19,7 +19,6 @@ from postpulse.plans.catalog import all_queries
 from postpulse.schemas import TABLE_SCHEMAS
 from postpulse.sources.files import FILE_FORMATS, read_files
 from postpulse.sources.logs import ALL_POSTS
-from postpulse.storage.scored import ScoredTable
 
 _ROWS = option("--rows", "how many rows to print", type=int, default=50)
 
@@ -90,7 +89,7 @@ def publish_raw(spark: SparkSession, args: Namespace) -> None:
 )
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write the daily box-plot figures, posts and comments of a scored table."""
-    table = ScoredTable(spark, args.table)
+    table = options.open_scored_table(spark, args.table)
     days = reporting.write_daily_report(table, args.out, args.after, args.community, args.keyword)
     days.show(args.rows, truncate=False)
 
@@ -98,7 +97,8 @@ def report(spark: SparkSession, args: Namespace) -> None:
 @command("overview", options.TABLE, options.AFTER, _ROWS)
 def overview(spark: SparkSession, args: Namespace) -> None:
     """Show the size of a scored table and the months and days that it covers."""
-    table_overview(ScoredTable(spark, args.table).read(), args.after).show(args.rows, truncate=100)
+    table = options.open_scored_table(spark, args.table)
+    table_overview(table.read(), args.after).show(args.rows, truncate=100)
 
 
 @command(
@@ -176,7 +176,8 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 )
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Copy a scored table's many small files into few large ones in a new folder."""
-    outcome = compaction.compact(ScoredTable(spark, args.table), args.out, args.file_bytes)
+    table = options.open_scored_table(spark, args.table)
+    outcome = compaction.compact(table, args.out, args.file_bytes)
     outcome.summary().show(args.rows, truncate=False)
 
 

@@ -4,12 +4,19 @@ import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 import postpulse
 from postpulse.cli import batch, streams
 from postpulse.cli.options import UsageError
 from postpulse.session import build_session
 from postpulse.streaming.sinks import CheckpointMismatch
 
+_PATH_FAULTS = {
+    "PATH_NOT_FOUND": "{path} does not exist",
+    "PATH_ALREADY_EXISTS": "{outputPath} exists already; name a new folder",
+}
+
 
 def build_parser() -> ArgumentParser:
     """The parser for all commands. Each sets `run` to the function that carries it out."""
@@ -37,3 +44,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(spark, args)
     except (UsageError, CheckpointMismatch) as error:
         parser.exit(2, f"postpulse {args.command}: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() not in _PATH_FAULTS:
+            raise
+        fault = _PATH_FAULTS[error.getCondition()].format(**error.getMessageParameters())
+        parser.exit(2, f"postpulse {args.command}: {fault}\n")

@@ -25,6 +25,8 @@ from postpulse.sources.logs import (
     Subscription,
     TopicFolder,
 )
+from postpulse.storage import files
+from postpulse.storage.scored import ScoredTable
 from postpulse.streaming.sinks import AVAILABLE_NOW
 
 Option = Callable[[ArgumentParser], object]
@@ -89,6 +91,14 @@ def open_destination(spark: SparkSession, address: str) -> Destination:
     return cast(Destination, open_log(spark, address))
 
 
+def open_scored_table(spark: SparkSession, root: str) -> ScoredTable:
+    """An existing scored table. A mistyped path must not pass for an empty one."""
+    table = ScoredTable(spark, root)
+    if not files.exists(spark, table.generation(0).folder):
+        raise UsageError(f"there is no scored table in {root}")
+    return table
+
+
 def listing_options(parser: ArgumentParser) -> None:
     """The options that `read_listings` takes."""
     parser.add_argument("--listings", required=True, help="a file or folder of listed posts")

@@ -1,6 +1,7 @@
 WITH dated AS (
     SELECT keyword, make_timestamp(created_utc * 1000000)::DATE AS date, sentiment
-    FROM comments JOIN (VALUES ('velmor'), ('drask')) AS k(keyword) ON contains(lower(title), keyword)
+    FROM comments
+    JOIN (VALUES ('velmor'), ('drask')) AS k(keyword) ON contains(lower(title), keyword)
     WHERE created_utc IS NOT NULL
 ), boxes AS (
     SELECT keyword, date, quantile_cont(sentiment, 0.25) AS q1,

@@ -1,7 +1,8 @@
 WITH splits AS (
     SELECT community, keyword, date,
         count(*) OVER earlier AS mentions_before, count(*) OVER later AS mentions_after,
-        avg(sentiment) OVER earlier AS sentiment_before, avg(sentiment) OVER later AS sentiment_after
+        avg(sentiment) OVER earlier AS sentiment_before,
+        avg(sentiment) OVER later AS sentiment_after
     FROM mentions
     WHERE date IS NOT NULL
     WINDOW earlier AS (PARTITION BY community, keyword ORDER BY date

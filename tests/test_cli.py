@@ -171,6 +171,9 @@ def test_queries_are_listed(run, capsys):
     [
         ("query unknown --data {data}", "postpulse query: error: argument NAME: invalid choice"),
         (f"publish {LISTINGS} {POSTS}", "postpulse publish: messages can only be sent to"),
+        ("overview --table {out}", "postpulse overview: there is no scored table"),
+        ("query topic_catalog --data {out}", "post_messages.parquet does not exist"),
+        ("query topic_catalog --data {data} --out {data}", "exists already; name a new folder"),
     ],
 )
 def test_misuse_ends_with_a_message(run, capsys, line, complaint):

@@ -12,7 +12,7 @@ from postpulse.jobs.refresh import IncrementalReport
 from postpulse.operators.scoring import score_messages
 from postpulse.schemas import LISTING_SCHEMA, MESSAGE_SCHEMA
 from postpulse.storage.scored import ScoredTable
-from postpulse.streaming.scoring import start_scoring
+from postpulse.streaming.scoring import recover, start_scoring
 from postpulse.streaming.sinks import AVAILABLE_NOW, wait_for
 from tests.support import at, data_files, frame, listing, message, rows_of
 
@@ -130,6 +130,13 @@ def test_compaction_keeps_the_committed_rows_and_the_layout(streamed, out, targe
     assert data_files(Path(streamed.root)) == before
 
 
+def test_scoring_can_go_on_in_a_compacted_table(streamed, log, lexicon, out):
+    compacted = compaction.compact(streamed, out).table
+    log.add(post("2024-11-02"))
+    recover(log, lexicon, compacted)
+    assert rows_of(compacted.read(), "message_id") == rows_of(log.read(), "message_id")
+
+
 def test_a_changed_value_fails_the_check_of_a_compaction(spark, streamed, out):
     copy = ScoredTable(spark, out)
     copy.create(streamed.read().replace("good", "gold"))

@@ -2,8 +2,10 @@
 
 import json
 import random
+from collections import Counter
 from datetime import datetime
 
+from postpulse.analytics.payload_quality import field_profile
 from postpulse.operators.payloads import decode, encode_payload, with_payload
 from postpulse.schemas import MESSAGE_SCHEMA
 from tests.support import frame, message, rows_of
@@ -14,6 +16,21 @@ def decoded(spark, payloads, *fields):
     return [row[1:] for row in rows_of(decode(messages, *fields), "message_id", *fields, "broken")]
 
 
+def damaged_payloads() -> list[bytes]:
+    """Many copies of one payload, each with a few random edits."""
+    draw = random.Random(8)
+    sound = b'{"id": "a", "more": [{"n": 1}, null], "title": "x, \\"y\\": \xc3\xa9", "score": 12}'
+    payloads = []
+    for _ in range(30_000):
+        damaged = bytearray(sound)
+        for _ in range(draw.randint(1, 3)):
+            start = draw.randint(0, len(damaged))
+            inserted = draw.choices(b'{}[]",:\\\n 0.e-x\xff', k=draw.randrange(3))
+            damaged[start : start + draw.choice([0, 1, 1, 2, 9, 99])] = inserted
+        payloads.append(bytes(damaged))
+    return payloads
+
+
 def strictly_read(payload: bytes) -> tuple:
     """The `id`, `title` and `score` as Python reads them, and whether the payload is broken."""
     try:
@@ -72,20 +89,24 @@ def test_a_mistyped_integer_leaves_the_other_members(spark):
 
 
 def test_randomly_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark):
-    draw = random.Random(8)
-    sound = b'{"id": "a", "more": [{"n": 1}, null], "title": "x, \\"y\\": \xc3\xa9", "score": 12}'
-    payloads = []
-    for _ in range(30_000):
-        damaged = bytearray(sound)
-        for _ in range(draw.randint(1, 3)):
-            start = draw.randint(0, len(damaged))
-            inserted = draw.choices(b'{}[]",:\\\n 0.e-x\xff', k=draw.randrange(3))
-            damaged[start : start + draw.choice([0, 1, 1, 2, 9, 99])] = inserted
-        payloads.append(bytes(damaged))
+    payloads = damaged_payloads()
     found = decoded(spark, payloads, "id", "title", "score")
     assert [pair for pair in zip(payloads, found) if pair[1] != strictly_read(pair[0])] == []
 
 
+def test_the_field_profile_counts_the_members_of_sound_payloads_only(spark):
+    payloads = [*damaged_payloads(), b'{"": 1e999, "big": 1%s, "yes": true}' % (b"0" * 50)]
+    names = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
+    expected = Counter(
+        (field, names.get(type(value), "number"))
+        for payload in payloads
+        if not strictly_read(payload)[-1]
+        for field, value in json.loads(payload).items()
+    )
+    profile = field_profile(frame(spark, map(message, payloads), MESSAGE_SCHEMA))
+    assert {(row.field, row.json_type): row.messages for row in profile.collect()} == expected
+
+
 def test_times_are_typed(spark):
     payloads = [
         {"created_utc": 1730779873.9, "timestamp": "2024-11-05 04:11:13"},
