@@ -10,15 +10,25 @@ from postpulse.storage.workspace import checkpoint
 
 # A million rows of a few keys and numbers take some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 << 20
+
+_BYTES_PER_ROW = 24
+
+
+def fits_broadcast(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Measure a table or checkpoint in rows and, since keys can be free text, in bytes."""
+    size = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW
+    rows, total = stored.select(size.alias("size")).select(F.count("*"), F.sum("size")).first()
+    return rows <= max_rows and (total or 0) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow table or checkpoint, and mark it for broadcast if it has few enough rows.
+    """Measure a table or checkpoint, and mark it for broadcast if it is small enough.
 
     Spark cannot foresee that an aggregate is small, and would shuffle the large side before
     finding out. Above the limit both sides are shuffled, and adaptive execution splits hot keys.
     """
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return F.broadcast(stored) if fits_broadcast(stored, max_rows) else stored
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -26,7 +36,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     This spares a job with a small batch from shuffling its whole history.
     """
-    if wanted.count() > BROADCAST_ROWS:
+    if not fits_broadcast(wanted.select(key)):
         return rows
     return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
 
