@@ -28,6 +28,9 @@ from postpulse.storage.tables import BatchTable
 START = datetime(2024, 11, 1)
 LEXICON = {"good": 5000, "great": 10000, "bad": -5000, "awful": -10000, "plain": 0, "schön": 3000}
 
+# DuckDB types that Spark spells otherwise. Sums of integers are wider in DuckDB.
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "HUGEINT": "bigint", "BLOB": "binary"}
+
 _ids = count(1)
 
 
@@ -154,17 +157,20 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table."""
     database = duckdb.connect()
     database.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_SCHEMAS:
-        database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return database
 
 
-def assert_matches_sql(columns: list[str], rows: list[Sequence], sql: str, data_dir: str) -> None:
-    """The columns and rows are those that DuckDB computes from the tables in the folder."""
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, rows: list[Sequence] | None = None
+) -> None:
+    """The columns, their types and the rows, if not yet collected, are those of the DuckDB SQL."""
     with connect(data_dir) as database:
         expected = database.sql(sql)
-        assert columns == expected.columns
-        assert_same_rows(rows, expected.fetchall())
+        types = (_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types)
+        assert result.dtypes == list(zip(expected.columns, types))
+        assert_same_rows(result.collect() if rows is None else rows, expected.fetchall())
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:

@@ -26,11 +26,11 @@ def folders(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The future columns and rows of each selected case, each computed in a session of its own."""
+    """The future result and rows of each selected case, each computed in a session of its own."""
 
     def run(name: str, data: str):
         result = QUERIES[name](spark.newSession(), folders[data])
-        return result.columns, result.collect()
+        return result, result.collect()
 
     cases = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(_CONCURRENT_QUERIES)
@@ -41,7 +41,7 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 def test_query_runs_and_matches_its_sql(request, results, folders, name, data):
-    columns, rows = results[request.node.name].result()
+    result, rows = results[request.node.name].result()
     assert rows or data == "empty", "the data does not exercise this query"
     if sql_file(QUERIES[name]).exists():
-        assert_matches_sql(columns, rows, expected_sql(QUERIES[name]), folders[data])
+        assert_matches_sql(result, expected_sql(QUERIES[name]), folders[data], rows)
