@@ -1,7 +1,10 @@
 """Turn message bytes into typed columns and back."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from postpulse.functions import ColumnOrName
 from postpulse.functions.times import parse_time
@@ -14,6 +17,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_doubtful",
 }
 
+# Drawn anew in each run, so that no payload can hold it.
+_SEAL = f"_{secrets.token_hex(8)}"
+
 
 def encode_payload(*members: ColumnOrName) -> Column:
     """The columns as one JSON object in UTF-8. Null members are written out."""
@@ -23,19 +29,26 @@ def encode_payload(*members: ColumnOrName) -> Column:
 def with_json_object(messages: DataFrame, data_type: str) -> DataFrame:
     """Add `payload`: `msg_value` as a struct or map, null unless it is one complete JSON object.
 
-    `from_json` ignores whatever follows the first value. So the bytes are framed: they must be
-    the only element of an array, and the member after that array must be reached. It also reads
-    on after a member that it cannot read, so just those rows are parsed again for syntax alone.
+    `from_json` ignores whatever follows the first value. So the bytes are framed: in an array, they
+    must be followed by exactly one object, the seal. A payload that closes the array can neither
+    forge the seal nor open the array again, as both bear a secret name; a struct gains that as a
+    last field. `from_json` also reads on after a member that it cannot read, so just those rows
+    are parsed again for syntax alone.
     """
 
     def body_if_sound(frame: Column) -> Column:
         rechecked = F.from_json(frame["_doubtful"], "_complete boolean", _STRICT_JSON)
         is_valid = frame["_complete"] & (frame["_doubtful"].isNull() | rechecked["_complete"])
-        return F.when(is_valid & (F.size(frame["_body"]) == 1), frame["_body"][0])
+        is_sealed = (F.size(frame[_SEAL]) == 2) & F.get(frame[_SEAL], 1)[_SEAL].isNotNull()
+        return F.when(is_valid & is_sealed, frame[_SEAL][0])
 
+    element = DataType.fromDDL(data_type)
+    if isinstance(element, StructType):
+        element.add(_SEAL, "string")
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    framed = F.concat(F.lit('{"_body":['), text, F.lit('],"_complete":true}'))
-    schema = f"_body array<{data_type}>, _complete boolean, _doubtful string"
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{_SEAL}":""}}],"_complete":true}}'
+    framed = F.concat(F.lit(opening), text, F.lit(closing))
+    schema = f"{_SEAL} array<{element.simpleString()}>, _complete boolean, _doubtful string"
     parsed = F.array(F.from_json(framed, schema, _STRICT_JSON))
     # The generator keeps the optimizer from copying the parse into every later filter.
     return messages.withColumn("payload", F.explode_outer(F.transform(parsed, body_if_sound)))
@@ -49,11 +62,9 @@ def with_payload(messages: DataFrame, *fields: str) -> DataFrame:
     """
     fields = tuple(dict.fromkeys(fields))
     members = ", ".join(f"`{name}` {PAYLOAD_FIELDS[name]}" for name in fields)
-    return (
-        with_json_object(messages, f"struct<{members}>")
-        .select("*", "payload.*", F.isnull("payload").alias("broken"))
-        .drop("payload")
-    )
+    parsed = with_json_object(messages, f"struct<{members}>")
+    values = (F.col("payload")[name].alias(name) for name in fields)
+    return parsed.select("*", *values, F.isnull("payload").alias("broken")).drop("payload")
 
 
 def with_topic_parts(messages: DataFrame) -> DataFrame:

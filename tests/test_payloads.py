@@ -46,6 +46,8 @@ def strictly_read(payload: bytes) -> tuple:
 
 def test_anything_but_one_complete_object_is_broken(spark):
     payloads = [
+        b'{"id": "a"}],"x":[1',
+        b'{"id": "a"}],"_complete":true} junk',
         None,
         b"",
         b"null",
