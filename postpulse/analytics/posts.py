@@ -17,12 +17,12 @@ _MICROS_PER_HOUR = 3_600_000_000
 def newest_posts(posts: DataFrame, limit: int | None = None) -> DataFrame:
     """Each community's posts numbered from the newest: the first `limit` of them, or all."""
     order = ["created_utc", "id"]
-    if limit is not None and limit <= ordered.PARTIAL_TOP_LIMIT:
+    if limit is not None:
         listed = ordered.top_per_group(posts, ["community"], [*map(F.desc, order)], limit)
     else:
         counted = ordered.with_running_sum(checkpoint(posts), ["community"], order, F.lit(1))
-        listed = counted.withColumn("position", F.col("overall") - F.col("so_far") + 1)
-        listed = listed if limit is None else listed.where(F.col("position") <= limit)
+        position = (F.col("overall") - F.col("so_far") + 1).cast("int")
+        listed = counted.withColumn("position", position)
     return listed.select("community", "position", "id", "title", "created_utc", "num_comments")
 
 

@@ -126,8 +126,16 @@ def _with_running(
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
 ) -> DataFrame:
-    """The first `limit` rows of each group, numbered from 1 in `position`."""
+    """The first `limit` rows of each group, numbered from 1 in `position`.
+
+    Whatever the limit, no more than that many rows of each task meet the rest of their group.
+    """
+
+    def first_of(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn("position", position).where(F.col("position") <= limit)
+
     if limit > PARTIAL_TOP_LIMIT:
-        raise ValueError(f"limit must be at most {PARTIAL_TOP_LIMIT}")
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= limit)
+        by_task = rows.withColumn("_task", F.spark_partition_id())
+        rows = first_of(by_task, [*keys, "_task"]).drop("_task")
+    return first_of(rows, keys)

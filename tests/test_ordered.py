@@ -69,14 +69,15 @@ def test_running_max(spark, events):
     assert rows_of(rows, "number", "so_far") == sorted(expected)
 
 
-@pytest.mark.parametrize("limit", [3, 1100, None])
+@pytest.mark.parametrize("limit", [3, 1001, 1100, None])
 def test_newest_posts_with_any_limit_or_none(spark, limit):
     listed = [listing(f"p{n}", "t", created_utc=1e9 + n % 7 / 2) for n in range(1200)]
     listed.sort(key=lambda post: (post["created_utc"], post["id"]), reverse=True)
     posts = frame(spark, [*listed, listing("alone", None, community="town")], LISTING_SCHEMA)
     expected = [("Town", n, post["id"]) for n, post in enumerate(listed[:limit], start=1)]
-    found = rows_of(newest_posts(posts, limit), "community", "position", "id")
-    assert found == [*expected, ("town", 1, "alone")]
+    found = newest_posts(posts.repartition(2), limit)
+    assert rows_of(found, "community", "position", "id") == [*expected, ("town", 1, "alone")]
+    assert found.dtypes == newest_posts(posts, 1).dtypes
 
 
 @pytest.mark.parametrize("values_per_task", [1000, 10], ids=["whole", "sliced"])
