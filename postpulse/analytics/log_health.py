@@ -115,22 +115,34 @@ def late_messages(messages: DataFrame) -> DataFrame:
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per consumer group and partition of the topics it reads: its position and what is unread."""
-    positions = latest_commits(commits)
-    partitions = messages.groupBy(*PARTITION_KEY).agg((F.max("offset_no") + 1).alias("end_offset"))
-    readers = checkpoint(
+    """Per consumer group and partition of the topics it reads: its position and what is unread.
+
+    Each message is counted once, in the interval between the saved positions around it, however
+    many groups there are. A group then sums the intervals from its own position on.
+    """
+    positions = checkpoint(latest_commits(commits))
+    cuts = positions.groupBy(*PARTITION_KEY).agg(F.collect_set("next_offset").alias("cuts"))
+    start = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("offset_no")))
+    intervals = (
+        messages.join(broadcast_if_small(cuts), list(PARTITION_KEY), "left")
+        .groupBy(*PARTITION_KEY, start.alias("start"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.max("offset_no").alias("last_offset"),
+            F.min("appended_at").alias("oldest"),
+        )
+    )
+    unread = F.expr("next_offset IS NULL OR start >= next_offset")
+    return (
         positions.select("group_name", "topic")
         .distinct()
-        .join(partitions, "topic")
+        .join(intervals, "topic")
         .join(positions, list(GROUP_PARTITION_KEY), "left")
-    )
-    unread = F.expr("next_offset IS NULL OR offset_no >= next_offset")
-    return (
-        messages.join(broadcast_if_small(readers), list(PARTITION_KEY))
-        .groupBy(*GROUP_PARTITION_KEY, "next_offset", "end_offset")
+        .groupBy(*GROUP_PARTITION_KEY, "next_offset")
         .agg(
-            F.count_if(unread).alias("unread_messages"),
-            F.min(F.when(unread, F.col("appended_at"))).alias("oldest_unread_at"),
+            (F.max("last_offset") + 1).alias("end_offset"),
+            F.sum(F.when(unread, F.col("messages")).otherwise(0)).alias("unread_messages"),
+            F.min(F.when(unread, F.col("oldest"))).alias("oldest_unread_at"),
         )
     )
 
