@@ -9,8 +9,7 @@ from postpulse.campaign import CANDIDATES
 from postpulse.functions.numbers import array_total
 from postpulse.functions.text import is_blank, joined_text, named_keywords, words
 from postpulse.functions.times import from_epoch, month_key
-from postpulse.operators.scoring import POLARITY_SCALE, Lexicon, Scorer, mean_polarity
-from postpulse.operators.word_lookup import WordLookup
+from postpulse.operators.scoring import Lexicon, ModifiedLexicon, Scorer, mean_polarity
 
 
 def title_and_body(
@@ -38,36 +37,9 @@ def title_and_body(
     )
 
 
-def with_modifiers(posts: DataFrame, lexicon: Lexicon, modifiers: WordLookup) -> DataFrame:
-    """Score titles so that each run of modifiers, as in "not very good", scales the next word.
-
-    `modifiers` holds factors in percent. Scaled polarities are clipped to [-1, 1].
-    """
-
-    def read_word(so_far: Column, word: Column) -> Column:
-        # A run long enough to overflow gives NaN when it meets a zero.
-        scaled = F.nanvl(word.polarity * F.coalesce(so_far.factor, F.lit(1.0)), F.lit(0.0))
-        clipped = F.greatest(F.least(scaled, F.lit(POLARITY_SCALE)), F.lit(-POLARITY_SCALE))
-        is_hit = word.polarity.isNotNull()
-        return F.struct(
-            (F.coalesce(so_far.factor, F.lit(1.0)) * (word.percent / 100)).alias("factor"),
-            (so_far.total + F.when(is_hit, clipped).otherwise(0.0)).alias("total"),
-            (so_far.modified + (is_hit & so_far.factor.isNotNull()).cast("int")).alias("modified"),
-        )
-
-    looked_up = lexicon.with_values(posts, "title", "polarity")
-    looked_up = modifiers.with_values(looked_up, "title", "percent")
-    nothing_yet = F.expr("struct(CAST(NULL AS double) AS factor, 0D AS total, 0L AS modified)")
-    return looked_up.select(
-        "id",
-        F.aggregate(F.arrays_zip("polarity", "percent"), nothing_yet, read_word).alias("read"),
-        F.array_compact("polarity").alias("hits"),
-    ).select(
-        "id",
-        mean_polarity(F.col("read.total"), F.size("hits")).alias("sentiment"),
-        mean_polarity(array_total("hits"), F.size("hits")).alias("plain_sentiment"),
-        F.col("read.modified").alias("modified_words"),
-    )
+def with_modifiers(posts: DataFrame, scorer: ModifiedLexicon) -> DataFrame:
+    """Each title's sentiment with and without its modifiers, and how many words they scale."""
+    return scorer.read(posts, "title", "reading").select("id", "reading.*")
 
 
 def targeted(posts: DataFrame, lexicon: Lexicon, keywords: Sequence[str] = CANDIDATES) -> DataFrame:

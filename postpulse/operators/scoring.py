@@ -40,6 +40,50 @@ class Lexicon(WordLookup):
         return hits.withColumn(into, mean_polarity(array_total(into), F.size(into)))
 
 
+class ModifiedLexicon:
+    """Like `Lexicon`, but each run of modifiers, as in "not very good", scales the next word.
+
+    `modifiers` has the columns `word` and `factor_pct`. Scaled polarities are clipped to [-1, 1],
+    and a word in both tables plays both parts.
+    """
+
+    def __init__(self, lexicon: Lexicon, modifiers: DataFrame):
+        self._lexicon, self._modifiers = lexicon, WordLookup(modifiers, "factor_pct")
+
+    def score(self, rows: DataFrame, text: ColumnOrName, into: str = "sentiment") -> DataFrame:
+        """Add the sentiment of `text`, which is 0 without any known word."""
+        return self.read(rows, text, into).withColumn(into, F.col(into).sentiment)
+
+    def read(self, rows: DataFrame, text: ColumnOrName, into: str) -> DataFrame:
+        """Add a struct of the `sentiment`, the `plain_sentiment` and the `modified_words`."""
+
+        def read_word(so_far: Column, word: Column) -> Column:
+            polarity, factor = word["_polarity"], F.coalesce(so_far.factor, F.lit(1.0))
+            # A run long enough to overflow gives NaN when it meets a zero.
+            scaled = F.nanvl(polarity * factor, F.lit(0.0))
+            clipped = F.greatest(F.least(scaled, F.lit(POLARITY_SCALE)), F.lit(-POLARITY_SCALE))
+            is_modified = polarity.isNotNull() & so_far.factor.isNotNull()
+            return F.struct(
+                (factor * (word["_percent"] / 100)).alias("factor"),
+                (so_far.total + F.when(polarity.isNull(), 0.0).otherwise(clipped)).alias("total"),
+                (so_far.modified + is_modified.cast("int")).alias("modified"),
+            )
+
+        def sum_up(read: Column) -> Column:
+            hits = F.array_compact("_polarity")
+            return F.struct(
+                mean_polarity(read.total, F.size(hits)).alias("sentiment"),
+                mean_polarity(array_total(hits), F.size(hits)).alias("plain_sentiment"),
+                read.modified.alias("modified_words"),
+            )
+
+        looked_up = self._lexicon.with_values(rows, text, "_polarity")
+        looked_up = self._modifiers.with_values(looked_up, text, "_percent")
+        nothing_yet = F.expr("struct(CAST(NULL AS double) AS factor, 0D AS total, 0L AS modified)")
+        reading = F.aggregate(F.arrays_zip("_polarity", "_percent"), nothing_yet, read_word, sum_up)
+        return looked_up.withColumn(into, reading).drop("_polarity", "_percent")
+
+
 class FunctionScorer:
     """Scores texts with the caller's own Python function, applied to Arrow batches."""
 

@@ -3,8 +3,11 @@
 import json
 import zlib
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from postpulse.functions import ColumnOrName
 from postpulse.functions.text import or_empty, words
@@ -12,12 +15,16 @@ from postpulse.storage.workspace import checkpoint
 
 INLINE_LIMIT = 200_000
 
+# A stream with state has no adaptive execution, so its join spreads a common word by itself.
+_WORD_SALTS = 8
+_GROUPS_PER_TASK = 64
+
 
 class WordLookup:
     """A table of unique words with an integer each.
 
     A table of at most `inline_limit` words travels with the query plan, so lookups need no
-    shuffle and no Python, and work on streams. A larger one is joined, which needs a batch.
+    shuffle and no Python. A larger one is joined, with the same result, in batches and streams.
     """
 
     def __init__(self, table: DataFrame, value: str, inline_limit: int = INLINE_LIMIT):
@@ -30,10 +37,7 @@ class WordLookup:
         if self._buckets is not None:
             return rows.withColumn(into, self._inline_values(text))
         if rows.isStreaming:
-            raise ValueError(
-                "The word table is too large to send with a streaming query. "
-                "Raise inline_limit, or apply it to each batch inside foreachBatch."
-            )
+            return self._streamed_values(rows, text, into)
         return self._joined_values(rows, text, into)
 
     def with_hits(self, rows: DataFrame, text: ColumnOrName, into: str = "hits") -> DataFrame:
@@ -62,6 +66,41 @@ class WordLookup:
             .drop("_digest")
         )
 
+    def _streamed_values(self, rows: DataFrame, text: ColumnOrName, into: str) -> DataFrame:
+        """Join word by word, each row travelling with its first, and put the rows together again.
+
+        An aggregation would make the stream stateful, and no further one could follow it. A
+        grouped function keeps no state, and sees one bounded share of one batch at a time.
+        """
+
+        def regroup(entries: pa.Table) -> pa.Table:
+            distinct = entries.group_by(["digest", "position", "value"]).aggregate([])
+            by_text = distinct.sort_by("position").group_by("digest", use_threads=False)
+            texts = by_text.aggregate([("value", "list")])
+            heads = entries.filter(entries["row"].is_valid())
+            values = texts["value_list"].take(pc.index_in(heads["digest"], texts["digest"]))
+            return heads.select(["row", "position"]).append_column("values", values)
+
+        groups = _GROUPS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        entries = rows.select(
+            F.struct("*").alias("row"),
+            F.pmod(F.xxhash64(F.struct("*").cast("string")), F.lit(groups)).alias("share"),
+            F.sha2(or_empty(text), 256).alias("digest"),
+            F.posexplode_outer(words(text)).alias("position", "word"),
+        ).withColumns(
+            {
+                "row": F.when(F.zeroifnull("position") == 0, F.col("row")),
+                "salt": F.col("share") % _WORD_SALTS,
+            }
+        )
+        salts = F.explode(F.sequence(F.lit(0), F.lit(_WORD_SALTS - 1))).alias("salt")
+        table = self._table.select("word", F.col("value").cast("int"), salts)
+        schema = entries.select("row", "position").schema.add("values", ArrayType(IntegerType()))
+        shares = entries.join(table, ["word", "salt"], "left").groupBy("share")
+        values = F.when(F.isnull("position"), F.array()).otherwise(F.col("values"))
+        regrouped = shares.applyInArrow(regroup, schema)
+        return regrouped.select(F.col("row").withField(into, values).alias("row")).select("row.*")
+
 
 def _hash_buckets(entries: dict[str, int]) -> list[dict[str, int]]:
     """Spread the entries over many tiny maps by CRC-32, because Spark scans a map key by key."""

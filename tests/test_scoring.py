@@ -6,10 +6,12 @@ import pytest
 
 from postpulse.analytics import tone
 from postpulse.operators.matching import match_terms
-from postpulse.operators.scoring import FunctionScorer, Lexicon
-from postpulse.operators.word_lookup import WordLookup
+from postpulse.operators.scoring import FunctionScorer, Lexicon, ModifiedLexicon
 from postpulse.schemas import TABLE_SCHEMAS
-from tests.support import assert_same_rows, frame, rows_of, sentiment_of
+from postpulse.storage.scored import ScoredTable
+from postpulse.streaming import mentions, scoring, totals
+from postpulse.streaming.sinks import AVAILABLE_NOW, wait_for
+from tests.support import assert_same_rows, frame, message, rows_of, sentiment_of
 
 TEXTS = [None, "", " \n", "unknown", "GOOD good bad", "good plain", "Schön2awful", "goodness"]
 TEXTS += ["good plain", "filler " * 20_000 + "great"]
@@ -26,10 +28,38 @@ def test_sentiment_is_the_mean_polarity_of_the_whole_text(spark, lexicon_entries
     assert_same_rows(scored.collect(), [(text, sentiment_of(text)) for text in TEXTS])
 
 
-def test_a_stream_refuses_a_lexicon_above_the_limit(spark, lexicon_entries):
-    stream = spark.readStream.format("rate").load().selectExpr("string(value) AS text")
-    with pytest.raises(ValueError, match="too large"):
-        Lexicon(lexicon_entries, inline_limit=2).score(stream, "text")
+@pytest.mark.parametrize(
+    ("start", "new_table"),
+    [
+        (scoring.start_scoring, ScoredTable),
+        (totals.start_monthly_totals, totals.monthly_table),
+        (mentions.start_first_mentions, mentions.first_mention_table),
+    ],
+    ids=["append", "monthly", "dedup"],
+)
+def test_streams_give_the_same_rows_with_a_lexicon_too_large_to_inline(
+    spark, log, lexicon_entries, out, start, new_table
+):
+    tables = {limit: new_table(spark, f"{out}/{limit}") for limit in (100, 2)}
+    usual = {"timestamp": "2024-11-05 10:00:00", "month_key": "2024-11"}
+    for numbers in range(6), range(4, len(TEXTS)):
+        sent = [message({"id": str(n), "title": TEXTS[n], **usual}) for n in numbers]
+        log.add(*sent, sent[-2], message(None))
+        for limit, table in tables.items():
+            wait_for(start(log, Lexicon(lexicon_entries, limit), table, AVAILABLE_NOW))
+    assert not tables[2].read().isEmpty()
+    assert_same_rows(tables[2].read().collect(), tables[100].read().collect())
+
+
+@pytest.mark.parametrize("inline_limit", [100, 2], ids=["inline", "joined"])
+def test_a_stream_can_heed_negations(spark, log, lexicon_entries, out, inline_limit):
+    factors = frame(spark, [("not", -50)], TABLE_SCHEMAS["word_modifiers"])
+    scorer = ModifiedLexicon(Lexicon(lexicon_entries, inline_limit), factors)
+    expected = [("good", 0.5), ("not good", -0.25), ("not so good", 0.5)]
+    log.add(*(message({"title": title}) for title, _ in expected))
+    table = ScoredTable(spark, out)
+    wait_for(scoring.start_scoring(log, scorer, table, AVAILABLE_NOW))
+    assert rows_of(table.read(), "title", "sentiment") == expected
 
 
 def test_a_callers_function_can_score_any_text_columns(spark):
@@ -48,7 +78,7 @@ def test_a_run_of_modifiers_scales_the_next_word(spark, lexicon):
         ("very " * 5000 + "plain", 0.0, 0.0, 1),
     ]
     titles = posts(spark, *(row[0] for row in expected))
-    scored = tone.with_modifiers(titles, lexicon, WordLookup(factors, "factor_pct"))
+    scored = tone.with_modifiers(titles, ModifiedLexicon(lexicon, factors))
     assert_same_rows(scored.collect(), expected)
 
 
