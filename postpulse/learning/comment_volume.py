@@ -9,18 +9,13 @@ from pyspark.sql import functions as F
 from postpulse.campaign import TRAINING_END
 from postpulse.functions.text import distinct_words, or_empty
 from postpulse.functions.times import Moment, from_epoch
-from postpulse.learning.common import (
-    MIN_POSTS_PER_TERM,
-    Evaluation,
-    ridge,
-    save_evaluation,
-    split_by_time,
-    term_counts,
-)
+from postpulse.learning.common import Evaluation, Fitting, ridge, save_evaluation, split_by_time
 from postpulse.storage.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
+FITTING = Fitting(max_passes=120)
+
 _PENALTY = 60.0
 
 # A term that counts k times is penalised k^2 times less. Communities differ far more than words.
@@ -28,26 +23,27 @@ _COMMUNITY_EMPHASIS = 6
 _TRAIT_EMPHASIS = 2
 
 
-def train_model(posts: DataFrame, folder: str) -> PipelineModel:
+def train_model(posts: DataFrame, folder: str, fitting: Fitting = FITTING) -> PipelineModel:
     """Fit a ridge regression of ln(1 + `num_comments`) and save it. Without posts it predicts 0."""
-    examples = checkpoint(posts.select(_terms(), F.log1p("num_comments").alias("label")))
+    examples = checkpoint(posts.select(_terms(fitting), F.log1p("num_comments").alias("label")))
     if examples.isEmpty():
-        blanks = posts.sparkSession.range(MIN_POSTS_PER_TERM)
+        blanks = posts.sparkSession.range(fitting.min_posts)
         examples = blanks.selectExpr("array('') AS terms", "0D AS label")
-    stages = [term_counts("terms"), ridge(examples, _PENALTY, maxIter=60, tol=1e-5)]
-    model = Pipeline(stages=stages).fit(examples)
+    regression = ridge(examples, _PENALTY, maxIter=fitting.max_passes, tol=1e-5)
+    model = Pipeline(stages=[fitting.counter("terms", kinds=3), regression]).fit(examples)
+    fitting.report("volume model", model.stages[-1].summary.totalIterations < fitting.max_passes)
     model.save(f"{folder}/model")
     return model
 
 
-def predict(model: PipelineModel, posts: DataFrame) -> DataFrame:
-    """Add `predicted_log_comments`, which is never negative."""
+def predict(model: PipelineModel, posts: DataFrame, fitting: Fitting = FITTING) -> DataFrame:
+    """Add `predicted_log_comments`, which is never negative. `fitting` is as in training."""
     estimate = F.greatest("prediction", F.lit(0.0)).alias("predicted_log_comments")
-    return model.transform(posts.select("*", _terms())).select(*posts.columns, estimate)
+    return model.transform(posts.select("*", _terms(fitting))).select(*posts.columns, estimate)
 
 
 def predict_comment_volume(
-    posts: DataFrame, folder: str, training_end: Moment = TRAINING_END
+    posts: DataFrame, folder: str, training_end: Moment = TRAINING_END, fitting: Fitting = FITTING
 ) -> tuple[DataFrame, Evaluation]:
     """Learn from the earlier posts, predict every post, and test on the later ones.
 
@@ -56,7 +52,7 @@ def predict_comment_volume(
     split = F.when(F.col("num_comments") >= 0, split_by_time(training_end)).otherwise("unknown")
     posts = checkpoint(posts.withColumn("split", split))
     train = posts.where("split = 'train'")
-    predictions = predict(train_model(train, folder), posts).select(
+    predictions = predict(train_model(train, folder, fitting), posts, fitting).select(
         "id", "split", "num_comments", "predicted_log_comments"
     )
     actual = F.log1p("num_comments")
@@ -77,15 +73,17 @@ def with_body_length(listings: DataFrame) -> DataFrame:
     return listings.withColumn("body_length", F.octet_length(or_empty("selftext")))
 
 
-def _terms() -> Column:
+def _terms(fitting: Fitting) -> Column:
+    """Traits, authors and title words, each kind hashed to slots of its own."""
+
     def trait(name: str, value: Column, emphasis: int = _TRAIT_EMPHASIS) -> Column:
         return F.array_repeat(F.concat_ws("=", F.lit(name), value), emphasis)
 
-    return F.concat(
+    traits = F.concat(
         trait("community", F.col("community"), _COMMUNITY_EMPHASIS),
-        trait("author", F.col("author")),
         trait("body", F.floor(F.log1p("body_length"))),
         trait("question", F.col("title").contains("?")),
         trait("hour", F.hour(from_epoch("created_utc")), emphasis=1),
-        distinct_words("title"),
-    ).alias("terms")
+    )
+    kinds = {"t": traits, "a": trait("author", F.col("author")), "w": distinct_words("title")}
+    return F.concat(*(fitting.hashed(terms, kind) for kind, terms in kinds.items())).alias("terms")

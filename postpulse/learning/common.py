@@ -1,5 +1,6 @@
 """What the learned jobs share: the split by time, features, ridge regression and the report."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizer
@@ -7,11 +8,48 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions import ColumnOrName
 from postpulse.functions.times import Moment, instant
 
-# A model has weights for at most this many of the most used terms, whatever the data.
-MODEL_TERMS = 2**17
-MIN_POSTS_PER_TERM = 2
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Fitting:
+    """How a model is fitted.
+
+    Attributes:
+        max_passes: Fitting ends after so many passes, with a warning if it has not settled.
+        min_posts: A feature must occur in so many posts; fewer teach only noise.
+        slots: Every term is hashed to one of so many features, however many terms there are.
+    """
+
+    max_passes: int
+    min_posts: int = 2
+    slots: int = 2**20
+
+    def slot(self, term: ColumnOrName) -> Column:
+        """The term's feature."""
+        return F.pmod(F.xxhash64(term), F.lit(self.slots))
+
+    def hashed(self, terms: ColumnOrName, kind: str = "") -> Column:
+        """The names of the terms' features. Terms of different kinds never share one."""
+        return F.transform(terms, lambda own: F.concat(F.lit(kind), self.slot(own).cast("string")))
+
+    def counter(self, column: str, kinds: int = 1) -> CountVectorizer:
+        """An estimator that turns hashed terms into `features`, with room for every slot.
+
+        It numbers just the slots in use, since MLlib reads through sparse weights for every row.
+        """
+        size = kinds * self.slots
+        return CountVectorizer(
+            inputCol=column, outputCol="features", vocabSize=size, minDF=self.min_posts
+        )
+
+    def report(self, model: str, settled: bool) -> None:
+        """Warn of a fit that ran out of passes."""
+        if not settled:
+            logger.warning("The %s had not settled after %d passes", model, self.max_passes)
 
 
 @dataclass(frozen=True)
@@ -52,16 +90,6 @@ def split_by_time(training_end: Moment) -> Column:
     return F.when(is_early, "train").otherwise("test")
 
 
-def term_counts(column: str) -> CountVectorizer:
-    """An estimator that turns an array of terms into `features`.
-
-    Hashed terms would leave the weights sparse, and MLlib reads through those for every row.
-    """
-    return CountVectorizer(
-        inputCol=column, outputCol="features", vocabSize=MODEL_TERMS, minDF=MIN_POSTS_PER_TERM
-    )
-
-
 def ridge(rows: DataFrame, penalty: float, **settings) -> LinearRegression:
     """An estimator that minimises the rows' summed squared error plus `penalty` times |weights|^2.
 

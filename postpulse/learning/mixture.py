@@ -2,7 +2,7 @@
 
 Each text is taken to have one theme, which suits titles better than models that blend several.
 Texts are arrays of word numbers. The model is a matrix with the expected count of each word (row)
-in each theme (column), so its size is fixed by the vocabulary and not by the data.
+in each theme (column), so its size is bounded by the numbers in use and not by the data.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_MAX_PASSES = 25
+from postpulse.learning.common import Fitting
 
 # Fitting ends when a pass moves less than this share of the counts.
 _SETTLED = 0.01
@@ -22,15 +22,16 @@ _PRIOR_WORDS = 200
 
 
 def fit_mixture(
-    texts: DataFrame, column: str, word_counts: np.ndarray, themes: int, seed: int
+    texts: DataFrame, column: str, word_counts: np.ndarray, themes: int, seed: int, fitting: Fitting
 ) -> np.ndarray:
     """Fit the model to stored texts. Each pass reads all of them and shuffles a row per word."""
     shares = np.random.default_rng(seed).dirichlet(np.ones(themes), len(word_counts))
     model = word_counts[:, None] * shares
-    for _ in range(_MAX_PASSES):
+    for _ in range(fitting.max_passes):
         previous, model = model, _expected_counts(texts.select(column), model)
         if np.abs(model - previous).sum() / 2 < _SETTLED * model.sum():
-            break
+            return model
+    fitting.report("theme model", settled=False)
     return model
 
 

@@ -3,22 +3,21 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.campaign import CANDIDATES, POLICIES
 from postpulse.functions.text import distinct_words, named_keywords, title_key
+from postpulse.learning.common import Fitting
 from postpulse.learning.mixture import fit_mixture, with_theme
 from postpulse.operators.matching import fan_out
 from postpulse.operators.scoring import Scorer
 from postpulse.operators.word_lookup import WordLookup
 from postpulse.storage.workspace import checkpoint
 
-# The model has a weight per theme for this many of the most used words.
-VOCABULARY_SIZE = 20_000
-_MIN_HEADLINES = 5
+FITTING = Fitting(max_passes=40, min_posts=5, slots=2**18)
+
 _LABEL_WORDS = 6
 
 
@@ -28,23 +27,30 @@ def assign_themes(
     known_keywords: Sequence[str] = (*CANDIDATES, *POLICIES),
     themes: int = 12,
     seed: int = 1,
+    fitting: Fitting = FITTING,
 ) -> DataFrame:
     """Add each post's most likely `theme`, and `theme_words`, the words that mark that theme.
 
-    Themes are learned from the title words other than stop words, `tone_words` (a table with a
-    column `word`) and words holding a known keyword. A title without any such word has no theme.
-    Each headline teaches once, or a much repeated one would become a theme of its own.
+    Themes are learned from all title words but stop words, `tone_words` (a table with a column
+    `word`), words holding a known keyword, and words in fewer than `fitting.min_posts` headlines.
+    A title without any other word has no theme. Each headline teaches once, or a much repeated
+    one would become a theme of its own.
     """
     posts = checkpoint(posts)
     headlines = checkpoint(posts.select(title_key("title").alias("title")).distinct())
-    vocabulary = _subject_words(headlines, tone_words, known_keywords)
+    subjects = _subject_words(headlines, tone_words, known_keywords, fitting.min_posts)
+    subjects = checkpoint(subjects.withColumn("slot", fitting.slot("word")))
+    # The model has a row per slot in use, which goes by the name of its commonest word.
+    name = F.max_by("word", F.struct("count", "word")).alias("word")
+    slots = subjects.groupBy("slot").agg(F.sum("count").alias("count"), name)
+    vocabulary = slots.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     if not vocabulary:
         return posts.selectExpr("*", "int(NULL) AS theme", "string(NULL) AS theme_words")
-    numbered = vocabulary.append_column("number", [np.arange(len(vocabulary))])
-    numbers = WordLookup(posts.sparkSession.createDataFrame(numbered), "number")
+    rows = vocabulary.select(["slot"]).append_column("number", [np.arange(len(vocabulary))])
+    numbers = WordLookup(subjects.join(posts.sparkSession.createDataFrame(rows), "slot"), "number")
 
     texts = checkpoint(numbers.with_hits(headlines, "title").select("hits"))
-    model = fit_mixture(texts, "hits", vocabulary["count"].to_numpy(), themes, seed)
+    model = fit_mixture(texts, "hits", vocabulary["count"].to_numpy(), themes, seed, fitting)
     label = F.get(F.lit(_labels(model, vocabulary["word"].to_pylist())), "theme")
     themed = with_theme(numbers.with_hits(posts, "title"), "hits", model)
     return themed.select(*posts.columns, "theme", label.alias("theme_words"))
@@ -63,18 +69,17 @@ def sentiment_by_theme(
     )
 
 
-def _subject_words(titles: DataFrame, tone_words: DataFrame, keywords: Sequence[str]) -> pa.Table:
+def _subject_words(
+    titles: DataFrame, tone_words: DataFrame, keywords: Sequence[str], min_titles: int
+) -> DataFrame:
     return (
         titles.select(F.explode(distinct_words("title")).alias("word"))
         .groupBy("word")
         .count()
-        .where(F.col("count") >= _MIN_HEADLINES)
+        .where(F.col("count") >= min_titles)
         .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
         .where(F.size(named_keywords("word", keywords)) == 0)
         .join(tone_words, "word", "left_anti")
-        .orderBy(F.desc("count"), "word")
-        .limit(VOCABULARY_SIZE)
-        .toArrow()
     )
 
 

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +13,13 @@ from postpulse.campaign import TRAINING_END
 from postpulse.functions import ColumnOrName
 from postpulse.functions.text import is_blank, words
 from postpulse.functions.times import Moment
-from postpulse.learning.common import Evaluation, save_evaluation, split_by_time, term_counts
+from postpulse.learning.common import Evaluation, Fitting, save_evaluation, split_by_time
 from postpulse.storage.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
+FITTING = Fitting(max_passes=100)
+
 _PENALTY = 3.0
 
 
@@ -33,30 +36,39 @@ class TitleClassifier:
         return predicted.select(*(name for name in rows.columns if name != into), label.alias(into))
 
 
-def train_classifier(rated: DataFrame, folder: str) -> TitleClassifier:
+def train_classifier(rated: DataFrame, folder: str, fitting: Fitting = FITTING) -> TitleClassifier:
     """Fit a logistic regression of `label` on the words and word pairs of `title`, and save it."""
     # One wordless example per class smooths the class priors and keeps every class known.
     prior = rated.sparkSession.range(len(LABELS), numPartitions=1).selectExpr("array('')", "id")
     number = (F.col("label") - min(LABELS)).alias("class")
     examples = checkpoint(_with_terms(rated, "title").select("_terms", number).union(prior))
+    # Hashing is a stage of the model, so that the saved model knows its number of slots.
+    hashed = f"transform(_terms, term -> string(pmod(xxhash64(term), {fitting.slots})))"
     stages = [
-        term_counts("_terms"),
+        SQLTransformer(statement=f"SELECT *, {hashed} AS _slots FROM __THIS__"),
+        fitting.counter("_slots"),
         LogisticRegression(
             labelCol="class",
             rawPredictionCol="",
             probabilityCol="",
             regParam=_PENALTY / examples.count(),
             standardization=False,
-            maxIter=40,
+            maxIter=fitting.max_passes,
             tol=1e-4,
         ),
     ]
-    Pipeline(stages=stages).fit(examples).save(f"{folder}/model")
+    model = Pipeline(stages=stages).fit(examples)
+    fitting.report("classifier", model.stages[-1].summary.totalIterations < fitting.max_passes)
+    model.save(f"{folder}/model")
     return TitleClassifier(folder)
 
 
 def classify_posts(
-    posts: DataFrame, ratings: DataFrame, folder: str, training_end: Moment = TRAINING_END
+    posts: DataFrame,
+    ratings: DataFrame,
+    folder: str,
+    training_end: Moment = TRAINING_END,
+    fitting: Fitting = FITTING,
 ) -> tuple[DataFrame, Evaluation]:
     """Learn from the earlier rated posts, predict every post, and test on the later rated ones.
 
@@ -67,7 +79,7 @@ def classify_posts(
     labelled = checkpoint(labelled.select("id", split.alias("split"), "label", "title"))
     train = labelled.where("split = 'train'")
     predictions = (
-        train_classifier(train, folder)
+        train_classifier(train, folder, fitting)
         .score(labelled, "title", "predicted")
         .select("id", "split", "label", F.col("predicted").cast("int"))
     )

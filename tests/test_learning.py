@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.learning import comment_volume, segments, themes
+from postpulse.learning import comment_volume, segments, themes, title_sentiment
 from postpulse.learning.spreading import spread_polarity
 from postpulse.learning.title_sentiment import TitleClassifier, classify_posts
 from postpulse.learning.word_weights import fit_word_weights
@@ -144,3 +145,43 @@ def test_planted_themes_are_recovered(spark, lexicon_entries):
         for row in themed.dropna(subset="theme").collect()
     )
     assert found == {(number, frozenset(words)): 100 for number, words in enumerate(subjects)}
+
+
+def spelled(number):
+    """A word of its own for each number."""
+    return F.concat(F.lit("zq"), F.translate(number.cast("string"), "0123456789", "abcdefghij"))
+
+
+def crowded_titles(spark):
+    """Titles that use each of 140,000 words three times."""
+    words = F.transform(F.sequence(F.lit(0), F.lit(699)), lambda n: spelled(n * 200 + F.col("own")))
+    numbers = spark.range(600).withColumn("own", F.col("id") % 200)
+    return numbers.select(F.array_join(words, " ").alias("title"), "id")
+
+
+def test_a_word_rarer_than_140000_others_still_sways_the_classifier(spark, out):
+    crowd = crowded_titles(spark).select("title", (F.col("id") % 3 - 1).alias("label"))
+    rare = frame(spark, [("gem gem gem", 1), ("dud dud dud", -1)] * 2, "title string, label long")
+    classifier = title_sentiment.train_classifier(crowd.union(rare), out)
+    scored = classifier.score(posts_of(spark, ["gem gem", "dud dud"]), "title")
+    assert rows_of(scored, "id", "sentiment") == [("0", 1.0), ("1", -1.0)]
+
+
+def test_a_word_rarer_than_140000_others_still_sways_the_volume_model(spark, out):
+    crowd = crowded_titles(spark).select("title", F.lit(3).alias("num_comments"))
+    rare = frame(spark, [("gem", 5000)] * 2, "title string, num_comments int")
+    usual = {"community": "Town", "author": "ana", "body_length": 0, "created_utc": 0.0}
+    usual = {name: F.lit(value) for name, value in usual.items()}
+    model = comment_volume.train_model(crowd.union(rare).withColumns(usual), out)
+    predicted = comment_volume.predict(model, posts_of(spark, ["gem", "unseen"]).withColumns(usual))
+    (_, with_word), (_, without) = rows_of(predicted, "id", "predicted_log_comments")
+    assert with_word > without + 0.1
+
+
+def test_each_of_25000_words_leads_to_a_theme_and_a_short_fit_warns(spark, lexicon_entries, caplog):
+    posts = spark.range(25_000).select(spelled(F.col("id")).alias("title"))
+    posts = posts.union(posts.select(F.concat("title", F.lit(" "), F.left("title", F.lit(3)))))
+    hasty = replace(themes.FITTING, min_posts=1, max_passes=1)
+    themed = themes.assign_themes(posts, lexicon_entries, fitting=hasty)
+    assert themed.where(F.isnull("theme")).isEmpty()
+    assert "had not settled after 1 passes" in caplog.text
