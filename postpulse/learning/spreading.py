@@ -7,7 +7,7 @@ from postpulse.functions.numbers import array_total
 from postpulse.functions.text import distinct_words
 from postpulse.operators.joins import BROADCAST_ROWS, RepeatedJoin
 from postpulse.operators.scoring import POLARITY_SCALE, Lexicon
-from postpulse.storage.workspace import checkpoint
+from postpulse.storage.workspace import LoopTable, checkpoint
 
 
 def spread_polarity(
@@ -21,7 +21,7 @@ def spread_polarity(
 
     Unknown words start at 0. In each pass every title takes the mean of its distinct words, and
     then every unknown word the mean of its titles. A pass shuffles only partial sums, never the
-    single uses of words.
+    single uses of words, and stores the words' values.
     """
     titles = checkpoint(_distinct_titles(posts, lexicon)).repartition("title")
     uses = titles.withColumn("word", F.explode("unknown"))
@@ -30,10 +30,11 @@ def spread_polarity(
     )
     valued = RepeatedJoin(uses.select("title", "word"), words.drop("polarity"), broadcast_rows)
     pull = F.col("copies") * (F.col("known") + F.col("learned")) / F.col("length")
+    table = LoopTable(posts.sparkSession, "polarities")
     for _ in range(passes):
         learned = valued.to(words).groupBy("title").agg(F.sum("polarity").alias("learned"))
-        words = (
-            titles.join(learned.hint("shuffle_hash"), "title")
+        words = table.replace(
+            titles.join(learned, "title")
             .select("copies", pull.alias("pull"), F.explode("unknown").alias("word"))
             .groupBy("word")
             .agg(F.sum("copies").alias("posts"), F.expr("sum(pull) / sum(copies) AS polarity"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.session import temporary_settings
+from postpulse.session import move_to, side_session
 from postpulse.storage.workspace import checkpoint
 
 # A million rows of a few keys and numbers take some tens of megabytes.
@@ -58,16 +58,17 @@ class RepeatedJoin:
 
     def __init__(self, rows: DataFrame, weights: DataFrame, max_keys: int = BROADCAST_ROWS):
         self._rows, (self._key, weight) = rows, weights.columns
-        self.key_count, total = weights.select(F.count("*"), F.sum(weight)).first()
-        self.broadcasts_all = self.key_count <= max_keys
+        self.broadcasts_all = fits_broadcast(weights, max_keys)
         if self.broadcasts_all:
             return
+        total = weights.select(F.sum(weight)).first()[0]
         hot = weights.where(F.col(weight) / total * max_keys > 1).select(self._key)
         self._hot_keys = F.broadcast(checkpoint(hot))
-        others = rows.join(self._hot_keys, self._key, "left_anti").repartition(self._key)
+        others = rows.join(self._hot_keys, self._key, "left_anti")
         # The checkpoint of an adaptive plan would forget how its rows are partitioned.
-        with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-            self._other_rows = checkpoint(others.sortWithinPartitions(self._key))
+        side = side_session(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"})
+        arranged = move_to(side, others).repartition(self._key).sortWithinPartitions(self._key)
+        self._other_rows = move_to(rows.sparkSession, checkpoint(arranged))
 
     def to(self, lookup: DataFrame) -> DataFrame:
         """The inner join of the rows with a lookup that has at most one row per key."""

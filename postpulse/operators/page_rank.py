@@ -7,23 +7,27 @@ end. The next term of that sum, the residual, bounds every node's relative error
 After each cycle of steps, the combination of them with the least residual is taken (reduced rank
 extrapolation), which needs about a third of the steps. On a graph where that stalls, later cycles
 go on plainly, and those always converge.
+
+The edges always stay on the executors. While the nodes fit into a broadcast, their residuals are
+sent as one vector, and convergence is tested after every step. Beyond that they are a table too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import BROADCAST_ROWS, RepeatedJoin
-from postpulse.session import temporary_settings
+from postpulse.operators.joins import BROADCAST_ROWS, RepeatedJoin, fits_broadcast
 from postpulse.storage.workspace import checkpoint
 
 _STEPS_PER_CYCLE = 16
+_STEPS_PER_TEST = 4
 _EXTRAPOLATED_CYCLES = 10
-_NODES_PER_TASK = 10_000
+_EDGES_PER_TASK = 2_000_000
 
 
 def page_rank(
@@ -32,25 +36,73 @@ def page_rank(
     tolerance: float = 1e-8,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Each `node` of the edges (`src`, `dst`, `weight`) with its `rank`. Ranks average 1.
+    """Each `node` of the stored edges (`src`, `dst`, `weight`) with its `rank`. Ranks average 1.
 
-    The edges are read twice and then stay in place; a step shuffles only partial sums per node.
+    The edges are prepared once and then stay in place; a step shuffles only partial sums per node.
     """
     ends = F.inline(F.expr("array(struct(src AS node, weight), struct(dst AS node, 0 AS weight))"))
     nodes = checkpoint(edges.select(ends).groupBy("node").agg(F.sum("weight").alias("outgoing")))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
     outward = edges.withColumnRenamed("src", "node").join(nodes, "node")
-    links = RepeatedJoin(checkpoint(outward.select("node", "dst", share)), nodes, broadcast_rows)
-
+    links = outward.select("node", "dst", share)
+    if fits_broadcast(nodes, broadcast_rows):
+        tasks = edges.count() // _EDGES_PER_TASK + 1
+        return _solve_as_vector(links, nodes, tasks, tolerance)
+    return _solve_as_table(RepeatedJoin(checkpoint(links), nodes, broadcast_rows), nodes, tolerance)
+
+
+def _solve_as_vector(links: DataFrame, nodes: DataFrame, tasks: int, tolerance: float) -> DataFrame:
+    spark, names = nodes.sparkSession, nodes.select("node").toArrow()
+    if not names:
+        return nodes.selectExpr("node", "0D AS rank")
+    numbers = F.broadcast(spark.createDataFrame(names.append_column("n", [np.arange(len(names))])))
+    numbered = links.join(numbers.toDF("node", "giver"), "node")
+    numbered = numbered.join(numbers.toDF("dst", "taker"), "dst").select("giver", "taker", "share")
+    # Within a range of takers, a task's partial sums are nearly the whole sums.
+    numbered = checkpoint(numbered.repartitionByRange(tasks, "taker", "giver"))
+
+    rank, residual = np.zeros(len(names)), np.ones(len(names))
+    for cycle in count():
+        steps = residual[None]
+        while len(steps) <= _STEPS_PER_CYCLE and np.abs(residual).max() > tolerance:
+            steps = np.vstack([steps, _push_vector(steps[-1], numbered)])
+            mix = _best_mix(steps @ steps.T, cycle)
+            residual = mix @ steps
+        rank += (1 - np.cumsum(mix)) @ steps
+        if np.abs(residual).max() <= tolerance:
+            return spark.createDataFrame(names.append_column("rank", [rank / rank.mean()]))
+
+
+def _push_vector(residual: np.ndarray, numbered: DataFrame) -> np.ndarray:
+    """M times the residual. The tasks return at most one sum per node and one more each."""
+    shared = numbered.sparkSession.sparkContext.broadcast(residual)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inflow = np.zeros_like(shared.value)
+        for batch in batches:
+            giver, taker, share = (column.to_numpy() for column in batch.columns)
+            np.add.at(inflow, taker, share * shared.value[giver])
+        reached = np.flatnonzero(inflow)
+        yield pa.record_batch({"takers": [reached.tobytes()], "sums": [inflow[reached].tobytes()]})
+
+    pushed = np.zeros_like(residual)
+    for takers, sums in numbered.mapInArrow(add_up, "takers binary, sums binary").collect():
+        pushed[np.frombuffer(takers, np.int64)] += np.frombuffer(sums)
+    shared.unpersist()
+    return pushed
+
+
+def _solve_as_table(links: RepeatedJoin, nodes: DataFrame, tolerance: float) -> DataFrame:
     state = nodes.selectExpr("node", "0D AS rank", "1D AS residual")
     for cycle in count():
         residuals = [state.drop("rank")]
-        with temporary_settings(edges.sparkSession, _step_settings(links)):
-            for _ in range(_STEPS_PER_CYCLE):
-                residuals.append(_push(residuals[-1], links))
+        for step in range(1, _STEPS_PER_CYCLE + 1):
+            residuals.append(_push(residuals[-1], links))
+            too_large = residuals[-1].where(F.abs("residual") > tolerance)
+            if step % _STEPS_PER_TEST == 0 and too_large.isEmpty():
+                break
         steps = checkpoint(_side_by_side(state.drop("residual"), residuals))
-        is_plain = cycle >= _EXTRAPOLATED_CYCLES
-        state = _advance(steps, np.eye(len(residuals))[-1] if is_plain else _best_mix(steps))
+        state = _advance(steps, _best_mix(_products(steps, len(residuals)), cycle))
         error, mean = state.select(F.max(F.abs("residual")), F.avg("rank")).first()
         if error is None or error <= tolerance:
             return state.select("node", (F.col("rank") / F.lit(mean)).alias("rank"))
@@ -80,16 +132,21 @@ def _side_by_side(ranks: DataFrame, residuals: Sequence[DataFrame]) -> DataFrame
     return rows.groupBy("node").agg(*totals)
 
 
-def _best_mix(steps: DataFrame) -> np.ndarray:
-    """The weights, adding up to 1, that combine the cycle's residuals into the shortest one."""
-    size = _STEPS_PER_CYCLE + 1
+def _products(steps: DataFrame, size: int) -> np.ndarray:
+    """The inner products of a cycle's residuals with each other."""
     names = [f"r{step}" for step in range(size)]
     spread = steps.select(*names, F.posexplode(F.array(*names)).alias("step", "own"))
     products = spread.groupBy("step").agg(*(F.expr(f"sum(own * {name})") for name in names))
     gram = np.zeros((size, size))
     for step, *row in products.collect():
         gram[step] = row
-    if gram[-1, -1] == 0:
+    return gram
+
+
+def _best_mix(gram: np.ndarray, cycle: int) -> np.ndarray:
+    """The weights, adding up to 1, that combine the cycle's residuals into the shortest one."""
+    size = len(gram)
+    if gram[-1, -1] == 0 or cycle >= _EXTRAPOLATED_CYCLES:
         return np.eye(size)[-1]
     scale = gram.diagonal() ** -0.5
     # A slightly heavier diagonal keeps nearly parallel residuals from getting huge weights.

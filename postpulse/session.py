@@ -1,9 +1,10 @@
 """The Spark session and the settings that the library relies on."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 REQUIRED_SETTINGS = {
     # Days, weeks and months are cut in UTC.
@@ -78,6 +79,25 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
     return temporary_settings(spark, _unset(spark, settings))
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for `settings`, which queries running beside it do not see."""
+    side = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if side.conf.isModifiable(name):
+            side.conf.set(name, value)
+    return side
+
+
+def move_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, planned under the settings of another session of this application."""
+    name = f"moved_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 

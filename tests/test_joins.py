@@ -1,10 +1,16 @@
 """Join helpers: their results, and when they broadcast or shuffle."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
-from postpulse.operators.joins import RepeatedJoin, broadcast_if_small, join_null_safe
+from postpulse.operators.joins import (
+    RepeatedJoin,
+    broadcast_if_small,
+    fits_broadcast,
+    join_null_safe,
+)
 from postpulse.session import temporary_settings
 from postpulse.storage.workspace import checkpoint
 from tests.support import frame, physical_plan, rows_of
@@ -17,6 +23,10 @@ def test_a_side_is_broadcast_only_within_its_limit(spark, max_rows, is_broadcast
         assert ("Broadcast" in physical_plan(joined)) == is_broadcast
 
 
+def test_a_few_very_long_keys_are_not_broadcast(spark):
+    assert not fits_broadcast(spark.range(40).selectExpr("repeat(string(id % 10), 1000000)"))
+
+
 def test_null_keys_can_match(spark):
     left = frame(spark, [(None, 1), ("a", 2)], "key string, left int")
     right = frame(spark, [(None, 3), ("b", 4)], "key string, right int")
@@ -29,7 +39,9 @@ def test_a_repeated_join_shuffles_at_most_the_lookup(spark, max_keys, shuffled):
     rows = checkpoint(spark.range(900).selectExpr("IF(id < 300, 0, id DIV 2) AS key", "id"))
     weights = checkpoint(rows.groupBy("key").count())
     lookup = weights.where("key != 200").selectExpr("key", "key * 7 AS value")
-    joined = RepeatedJoin(rows, weights, max_keys).to(lookup)
+    with patch.object(spark.conf, "set") as change_setting:
+        joined = RepeatedJoin(rows, weights, max_keys).to(lookup)
+    change_setting.assert_not_called()
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(joined))
     assert [set(re.findall(r"(\w+)#", columns)) for columns in inputs] == shuffled
     assert rows_of(joined) == rows_of(rows.join(lookup, "key"))
