@@ -1,6 +1,7 @@
 """Folder listings and marker files on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -66,14 +67,16 @@ class OwnFolders:
 
     def remove_older_than(self, kept: str) -> None:
         """Remove the folders that were handed out before `kept`."""
-        while kept in self._paths[1:]:
-            self._remove_oldest()
+        if kept in self._paths:
+            self.remove_all_but(self._paths[self._paths.index(kept) :])
 
     def remove_all(self) -> None:
         """Remove every folder that was handed out."""
-        while self._paths:
-            self._remove_oldest()
-
-    def _remove_oldest(self) -> None:
-        file_system, location = _locate(self._spark, self._paths.pop(0))
-        file_system.delete(location, True)
+        self.remove_all_but(())
+
+    def remove_all_but(self, kept: Collection[str]) -> None:
+        """Remove the folders that were handed out, except these."""
+        for path in [path for path in self._paths if path not in kept]:
+            self._paths.remove(path)
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)

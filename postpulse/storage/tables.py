@@ -6,7 +6,8 @@ numbered batch goes to a new subfolder, which counts once Spark has marked it `_
 """
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,6 +37,14 @@ class Table:
         self.partition_by = list(partition_by)
         self.checkpoint = f"{folder}/_checkpoint"
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each folder's rows together, so that a write leaves few files in it.
+
+        Adaptive execution still divides a busy folder, into tasks of the advisory size.
+        """
+        rows = rows.select(self.columns)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
@@ -62,14 +71,31 @@ class BatchTable(Table):
     ):
         super().__init__(spark, folder, schema, partition_by)
         self._own = files.OwnFolders(spark)
+        self._known: dict[int, str] | None = None
+
+    def versions(self) -> dict[int, str]:
+        """The folder of each stored version, oldest first."""
+        if self._known is not None:
+            return dict(self._known)
+        folders = map(posixpath.dirname, files.glob(self.spark, f"{self.folder}/batch=*/_SUCCESS"))
+        return {int(folder.rpartition("=")[2].partition("-")[0]): folder for folder in folders}
+
+    @contextmanager
+    def written_alone(self, known: dict[int, str]) -> Iterator[None]:
+        """For the table's only writer: keep `known` versions up to date instead of listing them."""
+        self._known = known
+        try:
+            yield
+        finally:
+            self._known = None
 
     def has_version(self, version: int) -> bool:
         """Whether that batch is stored."""
-        return bool(files.glob(self.spark, f"{self._prefix(version)}-*/_SUCCESS"))
+        return version in self.versions()
 
     def last_version(self) -> int:
         """The number of the last batch in the table, or -1."""
-        return max(self._committed(), default=-1)
+        return max(self.versions(), default=-1)
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store the rows as the given version, by default the next. A known version is skipped."""
@@ -95,16 +121,14 @@ class BatchTable(Table):
         path = self._own.new(f"{self._prefix(version)}-{kind}")
         writer = rows.select(self.columns).write.partitionBy(self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        if self._known is not None:
+            self._known[version] = path
         return path
 
-    def _committed(self) -> dict[int, str]:
-        folders = map(posixpath.dirname, files.glob(self.spark, f"{self.folder}/batch=*/_SUCCESS"))
-        return {int(folder.rpartition("=")[2].partition("-")[0]): folder for folder in folders}
-
     def _folders(self, since: int, before: int | None) -> list[str]:
         return [
             folder
-            for version, folder in self._committed().items()
+            for version, folder in self.versions().items()
             if since <= version and (before is None or version < before)
         ]
 
@@ -115,6 +139,46 @@ class BatchTable(Table):
         return reader.option("basePath", self.folder).parquet(*folders)
 
 
+class FoldingTable(BatchTable):
+    """An append-only table, with versions 0, 1, 2 and so on, whose batches merge as they age.
+
+    Like the digits of a binary counter, the n-th batch absorbs earlier ones until it holds as many
+    as n's lowest set bit. So n batches lie in at most log2(n) folders, and a row is rewritten at
+    most that often. Only the present state and the one before it can be read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, folder, schema, partition_by)
+        self._order = [*partition_by, *sort_by]
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a version."""
+        before = self.last_version() + 1 if before is None else before
+        return self._load(self._covering(0, before)).select(self.columns)
+
+    def _add(self, rows: DataFrame, version: int) -> None:
+        absorbed = self._load(self._covering(version & version + 1, version))
+        merged = rows.select(self.columns).union(absorbed.select(self.columns))
+        merged = merged.hint("rebalance", *self.partition_by)
+        current = {posixpath.basename(folder) for folder in self._covering(0, version)}
+        self._own.remove_all_but([f"{self.folder}/{name}" for name in current])
+        super()._add(merged.sortWithinPartitions(self._order) if self._order else merged, version)
+
+    def _covering(self, since: int, before: int) -> list[str]:
+        versions, folders = self.versions(), []
+        while before > since:
+            folders.append(versions[before - 1])
+            before &= before - 1
+        return folders
+
+
 class PartitionTable(BatchTable):
     """A table in which `write` replaces, all at once, those partitions for which it has rows.
 
@@ -140,7 +204,8 @@ class KeyedTable(BatchTable):
 
     An upsert stores only the changed rows, so its cost does not grow with the table; `read`
     lays them over the last full copy. Every `fold_every` versions a new full copy is made.
-    To delete a key, upsert a row that fails the SQL condition `live`.
+    To delete a key, upsert a row that fails the SQL condition `live`. Full copies are sorted by
+    `cluster_by`, so that a filter on those columns skips most of them.
     """
 
     def __init__(
@@ -151,11 +216,13 @@ class KeyedTable(BatchTable):
         keys: Sequence[str],
         live: str = "true",
         fold_every: int = 25,
+        cluster_by: Sequence[str] = (),
     ):
         super().__init__(spark, folder, schema)
         self.keys = list(keys)
         self._live = live
         self._fold_every = fold_every
+        self._cluster_by = list(cluster_by)
         self._last_full: str | None = None
 
     def replace(self, rows: DataFrame, version: int) -> None:
@@ -183,7 +250,8 @@ class KeyedTable(BatchTable):
     def _add(self, rows: DataFrame, version: int) -> None:
         super()._add(rows, version)
         if version and version % self._fold_every == 0:
-            self.replace(self.read(), version)
+            rows = self.read()
+            self.replace(rows.orderBy(self._cluster_by) if self._cluster_by else rows, version)
 
     def _newest(self, folders: Sequence[str]) -> DataFrame:
         changes = self._load(folders)

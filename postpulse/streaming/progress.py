@@ -1,18 +1,18 @@
 """Keep the figures of every batch of a streaming query in a table."""
 
 import logging
-import time
 from collections.abc import Iterator
 from contextlib import suppress
 from datetime import datetime
 
 import pyarrow as pa
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from postpulse.storage.scored import ScoredTable
-from postpulse.storage.tables import BatchTable
+from postpulse.storage.tables import FoldingTable
 from postpulse.streaming.scoring import QUALITY_METRICS
 
 logger = logging.getLogger(__name__)
@@ -24,29 +24,28 @@ PROGRESS_SCHEMA = (
 _BATCH_LINE = "Batch %(batch_id)s: %(input_rows)s messages, %(broken_payloads)s broken payloads"
 
 # Spark remembers only the last 100 batches, so fewer must pass between two looks.
-_POLL_SECONDS = 5
+_POLL_SECONDS = 2
 
 
-def scoring_progress_table(scored: ScoredTable) -> BatchTable:
+def scoring_progress_table(scored: ScoredTable) -> FoldingTable:
     """A row per batch of the job that fills the table's newest generation, across its restarts."""
     folder = scored.generation(scored.last_generation()).folder
-    return BatchTable(scored.spark, f"{folder}/_progress", PROGRESS_SCHEMA)
+    return FoldingTable(scored.spark, f"{folder}/_progress", PROGRESS_SCHEMA)
 
 
-def record_progress(query: StreamingQuery, table: BatchTable, flush_seconds: float = 600) -> None:
-    """Wait for the query to end, logging the figures of its batches as they finish.
+def record_progress(query: StreamingQuery, table: FoldingTable) -> None:
+    """Wait for the query to end, logging and storing the figures of its batches as they finish.
 
-    They are stored every `flush_seconds`, and when the query ends or fails.
+    If the process is killed in the moment between a batch and its figures, the next run gives
+    that batch a row of null figures, so every batch has a row.
     """
-    unstored, flushed_at = [], time.monotonic()
-    try:
-        for batches in _finished_batches(query, after=table.last_version()):
-            unstored += batches
-            if time.monotonic() - flushed_at >= flush_seconds:
-                _store(unstored, table)
-                unstored, flushed_at = [], time.monotonic()
-    finally:
-        _store(unstored, table)
+    last = table.read().select(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    for batches in filter(None, _finished_batches(query, after=last)):
+        seen = {batch["batch_id"] for batch in batches}
+        missed = [{"batch_id": number} for number in set(range(last + 1, max(seen))) - seen]
+        figures = pa.Table.from_pylist(batches + missed)
+        table.write(table.spark.createDataFrame(figures, table.schema))
+        last = max(seen)
 
 
 def _finished_batches(query: StreamingQuery, after: int) -> Iterator[list[dict]]:
@@ -69,12 +68,6 @@ def _finished_batches(query: StreamingQuery, after: int) -> Iterator[list[dict]]
     query.awaitTermination()
 
 
-def _store(batches: list[dict], table: BatchTable) -> None:
-    if batches:
-        rows = table.spark.createDataFrame(pa.Table.from_pylist(batches), table.schema)
-        table.write(rows.coalesce(1), batches[-1]["batch_id"])
-
-
 def _figures(progress: StreamingQueryProgress) -> dict[str, object]:
     quality = progress.observedMetrics.get(QUALITY_METRICS)
     return {

@@ -1,23 +1,26 @@
 """Pair candidate posts with the comments of their first hour, whichever arrives first.
 
 Spark's stream-to-stream join would keep all comments of a post in one task, and pair every resent
-copy with every other. Instead both streams are reduced to their distinct events, and each batch's
-new events are joined with the stored ones of the same months, where a busy post can be split.
+copy with every other. Instead each distinct event is stored once, by period and by a bucket of its
+post, and a batch is joined with just the parts that it touches, where a busy post can be split.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.operators.joins import narrow_to
+from postpulse.operators.joins import join_null_safe, narrow_to
 from postpulse.operators.payloads import decode, decode_posts
 from postpulse.sources.logs import ALL_COMMENTS, ALL_POSTS, MessageLog, Subscription
-from postpulse.storage.tables import BatchTable
-from postpulse.streaming.mentions import first_seen
+from postpulse.storage.tables import BatchTable, FoldingTable
+from postpulse.storage.workspace import cached
 from postpulse.streaming.sinks import for_each_batch
 
 _PAIR_KEY = ("keyword", "post_id", "comment_id")
-_EVENT_SCHEMA = "keyword string, post_id string, comment_id string, time bigint, period bigint"
+_EVENT_SCHEMA = (
+    "keyword string, post_id string, comment_id string, time bigint, bucket int, period bigint"
+)
+_BUCKETS = 256
 _PERIOD_SECONDS = 30 * 86_400
 
 
@@ -77,24 +80,31 @@ def start_early_comments(
             allowMissingColumns=True,
         )
     )
-    seen = BatchTable(table.spark, f"{table.checkpoint}/events", _EVENT_SCHEMA, ["period"])
+    folder = f"{table.checkpoint}/events"
+    seen = FoldingTable(table.spark, folder, _EVENT_SCHEMA, ["period"], sort_by=["bucket"])
+    parts = {
+        "bucket": F.pmod(F.hash("post_id"), F.lit(_BUCKETS)),
+        "period": F.floor(F.col("time") / _PERIOD_SECONDS),
+    }
 
     def store(batch: DataFrame, version: int) -> None:
-        period = F.floor(F.col("time") / _PERIOD_SECONDS)
-        seen.write(batch.withColumn("period", period), version)
-        new = seen.written(since=version)
-        old = _near(seen.read(before=version), new, within_seconds)
-        table.write(_new_pairs(old, new, within_seconds), version)
+        with cached(batch.distinct()) as arrived:
+            old = _near(seen.read(before=version), arrived, within_seconds)
+            with cached(join_null_safe(arrived, old, seen.columns, "left_anti")) as new:
+                seen.write(new, version)
+                table.write(_new_pairs(old, new, within_seconds), version)
 
-    return for_each_batch(first_seen(events, events.columns), table, store, trigger)
+    return for_each_batch(events.withColumns(parts), table, store, trigger)
 
 
 def _near(stored: DataFrame, new: DataFrame, within_seconds: int) -> DataFrame:
-    """Prune the stored events to the posts and 30-day periods that a new event could pair into."""
+    """Prune the stored events to the 30-day periods, buckets and posts that new ones can meet."""
     shifts = (-within_seconds, 0, within_seconds)
     reach = F.array(*(F.floor((F.col("time") + shift) / _PERIOD_SECONDS) for shift in shifts))
-    periods = [row[0] for row in new.select(F.explode(reach)).distinct().collect()]
-    return narrow_to(stored.where(F.col("period").isin(periods)), new, "post_id")
+    touched = new.select(F.explode(reach).alias("period"), "bucket")
+    periods, buckets = touched.select(F.collect_set("period"), F.collect_set("bucket")).first()
+    parts = stored.where(F.col("period").isin(periods) & F.col("bucket").isin(buckets))
+    return narrow_to(parts, new, "post_id")
 
 
 def _new_pairs(old: DataFrame, new: DataFrame, within_seconds: int) -> DataFrame:

@@ -5,6 +5,8 @@ in complete mode, which writes every session again after every batch. Here the t
 the state, and a batch writes just the sessions that it changes.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,10 @@ from postpulse.storage.tables import KeyedTable
 from postpulse.storage.workspace import cached
 from postpulse.streaming.sinks import for_each_batch
 
+_DAY_SECONDS = 86_400
+# A batch's days are joined into this many ranges at most, to keep the filter on them small.
+_MOST_RANGES = 32
+
 
 def session_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The sessions so far. One that was absorbed by another is overwritten with 0 messages."""
@@ -26,7 +32,8 @@ def session_table(spark: SparkSession, folder: str) -> KeyedTable:
         "author string, first_at timestamp, last_at timestamp, messages bigint, "
         "total_sentiment double"
     )
-    return KeyedTable(spark, folder, schema, keys=["author", "first_at"], live="messages > 0")
+    keys = ["author", "first_at"]
+    return KeyedTable(spark, folder, schema, keys, live="messages > 0", cluster_by=["first_at"])
 
 
 def read_sessions(table: KeyedTable) -> DataFrame:
@@ -74,10 +81,21 @@ def _stretches(comments: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def _within_reach(sessions: DataFrame, new: DataFrame, gap_seconds: int) -> DataFrame:
-    """The stored sessions that new stretches might touch. The time bound skips older files."""
-    earliest = new.select(F.min(F.unix_seconds("first_at")) - gap_seconds).first()[0]
-    recent = sessions.where(F.col("last_at") >= F.timestamp_seconds(F.lit(earliest).cast("bigint")))
-    return narrow_to(recent, new, "author")
+    """The stored sessions that new stretches might touch.
+
+    Files between the batch's days are skipped, so a late comment adds only its own day.
+    """
+    own_day = F.floor(F.unix_seconds("time") / _DAY_SECONDS)
+    times = new.select(F.explode(F.array("first_at", "last_at")).alias("time"))
+    days = sorted(times.select(F.collect_set(own_day)).first()[0])
+    widest = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+    edges = sorted([*days[:1], *(day for gap in widest for day in gap), *days[-1:]])
+    touched = F.lit(False)
+    for first, last in zip(edges[::2], edges[1::2]):
+        since = F.timestamp_seconds(F.lit(first * _DAY_SECONDS - gap_seconds))
+        until = F.timestamp_seconds(F.lit((last + 1) * _DAY_SECONDS + gap_seconds))
+        touched |= (F.col("last_at") >= since) & (F.col("first_at") <= until)
+    return narrow_to(sessions.where(touched), new, "author")
 
 
 def _changed_sessions(stored: DataFrame, new: DataFrame, gap_seconds: int) -> DataFrame:

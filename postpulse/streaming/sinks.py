@@ -10,6 +10,7 @@ from postpulse.storage import files
 from postpulse.storage.tables import AppendTable, BatchTable, KeyedTable, last_numbered_file
 
 AVAILABLE_NOW = "available-now"
+SAMPLE_ROWS = 20
 
 _POLL_SECONDS = 1
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
@@ -95,17 +96,20 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Call `store(batch, version)` for each batch that the table lacks.
 
-    `store` must end by writing that version to `table`, which marks the batch as done.
+    `store` must end by writing that version to `table`, which marks the batch as done. The table's
+    folders are listed at the start only, so a batch takes no longer for a long history.
     """
 
     def store_once(batch: DataFrame, version: int) -> None:
-        if table.has_version(version):
-            # A replayed batch must still be computed, or its state would not be saved.
-            batch.write.format("noop").mode("append").save()
-        else:
-            store(batch, version)
+        with table.written_alone(known):
+            if table.has_version(version):
+                # A replayed batch must still be computed, or its state would not be saved.
+                batch.write.format("noop").mode("append").save()
+            else:
+                store(batch, version)
 
     _require_match(table, table.checkpoint)
+    known = table.versions()
     writer = rows.writeStream.outputMode(mode).foreachBatch(store_once)
     return start_query(table.spark, writer, table.checkpoint, trigger)
 
@@ -122,13 +126,12 @@ def write_complete(
     return for_each_batch(totals, table, table.replace, trigger, mode="complete")
 
 
-def print_changes(
-    rows: DataFrame, checkpoint: str, trigger: str | None = None, max_rows: int = 100
-) -> StreamingQuery:
-    """Show on the console up to `max_rows` of the rows that each batch adds or changes."""
-    writer = rows.writeStream.outputMode("update").format("console")
-    writer = writer.options(truncate=False, numRows=max_rows)
-    return start_query(rows.sparkSession, writer, checkpoint, trigger)
+def print_sample(rows: DataFrame, version: int, folder: str) -> None:
+    """Show a few of a batch's rows, and say how many there are and where they are stored."""
+    count = rows.count()
+    shown = min(count, SAMPLE_ROWS)
+    print(f"Batch {version}: a sample of {shown} of {count} rows; all go to {folder}")
+    rows.show(SAMPLE_ROWS, truncate=False)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
