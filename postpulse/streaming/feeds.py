@@ -1,7 +1,7 @@
 """Readers that turn each message of a feed into a short row, and set bad messages aside."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +12,17 @@ from postpulse.functions.text import one_line, preview
 from postpulse.operators.payloads import with_payload
 from postpulse.sources.logs import ALL_POSTS, MessageLog, Subscription
 from postpulse.storage.screened import ScreenedTable
-from postpulse.streaming.sinks import append_to, print_changes
+from postpulse.streaming.sinks import append_to, print_sample, start_query
 
 # How many characters of a text are shown.
 START_LENGTH = 10
 PREVIEW_LENGTH = 30
 
-# The lines shown for each kind of post.
+# The lines shown for each kind of message.
 CANDIDATE_LINE = "Candidate Post: %s mentions %s"
 POLICY_LINE = "Policy Post: %s discusses %s"
 RAW_LINE = "Raw Post: %s on %s"
+COMMENT_LINE = "Processed Message: %s"
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,12 @@ class Feed:
     schema: str
     view: Callable[[], dict[str, Column]]
 
+    def following(self, topics: Sequence[str] = (), start: str | None = None) -> "Feed":
+        """The same reader on other topics, or with another position for its very first start."""
+        own = self.subscription
+        chosen = replace(own, topics=topics or own.topics, start=start or own.start)
+        return replace(self, subscription=chosen)
+
 
 def _title_start() -> Column:
     return F.substring("title", 1, START_LENGTH)
@@ -87,8 +94,8 @@ COMMENT_FEED = Feed(
     Subscription(topics=[topics.COMMENT_TOPIC], start="earliest"),
     required=["text", "title"],
     optional=["id"],
-    schema="id string, title string, clean_text string",
-    view=lambda: {"clean_text": one_line("text")},
+    schema="id string, title string, clean_text string, line string",
+    view=lambda: {"clean_text": one_line("text"), "line": F.format_string(COMMENT_LINE, "title")},
 )
 
 TITLE_FEED = Feed(
@@ -132,8 +139,11 @@ def start_feed(
 
 def print_feed(
     log: MessageLog, feed: Feed, table: ScreenedTable, trigger: str | None = None
-) -> StreamingQuery:
-    """Show the accepted rows on the console. Only the position is kept, beside the table's."""
-    checkpoint = f"{table.checkpoint}_console"
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Run `start_feed` and, beside it, show a sample of each batch's accepted rows."""
+    storing, checkpoint = start_feed(log, feed, table, trigger), f"{table.checkpoint}_console"
     rows = read_feed(log.stream(feed.subscription, checkpoint), feed).where(F.isnull("reason"))
-    return print_changes(rows.select(table.accepted_columns), checkpoint, trigger)
+    writer = rows.select(table.accepted_columns).writeStream.foreachBatch(
+        lambda batch, version: print_sample(batch, version, table.folder)
+    )
+    return storing, start_query(log.spark, writer, checkpoint, trigger)

@@ -17,7 +17,13 @@ from postpulse.sources.logs import ALL_POSTS, MessageLog, Subscription
 from postpulse.storage.scored import ScoredTable
 from postpulse.storage.tables import KeyedTable
 from postpulse.streaming.scoring import WATERMARK, start_scoring
-from postpulse.streaming.sinks import print_changes, wait_for, write_changes, write_complete
+from postpulse.streaming.sinks import (
+    for_each_batch,
+    print_sample,
+    wait_for,
+    write_changes,
+    write_complete,
+)
 
 
 def monthly_totals(messages: DataFrame, scorer: Scorer, keys: Sequence[str]) -> DataFrame:
@@ -62,10 +68,14 @@ def print_monthly_totals(
     trigger: str | None = None,
     subscription: Subscription = ALL_POSTS,
 ) -> StreamingQuery:
-    """Show the changed months on the console. Only a checkpoint is kept, beside the table's."""
-    checkpoint = f"{table.checkpoint}_console"
-    totals = monthly_totals(log.stream(subscription, checkpoint), scorer, table.keys)
-    return print_changes(totals, checkpoint, trigger)
+    """Like `start_monthly_totals`, and show a sample of each batch's changes on the console."""
+
+    def store_and_print(batch: DataFrame, version: int) -> None:
+        table.write(batch, version)
+        print_sample(table.written(since=version), version, table.folder)
+
+    totals = monthly_totals(log.stream(subscription, table.checkpoint), scorer, table.keys)
+    return for_each_batch(totals, table, store_and_print, trigger)
 
 
 def daily_activity(messages: DataFrame) -> DataFrame:

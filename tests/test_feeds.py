@@ -26,12 +26,23 @@ def test_every_message_is_accepted_or_set_aside_once(spark, log, out):
     assert Path(out, "policy_group", "_checkpoint").is_dir()
 
 
-def test_a_feed_can_go_to_the_console(spark, log, out):
-    log.add(message({"title": "", "month_key": "2024-11"}, "raw"), message(None, "raw"))
+def test_the_console_shows_a_sample_while_every_message_is_stored(spark, log, out, capsys):
+    log.add(*(message({"title": "", "month_key": "2024-11"}, "raw") for _ in range(250)))
+    log.add(message(None, "raw"))
     table = feeds.feed_table(spark, out, feeds.RAW_FEED)
-    query = feeds.print_feed(log, feeds.RAW_FEED, table, AVAILABLE_NOW)
-    wait_for(query)
-    assert query.lastProgress.sink.numOutputRows == 1
+    wait_for(*feeds.print_feed(log, feeds.RAW_FEED, table, AVAILABLE_NOW))
+    assert (table.accepted().count(), table.rejected().count()) == (250, 1)
+    assert "a sample of 20 of 250 rows" in capsys.readouterr().out
+
+
+def test_a_reader_can_follow_other_topics_from_their_end(spark, log, out):
+    feed = feeds.CANDIDATE_FEED.following(["posts_ito_Town"], "latest")
+    table = feeds.feed_table(spark, out, feed)
+    for title in ("backlog", "fresh"):
+        post = {"title": title, "candidate_key": "ito"}
+        log.add(message(post, "posts_ito_Town"), message(post, "candidate"))
+        wait_for(feeds.start_feed(log, feed, table, AVAILABLE_NOW))
+    assert rows_of(table.accepted(), "line") == [("Candidate Post: fresh mentions ito",)]
 
 
 def test_groups_go_on_from_their_latest_commit(spark, log, out):

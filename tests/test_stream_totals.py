@@ -24,12 +24,12 @@ def test_only_changed_months_are_emitted_and_late_messages_count(spark, log, lex
     assert rows_of(table.read()) == [("drask", None, 1, None, 0.0), january, november]
 
 
-def test_monthly_totals_can_go_to_the_console(spark, log, lexicon, out):
+def test_monthly_totals_on_the_console_are_stored_too(spark, log, lexicon, out, capsys):
     log.add(post("2024-11-05"), post("2024-10-05"))
     table = totals.monthly_table(spark, out)
-    query = totals.print_monthly_totals(log, lexicon, table, AVAILABLE_NOW)
-    wait_for(query)
-    assert query.lastProgress.sink.numOutputRows == 2
+    wait_for(totals.print_monthly_totals(log, lexicon, table, AVAILABLE_NOW))
+    assert table.read().count() == 2
+    assert "a sample of 2 of 2 rows" in capsys.readouterr().out
 
 
 def test_a_batch_replayed_after_a_crash_counts_once(spark, log, lexicon, out):
