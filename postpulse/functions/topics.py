@@ -14,6 +14,17 @@ RAW_TOPIC = "raw"
 COMMENT_TOPIC = "comments"
 
 
+def as_topic_keyword(keyword: str) -> str:
+    """A keyword as topics and tables spell it: in lower case.
+
+    Raises:
+        ValueError: It is empty, or holds the `_` that ends the keyword in a topic's name.
+    """
+    if not keyword or "_" in keyword:
+        raise ValueError(f"{keyword!r} cannot name a topic: it is empty or holds an underscore")
+    return keyword.lower()
+
+
 def post_topic(keyword: ColumnOrName, community: ColumnOrName) -> Column:
     """The topic for one keyword's posts in one community."""
     return F.format_string(POST_TOPIC_FORMAT, keyword, community)

@@ -6,18 +6,22 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.campaign import CANDIDATES, POLICIES
+from postpulse.functions.text import named_keywords
 from postpulse.functions.times import Moment, format_time, from_epoch, instant, month_key
-from postpulse.functions.topics import POLICY_TOPIC, RAW_TOPIC, post_topic
+from postpulse.functions.topics import POLICY_TOPIC, RAW_TOPIC, as_topic_keyword, post_topic
 from postpulse.operators.latest import latest_posts
 from postpulse.operators.matching import fan_out
-from postpulse.operators.payloads import decode_posts, encode_payload
+from postpulse.operators.payloads import decode_posts, encode_payload, with_topic_parts
 from postpulse.schemas import DELETED_AUTHOR
 from postpulse.sources.logs import ALL_POSTS, Destination, MessageLog
+from postpulse.storage.tables import KeyedTable
+from postpulse.streaming.sinks import write_changes
 
 logger = logging.getLogger(__name__)
 
@@ -96,6 +100,7 @@ def publish_candidates(
     def mentions(posts: DataFrame) -> DataFrame:
         return fan_out(created_between(posts, start, end), keywords)
 
+    keywords = list(map(as_topic_keyword, keywords))
     listings = _of_communities(listings, communities)
     report = _send(listings, lambda posts: candidate_messages(mentions(posts)), destination)
     if lines_folder:
@@ -114,10 +119,47 @@ def start_publishing(
     communities: Sequence[str] | None = None,
 ) -> StreamingQuery:
     """Like `publish_candidates`, continuously, for a stream of listings."""
-    mentions = fan_out(_of_communities(listings, communities), keywords)
+    mentions = fan_out(_of_communities(listings, communities), list(map(as_topic_keyword, keywords)))
     return destination.send_stream(candidate_messages(mentions), checkpoint, trigger)
 
 
+def tally_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Per community, the listed rows that the live publisher has scanned and has matched."""
+    schema = "community string, posts_scanned long, posts_matched long, last_fetched_at timestamp"
+    return KeyedTable(spark, folder, schema, keys=["community"])
+
+
+def start_tally(
+    listings: DataFrame,
+    table: KeyedTable,
+    trigger: str | None = None,
+    keywords: Sequence[str] = CANDIDATES,
+    communities: Sequence[str] | None = None,
+) -> StreamingQuery:
+    """Beside `start_publishing`, store the counts after each batch. No body is read for them."""
+    chosen = _of_communities(listings, communities).groupBy("community")
+    counts = chosen.agg(
+        F.count("*").alias("posts_scanned"),
+        F.count_if(F.size(named_keywords("title", keywords)) > 0).alias("posts_matched"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    return write_changes(counts, table, trigger)
+
+
+def read_tally(table: KeyedTable, sent: MessageLog, communities: Sequence[str]) -> DataFrame:
+    """The stored counts of each community, also of an idle one, and the messages in its topics."""
+    names = F.explode(F.lit(sorted(set(communities))).cast("array<string>")).alias("community")
+    by_community = with_topic_parts(sent.read(ALL_POSTS)).groupBy("community")
+    return (
+        table.spark.range(1)
+        .select(names)
+        .join(table.read(), "community", "left")
+        .join(by_community.agg(F.count("*").alias("messages_sent")), "community", "left")
+        .select("community", "posts_scanned", "posts_matched", "messages_sent", "last_fetched_at")
+        .fillna(0)
+    )
+
+
 def publish_policies(
     listings: DataFrame, destination: Destination, policies: Sequence[str] = POLICIES
 ) -> PublishReport:
@@ -144,10 +186,11 @@ def publish_unsent(
 
     The destination is searched as well as `earlier_logs`, so a second run sends nothing.
     """
+    keywords = list(map(as_topic_keyword, keywords))
     logs = (log.read(ALL_POSTS) for log in (destination, *earlier_logs))
     sent = (
         decode_posts(reduce(DataFrame.unionByName, logs), "id")
-        .where(F.col("keyword").isin([keyword.lower() for keyword in keywords]))
+        .where(F.col("keyword").isin(keywords))
         .groupBy("id")
         .agg(F.collect_set("keyword").alias("sent_for"))
     )
@@ -163,7 +206,9 @@ def publish_unsent(
 
 
 def _of_communities(listings: DataFrame, communities: Sequence[str] | None) -> DataFrame:
-    return listings.where(F.col("community").isin(*communities)) if communities else listings
+    if communities is None:
+        return listings
+    return listings.where(F.col("community").isin(list(communities)))
 
 
 def _author() -> Column:
@@ -194,6 +239,10 @@ def _send(
     started = time.perf_counter()
     destination.send(to_messages(listings.observe(scanned, rows)).observe(sent, rows))
     elapsed_ms = (time.perf_counter() - started) * 1000
-    report = PublishReport(scanned.get["rows"], sent.get["rows"], elapsed_ms)
+    try:
+        report = PublishReport(scanned.get["rows"], sent.get["rows"], elapsed_ms)
+    except Py4JJavaError:
+        # Spark drops a stage that gave no rows from the plan, and with it what was observed there.
+        report = PublishReport(listings.count(), to_messages(listings).count(), elapsed_ms)
     logger.info("%s", report)
     return report

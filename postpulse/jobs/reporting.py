@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.analytics.daily import REPORT_KEY, daily_report
 from postpulse.campaign import CANDIDATES, REPORT_START
 from postpulse.functions.times import Moment
+from postpulse.functions.topics import as_topic_keyword
 from postpulse.jobs.publishing import publish_candidates
 from postpulse.operators.scoring import Scorer
 from postpulse.schemas import LISTING_SCHEMA
@@ -33,7 +34,7 @@ def write_daily_report(
     if community is not None:
         scored = scored.where(F.col("community") == community)
     if keyword is not None:
-        scored = scored.where(F.col("keyword") == keyword)
+        scored = scored.where(F.col("keyword") == as_topic_keyword(keyword))
     report = daily_report(scored, start)
     report.orderBy(*REPORT_KEY).write.parquet(folder)
     return table.spark.read.schema(report.schema).parquet(folder)

@@ -1,24 +1,22 @@
 """The forum's tables in one folder, and the views of them that most queries start from."""
 
+import posixpath
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.functions.times import Moment
 from postpulse.operators.latest import latest_comments, latest_mentions, latest_posts
 from postpulse.operators.payloads import decode, decode_posts
-from postpulse.operators.scoring import Lexicon, score_titles
-from postpulse.schemas import LISTING_SCHEMA, TABLE_SCHEMAS
-from postpulse.sources.files import read_files, stream_files
+from postpulse.operators.scoring import Lexicon, ModifiedLexicon, score_titles
+from postpulse.schemas import ARRIVAL_ORDER, LISTING_SCHEMA, TABLE_SCHEMAS
+from postpulse.sources.files import names_up_to, read_files, stream_files
 from postpulse.sources.logs import EVERYTHING, ArchiveLog, Subscription
-from postpulse.sources.replay import even_cuts, replay
-from postpulse.storage import files
+from postpulse.sources.replay import closing_files, even_cuts, replay
 from postpulse.storage.workspace import scratch_folder
 
-# Keeps a large cluster busy, and bounds the work that a failed batch repeats.
-FILES_PER_BATCH = 20_000
-
 
 class Forum:
     """Reads `<data_dir>/<table>.parquet`. Views take the columns wanted and decode no others."""
@@ -36,6 +34,17 @@ class Forum:
         """The scorer made from the `lexicon` table."""
         return Lexicon(self.table("lexicon"))
 
+    @cached_property
+    def modified_lexicon(self) -> ModifiedLexicon:
+        """The scorer that also heeds the `word_modifiers` table."""
+        return ModifiedLexicon(self.lexicon, self.table("word_modifiers"))
+
+    def communities(self, *groups: str) -> list[str]:
+        """The names of the tracked communities, of all groups or of those given."""
+        tracked = self.table("communities")
+        chosen = tracked.where(tracked.grp.isin(*groups)) if groups else tracked
+        return [row.community for row in chosen.collect()]
+
     def posts(self, *columns: str) -> DataFrame:
         """The latest listed row of each post."""
         return latest_posts(self.table("post_listings"), *columns)
@@ -67,48 +76,61 @@ class Forum:
 
     def log(self, name: str) -> ArchiveLog:
         """A message table as a log, read in place. For jobs to which order does not matter."""
-        return ArchiveLog(self.spark, self._path(name), FILES_PER_BATCH)
+        return ArchiveLog(self.spark, self._path(name))
 
     def in_steps(
         self, name: str, subscription: Subscription = EVERYTHING, periods: int = 2
     ) -> Iterator[ArchiveLog]:
         """A message table as a log that grows, so that a job stops and resumes, in any order.
 
-        A folder is read in place: first one of its files, then the others. Only a single file,
-        which a stream cannot divide, is copied by `replay`.
+        A folder is read in place, an equal share of its files in each period. Only a single file,
+        which a stream cannot divide, is copied.
         """
-        if files.is_file(self.spark, self._path(name)):
-            yield from self.replay(name, subscription, periods)
-            return
-        if first := self.table(name).select("_metadata.file_name").first():
-            yield ArchiveLog(self.spark, self._path(name), file_names=first.file_name)
-        yield self.log(name)
+        if steps := self._file_steps(name, periods):
+            return (ArchiveLog(self.spark, self._path(name), file_names=step) for step in steps)
+        return self._copied(name, subscription, periods)
 
     def landing_listings(self) -> Iterator[DataFrame]:
-        """`post_listings` as a stream: a folder in place, or a single file landed in two halves."""
+        """`post_listings` as a stream that lands in two halves, in the manner of `in_steps`."""
         path, listings = self._path("post_listings"), self.table("post_listings")
-        if not files.is_file(self.spark, path):
-            yield stream_files(self.spark, path, LISTING_SCHEMA, files_per_batch=FILES_PER_BATCH)
+        if steps := self._file_steps("post_listings", 2):
+            for step in steps:
+                yield stream_files(self.spark, path, LISTING_SCHEMA, file_names=step)
             return
+        cuts = even_cuts(listings, "fetched_at", 2)
         with scratch_folder(self.spark, "listings") as folder:
-            for _ in replay(listings, "fetched_at", even_cuts(listings, "fetched_at", 2), folder):
-                yield stream_files(self.spark, folder, LISTING_SCHEMA)
-
-    def replay(
-        self,
-        name: str,
-        subscription: Subscription = EVERYTHING,
-        periods: int | Sequence[Moment] = 2,
-    ) -> Iterator[ArchiveLog]:
+            for landed in replay(listings, "fetched_at", cuts, folder):
+                yield stream_files(self.spark, landed, LISTING_SCHEMA)
+
+    def replay(self, name: str, periods: int | Sequence[Moment] = 2) -> Iterator[ArchiveLog]:
         """A message table as a log that fills in arrival order, yielded after each period.
 
-        `periods` is their number, or the times that separate them. The log ends with the loop.
+        `periods` is their number, or the times that separate them. Given a number, a folder whose
+        files are in arrival order is read in place. A copy is removed when the loop ends.
         """
+        messages = self.table(name)
+        if isinstance(periods, int) and len(messages.inputFiles()) > 1:
+            if closing := closing_files(messages, ARRIVAL_ORDER, periods):
+                steps = [*map(names_up_to, closing), "*"]
+                return (ArchiveLog(self.spark, self._path(name), file_names=step) for step in steps)
+        return self._copied(name, EVERYTHING, periods)
+
+    def _copied(
+        self, name: str, subscription: Subscription, periods: int | Sequence[Moment]
+    ) -> Iterator[ArchiveLog]:
         messages = self.log(name).read(subscription)
         cuts = even_cuts(messages, "appended_at", periods) if isinstance(periods, int) else periods
         with scratch_folder(self.spark, name) as folder:
-            for _ in replay(messages, "appended_at", cuts, folder):
-                yield ArchiveLog(self.spark, folder)
+            for path in replay(messages, "appended_at", cuts, folder):
+                yield ArchiveLog(self.spark, path)
+
+    def _file_steps(self, name: str, periods: int) -> list[str]:
+        """Patterns for ever more of a table's files, or none if there is but one."""
+        names = sorted(unquote(posixpath.basename(path)) for path in self.table(name).inputFiles())
+        if len(names) < 2:
+            return []
+        closing = (names[(len(names) - 1) * number // periods] for number in range(1, periods))
+        return [*map(names_up_to, closing), "*"]
 
     def _path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"

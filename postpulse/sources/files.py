@@ -11,6 +11,9 @@ from postpulse.storage import files
 # Formats that keep nulls and line breaks, and whose large files several tasks can share.
 FILE_FORMATS = ("parquet", "orc", "json")
 
+# Keeps a large cluster busy, and bounds both a batch's shuffle and the work that a failure repeats.
+BYTES_PER_BATCH = 1 << 40
+
 # By default Spark ignores a file that lands with a modification time a week behind the others.
 _ANY_AGE = "36500d"
 
@@ -33,12 +36,14 @@ def stream_files(
 ) -> DataFrame:
     """The files that are there and those that land later, oldest first, if `file_names` match.
 
-    Spark skips a file that is gone when its batch starts. With `tolerate_loss` it also skips one
-    that goes while the batch runs.
+    A batch has at most `files_per_batch` files, or else `BYTES_PER_BATCH`. Spark skips a file that
+    is gone when its batch starts. With `tolerate_loss` it also skips one that goes meanwhile.
     """
     reader = configure(spark).readStream.schema(schema).format(file_format)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if files.is_file(spark, path):
         # A stream accepts a folder or a glob pattern, but not the plain path of a file.
         folder, name = posixpath.split(path)
@@ -48,6 +53,14 @@ def stream_files(
     )
 
 
+def names_up_to(last: str) -> str:
+    """A glob pattern for the file names that sort no later than `last`, however many they are."""
+    literal = [character if character.isalnum() else f"\\{character}" for character in last]
+    starts = ["".join(literal[:length]) for length in range(len(last) + 1)]
+    lower = (f"{start}[!{following}-\uffff]*" for start, following in zip(starts, literal))
+    return f"{{{','.join([*lower, *starts[1:]])}}}"
+
+
 def land_json_lines(rows: DataFrame, folder: str) -> None:
     """Add the rows to a folder as JSON lines, the form in which a fetcher delivers listings."""
     rows.write.mode("append").options(**EXACT_JSON_TIMES).json(folder)

@@ -45,6 +45,8 @@ class KafkaLog:
     `topic_prefix` stands before every topic name on the cluster; jobs see the names without it.
     """
 
+    has_offsets = True
+
     def __init__(
         self,
         spark: SparkSession,

@@ -1,6 +1,7 @@
 """Message logs. Every kind yields the columns of `MESSAGE_SCHEMA`, so any job runs on any."""
 
 import posixpath
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -9,7 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.functions.topics import COMMENT_TOPIC, POST_TOPIC_FORMAT, POST_TOPIC_PATTERN
+from postpulse.functions.topics import (
+    COMMENT_TOPIC,
+    POST_TOPIC_FORMAT,
+    POST_TOPIC_PATTERN,
+    as_topic_keyword,
+)
 from postpulse.schemas import ARRIVAL_ORDER, MESSAGE_SCHEMA
 from postpulse.sources.files import read_files, stream_files
 from postpulse.storage import files
@@ -18,6 +24,9 @@ from postpulse.streaming.sinks import append_to
 
 START_POSITIONS = ("earliest", "latest")
 _ENVELOPE_SCHEMA = "msg_key binary, msg_value binary, topic string"
+_FOLDER_PARTITIONS = 12
+# In a folder of topics, a message's id is a hash of its file above these bits and its row below.
+_ROW_BITS = 28
 
 
 @dataclass(frozen=True)
@@ -46,7 +55,13 @@ class Subscription:
     @classmethod
     def to_posts(cls, keyword: str, community: str) -> "Subscription":
         """The one topic of a keyword's posts in a community."""
-        return cls(topics=[POST_TOPIC_FORMAT % (keyword, community)])
+        return cls(topics=[POST_TOPIC_FORMAT % (as_topic_keyword(keyword), community)])
+
+    @classmethod
+    def to_communities(cls, communities: Sequence[str]) -> "Subscription":
+        """The post topics of every keyword in these communities, in their exact case."""
+        names = "|".join(map(re.escape, sorted(set(communities)))) or "(?!)"
+        return cls(pattern=POST_TOPIC_FORMAT % ("[^_]+", f"(?:{names})"))
 
     def covers(self) -> Column:
         """Whether a message's `topic` is subscribed to."""
@@ -61,9 +76,10 @@ ALL_COMMENTS = Subscription(topics=[COMMENT_TOPIC])
 
 
 class MessageLog(Protocol):
-    """Somewhere to read messages from."""
+    """Somewhere to read messages from. Unless it `has_offsets`, every `offset_no` is null."""
 
     spark: SparkSession
+    has_offsets: bool
 
     def read(self, subscription: Subscription = EVERYTHING) -> DataFrame:
         """All subscribed messages that the log holds now."""
@@ -90,6 +106,7 @@ class ArchiveLog:
     Streams read only the files that match the glob pattern `file_names`.
     """
 
+    has_offsets = True
     _stored_schema = MESSAGE_SCHEMA
 
     def __init__(
@@ -145,10 +162,11 @@ class ArchiveLog:
 class TopicFolder(ArchiveLog):
     """A folder that stands in for a broker, with a Parquet subfolder per topic.
 
-    Each file acts as a partition, its modification time as the time of arrival, and a row's
-    number in it as the offset.
+    As on a broker, the key decides the partition. A file's modification time is the time of
+    arrival, and its rows arrive in their order. There are no offsets.
     """
 
+    has_offsets = False
     _stored_schema = _ENVELOPE_SCHEMA
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
@@ -160,23 +178,25 @@ class TopicFolder(ArchiveLog):
         table = self._table()
         if table.last_version() >= 0:
             raise ValueError(f"A stream writes to {self.path}; readers would not see a batch.")
-        messages.select(table.columns).write.mode("append").partitionBy("topic").parquet(self.path)
+        table.gather(messages).write.mode("append").partitionBy("topic").parquet(self.path)
 
     def send_stream(
         self, messages: DataFrame, checkpoint: str, trigger: str | None = None
     ) -> StreamingQuery:
         """Start adding a stream of messages, each exactly once."""
-        return append_to(messages, self._table(), trigger, checkpoint=checkpoint)
+        table = self._table()
+        return append_to(table.gather(messages), table, trigger, checkpoint=checkpoint)
 
     def _table(self) -> AppendTable:
         return AppendTable(self.spark, self.path, _ENVELOPE_SCHEMA, ["topic"])
 
     def _as_messages(self, stored: DataFrame) -> DataFrame:
+        first_id = F.shiftleft(F.xxhash64("topic", "_metadata.file_name"), _ROW_BITS)
         return stored.select(
-            F.col("_metadata.row_index").alias("message_id"),
+            first_id.bitwiseXOR(F.col("_metadata.row_index")).alias("message_id"),
             "topic",
-            F.hash("_metadata.file_name").alias("partition_no"),
-            F.col("_metadata.row_index").alias("offset_no"),
+            F.pmod(F.hash("msg_key"), F.lit(_FOLDER_PARTITIONS)).alias("partition_no"),
+            F.lit(None).cast("bigint").alias("offset_no"),
             F.col("_metadata.file_modification_time").alias("appended_at"),
             "msg_key",
             "msg_value",

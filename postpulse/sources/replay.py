@@ -1,22 +1,37 @@
-"""Feed archived rows to a streaming job in the order in which they arrived.
+"""Feed archived rows to a streaming job period by period, in the order in which they arrived.
 
-The files of an archive are in no particular order, but watermarks, first sightings and streaks
-depend on it. A replay copies the rows, unchanged, into a folder that the job follows, one period
-after the other. Run the job to the end of the folder after each period.
+Watermarks, first sightings and streaks depend on that order. An archive whose files, taken by
+name, follow it is read in place. Any other is first copied, in one pass, into a folder per period.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.times import Moment, instant
+from postpulse.storage import files
 
 _QUANTILE_ERROR = 0.001
 
 
+def closing_files(rows: DataFrame, order: Sequence[str], periods: int) -> list[str]:
+    """The names of the files that close all periods but the last, as evenly as the files allow.
+
+    A file can close a period if all rows up to it precede all others. Empty if none can.
+    """
+    place, name = F.struct(*order), F.col("_metadata.file_name").alias("name")
+    by_name = Window.orderBy("name")
+    later = Window.orderBy(F.desc("name")).rowsBetween(Window.unboundedPreceding, -1)
+    per_file = rows.groupBy(name).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    closes = F.max("last").over(by_name) < F.min("first").over(later)
+    marked = per_file.withColumns({"share": F.cume_dist().over(by_name), "closes": closes})
+    distances = (F.abs(F.col("share") - number / periods) for number in range(1, periods))
+    nearest = F.array(*(F.min_by("name", F.struct(distance, "name")) for distance in distances))
+    return marked.where("closes").select(F.array_compact(nearest)).first()[0]
+
+
 def even_cuts(rows: DataFrame, time_column: str, periods: int) -> list[Moment]:
     """Times that cut the rows into the given number of periods of about equal size."""
     shares = [index / periods for index in range(1, periods)]
@@ -25,13 +40,11 @@ def even_cuts(rows: DataFrame, time_column: str, periods: int) -> list[Moment]:
     return [datetime.fromtimestamp(cut, UTC) for cut in cuts or [0] * len(shares)]
 
 
-def replay(
-    rows: DataFrame, time_column: str, cuts: Sequence[Moment], folder: str
-) -> Iterator[Moment | None]:
-    """Add the rows before each cut to `folder` and yield that cut; lastly add the rest."""
-    time = F.col(time_column)
-    for since, until in pairwise([None, *cuts, None]):
-        period = rows if since is None else rows.where(time >= instant(since))
-        period = period if until is None else period.where(time < instant(until))
-        period.write.mode("append").parquet(folder)
-        yield until
+def replay(rows: DataFrame, time_column: str, cuts: Sequence[Moment], folder: str) -> list[str]:
+    """Copy the rows to a new folder. Gives a path for those before each cut, and one for all."""
+    period = sum((F.col(time_column) >= instant(cut)).cast("int") for cut in cuts)
+    rows.withColumn("period", F.lit(period)).write.partitionBy("period").parquet(folder)
+    numbers = [str(number) for number in range(len(cuts) + 1)]
+    for number in numbers:
+        files.make_folder(rows.sparkSession, f"{folder}/period={number}")
+    return [f"{folder}/period={{{','.join(numbers[: int(last) + 1])}}}" for last in numbers]

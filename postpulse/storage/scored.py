@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions.topics import as_topic_keyword
 from postpulse.schemas import POSITION_SCHEMA, TYPED_POST_SCHEMA
 from postpulse.storage import files
 from postpulse.storage.tables import AppendTable
@@ -36,7 +37,7 @@ class ScoredTable:
         cls, spark: SparkSession, root: str, keyword: str, community: str
     ) -> "ScoredTable":
         """The table of its own that one keyword and community have below `root`."""
-        return cls(spark, f"{root}/{community}/{keyword}", layout=())
+        return cls(spark, f"{root}/{community}/{as_topic_keyword(keyword)}", layout=())
 
     def generation(self, number: int) -> AppendTable:
         """One generation's part of the table."""

@@ -33,10 +33,11 @@ class GroupDelivery:
 
     def __init__(self, spark: SparkSession, folder: str):
         position = "group_name string, topic string, partition_no int, next_offset bigint"
+        moved = f"{position}, appended_at timestamp, message_id bigint"
         message = f"group_name string, {MESSAGE_SCHEMA}, id string"
         self._taken_over = BatchTable(spark, f"{folder}/taken_over", position)
         self._delivered = BatchTable(spark, f"{folder}/delivered", message, ["group_name"])
-        self._moved = KeyedTable(spark, f"{folder}/positions", position, GROUP_PARTITION_KEY)
+        self._moved = KeyedTable(spark, f"{folder}/positions", moved, GROUP_PARTITION_KEY)
 
     def start(
         self, log: MessageLog, commits: DataFrame, trigger: str | None = None
@@ -44,8 +45,10 @@ class GroupDelivery:
         """Deliver from each group's latest commit on. `commits` is read at the first start only.
 
         A commit subscribes its group to the whole topic; partitions without one are delivered
-        from their beginning.
+        from their beginning. Batches may come in any order.
         """
+        if not log.has_offsets:
+            raise ValueError("This log has no offsets, so saved positions mean nothing in it.")
         self._taken_over.write(latest_commits(commits), version=0)
         taken_over = self._taken_over.read()
         subscribed = taken_over.select("group_name", "topic").distinct()
@@ -64,13 +67,14 @@ class GroupDelivery:
 
     def positions(self) -> DataFrame:
         """Each group's current `next_offset` per partition."""
-        moved = self._moved.read()
+        moved = self._moved.read().drop(*ARRIVAL_ORDER)
         unmoved = self._taken_over.read().join(moved, list(GROUP_PARTITION_KEY), "left_anti")
         return moved.unionByName(unmoved)
 
     def _store(self, batch: DataFrame, version: int) -> None:
         self._delivered.write(batch, version)
-        last = latest_per_key(
-            self.delivered(since=version), GROUP_PARTITION_KEY, ARRIVAL_ORDER, ["offset_no"]
-        )
-        self._moved.write(last.withColumn("next_offset", F.col("offset_no") + 1), version)
+        new = self.delivered(since=version).withColumn("next_offset", F.col("offset_no") + 1)
+        reached = new.select(self._moved.columns).union(self._moved.read(before=version))
+        values = ["next_offset", *ARRIVAL_ORDER]
+        last = latest_per_key(reached, GROUP_PARTITION_KEY, ARRIVAL_ORDER, values)
+        self._moved.replace(last, version)

@@ -1,5 +1,6 @@
 """The scoring job: follow post topics, score each message and append it to the scored table."""
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -45,7 +46,7 @@ def start_scoring(
         stored = table.read(before=number).select(*MESSAGE_KEY)
         messages = messages.join(stored, list(MESSAGE_KEY), "left_anti")
     scored = score_messages(messages, scorer, text_fields).withWatermark("timestamp", WATERMARK)
-    return append_to(_with_quality_metrics(scored), part, trigger, checkpoint)
+    return append_to(part.gather(_with_quality_metrics(scored)), part, trigger, checkpoint)
 
 
 def start_topic_scoring(
@@ -85,6 +86,30 @@ def recover(
     files.touch(table.spark, _caught_up_marker(table))
 
 
+def follow_communities(
+    log: MessageLog,
+    scorer: Scorer,
+    table: ScoredTable,
+    communities: Sequence[str],
+    trigger: str | None = None,
+) -> StreamingQuery:
+    """Score the topics of these communities, which may be others than at the last start.
+
+    After a change the table first catches up, in a new generation: added topics are read from
+    their beginning, kept ones from where they stopped, and dropped ones keep their rows.
+    """
+    subscription = Subscription.to_communities(communities)
+    marker = f"_follows_{hashlib.sha256(subscription.pattern.encode()).hexdigest()}"
+    number = table.last_generation()
+    newest = table.generation(number).folder
+    if files.exists(table.spark, newest) and not files.exists(table.spark, f"{newest}/{marker}"):
+        number += 1
+    files.touch(table.spark, f"{table.generation(number).folder}/{marker}")
+    if number and not files.exists(table.spark, _caught_up_marker(table)):
+        recover(log, scorer, table, subscription)
+    return start_scoring(log, scorer, table, trigger, subscription)
+
+
 def _caught_up_marker(table: ScoredTable) -> str:
     """Exists once the newest generation has read past all messages of the earlier ones."""
     return f"{table.generation(table.last_generation()).folder}/_caught_up"

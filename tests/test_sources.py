@@ -4,12 +4,15 @@ import os
 
 import pytest
 
-from postpulse.schemas import MESSAGE_SCHEMA
+from postpulse.jobs.publishing import publish_candidates, start_tally, tally_table
+from postpulse.plans.forum import Forum
+from postpulse.schemas import LISTING_SCHEMA, MESSAGE_SCHEMA
+from postpulse.sources.files import names_up_to
 from postpulse.sources.logs import ALL_POSTS, ArchiveLog, Subscription, TopicFolder
 from postpulse.sources.replay import even_cuts, replay
-from postpulse.streaming import delivery
+from postpulse.streaming import alerts, delivery
 from postpulse.streaming.sinks import AVAILABLE_NOW, wait_for
-from tests.support import at, epoch, frame, message, rows_of
+from tests.support import at, epoch, frame, listing, message, rows_of, write_tables
 
 
 def test_subscriptions_match_whole_topic_names_in_their_case(log):
@@ -63,8 +66,63 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, out):
     rows = frame(spark, [message(None, appended_at=at(minutes=n)) for n in minutes], MESSAGE_SCHEMA)
     in_order = rows_of(rows, "appended_at", "message_id")
     steps = [
-        rows_of(ArchiveLog(spark, out).read(), "appended_at", "message_id")
-        for _ in replay(rows, "appended_at", even_cuts(rows, "appended_at", 3), out)
+        rows_of(ArchiveLog(spark, path).read(), "appended_at", "message_id")
+        for path in replay(rows, "appended_at", even_cuts(rows, "appended_at", 3), out)
     ]
     assert all(step == in_order[: len(step)] for step in steps)
     assert 0 < len(steps[0]) < len(steps[1]) < len(steps[2]) == len(minutes)
+
+
+def test_a_pattern_picks_the_files_up_to_any_name(spark, tmp_path):
+    names = sorted(["A", "a", "a b", "a,b", "a-1.x", "a-10.x", "a-2.x", "a]", "b{c}", "é"])
+    for name in names:
+        (tmp_path / name).write_text(name)
+    for count, last in enumerate(names, 1):
+        picked = spark.read.text(str(tmp_path), pathGlobFilter=names_up_to(last))
+        assert [name for (name,) in rows_of(picked)] == names[:count]
+
+
+@pytest.mark.parametrize(("minutes", "in_place"), [([1, 2, 3, 4], True), ([4, 2, 3, 1], False)])
+def test_only_files_out_of_order_are_copied_for_a_replay(spark, tmp_path, out, minutes, in_place):
+    sent = [message(None, appended_at=at(minutes=n)) for n in minutes]
+    forum = Forum(spark, write_tables(tmp_path, parts=4, post_messages=sent))
+    table, steps = delivery.archive_table(spark, out), []
+    for log in forum.replay("post_messages"):
+        assert log.path.startswith(str(tmp_path)) == in_place
+        wait_for(delivery.start_archiving(log, table, AVAILABLE_NOW))
+        steps.append([time.minute for (time,) in rows_of(table.read(), "appended_at")])
+    assert steps[0] in ([1], [1, 2]) and steps[1] == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("parts", [None, 10], ids=["file", "folder"])
+def test_both_layouts_stop_midway(spark, tmp_path, out, parts):
+    tables = {
+        "post_messages": [message(None, appended_at=at(minutes=n)) for n in range(250)],
+        "post_listings": [listing(str(n), "drask", fetched_at=at(minutes=n)) for n in range(250)],
+    }
+    forum = Forum(spark, write_tables(tmp_path, parts, **tables))
+    archive, tally = delivery.archive_table(spark, out), tally_table(spark, f"{out}_tally")
+    counts = []
+    for log, landed in zip(forum.in_steps("post_messages"), forum.landing_listings(), strict=True):
+        wait_for(delivery.start_archiving(log, archive, AVAILABLE_NOW))
+        wait_for(start_tally(landed, tally, AVAILABLE_NOW))
+        counts += [archive.read().count(), tally.read().first().posts_scanned]
+    assert counts[:2] == pytest.approx([125, 125], abs=1) and counts[2:] == [250, 250]
+
+
+def test_a_streak_in_published_topics_spans_sends(spark, lexicon, tmp_path, out):
+    topics, table = TopicFolder(spark, str(tmp_path / "topics")), alerts.alert_table(spark, out)
+    three = frame(spark, [listing(str(n), "bad Drask") for n in range(3)], LISTING_SCHEMA)
+    for _ in range(2):
+        publish_candidates(three, topics)
+        wait_for(alerts.start_streak_alerts(topics, lexicon, table, AVAILABLE_NOW))
+    assert table.read().count() == 1
+    assert topics.read().select("message_id").distinct().count() == 6
+    with pytest.raises(ValueError, match="no offsets"):
+        delivery.GroupDelivery(spark, f"{out}_groups").start(topics, commits=None)
+
+
+@pytest.mark.parametrize("keyword", ["", "van_der"])
+def test_a_keyword_that_no_topic_can_hold_is_refused(keyword):
+    with pytest.raises(ValueError, match="cannot name a topic"):
+        Subscription.to_posts(keyword, "Town")

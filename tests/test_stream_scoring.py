@@ -1,12 +1,16 @@
 """The scoring job: restarts, late and broken messages, lost data and lost checkpoints."""
 
+from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from postpulse.analytics.log_health import loss_report
+from postpulse.session import side_session
+from postpulse.sources.logs import ArchiveLog
 from postpulse.storage.scored import ScoredTable
 from postpulse.streaming import scoring, totals
 from postpulse.streaming.progress import record_progress, scoring_progress_table
@@ -61,13 +65,78 @@ def test_progress_is_kept_up_to_a_failure(log, lexicon, table):
     log.add(message({})).write_bytes(b"no Parquet file")
     progress = scoring_progress_table(table)
     with pytest.raises(StreamingQueryException):
-        record_progress(scoring.start_scoring(log, lexicon, table), progress, flush_seconds=0)
+        record_progress(scoring.start_scoring(log, lexicon, table), progress)
     assert rows_of(progress.read(), "batch_id", "input_rows") == [(0, 1)]
 
 
+def test_progress_is_stored_while_the_job_runs_and_no_batch_lacks_a_row(log, lexicon, table, run):
+    # This batch stands for one that finished just as the process was killed.
+    log.add(message({}))
+    run()
+    log.add(message({}), message({}))
+    progress, query = scoring_progress_table(table), scoring.start_scoring(log, lexicon, table)
+    write = progress.write
+
+    def write_then_stop(rows):
+        write(rows)
+        assert query.isActive
+        query.stop()
+
+    with patch.object(progress, "write", write_then_stop):
+        record_progress(query, progress)
+    assert rows_of(progress.read(), "batch_id", "input_rows") == [(0, None), (1, 2)]
+
+
+@pytest.mark.parametrize(
+    ("start", "new_table"),
+    [(scoring.start_scoring, ScoredTable), (totals.start_monthly_totals, totals.monthly_table)],
+    ids=["append", "monthly"],
+)
+def test_the_watermark_trails_event_time_by_ten_minutes(spark, log, lexicon, out, start, new_table):
+    for _ in range(2):
+        log.add(message({"timestamp": "2024-11-05 12:00:00"}))
+    query = start(log, lexicon, new_table(spark, out), AVAILABLE_NOW)
+    wait_for(query)
+    assert query.lastProgress.eventTime["watermark"] == "2024-11-05T11:50:00.000Z"
+
+
+def test_a_wide_batch_leaves_few_files_and_still_splits_the_busy_topic(spark, log, lexicon, out):
+    for part in range(32):
+        busy = (message({"id": f"{part}/{n}"}, "posts_drask_Busy") for n in range(200))
+        log.add(*busy, *(message({}, f"posts_drask_Quiet{n}") for n in range(5)))
+    settings = {
+        "spark.sql.files.openCostInBytes": "1g",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    side = side_session(spark, settings)
+    table = ScoredTable(side, out)
+    wait_for(scoring.start_scoring(ArchiveLog(side, log.path), lexicon, table, AVAILABLE_NOW))
+    files = Counter(path.parent.parent.name for path in data_files(Path(out)))
+    assert len(files) == 6 and files["community=Busy"] > 1 and max(files.values()) <= 8
+    assert table.read().count() == 32 * 205
+
+
+def test_a_change_of_communities_catches_up_and_doubles_nothing(log, lexicon, table):
+    def follow(*communities):
+        wait_for(scoring.follow_communities(log, lexicon, table, communities, AVAILABLE_NOW))
+
+    for post_id, communities in ("a", ["Kept", "Dropped"]), ("b", ["Kept", "Added"]):
+        names = ("Kept", "Dropped", "Added", "kept", "Kept_not")
+        log.add(*(message({"id": post_id}, f"posts_drask_{name}") for name in names))
+        follow(*communities)
+    follow("Added", "Kept")
+    assert rows_of(table.read(), "generation", "community", "id") == [
+        (0, "Dropped", "a"),
+        (0, "Kept", "a"),
+        (1, "Added", "a"),
+        (1, "Added", "b"),
+        (1, "Kept", "b"),
+    ]
+
+
 def test_one_topic_has_its_own_folder_and_checkpoint(spark, log, lexicon, out):
     log.add(message({"id": "a"}), message({"id": "b"}, "posts_drask_town"))
-    wait_for(scoring.start_topic_scoring(log, lexicon, "drask", "Town", out, AVAILABLE_NOW))
+    wait_for(scoring.start_topic_scoring(log, lexicon, "Drask", "Town", out, AVAILABLE_NOW))
     assert rows_of(ScoredTable.of_topic(spark, out, "drask", "Town").read(), "id") == [("a",)]
     assert Path(out, "Town", "drask", "generation=0", "_checkpoint").is_dir()
 
