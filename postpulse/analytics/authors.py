@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.campaign import CANDIDATES
+from postpulse.campaign import CANDIDATES, Pair
+from postpulse.functions.numbers import TOLERANCE
 from postpulse.functions.text import live_author, names, title_key
 from postpulse.functions.times import from_epoch
 from postpulse.operators.graphs import connected_components
@@ -93,21 +94,44 @@ def _headline_links(posts: DataFrame, within_seconds: int) -> DataFrame:
     return within.unionByName(between)
 
 
-def reply_edges(posts: DataFrame, comments: DataFrame) -> DataFrame:
-    """How often (`weight`) each author `src` answered a post or comment of another, `dst`."""
+def _replies(posts: DataFrame, comments: DataFrame, *columns: str) -> DataFrame:
+    """The comments in which an author `src` answers a post or comment of another, `dst`."""
     comments = checkpoint(comments.where(live_author("author").isNotNull()))
     posts = posts.where(live_author("author").isNotNull())
     targets = comments.selectExpr("false AS is_post", "id AS target", "author AS dst").unionByName(
         posts.selectExpr("true AS is_post", "id AS target", "author AS dst")
     )
-    replies = comments.selectExpr(
-        "parent_id IS NULL AS is_post", "coalesce(parent_id, post_id) AS target", "author AS src"
-    )
+    addressed = ("parent_id IS NULL AS is_post", "coalesce(parent_id, post_id) AS target")
+    replies = comments.selectExpr(*addressed, "author AS src", *columns)
+    return replies.join(targets, ["is_post", "target"]).where("src != dst")
+
+
+def reply_edges(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """How often (`weight`) each author `src` answered another, `dst`."""
+    return _replies(posts, comments).groupBy("src", "dst").agg(F.count("*").alias("weight"))
+
+
+def replies_between_camps(
+    posts: DataFrame, scored_comments: DataFrame, scorer: Scorer, pair: Pair = CANDIDATES
+) -> DataFrame:
+    """How often, and in what tone, each camp of authors answers each camp.
+
+    Authors belong to the candidate whose posts they give more sentiment in all, or to `neither`.
+    """
+    posts = checkpoint(posts)
+    side = names("title", pair[0]).cast("int") - names("title", pair[1]).cast("int")
+    lean = F.sum(side * F.col("sentiment"))
+    camp = F.when(lean > TOLERANCE, pair[0]).when(lean < -TOLERANCE, pair[1])
+    camps = checkpoint(scorer.score(posts.where(side != 0), "title").groupBy("author").agg(camp))
+    share = F.col("replies") / F.sum("replies").over(Window.partitionBy("from_camp"))
     return (
-        replies.join(targets, ["is_post", "target"])
-        .where("src != dst")
-        .groupBy("src", "dst")
-        .agg(F.count("*").alias("weight"))
+        _replies(posts, scored_comments, "sentiment")
+        .join(camps.toDF("src", "from_camp"), "src", "left")
+        .join(camps.toDF("dst", "to_camp"), "dst", "left")
+        .fillna("neither", ["from_camp", "to_camp"])
+        .groupBy("from_camp", "to_camp")
+        .agg(F.count("*").alias("replies"), F.avg("sentiment").alias("mean_sentiment"))
+        .select("from_camp", "to_camp", "replies", share.alias("share"), "mean_sentiment")
     )
 
 

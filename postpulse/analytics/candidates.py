@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.analytics.daily import dated_after
-from postpulse.campaign import CANDIDATES, POLICIES, REPORT_START, Pair
+from postpulse.campaign import CANDIDATES, POLICIES, REPORT_START, Campaign, Pair
 from postpulse.functions.numbers import TOLERANCE, mean_where, sum_or_zero
 from postpulse.functions.text import named_keywords
-from postpulse.functions.times import Moment, from_epoch, month_key
+from postpulse.functions.times import Moment, from_epoch, instant, month_key
 from postpulse.operators.matching import fan_out, naming_exactly_one
 from postpulse.operators.scoring import Scorer
+from postpulse.storage.workspace import checkpoint
 
 # The group of a community that is unknown or has none.
 OTHER_GROUP = "other"
@@ -127,3 +128,58 @@ def policy_sentiment(
         .withColumn("share_of_candidate", F.col("posts") / candidate_posts)
         .where(F.isnotnull("policy_key"))
     )
+
+
+def standings(
+    posts: DataFrame, scorer: Scorer, race: Campaign, communities: Sequence[str] | None = None
+) -> DataFrame:
+    """Per community, before and after the vote: each contender's posts, share, tone and place.
+
+    A contender who is not named there has no tone and no place. Near-equal tones share a place.
+    """
+    created, tone = F.col("created_utc"), F.col("mean_sentiment")
+    start, vote, end = (instant(at).cast("double") for at in (race.start, race.vote_day, race.end))
+    chosen = posts if communities is None else posts.where(posts.community.isin(list(communities)))
+    named = named_keywords("title", race.candidates)
+    naming = chosen.where(created.between(start, end) & (F.size(named) > 0))
+    own = F.when(F.array_contains("named", F.col("keyword")), F.col("sentiment"))
+    field = Window.partitionBy("community", "period")
+    ahead = F.filter("tones", lambda other: other > tone + TOLERANCE)
+    return (
+        scorer.score(naming, "title")
+        .withColumn("named", named)
+        .withColumn("period", F.when(created < vote, "before").otherwise("after"))
+        .withColumn("keyword", F.explode(F.lit(list(race.candidates))))
+        .groupBy("community", "period", "keyword")
+        .agg(F.count(own).alias("posts"), F.avg(own).alias("mean_sentiment"))
+        .withColumn("share", F.col("posts") / F.sum("posts").over(field))
+        .withColumn("tones", F.collect_list(tone).over(field))
+        .withColumn("place", F.when(tone.isNotNull(), F.size(ahead) + 1))
+        .select("community", "period", "keyword", "posts", "share", tone, "place")
+    )
+
+
+def lead_and_lag(mentions: DataFrame, communities: DataFrame, max_lag: int = 7) -> DataFrame:
+    """How the daily tone of one group of communities goes with another's some days later.
+
+    One row per keyword, ordered pair of groups and lag. The correlation is null over fewer than
+    three days, or where either tone never changes.
+    """
+    grouped = dated_after(mentions, None).join(communities.dropna(subset="grp"), "community")
+    daily = grouped.groupBy("keyword", "grp", "date").agg(F.avg("sentiment").alias("tone"))
+    daily = checkpoint(daily)
+    leading = daily.selectExpr("keyword", "grp AS leader", "date AS led_on", "tone AS lead")
+    following = daily.selectExpr("keyword", "grp AS follower", "date", "tone AS follow")
+    lead, follow = F.when(F.isnotnull("follow"), F.col("lead")), F.col("follow")
+    varies = [F.max(tone) - F.min(tone) >= TOLERANCE for tone in (lead, follow)]
+    pearson = F.try_divide(F.covar_pop(lead, follow), F.stddev_pop(lead) * F.stddev_pop(follow))
+    correlation = F.when((F.count(follow) >= 3) & varies[0] & varies[1], pearson)
+    return (
+        leading.join(following.select("keyword", "follower").distinct(), "keyword")
+        .where("leader != follower")
+        .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
+        .withColumn("date", F.date_add("led_on", "lag_days"))
+        .join(following, ["keyword", "follower", "date"], "left")
+        .groupBy("keyword", "leader", "follower", "lag_days")
+        .agg(F.count(follow).alias("days"), correlation.alias("correlation"))
+    )

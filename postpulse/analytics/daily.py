@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.campaign import REPORT_START
+from postpulse.functions.numbers import TOLERANCE
 from postpulse.functions.times import Moment, instant
-from postpulse.operators.joins import broadcast_if_small
-from postpulse.operators.quantiles import box_statistics, outlier_side
+from postpulse.operators.joins import broadcast_if_small, join_null_safe
+from postpulse.operators.quantiles import QUARTILES, box_statistics, outlier_side
+from postpulse.operators.scoring import ModifiedLexicon, Scorer
 from postpulse.storage.workspace import checkpoint
 
 REPORT_KEY = ("community", "keyword", "date")
@@ -38,6 +40,55 @@ def daily_report(scored: DataFrame, start: Moment = REPORT_START) -> DataFrame:
     return statistics.withColumnRenamed("n", "number_of_posts")
 
 
+def modifier_report(
+    scored: DataFrame, scorer: ModifiedLexicon, start: Moment = REPORT_START
+) -> DataFrame:
+    """The daily mean and quartiles of stored scores, and the texts that modifiers bear on."""
+    read = scorer.read(dated_after(scored, start), "combined_text", "reading")
+    marked = read.withColumn("modified", (F.col("reading.modified_words") > 0).cast("int"))
+    totals = {"modified_posts": "modified", "total": "sentiment"}
+    return box_statistics(marked, REPORT_KEY, "sentiment", totals).selectExpr(
+        *REPORT_KEY,
+        "n AS number_of_posts",
+        "modified_posts",
+        "total / n AS mean_sentiment",
+        *QUARTILES,
+    )
+
+
+def scorer_change_impact(
+    messages: DataFrame, old: Scorer, new: Scorer, start: Moment = REPORT_START
+) -> DataFrame:
+    """The days on which a new scorer changes some title's sentiment, with both days' figures.
+
+    `report_changes` tells whether a quartile or a whisker moves. Nothing stored is touched.
+    """
+
+    def differs(before: str, after: str) -> Column:
+        return F.abs(F.col(after) - F.col(before)) > TOLERANCE
+
+    scored = new.score(old.score(dated_after(messages, start), "title", "old"), "title", "new")
+    scored = checkpoint(scored.select(*REPORT_KEY, "old", "new"))
+    scored = scored.withColumn("changed", differs("old", "new").cast("int"))
+    sides = (
+        box_statistics(scored, REPORT_KEY, side, {"changes": "changed", "total": side})
+        .withColumn("mean", F.col("total") / F.col("n"))
+        .select(*REPORT_KEY, F.struct("*").alias(side))
+        for side in ("old", "new")
+    )
+    box = ("whisker_low", *QUARTILES, "whisker_high")
+    figures = [(side, name) for name in ("mean", *box) for side in ("old", "new")]
+    moves = F.greatest(*(differs(f"old.{name}", f"new.{name}") for name in box))
+    changed_days = join_null_safe(*sides, REPORT_KEY, "inner").where("old.changes > 0")
+    return changed_days.select(
+        *REPORT_KEY,
+        F.col("old.n").alias("messages"),
+        F.col("old.changes").alias("changed_messages"),
+        *(F.col(side)[name].alias(f"{side}_{name}") for side, name in figures),
+        moves.alias("report_changes"),
+    )
+
+
 def daily_outliers(scored: DataFrame, start: Moment = REPORT_START) -> DataFrame:
     """The messages that their topic's box plot for the day hides, and on which `side`."""
     day = ["topic", "date"]

@@ -1,5 +1,10 @@
 """The election that is followed by default. Every job also takes these values as arguments."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from postpulse.functions.times import Moment
+
 # Two candidates to compare.
 Pair = tuple[str, str]
 
@@ -19,3 +24,36 @@ VOTE_DAY = "2024-11-05"
 
 # Models learn from the posts created before this time and are tested on the others.
 TRAINING_END = "2024-11-01 00:00:00"
+
+
+class CampaignError(ValueError):
+    """A query cannot work with these settings."""
+
+
+@dataclass(frozen=True)
+class Campaign:
+    """The race that the ready-made queries report on. Keywords may be given in any case."""
+
+    candidates: Sequence[str] = CANDIDATES
+    policies: Sequence[str] = POLICIES
+    followed: tuple[str, str] = (FOLLOWED_KEYWORD, FOLLOWED_COMMUNITY)
+    report_start: Moment = REPORT_START
+    start: Moment = CAMPAIGN_START
+    vote_day: Moment = VOTE_DAY
+    end: Moment = CAMPAIGN_END
+    training_end: Moment = TRAINING_END
+
+    def __post_init__(self) -> None:
+        for name in ("candidates", "policies"):
+            keywords = dict.fromkeys(keyword.lower() for keyword in getattr(self, name))
+            object.__setattr__(self, name, tuple(keywords))
+
+    @property
+    def pair(self) -> Pair:
+        """The candidates, for a report that sets exactly two against each other."""
+        if len(self.candidates) != 2:
+            raise CampaignError("this query compares exactly two candidates")
+        return self.candidates[0], self.candidates[1]
+
+
+ELECTION = Campaign()

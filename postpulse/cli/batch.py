@@ -2,6 +2,7 @@
 
 import inspect
 from argparse import Action, Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,7 @@ _ROWS = option("--rows", "how many rows to print", type=int, default=50)
     options.listing_options,
     options.LOG,
     options.KEYWORDS,
-    option("--communities", "publish only these (default: all)", nargs="+"),
+    options.COMMUNITIES,
     time_option("--since", "leave out the posts created before this time"),
     time_option("--until", "leave out the posts created after this time"),
     option("--lines", "a folder for a readable line per message"),
@@ -217,11 +218,18 @@ class _ListQueries(Action):
     option("--data", "the folder that holds the forum's tables", required=True),
     option("--out", "a new folder for the whole result, instead of printing its start"),
     option("--format", "the format to write", choices=FILE_FORMATS, default="parquet"),
+    options.campaign_options,
     _ROWS,
 )
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run one of the ready-made queries."""
-    result = all_queries()[args.name](spark, args.data)
+    """Run one of the ready-made queries, for the default campaign or for another."""
+    run, changes = all_queries()[args.name], options.campaign_changes(args)
+    if campaign := inspect.signature(run).parameters.get("campaign"):
+        result = run(spark, args.data, replace(campaign.default, **changes))
+    elif changes:
+        raise options.UsageError(f"{args.name} does not depend on keywords or dates")
+    else:
+        result = run(spark, args.data)
     if args.out:
         result.write.save(args.out, args.format)
     else:

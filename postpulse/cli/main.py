@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 import postpulse
+from postpulse.campaign import CampaignError
 from postpulse.cli import batch, streams
 from postpulse.cli.options import UsageError
 from postpulse.session import build_session
@@ -42,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"postpulse-{args.command}", args.master, log_level=args.log_level)
     try:
         args.run(spark, args)
-    except (UsageError, CheckpointMismatch) as error:
+    except (UsageError, CampaignError, CheckpointMismatch) as error:
         parser.exit(2, f"postpulse {args.command}: {error}\n")
     except AnalysisException as error:
         if error.getCondition() not in _PATH_FAULTS:

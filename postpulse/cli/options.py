@@ -3,17 +3,17 @@
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import datetime
 from typing import cast
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.campaign import CANDIDATES, REPORT_START
-from postpulse.functions.topics import POST_TOPIC_PATTERN
+from postpulse.campaign import CANDIDATES, REPORT_START, Campaign
+from postpulse.functions.topics import POST_TOPIC_PATTERN, as_topic_keyword
 from postpulse.learning.title_sentiment import TitleClassifier
-from postpulse.operators.scoring import FunctionScorer, Lexicon, Scorer
+from postpulse.operators.scoring import FunctionScorer, Lexicon, ModifiedLexicon, Scorer
 from postpulse.schemas import LISTING_SCHEMA, TABLE_SCHEMAS
 from postpulse.sources.files import FILE_FORMATS, read_files
 from postpulse.sources.kafka import KafkaLog
@@ -67,7 +67,10 @@ LOG = option("--log", f"{_KAFKA}HOST:PORT, {_TOPICS}FOLDER, or an archive's path
 OUT = option("--out", "the folder to write to", required=True)
 TABLE = option("--table", "the folder of the stored table", required=True)
 TRIGGER = option("--trigger", f"an interval such as '30 seconds', or {AVAILABLE_NOW}")
-KEYWORDS = option("--keywords", "what to look for in titles", nargs="+", default=CANDIDATES)
+KEYWORDS = option(
+    "--keywords", "what to look for in titles", nargs="+", type=as_topic_keyword, default=CANDIDATES
+)
+COMMUNITIES = option("--communities", "publish only these (default: all)", nargs="+")
 AFTER = time_option("--after", "report on the posts written after this time", REPORT_START)
 TEXT_FIELDS = option(
     "--text", "the texts to score", nargs="+", choices=["title", "selftext"], default=["title"]
@@ -116,15 +119,40 @@ def scorer_options(parser: ArgumentParser) -> None:
     choice.add_argument("--lexicon", help="score with a Parquet table of word and pol_i")
     choice.add_argument("--classifier", help="score with the title classifier in this folder")
     choice.add_argument("--function", help="score with the Python function MODULE:NAME")
+    parser.add_argument("--modifiers", help="with --lexicon, a table of word and factor_pct")
 
 
 def load_scorer(spark: SparkSession, args: Namespace) -> Scorer:
     """The chosen way of scoring texts."""
+    if args.modifiers and not args.lexicon:
+        raise UsageError("--modifiers needs --lexicon")
     if args.classifier:
         return TitleClassifier(args.classifier)
     if args.function:
         return FunctionScorer(pkgutil.resolve_name(args.function))
-    return Lexicon(read_files(spark, args.lexicon, TABLE_SCHEMAS["lexicon"]))
+    lexicon = Lexicon(read_files(spark, args.lexicon, TABLE_SCHEMAS["lexicon"]))
+    if not args.modifiers:
+        return lexicon
+    modifiers = read_files(spark, args.modifiers, TABLE_SCHEMAS["word_modifiers"])
+    return ModifiedLexicon(lexicon, modifiers)
+
+
+def campaign_options(parser: ArgumentParser) -> None:
+    """The options that `campaign_changes` takes."""
+    parser.add_argument("--keywords", dest="candidates", nargs="+", help="the candidates")
+    parser.add_argument("--policies", nargs="+", help="the policy keywords")
+    parser.add_argument("--followed", nargs=2, metavar=("KEYWORD", "COMMUNITY"), help="one topic")
+    time_option("--report-start", "report on the posts written after this time")(parser)
+    time_option("--start", "the start of the campaign")(parser)
+    time_option("--vote-day", "the day of the vote")(parser)
+    time_option("--end", "the end of the campaign")(parser)
+    time_option("--training-end", "models learn from the posts before this time")(parser)
+
+
+def campaign_changes(args: Namespace) -> dict[str, object]:
+    """Those fields of a `Campaign` that were given."""
+    given = {field.name: getattr(args, field.name) for field in fields(Campaign)}
+    return {name: value for name, value in given.items() if value is not None}
 
 
 def subscription_options(parser: ArgumentParser) -> None:

@@ -6,11 +6,12 @@ from pyspark.sql import SparkSession
 
 from postpulse.cli import options
 from postpulse.cli.options import command, load_scorer, open_log, option, subscription
-from postpulse.jobs.publishing import start_publishing
+from postpulse.functions.topics import as_topic_keyword
+from postpulse.jobs.publishing import start_publishing, start_tally, tally_table
 from postpulse.jobs.quarantine import quarantine_table, start_quarantine
 from postpulse.schemas import LISTING_SCHEMA, TABLE_SCHEMAS
 from postpulse.sources.files import read_files, stream_files
-from postpulse.sources.logs import MessageLog
+from postpulse.sources.logs import START_POSITIONS, MessageLog
 from postpulse.storage.scored import ScoredTable
 from postpulse.streaming import (
     alerts,
@@ -30,7 +31,7 @@ _BATCH_SIZE = option("--files-per-batch", "work off a folder's backlog in steps"
 _STREAM = (options.LOG, options.OUT, options.TRIGGER, _BATCH_SIZE)
 _POSTS = (*_STREAM, options.subscription_options)
 _SCORED_POSTS = (*_POSTS, options.scorer_options)
-_CONSOLE = option("--console", "print rows; --out keeps only the position", action="store_true")
+_CONSOLE = option("--console", "also print a sample of each batch", action="store_true")
 
 
 @command(
@@ -39,13 +40,19 @@ _CONSOLE = option("--console", "print rows; --out keeps only the position", acti
     options.LOG,
     options.TRIGGER,
     options.KEYWORDS,
+    options.COMMUNITIES,
     option("--checkpoint", "the folder that remembers which files were sent", required=True),
+    option("--tally", "a folder for the posts scanned and matched per community"),
 )
 def publish_live(spark: SparkSession, args: Namespace) -> None:
     """Send candidate messages as files of listed posts land in a folder."""
     landed = stream_files(spark, args.listings, LISTING_SCHEMA, args.format)
     destination = options.open_destination(spark, args.log)
-    wait_for(start_publishing(landed, destination, args.checkpoint, args.trigger, args.keywords))
+    settings = (args.trigger, args.keywords, args.communities)
+    queries = [start_publishing(landed, destination, args.checkpoint, *settings)]
+    if args.tally:
+        queries.append(start_tally(landed, tally_table(spark, args.tally), *settings))
+    wait_for(*queries)
 
 
 @command(
@@ -68,7 +75,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
     "score-topic",
     *_STREAM,
     options.scorer_options,
-    option("--keyword", "the candidate", required=True),
+    option("--keyword", "the candidate", type=as_topic_keyword, required=True),
     option("--community", "the community, in its exact case", required=True),
 )
 def score_topic(spark: SparkSession, args: Namespace) -> None:
@@ -78,6 +85,18 @@ def score_topic(spark: SparkSession, args: Namespace) -> None:
     wait_for(scoring.start_topic_scoring(log, scorer, *topic, args.out, args.trigger))
 
 
+@command(
+    "score-communities",
+    *_STREAM,
+    options.scorer_options,
+    option("--communities", "the communities, in their exact case", nargs="+", required=True),
+)
+def score_communities(spark: SparkSession, args: Namespace) -> None:
+    """Score the posts of chosen communities, catching up on those added since the last start."""
+    log, scorer, table = _log(spark, args), load_scorer(spark, args), ScoredTable(spark, args.out)
+    wait_for(scoring.follow_communities(log, scorer, table, args.communities, args.trigger))
+
+
 @command("score-with-totals", *_SCORED_POSTS)
 def score_with_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep <out>/scored and <out>/daily side by side; a failure of either stops both."""
@@ -172,12 +191,22 @@ def early_comments(spark: SparkSession, args: Namespace) -> None:
     wait_for(reactions.start_early_comments(posts, comments, table, args.trigger))
 
 
-@command("feed", option("name", "the feed", choices=feeds.FEEDS), *_STREAM, _CONSOLE)
+@command(
+    "feed",
+    option("name", "the feed", choices=feeds.FEEDS),
+    *_STREAM,
+    option("--topics", "the topics to follow instead of the feed's own", nargs="+", default=()),
+    option("--start", "where a new reader begins (default: earliest)", choices=START_POSITIONS),
+    _CONSOLE,
+)
 def follow_feed(spark: SparkSession, args: Namespace) -> None:
     """Turn each message of a feed into a short row, setting bad messages aside."""
-    log, feed = _log(spark, args), feeds.FEEDS[args.name]
-    start = feeds.print_feed if args.console else feeds.start_feed
-    wait_for(start(log, feed, feeds.feed_table(spark, args.out, feed), args.trigger))
+    log, feed = _log(spark, args), feeds.FEEDS[args.name].following(args.topics, args.start)
+    table = feeds.feed_table(spark, args.out, feed)
+    if args.console:
+        wait_for(*feeds.print_feed(log, feed, table, args.trigger))
+    else:
+        wait_for(feeds.start_feed(log, feed, table, args.trigger))
 
 
 @command("quarantine-live", *_POSTS)
@@ -212,6 +241,7 @@ COMMANDS = (
     publish_live,
     score,
     score_topic,
+    score_communities,
     score_with_totals,
     monthly_totals,
     daily_totals,

@@ -1,7 +1,8 @@
 """Ready-made queries over a folder that holds the forum's tables as `<name>.parquet`.
 
 Each query is a function of `(spark, data_dir)` that connects those tables to the library's jobs
-and reports, with the default campaign's parameters, and returns a DataFrame. Whatever a query has
-to store goes to a new folder below `spark.checkpoint.dir`. The `.sql` file of the same name beside
-a query states its result independently, in DuckDB's dialect; the tests compare the two.
+and reports, and returns a DataFrame. Those that depend on keywords or dates also take a `campaign`.
+Whatever a query has to store goes to a new folder below `spark.checkpoint.dir`. The `.sql` file of
+the same name beside a query states its result independently, in DuckDB's dialect; the tests compare
+the two.
 """

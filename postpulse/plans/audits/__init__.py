@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.analytics import ingestion, log_health, payload_quality
+from postpulse.campaign import ELECTION, Campaign
 from postpulse.plans.forum import Forum
 from postpulse.storage.workspace import checkpoint, new_folder
 
@@ -29,11 +30,13 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.consumer_lag(forum.table("feed_messages"), forum.table("offset_commits"))
 
 
-def fetch_run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_run_throughput(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """The posts, latency and throughput of every fetch run, also written as lines of text."""
     forum = Forum(spark, data_dir)
-    runs = log_health.fetch_throughput(forum.table("fetch_runs"), forum.table("post_listings"))
-    runs = checkpoint(runs)
+    tables = forum.table("fetch_runs"), forum.table("post_listings")
+    runs = checkpoint(log_health.fetch_throughput(*tables, campaign.candidates))
     log_health.throughput_lines(runs).write.text(new_folder(spark, "throughput_lines"))
     return runs
 
@@ -54,10 +57,13 @@ def duplicate_inflation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_quality.duplicate_inflation(scored)
 
 
-def publish_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_coverage_audit(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """The share of each community's candidate posts that reached a topic."""
     forum = Forum(spark, data_dir)
-    return ingestion.publish_coverage(forum.posts("community", "title"), forum.mentions())
+    posts = forum.posts("community", "title")
+    return ingestion.publish_coverage(posts, forum.mentions(), campaign.candidates)
 
 
 def post_discovery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +81,10 @@ def message_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.routing_faults(Forum(spark, data_dir).table("post_messages"))
 
 
-def keyword_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_match_audit(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """The longer words through which keywords match, and the posts and tone that they bring in."""
     forum = Forum(spark, data_dir)
-    return ingestion.keyword_matches(forum.posts("title"), forum.lexicon)
+    keywords = (*campaign.candidates, *campaign.policies)
+    return ingestion.keyword_matches(forum.posts("title"), forum.lexicon, keywords)

@@ -3,18 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.analytics import candidates
+from postpulse.campaign import ELECTION, Campaign
 from postpulse.plans.forum import Forum
 
+# A second race in the same forums, with three sides and a vote of its own.
+LOCAL_RACE = Campaign(
+    ("nurses", "teachers", "tenants"), start="2024-03-01", vote_day="2024-10-14", end="2024-11-20"
+)
 
-def candidate_daily_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def candidate_daily_comparison(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """Per day, the candidates' shares of the mentions and the gap in their mean sentiment."""
-    return candidates.daily_comparison(Forum(spark, data_dir).scored_mentions("timestamp"))
+    mentions = Forum(spark, data_dir).scored_mentions("timestamp")
+    return candidates.daily_comparison(mentions, campaign.pair, campaign.report_start)
 
 
-def community_candidate_lean(spark: SparkSession, data_dir: str) -> DataFrame:
+def community_candidate_lean(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """Which candidate each community speaks of more warmly, and how firm the difference is."""
     forum = Forum(spark, data_dir)
-    return candidates.community_lean(forum.posts("community", "title"), forum.lexicon)
+    posts = forum.posts("community", "title")
+    return candidates.community_lean(posts, forum.lexicon, campaign.pair)
 
 
 def community_group_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +36,25 @@ def community_group_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.group_sentiment(scored, forum.table("communities"))
 
 
-def policy_candidate_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_candidate_sentiment(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """Per month, the policies that each candidate is named with, and in what tone."""
     forum = Forum(spark, data_dir)
     posts = forum.posts("title", "created_utc", "num_comments")
-    return candidates.policy_sentiment(posts, forum.lexicon)
+    return candidates.policy_sentiment(posts, forum.lexicon, campaign.candidates, campaign.policies)
+
+
+def race_standings(
+    spark: SparkSession, data_dir: str, campaign: Campaign = LOCAL_RACE
+) -> DataFrame:
+    """The contenders of a race, ranked by tone in each community before and after its vote."""
+    forum = Forum(spark, data_dir)
+    posts = forum.posts("community", "title", "created_utc")
+    return candidates.standings(posts, forum.lexicon, campaign)
+
+
+def community_group_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the tone in news, state or policy communities runs ahead of that in the others."""
+    forum = Forum(spark, data_dir)
+    return candidates.lead_and_lag(forum.scored_mentions("timestamp"), forum.table("communities"))

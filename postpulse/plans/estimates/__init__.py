@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.analytics import sketches
+from postpulse.campaign import ELECTION, Campaign
 from postpulse.plans.forum import Forum
 from postpulse.storage.tables import BatchTable
 from postpulse.storage.workspace import new_folder
 
 
-def approx_sentiment_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sentiment_quartiles(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """Estimated sentiment quartiles per candidate and day."""
-    return sketches.approximate_quartiles(Forum(spark, data_dir).scored_messages("timestamp"))
+    scored = Forum(spark, data_dir).scored_messages("timestamp")
+    return sketches.approximate_quartiles(scored, campaign.report_start)
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def stream_raw_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's text on one trimmed line."""
     whole_table = replace(feeds.COMMENT_FEED, subscription=EVERYTHING)
-    return _follow(Forum(spark, data_dir), "comment_messages", whole_table)
+    return _follow(Forum(spark, data_dir), "comment_messages", whole_table).drop("line")
 
 
 def stream_title_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_title_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each consumer group, the feed messages from its last commit on."""
     forum, delivery = Forum(spark, data_dir), GroupDelivery(spark, new_folder(spark, "delivery"))
-    for log in forum.replay("feed_messages"):
+    for log in forum.in_steps("feed_messages"):
         wait_for(delivery.start(log, forum.table("offset_commits"), AVAILABLE_NOW))
     return delivery.delivered().drop("appended_at", "msg_key", "msg_value")
 

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.campaign import ELECTION, Campaign
 from postpulse.functions.times import instant
-from postpulse.jobs import backfill, compaction, merging, quarantine
+from postpulse.jobs import backfill, compaction, erasure, merging, quarantine
 from postpulse.jobs.refresh import IncrementalReport
+from postpulse.operators.scoring import score_messages
 from postpulse.plans.forum import Forum
+from postpulse.schemas import MESSAGE_KEY
 from postpulse.storage.scored import ScoredTable
-from postpulse.storage.workspace import new_folder
+from postpulse.storage.workspace import new_folder, scratch_folder
 from postpulse.streaming.scoring import start_scoring
 from postpulse.streaming.sinks import AVAILABLE_NOW, wait_for
 
@@ -44,19 +47,24 @@ def backfill_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("message_id", "keyword", "event_month", "scored_on", "sentiment")
 
 
-def merge_listings_into_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_listings_into_mentions(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """The table of mentions, after newer listings refreshed known posts and added unknown ones."""
     forum = Forum(spark, data_dir)
     table = merging.mention_table(spark, new_folder(spark, "mentions"))
     merging.create_from_messages(forum.table("post_messages"), table)
-    merging.merge_listings(forum.table("post_listings"), table)
+    merging.merge_listings(forum.table("post_listings"), table, campaign.candidates)
     return table.read()
 
 
-def refresh_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_daily_report(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """The first report after the vote, brought up to date with all messages that came later."""
     forum = Forum(spark, data_dir)
-    report = IncrementalReport(spark, new_folder(spark, "incremental_report"), forum.lexicon)
+    folder = new_folder(spark, "incremental_report")
+    report = IncrementalReport(spark, folder, forum.lexicon, campaign.report_start)
     messages = forum.table("post_messages")
     in_first_report = F.col("appended_at") < instant(FIRST_REPORT_AT)
     report.refresh(messages.where(in_first_report))
@@ -70,3 +78,15 @@ def compact_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     for log in forum.in_steps("post_messages", periods=3):
         wait_for(start_scoring(log, forum.lexicon, scored, AVAILABLE_NOW))
     return compaction.compact(scored, new_folder(spark, "compacted")).summary()
+
+
+def erase_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored table, after the authors and bodies of deleted posts were erased from it."""
+    forum, cleaned = Forum(spark, data_dir), ScoredTable(spark, new_folder(spark, "scored"))
+    with scratch_folder(spark, "before_erasure") as folder:
+        table = ScoredTable(spark, folder)
+        table.create(score_messages(forum.table("post_messages"), forum.lexicon))
+        changed = erasure.erase_deleted(table, forum.table("post_listings"), cleaned)
+    rows = cleaned.read().join(changed.withColumn("erased", F.lit(True)), list(MESSAGE_KEY), "left")
+    shown = ("message_id", "community", "keyword", "id", "author", "selftext", "sentiment")
+    return rows.select(*shown, F.isnotnull("erased").alias("erased"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.campaign import ELECTION, Campaign
 from postpulse.learning import comment_volume, segments, themes
 from postpulse.learning.spreading import spread_polarity
 from postpulse.learning.title_sentiment import classify_posts
@@ -11,11 +12,13 @@ from postpulse.plans.forum import Forum
 from postpulse.storage.workspace import new_folder
 
 
-def learned_title_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_title_sentiment(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """Each post's label as predicted by a classifier learned from people's ratings."""
     forum, folder = Forum(spark, data_dir), new_folder(spark, "title_classifier")
-    posts = forum.posts("title", "created_utc")
-    predictions, _ = classify_posts(posts, forum.table("title_ratings"), folder)
+    posts, ratings = forum.posts("title", "created_utc"), forum.table("title_ratings")
+    predictions, _ = classify_posts(posts, ratings, folder, campaign.training_end)
     return predictions
 
 
@@ -31,25 +34,33 @@ def spread_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_polarity(forum.posts("title"), forum.lexicon)
 
 
-def learned_comment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_comment_volume(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """Each post's ln(1 + comments) as predicted from what is known when it is posted."""
     listings = comment_volume.with_body_length(Forum(spark, data_dir).table("post_listings"))
     inputs = ("community", "author", "title", "body_length", "created_utc")
     posts = latest_posts(listings, *inputs, "num_comments")
-    predictions, _ = comment_volume.predict_comment_volume(posts, new_folder(spark, "volume_model"))
+    folder = new_folder(spark, "volume_model")
+    predictions, _ = comment_volume.predict_comment_volume(posts, folder, campaign.training_end)
     return predictions
 
 
-def learned_author_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_author_segments(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """Authors in four camps, by which candidate they post about and in what tone."""
     forum = Forum(spark, data_dir)
-    stances = segments.author_stances(forum.posts("author", "title"), forum.lexicon)
+    stances = segments.author_stances(forum.posts("author", "title"), forum.lexicon, campaign.pair)
     return segments.segment_authors(stances)
 
 
-def learned_title_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_title_themes(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """The themes found in the titles, with each candidate's posts and sentiment per theme."""
     forum = Forum(spark, data_dir)
     polar, modifiers = (forum.table(name).select("word") for name in ("lexicon", "word_modifiers"))
-    themed = themes.assign_themes(forum.posts("title"), polar.union(modifiers))
-    return themes.sentiment_by_theme(themed, forum.lexicon)
+    keywords = (*campaign.candidates, *campaign.policies)
+    themed = themes.assign_themes(forum.posts("title"), polar.union(modifiers), keywords)
+    return themes.sentiment_by_theme(themed, forum.lexicon, campaign.candidates)

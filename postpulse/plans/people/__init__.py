@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.analytics import authors, opinion
+from postpulse.campaign import ELECTION, Campaign
 from postpulse.plans.forum import Forum
 
 
-def author_activity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_activity_profiles(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """How much and where each author posts, and their tone toward each candidate."""
     forum = Forum(spark, data_dir)
     posts = forum.posts("author", "community", "title", "created_utc")
-    return authors.activity_profiles(posts, forum.lexicon)
+    return authors.activity_profiles(posts, forum.lexicon, campaign.candidates)
 
 
 def coordinated_author_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +35,19 @@ def author_balanced_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return opinion.balanced_weekly_tone(mentions)
 
 
-def author_stance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_stance_changes(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """How many authors changed their tone toward each candidate, or fell silent, with the vote."""
-    return opinion.stance_changes(Forum(spark, data_dir).scored_mentions("author", "timestamp"))
+    mentions = Forum(spark, data_dir).scored_mentions("author", "timestamp")
+    return opinion.stance_changes(mentions, campaign.vote_day)
+
+
+def cross_camp_replies(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
+    """Whether each candidate's supporters answer their own camp or the other, and in what tone."""
+    forum = Forum(spark, data_dir)
+    comments = forum.scored_comments("parent_id", "post_id", "author")
+    posts = forum.posts("author", "title")
+    return authors.replies_between_camps(posts, comments, forum.lexicon, campaign.pair)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.campaign import CAMPAIGN_END, CAMPAIGN_START
+from postpulse.campaign import ELECTION, Campaign
 from postpulse.jobs import publishing
 from postpulse.operators.payloads import with_payload
 from postpulse.plans.forum import Forum
@@ -12,26 +12,36 @@ from postpulse.storage.workspace import new_folder
 from postpulse.streaming.sinks import AVAILABLE_NOW, wait_for
 
 
-def publish_candidate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_candidate_posts(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """A message per listed row and candidate in its title, routed by candidate and community."""
     topics = _new_topics(spark)
     listings = Forum(spark, data_dir).table("post_listings")
-    publishing.publish_candidates(listings, topics, lines_folder=new_folder(spark, "mention_lines"))
+    lines = new_folder(spark, "mention_lines")
+    publishing.publish_candidates(listings, topics, campaign.candidates, lines_folder=lines)
     return _read_back(topics, *publishing.PAYLOAD_MEMBERS, "candidate_key")
 
 
-def publish_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_date_range(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """The candidate messages of the posts created during the campaign period."""
     topics = _new_topics(spark)
     listings = Forum(spark, data_dir).table("post_listings")
-    publishing.publish_candidates(listings, topics, start=CAMPAIGN_START, end=CAMPAIGN_END)
+    publishing.publish_candidates(
+        listings, topics, campaign.candidates, start=campaign.start, end=campaign.end
+    )
     return _read_back(topics, "candidate_key", "id", "title", "timestamp").drop("msg_key")
 
 
-def publish_policy_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_policy_posts(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """A message on the policy feed per listed row and policy in its title."""
     topics = _new_topics(spark)
-    publishing.publish_policies(Forum(spark, data_dir).table("post_listings"), topics)
+    listings = Forum(spark, data_dir).table("post_listings")
+    publishing.publish_policies(listings, topics, campaign.policies)
     return _read_back(topics, "id", "title", "timestamp", "month_key", "policy_key")
 
 
@@ -42,23 +52,44 @@ def publish_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_back(topics, "id", "title", "timestamp", "author", "month_key").drop("msg_key")
 
 
-def publish_unsent_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_unsent_posts(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """Messages for just those posts that a candidate's topics do not hold yet."""
     forum, topics = Forum(spark, data_dir), _new_topics(spark)
-    publishing.publish_unsent(forum.table("post_listings"), topics, [forum.log("post_messages")])
+    earlier = [forum.log("post_messages")]
+    publishing.publish_unsent(forum.table("post_listings"), topics, earlier, campaign.candidates)
     details = ("title", "timestamp", "num_comments")
     sent = _read_back(topics, "id", *details)
     return sent.selectExpr("msg_key AS keyword", "id", "topic", *details)
 
 
-def stream_publish_live_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_publish_live_listing(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """Candidate messages, published as listings land, by a job that is stopped and resumed."""
     topics, checkpoint = _new_topics(spark), new_folder(spark, "publisher")
+    keywords = campaign.candidates
     for landed in Forum(spark, data_dir).landing_listings():
-        wait_for(publishing.start_publishing(landed, topics, checkpoint, AVAILABLE_NOW))
+        wait_for(publishing.start_publishing(landed, topics, checkpoint, AVAILABLE_NOW, keywords))
     return _read_back(topics, "id", "title", "timestamp", "author", "num_comments", "month_key")
 
 
+def stream_publish_tracked_communities(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
+    """The live publisher's tally of scanned posts and sent messages per tracked community."""
+    forum, topics, root = Forum(spark, data_dir), _new_topics(spark), new_folder(spark, "publisher")
+    tally, communities = publishing.tally_table(spark, f"{root}/tally"), forum.communities()
+    settings = (AVAILABLE_NOW, campaign.candidates, communities)
+    for landed in forum.landing_listings():
+        wait_for(
+            publishing.start_publishing(landed, topics, f"{root}/checkpoint", *settings),
+            publishing.start_tally(landed, tally, *settings),
+        )
+    return publishing.read_tally(tally, topics, communities)
+
+
 def _new_topics(spark: SparkSession) -> TopicFolder:
     return TopicFolder(spark, new_folder(spark, "topics"))
 

@@ -3,39 +3,63 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.analytics import comments, daily
+from postpulse.campaign import ELECTION, Campaign
 from postpulse.jobs import reporting
-from postpulse.operators.scoring import score_messages
+from postpulse.operators.scoring import Lexicon, score_messages
 from postpulse.plans.forum import Forum
 from postpulse.storage.scored import ScoredTable
 from postpulse.storage.workspace import new_folder
 
 
-def daily_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sentiment_report(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """Box-plot figures of sentiment, with posts and comments, per community, candidate and day."""
     table = _scored_table(Forum(spark, data_dir))
-    return reporting.write_daily_report(table, new_folder(spark, "report"))
+    return reporting.write_daily_report(table, new_folder(spark, "report"), campaign.report_start)
 
 
-def listings_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def listings_to_daily_report(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """The daily report by way of the whole chain: publish listings, score the stream, report."""
     forum, root = Forum(spark, data_dir), new_folder(spark, "chain")
-    return reporting.report_from_listings(forum.table("post_listings"), forum.lexicon, root)
+    listings = forum.table("post_listings")
+    return reporting.report_from_listings(
+        listings, forum.lexicon, root, campaign.candidates, campaign.report_start
+    )
 
 
-def daily_sentiment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sentiment_outliers(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """The messages beyond the whiskers of their topic's daily box plot."""
-    return daily.daily_outliers(Forum(spark, data_dir).scored_messages("id", "timestamp"))
+    scored = Forum(spark, data_dir).scored_messages("id", "timestamp")
+    return daily.daily_outliers(scored, campaign.report_start)
 
 
-def daily_comment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_comment_report(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """Daily box-plot figures of the sentiment of the comments under each candidate's posts."""
     scored = Forum(spark, data_dir).scored_comments("title", "created_utc")
-    return comments.daily_comment_report(scored)
+    return comments.daily_comment_report(scored, campaign.candidates)
 
 
-def scored_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_table_overview(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """The size of the scored table per community and candidate, and the months and days in it."""
-    return daily.table_overview(_scored_table(Forum(spark, data_dir)).read())
+    return daily.table_overview(_scored_table(Forum(spark, data_dir)).read(), campaign.report_start)
+
+
+def lexicon_change_impact(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
+    """The days whose figures `lexicon_next` would change, and how, to judge before a backfill."""
+    forum = Forum(spark, data_dir)
+    messages, proposed = forum.messages("title", "timestamp"), Lexicon(forum.table("lexicon_next"))
+    return daily.scorer_change_impact(messages, forum.lexicon, proposed, campaign.report_start)
 
 
 def _scored_table(forum: Forum) -> ScoredTable:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.campaign import FOLLOWED_COMMUNITY, FOLLOWED_KEYWORD
+from postpulse.analytics.daily import modifier_report
+from postpulse.campaign import ELECTION, Campaign
 from postpulse.plans.forum import Forum
 from postpulse.schemas import POST_FIELDS
 from postpulse.sources.logs import Subscription
@@ -15,10 +16,12 @@ from postpulse.streaming.sinks import AVAILABLE_NOW, wait_for
 _CONTENT = (*POST_FIELDS, "combined_text", "sentiment")
 
 
-def stream_score_one_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_one_topic(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """The scored posts of one candidate in one community, from that pair's own table."""
     forum, root = Forum(spark, data_dir), new_folder(spark, "scored")
-    pair = (FOLLOWED_KEYWORD, FOLLOWED_COMMUNITY)
+    pair = campaign.followed
     for log in forum.in_steps("post_messages", Subscription.to_posts(*pair)):
         wait_for(scoring.start_topic_scoring(log, forum.lexicon, *pair, root, AVAILABLE_NOW))
     return ScoredTable.of_topic(spark, root, *pair).read().select(*_CONTENT)
@@ -45,6 +48,16 @@ def stream_scores_with_daily_totals(spark: SparkSession, data_dir: str) -> DataF
     return totals.reconcile(daily.read(), scored.read())
 
 
+def stream_negation_aware_report(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
+    """The daily report of the scoring job when negations and intensifiers are heeded."""
+    forum, scored = Forum(spark, data_dir), ScoredTable(spark, new_folder(spark, "scored"))
+    for log in forum.in_steps("post_messages"):
+        wait_for(scoring.start_scoring(log, forum.modified_lexicon, scored, AVAILABLE_NOW))
+    return modifier_report(scored.read(), forum.modified_lexicon, campaign.report_start)
+
+
 def _score_all(forum: Forum, periods: int) -> ScoredTable:
     scored = ScoredTable(forum.spark, new_folder(forum.spark, "scored"))
     progress = scoring_progress_table(scored)

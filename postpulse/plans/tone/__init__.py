@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.analytics import ratings, tone
+from postpulse.campaign import ELECTION, Campaign
 from postpulse.operators.latest import latest_posts
-from postpulse.operators.word_lookup import WordLookup
 from postpulse.plans.forum import Forum
 
 
@@ -20,14 +20,15 @@ def title_and_body_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def modifier_aware_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title sentiment in which negations flip, and intensifiers scale, the following word."""
     forum = Forum(spark, data_dir)
-    modifiers = WordLookup(forum.table("word_modifiers"), "factor_pct")
-    return tone.with_modifiers(forum.posts("title"), forum.lexicon, modifiers)
+    return tone.with_modifiers(forum.posts("title"), forum.modified_lexicon)
 
 
-def targeted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def targeted_sentiment(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """For titles naming both candidates, the sentiment of the words nearest to each name."""
     forum = Forum(spark, data_dir)
-    return tone.targeted(forum.posts("title"), forum.lexicon)
+    return tone.targeted(forum.posts("title"), forum.lexicon, campaign.candidates)
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.analytics import trends
+from postpulse.campaign import ELECTION, Campaign
 from postpulse.plans.forum import Forum
 
 
-def rolling_week_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_week_sentiment(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """An unbroken daily series of seven-day message counts and mean sentiment per topic."""
-    return trends.rolling_week(Forum(spark, data_dir).scored_messages("timestamp"))
+    scored = Forum(spark, data_dir).scored_messages("timestamp")
+    return trends.rolling_week(scored, campaign.report_start)
 
 
 def volume_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,9 +20,10 @@ def volume_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.volume_spikes(Forum(spark, data_dir).scored_mentions("timestamp"))
 
 
-def vote_day_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def vote_day_shift(spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION) -> DataFrame:
     """Volume and tone in the two weeks before and after the vote, per community and candidate."""
-    return trends.shift_around(Forum(spark, data_dir).scored_mentions("timestamp"))
+    mentions = Forum(spark, data_dir).scored_mentions("timestamp")
+    return trends.shift_around(mentions, campaign.vote_day)
 
 
 def engagement_weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.analytics import words
+from postpulse.campaign import ELECTION, Campaign
 from postpulse.plans.forum import Forum
 
 
@@ -24,6 +25,8 @@ def watch_term_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.term_mentions(posts, forum.table("watch_terms"), forum.lexicon)
 
 
-def distinctive_candidate_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinctive_candidate_words(
+    spark: SparkSession, data_dir: str, campaign: Campaign = ELECTION
+) -> DataFrame:
     """The 25 title words that most set each candidate's posts apart from the rival's."""
-    return words.distinctive_words(Forum(spark, data_dir).posts("title"))
+    return words.distinctive_words(Forum(spark, data_dir).posts("title"), campaign.pair)

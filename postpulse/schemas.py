@@ -22,6 +22,7 @@ TABLE_SCHEMAS = {
         "rating_id bigint, post_id string, rater_id bigint, label int, rated_at timestamp"
     ),
     "lexicon": "word string, pol_i int",
+    "lexicon_next": "word string, pol_i int",
     "word_modifiers": "word string, factor_pct int",
     "communities": "community string, grp string",
     "watch_terms": "term string",

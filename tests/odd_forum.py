@@ -33,6 +33,8 @@ def write_odd_forum(folder: Path, parts: int | None = None, seed: int = 7) -> st
     feeds = ["candidate", "policy", "raw"]
     ends = [None, at(), at(seconds=-1), at(microseconds=1500)]
     listings = [_listing(draw, posts, run_id=number % 12, minute=number) for number in range(400)]
+    race = ["Nurses good", "nurses, TENANTS bad", "tenants plain", "teachers good"] * 3
+    listings += [{**listings[n], "id": f"race{n}", "title": title} for n, title in enumerate(race)]
     return write_tables(
         folder,
         parts,
@@ -53,8 +55,14 @@ def write_odd_forum(folder: Path, parts: int | None = None, seed: int = 7) -> st
             for n in range(300)
         ],
         lexicon=[*LEXICON.items(), ("very good", 9000)],
+        lexicon_next=[*{**LEXICON, "good": 5001, "bad": 0}.items(), ("not", -1000)],
         word_modifiers=MODIFIERS.items(),
-        communities=[("OstravalePolitics", "states"), ("tax_porch", None), ("Unused", "news")],
+        communities=[
+            ("OstravalePolitics", "states"),
+            ("007", "policy"),
+            ("tax_porch", None),
+            ("Unused", "news"),
+        ],
         watch_terms=[(term,) for term in TERMS],
     )
 

@@ -38,13 +38,19 @@ ARGUMENTS = {
     "publish-unsent": f"{LISTINGS} --log topics:{{out}}",
     "publish-policies": f"{LISTINGS} --log topics:{{out}}",
     "publish-raw": f"{LISTINGS} --log topics:{{out}}",
-    "publish-live": f"{LISTINGS} --log topics:{{out}} --checkpoint {{out}}_position {ONCE}",
+    "publish-live": (
+        f"{LISTINGS} --log topics:{{out}} --checkpoint {{out}}_position {ONCE} "
+        "--communities Town --tally {out}_tally"
+    ),
     "chain": f"{LISTINGS} {SCORER} --out {{out}}",
     "refresh": f"{POSTS} {SCORER} --out {{out}} --appended-since 2024-11-01T09:00+09:00",
     "quarantine": f"{POSTS} --out {{out}}",
     "merge": f"{POSTS} {LISTINGS} --table {{out}}",
     "query": "topic_catalog --data {data} --out {out}",
     "score-topic": f"{POSTS} {SCORER} {STREAM} --keyword drask --community Town",
+    "score-communities": (
+        f"{POSTS} {SCORER} {STREAM} --communities Town --modifiers {{data}}/word_modifiers.parquet"
+    ),
     "score-with-totals": f"{POSTS} {SCORER} {STREAM}",
     "monthly-totals": f"{POSTS} {SCORER} {STREAM} --by topic --topics posts_drask_Town",
     "daily-totals": f"{POSTS} {STREAM} --files-per-batch 1",
@@ -180,3 +186,20 @@ def test_misuse_ends_with_a_message(run, capsys, line, complaint):
     with pytest.raises(SystemExit) as ended:
         run(line)
     assert ended.value.code == 2 and complaint in capsys.readouterr().err
+
+
+def test_a_query_takes_other_candidates_and_dates(spark, tmp_path, out):
+    def post(post_id, title, day):
+        return {"id": post_id, "title": title, "timestamp": f"2019-05-{day} 12:00:00"}
+
+    sent = [
+        message(post("a", "good Ito", 20), "posts_ito_Town"),
+        message(post("b", "awful Okafor", 20), "posts_okafor_Town"),
+        message(post("c", "great Ito", 10), "posts_ito_Town"),
+    ]
+    data = write_tables(tmp_path, post_messages=sent, lexicon=LEXICON.items())
+    line = f"query candidate_daily_comparison --data {data} --out {out} --report-start 2019-05-15"
+    main([*line.split(), "--keywords", "Ito", "OKAFOR"])
+    assert rows_of(spark.read.parquet(out), "ito_sentiment", "okafor_sentiment") == [(0.5, -1.0)]
+    with pytest.raises(SystemExit):
+        main([*line.split(), "--keywords", "ito"])
