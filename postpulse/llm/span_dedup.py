@@ -34,8 +34,8 @@ class SpanShape:
     """
 
     sentences: int = 3
-    min_words: int = 25
-    long_words: int = 40
+    min_words: int = 20
+    long_words: int = 25
 
 
 def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:

@@ -42,6 +42,12 @@ def test_a_passage_stays_only_where_it_first_occurs(spark):
     assert texts_after(spark, texts) == expected
 
 
+def test_a_passage_quoted_in_mid_sentence_loses_its_whole_sentences(spark):
+    opening, rest = sentences_of(1, 25), sentences_of(2, 14, 12)
+    texts = [f"{opening} {rest}", f"as they say {opening} {rest} and so on"]
+    assert texts_after(spark, texts) == [texts[0], f"as they say {opening} and so on"]
+
+
 def test_long_single_sentences_go_but_short_stock_phrases_stay(spark):
     long, phrases, own = sentences_of(1, 51), "Yes. No. Thank you.", sentences_of(2, 30)
     texts = [f"{long}\n{phrases}", f"{phrases} {own} {long}", None, ""]
