@@ -11,11 +11,11 @@ WITH docs AS (
     FROM benchmark
 ), item_windows AS (
     SELECT item, item_id, width, unnest(list_transform(range(len(words) - width + 1),
-        i -> {'item_word': i, 'run': array_to_string(words[i + 1:i + width], ' ')}), recursive := true)
+        lambda i: {'item_word': i, 'run': array_to_string(words[i + 1:i + width], ' ')}), recursive := true)
     FROM items WHERE width > 0
 ), doc_windows AS (
     SELECT doc_id, unnest(list_transform(range(len(words) - width + 1),
-        i -> {'doc_word': i, 'run': array_to_string(words[i + 1:i + width], ' ')}), recursive := true)
+        lambda i: {'doc_word': i, 'run': array_to_string(words[i + 1:i + width], ' ')}), recursive := true)
     FROM docs, (SELECT DISTINCT width FROM item_windows)
 ), occurrences AS (
     SELECT *, doc_word - item_word AS diagonal, doc_word - row_number() OVER (

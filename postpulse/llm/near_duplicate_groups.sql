@@ -6,7 +6,7 @@ WITH RECURSIVE docs AS (
     FROM documents
 ), shingled AS (
     SELECT doc_id, list_distinct(list_transform(range(greatest(len(words) - 2, least(len(words), 1))),
-        i -> array_to_string(words[i + 1:i + 3], ' '))) AS shingles
+        lambda i: array_to_string(words[i + 1:i + 3], ' '))) AS shingles
     FROM docs
 ), members AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM shingled

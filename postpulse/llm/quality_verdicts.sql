@@ -1,11 +1,11 @@
 WITH docs AS (
     SELECT doc_id, coalesce(text, '') AS body,
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-        list_filter(string_split(body, chr(10)), l -> regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+        list_filter(string_split(body, chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(list_transform(range(len(words) - 4),
-        i -> {'start': i, 'run': array_to_string(words[i + 1:i + 5], ' ')}), recursive := true)
+        lambda i: {'start': i, 'run': array_to_string(words[i + 1:i + 5], ' ')}), recursive := true)
     FROM docs
 ), covered AS (
     SELECT doc_id, unnest(range(start, start + 5)) AS word
