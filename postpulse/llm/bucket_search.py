@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.corpus import store
@@ -73,12 +73,17 @@ def find_candidates(
     key = F.col("bucket").bitwiseXOR(F.col("tile"))
     tiles = _deal_tiles(members, effort, chunk_rows).repartition(key).sortWithinPartitions(key)
     found = tiles.mapInArrow(search, "bucket long, node long, partner long")
-    choice = F.dense_rank().over(Window.partitionBy("node").orderBy(F.asc_nulls_last("partner")))
-    chosen = found.withColumn("partner", F.when(choice <= effort, F.col("partner")))
-    chosen = store(chosen, "candidates")
+    by_node = found.groupBy("node").agg(
+        F.sort_array(F.collect_set("partner")).alias("partners"),
+        F.collect_set("bucket").alias("buckets"),
+        F.collect_set(F.when(F.isnull("partner"), F.col("bucket"))).alias("cut_short"),
+    )
+    chosen = F.slice("partners", 1, F.least(F.size("partners"), F.lit(effort))).alias("partners")
+    left_open = F.when(F.size("partners") > effort, F.col("buckets")).otherwise(F.col("cut_short"))
+    stored = store(by_node.select("node", chosen, left_open.alias("buckets")), "candidates")
     return Candidates(
-        chosen.where("partner IS NOT NULL").select("node", "partner").distinct(),
-        chosen.where("partner IS NULL").select("bucket", "node"),
+        stored.select("node", F.explode("partners").alias("partner")),
+        stored.select(F.explode("buckets").alias("bucket"), "node"),
     )
 
 

@@ -20,6 +20,7 @@ from postpulse.operators.graphs import connected_components
 from postpulse.operators.joins import broadcast_if_small
 
 _BITMAP_BITS = 2048
+_LINKS_PER_TASK = 1_000_000
 _SKETCHED = """doc_id long, place struct<id: long, repeat: long>, size long, digest binary,
     bitmap binary, buckets array<long>"""
 
@@ -37,7 +38,7 @@ class Likeness:
     similarity: float = 0.8
     bands: int = 32
     miss_rate: float = 1e-6
-    chunk_rows: int = 512
+    chunk_rows: int = 128
 
 
 def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -67,13 +68,13 @@ def _group(placed: DataFrame, likeness: Likeness) -> DataFrame:
     distinct = sketched.where("size > 0").groupBy("digest").agg(first, *same)
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
 
-    linked = nodes.join(_components(nodes, placed, likeness), "node")
-    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    linked = nodes.join(broadcast_if_small(_components(nodes, placed, likeness)), "node")
     # Both are stored, so that Spark is free to split a huge group in the join that follows.
-    led = linked.join(store(leaders, "leaders"), "component").select("digest", "leader")
-    firsts = store(nodes.select("digest", "first").join(led, "digest", "left"), "firsts")
+    leaders = store(linked.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
+    led = linked.join(broadcast_if_small(leaders), "component").select("node", "leader")
+    firsts = nodes.join(broadcast_if_small(store(led, "led")), "node", "left")
     leader = F.coalesce("leader", "first", F.struct("place", "doc_id"))
-    return sketched.join(firsts, "digest", "left").select(
+    return sketched.join(firsts.select("digest", "first", "leader"), "digest", "left").select(
         "doc_id",
         "place",
         F.col("size").alias("n_shingles"),
@@ -125,7 +126,7 @@ def _components(nodes: DataFrame, placed: DataFrame, likeness: Likeness) -> Data
         verified = bucket_search.confirm(found.pairs, suspects, likeness.shingle, threshold)
         links = store(verified, "links")
         if links.count():
-            components = connected_components(links.union(components).toDF("src", "dst"))
+            components = _connect(links.union(components))
         unfinished = store(found.unfinished.select("bucket").distinct(), "unfinished")
         members = members.join(broadcast_if_small(unfinished), "bucket")
         members = store(_still_apart(members, components), "open-buckets")
@@ -133,6 +134,35 @@ def _components(nodes: DataFrame, placed: DataFrame, likeness: Likeness) -> Data
             return components
 
 
+def _connect(links: DataFrame) -> DataFrame:
+    """Each task first reduces its own links to stars, which leaves fewer passes over all."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= _LINKS_PER_TASK:
+                yield _as_stars(pa.concat_batches(waiting))
+                waiting = []
+        if waiting:
+            yield _as_stars(pa.concat_batches(waiting))
+
+    tasks = links.count() // _LINKS_PER_TASK + 1
+    stars = links.coalesce(tasks).mapInArrow(contract, "src long, dst long")
+    return store(connected_components(stars).coalesce(tasks), "components")
+
+
+def _as_stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Link every node straight to the least one that these links lead to."""
+    nodes, ends = np.unique(np.stack(links.columns), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while np.ptp(roots[ends], axis=0).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return pa.record_batch({"src": nodes, "dst": nodes[roots]})
+
+
 def _suspects(nodes: DataFrame, placed: DataFrame) -> DataFrame:
     """The nodes that share buckets with others, with those `buckets` and their `text`."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
@@ -147,7 +177,7 @@ def _suspects(nodes: DataFrame, placed: DataFrame) -> DataFrame:
 
 def _still_apart(members: DataFrame, components: DataFrame) -> DataFrame:
     """The buckets that hold several components. Those of the largest need not probe."""
-    joined = members.drop("rank").join(components, "node", "left")
+    joined = members.drop("rank").join(broadcast_if_small(components), "node", "left")
     ranked = joined.withColumn("rank", F.coalesce("component", "node")).drop("component")
     sizes = ranked.groupBy("bucket", "rank").count()
     mixed = sizes.groupBy("bucket").agg(
