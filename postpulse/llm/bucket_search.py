@@ -8,6 +8,7 @@ unsettled, until none is left. Nothing is lost, and dense groups settle in the f
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,9 @@ CHUNK_ROWS = 2048
 
 _SAMPLED_PER_CHUNK = 64
 _GROUP_BYTES = 4 << 20
+# A row's part in its tile travels in the low bits of the tile's number, as every column costs.
+_TARGET, _PROBE, _SEES_PART = 1, 2, 4
+_ROLE_BITS = 3
 
 
 class Candidates(NamedTuple):
@@ -40,11 +44,8 @@ def exact_threshold(similarity: float) -> Fraction:
 
 
 def efforts() -> Iterator[int]:
-    """The effort of each pass."""
-    effort = 2
-    while True:
-        yield effort
-        effort *= 16
+    """The effort of each pass. The first sends no row to more than one tile."""
+    return (32**number for number in count())
 
 
 def largest_partner(threshold: Fraction, position: Column) -> Column:
@@ -70,7 +71,7 @@ def find_candidates(
             yield from _search_tiles(rows, threshold, effort)
 
     # Tiles whose keys collide are searched as one, which can only add candidates.
-    key = F.col("bucket").bitwiseXOR(F.col("tile"))
+    key = F.col("bucket").bitwiseXOR(F.shiftright("tile", _ROLE_BITS))
     tiles = _deal_tiles(members, effort, chunk_rows).repartition(key).sortWithinPartitions(key)
     found = tiles.mapInArrow(search, "bucket long, node long, partner long")
     by_node = found.groupBy("node").agg(
@@ -137,18 +138,18 @@ def _deal_tiles(members: DataFrame, effort: int, chunk_rows: int) -> DataFrame:
     )
     chunk = F.pmod(F.xxhash64("bucket", "node"), chunks) + F.greatest(step - lanes + 1, F.lit(0))
     lane = F.pmod(F.xxhash64("node"), lanes) + F.least(step, lanes)
-    return dealt.withColumns(
-        {
-            "tile": chunk % chunks * lanes + lane % lanes,
-            "target": step < lanes,
-            "probing": F.col("probing") & ((step == 0) | (step >= lanes)),
-            "sees_all": chunks <= effort,
-        }
-    ).drop("chunks", "lanes", "step")
+    roles = {
+        _TARGET: step < lanes,
+        _PROBE: F.col("probing") & ((step == 0) | (step >= lanes)),
+        _SEES_PART: chunks > effort,
+    }
+    tile = F.shiftleft(chunk % chunks * lanes + lane % lanes, _ROLE_BITS)
+    tile += sum(bit * holds.cast("int") for bit, holds in roles.items())
+    return dealt.withColumn("tile", tile).drop("probing", "chunks", "lanes", "step")
 
 
 def _tile_keys(rows: pa.RecordBatch) -> np.ndarray:
-    return rows["bucket"].to_numpy() ^ rows["tile"].to_numpy()
+    return rows["bucket"].to_numpy() ^ (rows["tile"].to_numpy() >> _ROLE_BITS)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,19 +178,18 @@ def _search_tiles(
     keys, rank_column = _tile_keys(rows), "rank" if "rank" in rows.schema.names else "node"
     tile = np.cumsum(np.diff(keys, prepend=keys[0]) != 0) << 32
     rows = rows.take(np.lexsort((rows[rank_column].to_numpy(), tile + rows["size"].to_numpy())))
-    bucket, node, rank, size, largest = (
+    bucket, node, rank, size, largest, role = (
         rows[name].to_numpy().astype(np.int64, copy=False)
-        for name in ("bucket", "node", rank_column, "size", "largest")
+        for name in ("bucket", "node", rank_column, "size", "largest", "tile")
     )
     bitmaps = flat_bytes(rows["bitmap"])[0].view(np.uint64).reshape(len(rows), -1)
 
-    targets = np.flatnonzero(rows["target"].to_numpy(False))
-    probes = np.flatnonzero(rows["probing"].to_numpy(False))
+    targets, probes = np.flatnonzero(role & _TARGET), np.flatnonzero(role & _PROBE)
     by_size = (tile + size)[targets]
     cursor = np.searchsorted(by_size, (tile - (-size * above // below))[probes])
     stop = np.searchsorted(by_size, (tile + largest.clip(0, 2**32 - 1))[probes], side="right")
     found = np.zeros(len(rows), np.int64)
-    cut_short = [probes[~rows["sees_all"].to_numpy(False)[probes]]]
+    cut_short = [probes[role[probes] & _SEES_PART > 0]]
     pairs = [np.zeros((2, 0), np.int64)]
     while len(active := np.flatnonzero(cursor < stop)):
         probes, cursor, stop = probes[active], cursor[active], stop[active]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm import bucket_search
 from postpulse.llm.corpus import attach, spare_name, store, with_place
-from postpulse.llm.packed import Words, as_lists, pieces
+from postpulse.llm.packed import Words, as_lists, owners, pieces
 from postpulse.llm.similarity_sketch import band_keys, rows_per_band, shingle_sets, sketch
 from postpulse.operators.graphs import connected_components
 from postpulse.operators.joins import broadcast_if_small
@@ -132,12 +132,13 @@ def _components(nodes: DataFrame, placed: DataFrame, likeness: Likeness) -> Data
         members = store(_still_apart(members, components), "open-buckets")
         if not members.count():
             return components
+        members = _without_hopeless(members, suspects, likeness)
 
 
 def _connect(links: DataFrame) -> DataFrame:
     """Each task first reduces its own links to stars, which leaves fewer passes over all."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
         for batch in batches:
             waiting.append(batch)
@@ -148,7 +149,7 @@ def _connect(links: DataFrame) -> DataFrame:
             yield _as_stars(pa.concat_batches(waiting))
 
     tasks = links.count() // _LINKS_PER_TASK + 1
-    stars = links.coalesce(tasks).mapInArrow(contract, "src long, dst long")
+    stars = links.coalesce(tasks).mapInArrow(shorten, "src long, dst long")
     return store(connected_components(stars).coalesce(tasks), "components")
 
 
@@ -187,3 +188,34 @@ def _still_apart(members: DataFrame, components: DataFrame) -> DataFrame:
     probing = F.col("rank") != F.col("main")
     roles = {"probing": probing, "rank": F.when(probing, F.col("rank")).otherwise(-1)}
     return ranked.join(broadcast_if_small(mixed), "bucket").withColumns(roles).drop("main")
+
+
+def _without_hopeless(members: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
+    """Drop from crowded buckets the nodes with too many shingles of their own to match anyone.
+
+    Around a huge group of near copies lie many texts that just fail to match. Each would have to
+    be compared with the whole group. But a shingle that no other member has is in no overlap, so
+    counting those bounds the size of a partner, as a position does in the positional filter.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("size").alias("least"))
+    crowded = store(sizes.where(F.col("crowd") > likeness.chunk_rows), "crowded")
+    if not crowded.count():
+        return members
+    shingle, threshold = likeness.shingle, bucket_search.exact_threshold(likeness.similarity)
+
+    def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in pieces(batches):
+            sets = shingle_sets(Words(rows["text"], lower=True), shingle)
+            items, first, uses = np.unique(sets.items, return_index=True, return_counts=True)
+            user = rows["node"].take(owners(sets.bounds)[first])
+            yield pa.record_batch({"shingle": items.view(np.int64), "uses": uses, "node": user})
+
+    marked = members.join(broadcast_if_small(crowded), "bucket", "left")
+    crowding = broadcast_if_small(marked.where("crowd IS NOT NULL").select("node"))
+    texts = suspects.join(crowding, "node", "left_semi").select("node", "text")
+    used = texts.mapInArrow(count_uses, "shingle long, uses long, node long")
+    totals = used.groupBy("shingle").agg(F.sum("uses").alias("uses"), F.min("node").alias("node"))
+    own = store(totals.where("uses = 1").groupBy("node").count(), "own-shingles")
+    largest = F.least("largest", bucket_search.largest_partner(threshold, F.col("count")))
+    bounded = marked.join(broadcast_if_small(own), "node", "left").withColumn("largest", largest)
+    return store(bounded.where("crowd IS NULL OR largest >= least").select(members.columns), "open")
