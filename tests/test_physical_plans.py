@@ -24,7 +24,7 @@ def test_scoring_parses_once_and_needs_no_shuffle_and_no_python(spark):
     forum = Forum(spark, sample_data("sf0.001"))
     messages = forum.log("post_messages").read(Subscription.to_posts("drask", "Town"))
     plan = physical_plan(score_messages(messages, forum.lexicon).where("id > 'a' AND score > 0"))
-    assert plan.count("from_json(StructField(_body") == 1
+    assert len(re.findall(r"from_json\(StructField\(\w+,ArrayType\(StructType", plan)) == 1
     assert plan.count("from_json(StructField(_complete") == 1, "the recheck of doubtful payloads"
     assert plan.count("from_json") == 2 and plan.count("regexp_extract_all") == 1
     assert "Exchange" not in plan and "Python" not in plan
