@@ -87,12 +87,14 @@ def with_place(docs: DataFrame, name: str, tolerated: int = 1) -> DataFrame:
     return alone.union(numbered.select("row.*", place.alias(name)))
 
 
-def attach(docs: DataFrame, name: str, findings: DataFrame) -> DataFrame:
+def attach(docs: DataFrame, name: str, findings: DataFrame, narrow: bool = True) -> DataFrame:
     """Replace the place in column `name` by a struct of what `findings` holds for it, or null.
 
-    `findings` is stored and has at most one row per `place`.
+    `findings` is stored and has at most one row per `place`. If its rows are `narrow`, it is
+    measured, and broadcast if that allows it. Otherwise the documents are shuffled.
     """
     found = spare_name(docs, "found")
     values = F.struct(*(column for column in findings.columns if column != "place"))
-    packed = broadcast_if_small(findings.select(F.col("place").alias(name), values.alias(found)))
-    return docs.join(packed, name, "left").drop(name).withColumnRenamed(found, name)
+    packed = findings.select(F.col("place").alias(name), values.alias(found))
+    joined = docs.join(broadcast_if_small(packed) if narrow else packed, name, "left")
+    return joined.drop(name).withColumnRenamed(found, name)

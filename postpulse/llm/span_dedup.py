@@ -1,7 +1,8 @@
 """Remove repeated passages, found as runs of sentences that occur more than once in the corpus.
 
-Only hashes and offsets are shuffled. A passage in a third of all documents is reduced to its
-count and its first occurrence within each task, and nothing is ever paired.
+The search shuffles only hashes and offsets. A passage in a third of all documents is reduced to
+its count and its first occurrence within each task, and nothing is ever paired. Every table here
+grows with the corpus, so none is broadcast; adaptive execution splits a hot passage in the joins.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.corpus import attach, spare_name, store, with_place
 from postpulse.llm.packed import GOLDEN, Words, owners, pieces, range_sums, ranges, scramble
-from postpulse.operators.joins import broadcast_if_small
 
 # What ends a sentence, what may still follow that, and the ends that need no space after them.
 _STOPS, _CLOSERS, _WIDE_STOPS = b".!?", b"\"')]", "。！？"
@@ -58,7 +58,7 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     texts = placed.select(F.col(name).alias("place"), "text")
     repeats = _later_occurrences(store(texts.mapInArrow(hash_spans, _SPANS), "spans"))
     cuts = F.sort_array(F.collect_list(F.array("start", "stop"))).alias("cuts")
-    marked = attach(placed, name, store(repeats.groupBy("place").agg(cuts), "cuts"))
+    marked = attach(placed, name, store(repeats.groupBy("place").agg(cuts), "cuts"), narrow=False)
     cleaned = marked.withColumn(name, _cut_all(F.col("text"), F.col(name).cuts))
     results = {"text": F.col(name).text, "removed_spans": F.col(name).removed}
     return cleaned.withColumns(results).drop(name)
@@ -67,10 +67,10 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
 def _later_occurrences(spans: DataFrame) -> DataFrame:
     """Counting first spares the many unique spans the sort that finding the first one takes."""
     twice = store(spans.groupBy("hash").count().where("count > 1").drop("count"), "span-hashes")
-    repeated = store(spans.join(broadcast_if_small(twice), "hash"), "repeated-spans")
+    repeated = store(spans.join(twice, "hash"), "repeated-spans")
     own = F.struct("place", "start")
     firsts = store(repeated.groupBy("hash", "check").agg(F.min(own).alias("first")), "first-spans")
-    return repeated.join(broadcast_if_small(firsts), ["hash", "check"]).where(own != F.col("first"))
+    return repeated.join(firsts, ["hash", "check"]).where(own != F.col("first"))
 
 
 def _spans(rows: pa.RecordBatch, shape: SpanShape) -> pa.RecordBatch:
