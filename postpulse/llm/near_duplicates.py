@@ -69,7 +69,7 @@ def _group(placed: DataFrame, likeness: Likeness) -> DataFrame:
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
 
     linked = nodes.join(broadcast_if_small(_components(nodes, placed, likeness)), "node")
-    # Both are stored, so that Spark is free to split a huge group in the join that follows.
+    # Stored, so that Spark is free to split a huge group in the join that follows.
     leaders = store(linked.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
     led = linked.join(broadcast_if_small(leaders), "component").select("node", "leader")
     firsts = nodes.join(broadcast_if_small(store(led, "led")), "node", "left")
@@ -216,6 +216,8 @@ def _without_hopeless(members: DataFrame, suspects: DataFrame, likeness: Likenes
     used = texts.mapInArrow(count_uses, "shingle long, uses long, node long")
     totals = used.groupBy("shingle").agg(F.sum("uses").alias("uses"), F.min("node").alias("node"))
     own = store(totals.where("uses = 1").groupBy("node").count(), "own-shingles")
-    largest = F.least("largest", bucket_search.largest_partner(threshold, F.col("count")))
+    # The members of other buckets were not counted, so the bound does not hold there.
+    bound = F.when(F.isnotnull("crowd"), bucket_search.largest_partner(threshold, F.col("count")))
+    largest = F.least("largest", bound)
     bounded = marked.join(broadcast_if_small(own), "node", "left").withColumn("largest", largest)
     return store(bounded.where("crowd IS NULL OR largest >= least").select(members.columns), "open")

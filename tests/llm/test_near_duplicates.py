@@ -5,11 +5,16 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from postpulse.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
+from postpulse.llm.near_duplicates import (
+    Likeness,
+    _without_hopeless,
+    drop_near_duplicates,
+    find_near_duplicates,
+)
 from postpulse.llm.packed import Sets, bounds_of, scramble
 from postpulse.llm.similarity_sketch import EMPTY_BIN, rows_per_band, sketch
 from tests.llm.support import alike, documents, mutated, prose, shingles, text_of
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 def sets_of(*members):
@@ -67,6 +72,16 @@ def test_groups_are_those_of_all_pairs_also_in_crowded_buckets(spark, chunk_rows
     assert rows_of(found) == groups_of(texts, 3, 85)
 
 
+def test_a_text_that_is_hopeless_in_a_crowd_can_still_meet_its_twin_elsewhere(spark):
+    usual, unusual = text_of(1, 100), text_of(2, 100)
+    texts = frame(spark, enumerate([usual, usual, unusual, unusual]), "node long, text string")
+    places = [(7, 0), (7, 1), (7, 2), (8, 2), (8, 3)]
+    schema = "bucket long, node long, size long, largest long"
+    members = frame(spark, [(*place, 96, 120) for place in places], schema)
+    left = _without_hopeless(members, texts, Likeness(chunk_rows=2))
+    assert rows_of(left) == [(*place, 96, 120) for place in places if place != (7, 2)]
+
+
 def test_one_row_of_each_group_stays_also_where_ids_repeat_or_are_null(spark):
     one, other, third = (text_of(seed, 80) for seed in range(3))
     rows = [(5, one), (5, one), (5, other), (None, one), (9, f"{one} more"), (None, third)]
