@@ -12,6 +12,7 @@ from postpulse.cli import options
 from postpulse.cli.options import command, load_scorer, option, read_listings, time_option
 from postpulse.functions.times import instant
 from postpulse.jobs import backfill, compaction, merging, publishing, quarantine, reporting
+from postpulse.jobs.erasure import erase_deleted
 from postpulse.jobs.importing import import_topic_folders
 from postpulse.jobs.refresh import IncrementalReport
 from postpulse.learning.title_sentiment import classify_posts
@@ -20,6 +21,7 @@ from postpulse.plans.catalog import all_queries
 from postpulse.schemas import TABLE_SCHEMAS
 from postpulse.sources.files import FILE_FORMATS, read_files
 from postpulse.sources.logs import ALL_POSTS
+from postpulse.storage.scored import ScoredTable
 
 _ROWS = option("--rows", "how many rows to print", type=int, default=50)
 
@@ -182,6 +184,14 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     outcome.summary().show(args.rows, truncate=False)
 
 
+@command("erase", options.listing_options, options.TABLE, options.OUT)
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Copy a scored table to a new folder without the authors and bodies of deleted posts."""
+    table = options.open_scored_table(spark, args.table)
+    changed = erase_deleted(table, read_listings(spark, args), ScoredTable(spark, args.out))
+    print(f"Erased {changed.count()} rows. {args.table} holds their values until you remove it.")
+
+
 @command("import", option("--root", "holds <community>/<keyword>/*/", required=True), options.OUT)
 def import_folders(spark: SparkSession, args: Namespace) -> None:
     """Copy posts that were scored elsewhere, in a folder per topic, into a new scored table."""
@@ -219,17 +229,20 @@ class _ListQueries(Action):
     option("--out", "a new folder for the whole result, instead of printing its start"),
     option("--format", "the format to write", choices=FILE_FORMATS, default="parquet"),
     options.campaign_options,
+    option("--communities", "for standings, only these (default: all)", nargs="+"),
     _ROWS,
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries, for the default campaign or for another."""
     run, changes = all_queries()[args.name], options.campaign_changes(args)
-    if campaign := inspect.signature(run).parameters.get("campaign"):
-        result = run(spark, args.data, replace(campaign.default, **changes))
-    elif changes:
-        raise options.UsageError(f"{args.name} does not depend on keywords or dates")
-    else:
-        result = run(spark, args.data)
+    accepted = inspect.signature(run).parameters
+    settings = {"campaign": changes, "communities": args.communities}
+    settings = {name: value for name, value in settings.items() if value}
+    if unknown := settings.keys() - accepted.keys():
+        raise options.UsageError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    if changes:
+        settings["campaign"] = replace(accepted["campaign"].default, **changes)
+    result = run(spark, args.data, **settings)
     if args.out:
         result.write.save(args.out, args.format)
     else:
@@ -254,6 +267,7 @@ COMMANDS = (
     rescore,
     merge,
     compact,
+    erase,
     import_folders,
     train,
     query,

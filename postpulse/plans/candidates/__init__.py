@@ -1,5 +1,7 @@
 """The candidates side by side."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.analytics import candidates
@@ -46,12 +48,15 @@ def policy_candidate_sentiment(
 
 
 def race_standings(
-    spark: SparkSession, data_dir: str, campaign: Campaign = LOCAL_RACE
+    spark: SparkSession,
+    data_dir: str,
+    campaign: Campaign = LOCAL_RACE,
+    communities: Sequence[str] | None = None,
 ) -> DataFrame:
     """The contenders of a race, ranked by tone in each community before and after its vote."""
     forum = Forum(spark, data_dir)
     posts = forum.posts("community", "title", "created_utc")
-    return candidates.standings(posts, forum.lexicon, campaign)
+    return candidates.standings(posts, forum.lexicon, campaign, communities)
 
 
 def community_group_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,9 @@ ARGUMENTS = {
     "archive": f"{POSTS} {STREAM}",
     "take-over": f"{FEEDS} --commits {{data}}/offset_commits.parquet {STREAM}",
 }
-TESTED_IN_SEQUENCE = set("score report overview compact score-months backfill train import".split())
+TESTED_IN_SEQUENCE = set(
+    "score report overview compact erase score-months backfill train import".split()
+)
 
 
 @pytest.fixture(scope="module")
@@ -106,7 +108,8 @@ def test_from_listings_to_the_report_stage_by_stage(spark, run, out, capsys):
     run(f"publish {LISTINGS} --log topics:{out}/topics")
     run(f"score --log topics:{out}/topics {SCORER} --out {out}/scored {ONCE}")
     run(f"compact --table {out}/scored --out {out}/compact")
-    run(f"report --table {out}/compact --out {out}/report --community Town")
+    run(f"erase {LISTINGS} --table {out}/compact --out {out}/erased")
+    run(f"report --table {out}/erased --out {out}/report --community Town")
     report = spark.read.parquet(f"{out}/report")
     assert rows_of(report, "number_of_posts", "total_comments", "median") == [(2, 2, 0.75)]
     capsys.readouterr()
