@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.corpus import store
-from postpulse.llm.packed import flat_bytes
+from postpulse.llm.packed import as_lists, bounds_of, flat_bytes
 from postpulse.operators.joins import broadcast_if_small
 
 CHUNK_ROWS = 2048
@@ -67,17 +67,16 @@ def find_candidates(
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
-            yield from _search_tiles(rows, threshold, effort)
+        return (_search_tiles(rows, threshold, effort) for rows in _whole_tiles(batches))
 
     # Tiles whose keys collide are searched as one, which can only add candidates.
     key = F.col("bucket").bitwiseXOR(F.shiftright("tile", _ROLE_BITS))
     tiles = _deal_tiles(members, effort, chunk_rows).repartition(key).sortWithinPartitions(key)
-    found = tiles.mapInArrow(search, "bucket long, node long, partner long")
+    found = tiles.mapInArrow(search, "bucket long, node long, partners array<long>, cut boolean")
     by_node = found.groupBy("node").agg(
-        F.sort_array(F.collect_set("partner")).alias("partners"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("partners")))).alias("partners"),
         F.collect_set("bucket").alias("buckets"),
-        F.collect_set(F.when(F.isnull("partner"), F.col("bucket"))).alias("cut_short"),
+        F.collect_set(F.when(F.col("cut"), F.col("bucket"))).alias("cut_short"),
     )
     chosen = F.slice("partners", 1, F.least(F.size("partners"), F.lit(effort))).alias("partners")
     left_open = F.when(F.size("partners") > effort, F.col("buckets")).otherwise(F.col("cut_short"))
@@ -167,12 +166,10 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _search_tiles(
-    rows: pa.RecordBatch, threshold: Fraction, effort: int
-) -> Iterator[pa.RecordBatch]:
+def _search_tiles(rows: pa.RecordBatch, threshold: Fraction, effort: int) -> pa.RecordBatch:
     """Let all probes step through their tile's targets of a fitting size, until they have enough.
 
-    A search that was cut short also gives a row without a partner.
+    Gives one row for each probe that found `partners` or whose search was `cut` short.
     """
     above, below = threshold.as_integer_ratio()
     keys, rank_column = _tile_keys(rows), "rank" if "rank" in rows.schema.names else "node"
@@ -189,7 +186,7 @@ def _search_tiles(
     cursor = np.searchsorted(by_size, (tile - (-size * above // below))[probes])
     stop = np.searchsorted(by_size, (tile + largest.clip(0, 2**32 - 1))[probes], side="right")
     found = np.zeros(len(rows), np.int64)
-    cut_short = [probes[role[probes] & _SEES_PART > 0]]
+    cut = (role & _PROBE > 0) & (role & _SEES_PART > 0)
     pairs = [np.zeros((2, 0), np.int64)]
     while len(active := np.flatnonzero(cursor < stop)):
         probes, cursor, stop = probes[active], cursor[active], stop[active]
@@ -203,11 +200,12 @@ def _search_tiles(
         found[own] += 1
         cursor += 1
         satisfied = fit[(found[own] >= effort) & (cursor[fit] < stop[fit])]
-        cut_short.append(probes[satisfied])
+        cut[probes[satisfied]] = True
         stop[satisfied] = 0
 
     own, other = np.concatenate(pairs, axis=1)
-    yield pa.record_batch({"bucket": bucket[own], "node": node[own], "partner": node[other]})
-    own = np.concatenate(cut_short)
-    nobody = pa.nulls(len(own), pa.int64())
-    yield pa.record_batch({"bucket": bucket[own], "node": node[own], "partner": nobody})
+    told = np.flatnonzero(cut | (found > 0))
+    partners = as_lists(node[other[np.argsort(own, kind="stable")]], bounds_of(found[told]))
+    return pa.record_batch(
+        {"bucket": bucket[told], "node": node[told], "partners": partners, "cut": cut[told]}
+    )

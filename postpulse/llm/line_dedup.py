@@ -25,6 +25,9 @@ COUNTER_BITS = 22
 
 _COUNTER_SLICES = 256
 _BITMAP_BITS = 128
+# A token's level rises by this much each time its count doubles. A single use has just this level.
+_LEVELS_PER_DOUBLING = 5
+_LEVEL_SHIFT = 56
 _LINES = """place struct<id: long, repeat: long>, line int, digest binary, size int,
     bitmap binary, prefix array<long>"""
 
@@ -93,7 +96,7 @@ def _token_levels(texts: DataFrame, counter_bits: int) -> np.ndarray:
                 more = np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
                 totals[number] = totals.get(number, 0) + more
         for number, total in totals.items():
-            levels = (5 * np.log2(1 + total)).astype(np.uint8)
+            levels = (_LEVELS_PER_DOUBLING * np.log2(1 + total)).astype(np.uint8)
             yield pa.record_batch({"slice": [number], "levels": [levels.tobytes()]})
 
     counted = texts.select("text").mapInArrow(count, "slice long, counts binary")
@@ -115,7 +118,7 @@ def _describe_lines(texts: DataFrame, levels: np.ndarray, threshold: Fraction) -
             breaks = words.line_breaks()
             level = shared.value.take((words.hashes & len(shared.value) - 1).view(np.int64))
             # With its level in the top byte, a token sorts by rarity.
-            tokens = level.astype(np.uint64) << 56 | words.hashes >> 8
+            tokens = level.astype(np.uint64) << _LEVEL_SHIFT | words.hashes >> 64 - _LEVEL_SHIFT
             sets = Sets(tokens, np.append(0, np.searchsorted(words.starts, breaks)))
             lengths = np.minimum(sets.sizes * (below - above) // below + 1, sets.sizes)
             prefixes = sets.items[ranges(sets.bounds[:-1], lengths)].view(np.int64)
@@ -150,14 +153,15 @@ def _matched(nodes: DataFrame, texts: DataFrame, threshold: Fraction, chunk_rows
     """Each `node` that is similar to a lower one."""
     entries = nodes.select("node", "size", "bitmap", F.posexplode("prefix").alias("at", "bucket"))
     largest = bucket_search.largest_partner(threshold, F.col("at"))
-    entries = entries.withColumn("largest", largest).drop("at")
+    can_meet = F.shiftrightunsigned("bucket", _LEVEL_SHIFT) > _LEVELS_PER_DOUBLING
+    entries = entries.where(can_meet).withColumn("largest", largest).drop("at")
     members, matched = entries.withColumn("probing", F.lit(True)), []
     for effort in bucket_search.efforts():
         found = bucket_search.find_candidates(members, threshold, effort, chunk_rows)
         spelled = _spell(found.pairs, nodes, texts)
         verified = bucket_search.confirm(found.pairs, spelled, 1, threshold)
         matched.append(store(verified.select("node"), "similar-lines"))
-        unsettled = found.unfinished.join(matched[-1], "node", "left_anti").distinct()
+        unsettled = found.unfinished.join(broadcast_if_small(matched[-1]), "node", "left_anti")
         unsettled = store(unsettled.withColumn("probing", F.lit(True)), "unsettled-lines")
         if not unsettled.count():
             return broadcast_if_small(reduce(DataFrame.union, matched))
