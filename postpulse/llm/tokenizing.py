@@ -1,5 +1,6 @@
 """Texts to token ids with the tokenizers library, at the cost of their distinct words."""
 
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -12,7 +13,9 @@ from postpulse.llm.packed import Words, bounds_of, ranges
 REMEMBERED_IDS = 16_000_000
 
 _PROBE = " It's  one,\ttwo\n\nthree's (Été) 12 34 . , \r\n\x0b\x0cend "
-_WORDS_PER_CALL = 512
+_TEXTS_PER_CALL = 256
+# A word that hardly any text holds, to put between words that are encoded as one text.
+_SEPARATOR = "\x01"
 
 
 class TextEncoder:
@@ -29,6 +32,7 @@ class TextEncoder:
         self._limit = remembered_ids
         whole, apart = self._tokenize([_PROBE])[0], self._tokenize(_PROBE.split())[0]
         self._by_word = np.array_equal(whole, apart)
+        self._separator = self._tokenize([_SEPARATOR])[0]
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +59,7 @@ class TextEncoder:
         hashes = words.hashes[distinct]
         places = np.searchsorted(self._hashes, hashes)
         is_new = self._hashes[places] != hashes
-        ids, counts = self._tokenize(words.spell(distinct[is_new]))
+        ids, counts = self._tokenize_words(words.spell(distinct[is_new]))
         gaps = places[is_new]
         self._hashes = np.insert(self._hashes, gaps, hashes[is_new])
         self._starts = np.insert(self._starts, gaps, len(self._ids) + bounds_of(counts)[:-1])
@@ -71,12 +75,29 @@ class TextEncoder:
         self._starts, self._counts = np.zeros(1, np.int32), np.zeros(1, np.int32)
         self._ids = np.zeros(0, np.int32)
 
+    def _tokenize_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A text costs the library as much as several words, so many words go in as one."""
+        ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+        for some in _groups(words):
+            joined, _ = self._tokenize([f" {_SEPARATOR} ".join([*some, ""])])
+            ends = np.flatnonzero(joined == self._separator) if len(self._separator) == 1 else []
+            if len(ends) == len(some):
+                own_ids, own_counts = np.delete(joined, ends), np.diff(ends, prepend=-1) - 1
+            else:
+                own_ids, own_counts = self._tokenize(some)
+            ids.append(own_ids)
+            counts.append(own_counts)
+        return np.concatenate(ids), np.concatenate(counts)
+
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [], []
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[first : first + _WORDS_PER_CALL]
+        for some in _groups(texts):
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             lists = [encoding.ids for encoding in encodings]
             ids.extend(chain.from_iterable(lists))
             counts.extend(map(len, lists))
         return np.array(ids, np.int32), np.array(counts, np.int32)
+
+
+def _groups(texts: list[str]) -> Iterator[list[str]]:
+    return (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))

@@ -84,7 +84,8 @@ def test_an_id_outside_the_alphabet_is_refused():
 def test_remembered_words_give_the_ids_of_whole_texts(name, remembered_ids):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = TextEncoder(tokenizer.to_str(), remembered_ids)
-    for texts in (ODD_TEXTS, [None], [text_of(1, 300), *ODD_TEXTS, text_of(1, 400)]):
+    control = ["u \x01 v\x01 \x01w"]
+    for texts in (ODD_TEXTS, [None], control, [text_of(1, 300), *ODD_TEXTS, text_of(1, 400)]):
         ids, bounds = encoder.encode(pa.array(texts, pa.string()))
         found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
         assert found == [ids_of(tokenizer, text) for text in texts]
