@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from postpulse.llm import bucket_search
 from postpulse.llm.corpus import attach, let, spare_name, store, whole_text, with_place
 from postpulse.llm.packed import Sets, Words, as_binary, as_lists, bounds_of, owners, pieces, ranges
-from postpulse.operators.joins import broadcast_if_small
-from postpulse.storage.workspace import scratch_folder
+from postpulse.operators.joins import broadcast_if_small, fits_broadcast
 
 COUNTER_BITS = 22
 
@@ -49,14 +48,15 @@ def remove_similar_lines(
     of them speed up a larger corpus. Neither they nor `chunk_rows` change the result.
     """
     threshold = bucket_search.exact_threshold(similarity)
-    spark, name = docs.sparkSession, spare_name(docs, "place")
+    name = spare_name(docs, "place")
     placed = with_place(docs, name)
     texts = placed.select(F.col(name).alias("place"), "text")
-    with scratch_folder(spark, "lines") as folder:
-        _describe_lines(texts, _token_levels(texts, counter_bits), threshold).write.parquet(folder)
-        nodes, copies = _collapse_copies(spark.read.schema(_LINES).parquet(folder))
-    similar = nodes.join(_matched(nodes, texts, threshold, chunk_rows), "node", "left_semi")
-    by_document = copies.union(similar.select("first.*")).groupBy("place")
+    described = _describe_lines(texts, _token_levels(texts, counter_bits), threshold)
+    lines = _numbered(store(described, "lines"))
+    distinct, copies = _split_off_copies(lines)
+    matched = _matched(distinct, lines, texts, threshold, chunk_rows)
+    later = lines.join(broadcast_if_small(copies.union(matched)), "node", "left_semi")
+    by_document = later.groupBy("place")
     removed = store(by_document.agg(F.sort_array(F.collect_list("line")).alias("lines")), "removed")
 
     gone = F.coalesce(F.col(name).lines, F.array().cast("array<int>"))
@@ -136,21 +136,34 @@ def _describe_lines(texts: DataFrame, levels: np.ndarray, threshold: Fraction) -
     return texts.mapInArrow(describe, _LINES)
 
 
-def _collapse_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct token sets, numbered by their `first` line; and all their other lines."""
-    own = F.struct("place", "line")
-    same = [F.any_value(name).alias(name) for name in ("size", "bitmap", "prefix")]
-    shared_digest = F.when(F.count("*") > 1, F.col("digest")).alias("shared")
-    sets = lines.groupBy("digest").agg(F.min(own).alias("first"), shared_digest, *same)
-    ordered = sets.drop("digest").orderBy("first.place.id", "first.place.repeat", "first.line")
-    nodes = store(ordered.withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
-    firsts = nodes.where("shared IS NOT NULL").selectExpr("shared AS digest", "first")
-    copies = lines.join(broadcast_if_small(firsts), "digest").where(own != F.col("first"))
-    return nodes, store(copies.select("place", "line"), "copied-lines")
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add `node`, a number that rises with the order of the lines.
 
-
-def _matched(nodes: DataFrame, texts: DataFrame, threshold: Fraction, chunk_rows: int) -> DataFrame:
-    """Each `node` that is similar to a lower one."""
+    A line's place and number are packed into it. Only ids too far apart for that need a sort.
+    """
+    extremes = F.min("place.id"), F.max("place.id"), F.max("place.repeat"), F.max("line")
+    first_id, last_id, last_repeat, last_line = (n or 0 for n in lines.select(*extremes).first())
+    if (last_id - first_id + 1) * (last_repeat + 1) * (last_line + 1) < 2**63:
+        row = (F.col("place.id") - first_id) * (last_repeat + 1) + F.col("place.repeat")
+        return lines.withColumn("node", row * (last_line + 1) + F.col("line"))
+    ordered = lines.orderBy("place.id", "place.repeat", "line")
+    return store(ordered.withColumn("node", F.monotonically_increasing_id()), "ordered-lines")
+
+
+def _split_off_copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first line of each distinct token set, and the `node` of every other line."""
+    sets = lines.groupBy("digest").agg(F.min("node").alias("first"), F.count("*").alias("lines"))
+    repeated = broadcast_if_small(store(sets.where("lines > 1").drop("lines"), "repeated-lines"))
+    copies = store(lines.join(repeated, "digest").where("node > first").select("node"), "copies")
+    if fits_broadcast(copies):
+        return lines.join(F.broadcast(copies), "node", "left_anti"), copies
+    return store(lines.join(copies, "node", "left_anti"), "distinct-lines"), copies
+
+
+def _matched(
+    nodes: DataFrame, lines: DataFrame, texts: DataFrame, threshold: Fraction, chunk_rows: int
+) -> DataFrame:
+    """Each of the distinct `nodes` that is similar to a lower one."""
     entries = nodes.select("node", "size", "bitmap", F.posexplode("prefix").alias("at", "bucket"))
     largest = bucket_search.largest_partner(threshold, F.col("at"))
     can_meet = F.shiftrightunsigned("bucket", _LEVEL_SHIFT) > _LEVELS_PER_DOUBLING
@@ -158,27 +171,27 @@ def _matched(nodes: DataFrame, texts: DataFrame, threshold: Fraction, chunk_rows
     members, matched = entries.withColumn("probing", F.lit(True)), []
     for effort in bucket_search.efforts():
         found = bucket_search.find_candidates(members, threshold, effort, chunk_rows)
-        spelled = _spell(found.pairs, nodes, texts)
+        spelled = _spell(found.pairs, lines, texts)
         verified = bucket_search.confirm(found.pairs, spelled, 1, threshold)
         matched.append(store(verified.select("node"), "similar-lines"))
         unsettled = found.unfinished.join(broadcast_if_small(matched[-1]), "node", "left_anti")
         unsettled = store(unsettled.withColumn("probing", F.lit(True)), "unsettled-lines")
         if not unsettled.count():
-            return broadcast_if_small(reduce(DataFrame.union, matched))
+            return reduce(DataFrame.union, matched)
         buckets = store(unsettled.select("bucket").distinct(), "open-buckets")
         entries = store(entries.join(broadcast_if_small(buckets), "bucket"), "open-entries")
         members = entries.join(broadcast_if_small(unsettled), ["bucket", "node"], "left")
         members = members.fillna(False, ["probing"])
 
 
-def _spell(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def _spell(pairs: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
     """The `text` of each `node` in a pair. A document is split once for all its lines."""
     paired = store(pairs.select(F.explode(F.array("node", "partner")).alias("node")), "paired")
-    located = nodes.join(broadcast_if_small(paired), "node", "left_semi").select("node", "first.*")
+    located = lines.join(broadcast_if_small(paired), "node", "left_semi")
     wanted = located.groupBy("place").agg(F.collect_list(F.struct("node", "line")).alias("wanted"))
 
-    def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda own: F.struct(own.node, lines[own.line]))
+    def pick(split: Column) -> Column:
+        return F.transform("wanted", lambda own: F.struct(own.node, split[own.line]))
 
     joined = texts.join(broadcast_if_small(store(wanted, "wanted-lines")), "place")
     picked = joined.select(F.inline(let(F.split("text", "\n"), pick))).toDF("node", "text")
