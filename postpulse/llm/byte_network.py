@@ -11,6 +11,7 @@ from postpulse.llm.packed import bounds_of, flat_bytes, owners, ranges
 
 CHUNK_BYTES = 256
 OVERLAP_BYTES = 16
+LONG_TEXT_BYTES = 256 << 10
 
 # No UTF-8 text has this byte. It fills up the one chunk of a short text.
 _PADDING = 0xFF
@@ -105,15 +106,24 @@ def train(
     batch_rows: int = 32,
     learning_rate: float = 0.04,
     seed: int = 0,
+    long_bytes: int = LONG_TEXT_BYTES,
 ) -> ByteNetwork:
-    """Adam (Kingma and Ba, 2015) on random batches, with a rate that falls to 0 in `steps`."""
+    """Adam (Kingma and Ba, 2015) on random batches, with a rate that falls to 0 in `steps`.
+
+    Texts are used whole. One of n times `long_bytes` is drawn n times less often than a short one,
+    so a step reads at most `batch_rows * long_bytes` on average.
+    """
     if not len(labels):
         return network
     random = np.random.default_rng(seed)
+    thinning, lengths = random.spawn(1)[0], np.diff(flat_bytes(texts.fill_null(""))[1])
     network = ByteNetwork(*(values.copy() for values in network))
     means, squares = ([np.zeros(values.shape) for values in network] for _ in range(2))
     for step in range(1, steps + 1):
         rows = random.integers(len(labels), size=batch_rows)
+        rows = rows[thinning.random(batch_rows) * lengths[rows] <= long_bytes]
+        if not len(rows):
+            continue
         gradient = network.gradient(texts.take(rows), labels[rows])
         rate = learning_rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for values, slope, mean, square in zip(network, gradient, means, squares):

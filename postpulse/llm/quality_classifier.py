@@ -3,11 +3,11 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.byte_network import ByteNetwork, train
-from postpulse.llm.corpus import whole_text
+from postpulse.llm.corpus import store, whole_text
 from postpulse.llm.packed import pieces
 
 MAX_TRAINING_ROWS = 6000
@@ -36,12 +36,7 @@ def fit_quality_model(
     present = targets.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = F.broadcast(present.orderBy(*shuffled).limit(max_rows))
     examples = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
-
-    order = [*shuffled, F.xxhash64("text")]
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    fitting = examples.where(F.octet_length("text") <= max_bytes).orderBy(*order).limit(max_rows)
-    sized = fitting.withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
-    sample = sized.where(F.col("bytes") <= max_bytes).select("text", "target").toArrow()
+    sample = _first_examples(examples, shuffled, max_rows, max_bytes)
     texts, wanted = sample["text"].combine_chunks(), sample["target"].to_numpy()
     return train(ByteNetwork.untrained(seed=seed), texts, wanted, steps, seed=seed)
 
@@ -59,3 +54,22 @@ def score_quality(docs: DataFrame, model: ByteNetwork) -> DataFrame:
 
     # Otherwise Spark may copy the call into each expression or filter that uses the score.
     return docs.withColumn("score", score.asNondeterministic()("text"))
+
+
+def _first_examples(
+    examples: DataFrame, order: list[Column], max_rows: int, max_bytes: int
+) -> pa.Table:
+    """The first rows within both bounds. Only their sizes meet until they are known to fit."""
+    described = {
+        "row": F.monotonically_increasing_id(),
+        "digest": F.xxhash64("text"),
+        "bytes": F.octet_length("text"),
+    }
+    stored = store(examples.withColumns(described).where(F.col("bytes") <= max_bytes), "examples")
+    so_far = Window.orderBy(*order, "digest").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = stored.drop("text").orderBy(*order, "digest").limit(max_rows)
+    ranked = sizes.select(
+        "row", F.row_number().over(so_far).alias("rank"), F.sum("bytes").over(so_far).alias("total")
+    )
+    fitting = F.broadcast(ranked.where(F.col("total") <= max_bytes))
+    return stored.join(fitting, "row").select("rank", "text", "target").toArrow().sort_by("rank")

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from postpulse.llm import queries
-from postpulse.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_chunks
+from postpulse.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_chunks, train
 from postpulse.llm.quality_classifier import fit_quality_model, score_quality
 from tests.llm.support import documents, text_of
 from tests.support import frame, rows_of, sample_data
@@ -60,6 +60,35 @@ def test_training_keeps_to_its_bounds(spark, monkeypatch, bound):
     assert fit_quality_model(docs, labels, **bound).to_pylist() == ["ten bytes!"] * 5
 
 
+def test_a_very_long_text_is_trained_on_whole_but_seldom(monkeypatch):
+    seen, gradient = [], ByteNetwork.gradient
+
+    def noting(network, texts, labels):
+        seen.extend(map(len, texts.to_pylist()))
+        return gradient(network, texts, labels)
+
+    monkeypatch.setattr(ByteNetwork, "gradient", noting)
+    texts, labels = pa.array(["short", "x" * 50_000]), np.array([1.0, 0.0])
+    train(ByteNetwork.untrained(), texts, labels, steps=50, long_bytes=1000)
+    assert set(seen) == {5, 50_000} and seen.count(50_000) < seen.count(5) / 20
+
+
+def test_training_goes_on_when_a_step_draws_no_text():
+    texts = pa.array(["x" * 50_000])
+    network = train(ByteNetwork.untrained(), texts, np.ones(1), steps=50, long_bytes=500)
+    assert network.probabilities(texts)[0] > 0.5
+
+
+def test_the_model_does_not_depend_on_the_partitioning(spark):
+    docs = documents(spark, ((n % 30, text_of(n, 40)) for n in range(60)))
+    labels = frame(spark, ((n, n % 2) for n in range(30)), LABELS)
+    one, many = (
+        fit_quality_model(docs.repartition(parts), labels, max_bytes=5000, steps=5)
+        for parts in (1, 7)
+    )
+    assert one.weights.any() and all(map(np.array_equal, one, many))
+
+
 def test_without_labels_every_score_is_one_half(spark):
     docs = documents(spark, [(1, "text")])
     model = fit_quality_model(docs, frame(spark, [], LABELS))
