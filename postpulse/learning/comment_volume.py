@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +10,7 @@ from postpulse.campaign import TRAINING_END
 from postpulse.functions.text import distinct_words, or_empty
 from postpulse.functions.times import Moment, from_epoch
 from postpulse.learning.common import Evaluation, Fitting, ridge, save_evaluation, split_by_time
+from postpulse.learning.linear import fit_linear
 from postpulse.storage.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -30,8 +31,9 @@ def train_model(posts: DataFrame, folder: str, fitting: Fitting = FITTING) -> Pi
         blanks = posts.sparkSession.range(fitting.min_posts)
         examples = blanks.selectExpr("array('') AS terms", "0D AS label")
     regression = ridge(examples, _PENALTY, maxIter=fitting.max_passes, tol=1e-5)
-    model = Pipeline(stages=[fitting.counter("terms", kinds=3), regression]).fit(examples)
-    fitting.report("volume model", model.stages[-1].summary.totalIterations < fitting.max_passes)
+    encoders = [fitting.counter("terms", kinds=3)]
+    model, settled = fit_linear(examples, encoders, regression, fitting.gradient_bytes)
+    fitting.report("volume model", settled)
     model.save(f"{folder}/model")
     return model
 

@@ -22,11 +22,14 @@ class Fitting:
         max_passes: Fitting ends after so many passes, with a warning if it has not settled.
         min_posts: A feature must occur in so many posts; fewer teach only noise.
         slots: Every term is hashed to one of so many features, however many terms there are.
+        gradient_bytes: A linear model whose passes could send more than this to the driver is
+            fitted with its weights sharded over the executors.
     """
 
     max_passes: int
     min_posts: int = 2
     slots: int = 2**20
+    gradient_bytes: int = 128 << 20
 
     def slot(self, term: ColumnOrName) -> Column:
         """The term's feature."""

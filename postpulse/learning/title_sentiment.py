@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from postpulse.functions import ColumnOrName
 from postpulse.functions.text import is_blank, words
 from postpulse.functions.times import Moment
 from postpulse.learning.common import Evaluation, Fitting, save_evaluation, split_by_time
+from postpulse.learning.linear import fit_linear
 from postpulse.storage.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -44,21 +45,21 @@ def train_classifier(rated: DataFrame, folder: str, fitting: Fitting = FITTING)
     examples = checkpoint(_with_terms(rated, "title").select("_terms", number).union(prior))
     # Hashing is a stage of the model, so that the saved model knows its number of slots.
     hashed = f"transform(_terms, term -> string(pmod(xxhash64(term), {fitting.slots})))"
-    stages = [
+    encoders = [
         SQLTransformer(statement=f"SELECT *, {hashed} AS _slots FROM __THIS__"),
         fitting.counter("_slots"),
-        LogisticRegression(
-            labelCol="class",
-            rawPredictionCol="",
-            probabilityCol="",
-            regParam=_PENALTY / examples.count(),
-            standardization=False,
-            maxIter=fitting.max_passes,
-            tol=1e-4,
-        ),
     ]
-    model = Pipeline(stages=stages).fit(examples)
-    fitting.report("classifier", model.stages[-1].summary.totalIterations < fitting.max_passes)
+    regression = LogisticRegression(
+        labelCol="class",
+        rawPredictionCol="",
+        probabilityCol="",
+        regParam=_PENALTY / examples.count(),
+        standardization=False,
+        maxIter=fitting.max_passes,
+        tol=1e-4,
+    )
+    model, settled = fit_linear(examples, encoders, regression, fitting.gradient_bytes)
+    fitting.report("classifier", settled)
     model.save(f"{folder}/model")
     return TitleClassifier(folder)
 
