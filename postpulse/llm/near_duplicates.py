@@ -9,12 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm import bucket_search
 from postpulse.llm.corpus import attach, spare_name, store, with_place
-from postpulse.llm.packed import Words, as_lists, owners, pieces
+from postpulse.llm.packed import Words, as_lists, bounds_of, owners, pieces
 from postpulse.llm.similarity_sketch import band_keys, rows_per_band, shingle_sets, sketch
 from postpulse.operators.graphs import connected_components
 from postpulse.operators.joins import broadcast_if_small
@@ -120,19 +120,24 @@ def _components(nodes: DataFrame, placed: DataFrame, likeness: Likeness) -> Data
         bucket_search.largest_partner(threshold, F.lit(0)).alias("largest"),
         F.lit(True).alias("probing"),
     )
+
+    def link(pairs: DataFrame, components: DataFrame) -> DataFrame:
+        links = store(bucket_search.confirm(pairs, suspects, likeness.shingle, threshold), "links")
+        return _connect(links.union(components)) if links.count() else components
+
     components = nodes.select("node", F.col("node").alias("component")).limit(0)
     for effort in bucket_search.efforts():
         found = bucket_search.find_candidates(members, threshold, effort, likeness.chunk_rows)
-        verified = bucket_search.confirm(found.pairs, suspects, likeness.shingle, threshold)
-        links = store(verified, "links")
-        if links.count():
-            components = _connect(links.union(components))
+        components = link(found.pairs, components)
         unfinished = store(found.unfinished.select("bucket").distinct(), "unfinished")
         members = members.join(broadcast_if_small(unfinished), "bucket")
         members = store(_still_apart(members, components), "open-buckets")
         if not members.count():
             return components
-        members = _without_hopeless(members, suspects, likeness)
+        if _crowded(members, likeness).count():
+            members = _without_hopeless(members, suspects, likeness)
+            components = link(_pairs_with_typical(members, likeness), components)
+            members = _within_reach(store(_still_apart(members, components), "open-buckets"))
 
 
 def _connect(links: DataFrame) -> DataFrame:
@@ -190,34 +195,95 @@ def _still_apart(members: DataFrame, components: DataFrame) -> DataFrame:
     return ranked.join(broadcast_if_small(mixed), "bucket").withColumns(roles).drop("main")
 
 
+def _crowded(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each `bucket` of more than one chunk, with its `crowd` of members and their `least` size."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("size").alias("least"))
+    return sizes.where(F.col("crowd") > likeness.chunk_rows)
+
+
 def _without_hopeless(members: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
-    """Drop from crowded buckets the nodes with too many shingles of their own to match anyone.
+    """Drop from crowded buckets the nodes that cannot match anyone by common shingles alone.
 
     Around a huge group of near copies lie many texts that just fail to match. Each would have to
-    be compared with the whole group. But a shingle that no other member has is in no overlap, so
+    be compared with the whole group. Instead, the nodes that share a rare shingle meet in a new,
+    small bucket. That leaves to the crowd the pairs with no rare shingle in their overlap, so
     counting those bounds the size of a partner, as a position does in the positional filter.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("size").alias("least"))
-    crowded = store(sizes.where(F.col("crowd") > likeness.chunk_rows), "crowded")
-    if not crowded.count():
-        return members
-    shingle, threshold = likeness.shingle, bucket_search.exact_threshold(likeness.similarity)
+    threshold = bucket_search.exact_threshold(likeness.similarity)
+    crowded = store(_crowded(members, likeness), "crowded")
+    marked = members.join(broadcast_if_small(crowded), "bucket", "left")
+    crowding = store(marked.where("crowd IS NOT NULL").dropDuplicates(["node"]), "crowding")
+    texts = suspects.join(broadcast_if_small(crowding.select("node")), "node", "left_semi")
+    rare = store(_rare_shingles(texts.select("node", "text"), likeness), "rare-shingles")
+
+    meeting = (
+        rare.where("users > 1")
+        .join(crowding.drop("bucket"), "node")
+        .withColumn("largest", bucket_search.largest_partner(threshold, F.col("position")))
+        .where(F.col("largest") * threshold.denominator >= F.col("size") * threshold.numerator)
+    )
+    totals = store(rare.groupBy("node").agg(F.sum("count").alias("count")), "rare-counts")
+    # The members of other buckets were not counted, so the bound does not hold there.
+    bound = F.when(F.isnotnull("crowd"), bucket_search.largest_partner(threshold, F.col("count")))
+    staying = (
+        marked.join(broadcast_if_small(totals), "node", "left")
+        .withColumn("largest", F.least("largest", bound))
+        .where("crowd IS NULL OR largest >= least")
+    )
+    return store(staying.select(members.columns).union(meeting.select(members.columns)), "open")
+
 
-    def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rare_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each `node`'s shingles that less than a chunk of these texts have.
+
+    Shingles that the very same texts have form one `bucket`, with their `count` and the number of
+    those `users`. `position` counts the node's shingles before them, when the rarest come first.
+    """
+    shingle = likeness.shingle
+
+    def list_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in pieces(batches):
             sets = shingle_sets(Words(rows["text"], lower=True), shingle)
-            items, first, uses = np.unique(sets.items, return_index=True, return_counts=True)
-            user = rows["node"].take(owners(sets.bounds)[first])
-            yield pa.record_batch({"shingle": items.view(np.int64), "uses": uses, "node": user})
+            items, uses = np.unique(sets.items, return_counts=True)
+            users = rows["node"].take(owners(sets.bounds)[np.argsort(sets.items)])
+            nodes = as_lists(users, bounds_of(uses))
+            yield pa.record_batch({"shingle": items.view(np.int64), "nodes": nodes})
+
+    used = texts.mapInArrow(list_users, "shingle long, nodes array<long>")
+    totals = used.groupBy("shingle").agg(F.sum(F.size("nodes")).alias("uses"))
+    common = store(totals.where(F.col("uses") >= likeness.chunk_rows).select("shingle"), "common")
+    rare = used.join(broadcast_if_small(common), "shingle", "left_anti")
+    users = F.sort_array(F.flatten(F.collect_list("nodes"))).alias("nodes")
+    buckets = rare.groupBy("shingle").agg(users).groupBy("nodes").count()
+    entries = buckets.select(
+        F.xxhash64("nodes").alias("bucket"),
+        F.size("nodes").alias("users"),
+        "count",
+        F.explode("nodes").alias("node"),
+    )
+    rarest_first = Window.partitionBy("node").orderBy("users", "bucket")
+    so_far = F.sum("count").over(rarest_first.rowsBetween(Window.unboundedPreceding, 0))
+    return entries.withColumn("position", so_far - F.col("count"))
 
-    marked = members.join(broadcast_if_small(crowded), "bucket", "left")
-    crowding = broadcast_if_small(marked.where("crowd IS NOT NULL").select("node"))
-    texts = suspects.join(crowding, "node", "left_semi").select("node", "text")
-    used = texts.mapInArrow(count_uses, "shingle long, uses long, node long")
-    totals = used.groupBy("shingle").agg(F.sum("uses").alias("uses"), F.min("node").alias("node"))
-    own = store(totals.where("uses = 1").groupBy("node").count(), "own-shingles")
-    # The members of other buckets were not counted, so the bound does not hold there.
-    bound = F.when(F.isnotnull("crowd"), bucket_search.largest_partner(threshold, F.col("count")))
-    largest = F.least("largest", bound)
-    bounded = marked.join(broadcast_if_small(own), "node", "left").withColumn("largest", largest)
-    return store(bounded.where("crowd IS NULL OR largest >= least").select(members.columns), "open")
+
+def _pairs_with_typical(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pair each `node` of a crowd with its most typical member, if that is a possible `partner`.
+
+    That member has many common shingles and few rare ones. A copy that matches little else but
+    the original would otherwise have to search the whole crowd for it.
+    """
+    crowded = store(_crowded(members, likeness).select("bucket"), "crowded")
+    crowds = members.join(broadcast_if_small(crowded), "bucket")
+    best = F.max(F.struct("largest", "node", "size", "rank")).alias("typical")
+    typical = store(crowds.groupBy("bucket").agg(best), "typical")
+    pairs = crowds.join(broadcast_if_small(typical), "bucket").where(
+        "rank != typical.rank AND size <= typical.largest AND typical.size <= largest"
+    )
+    return store(pairs.selectExpr("node", "typical.node AS partner").distinct(), "candidates")
+
+
+def _within_reach(members: DataFrame) -> DataFrame:
+    """Leave out the members that do not probe and are too large for all that do."""
+    reach = members.where("probing").groupBy("bucket").agg(F.max("largest").alias("reach"))
+    marked = members.join(broadcast_if_small(store(reach, "reach")), "bucket")
+    return marked.where("probing OR size <= reach").drop("reach")

@@ -1,10 +1,12 @@
 """Sketches, and groups of near duplicates against a comparison of all pairs."""
 
+import random
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from postpulse.llm import bucket_search
 from postpulse.llm.near_duplicates import (
     Likeness,
     _without_hopeless,
@@ -82,6 +84,25 @@ def test_a_text_that_is_hopeless_in_a_crowd_can_still_meet_its_twin_elsewhere(sp
     assert rows_of(left) == [(*place, 96, 120) for place in places if place != (7, 2)]
 
 
+def test_a_crowd_of_edited_copies_is_settled_without_searching_it_again(spark, monkeypatch):
+    # Made-up copies of one text. Each edit recurs in a few of them, so few shingles are unique.
+    base, draw = prose(1, 150), random.Random(1)
+    edits = [(draw.randrange(150), word) for word in prose(2, 900)]
+    copies = [dict(draw.sample(edits, 1 + number % 5)) for number in range(900)]
+    texts = [" ".join(own.get(*place) for place in enumerate(base)) for own in [*copies, {}]]
+    deal_tiles, dealt = bucket_search._deal_tiles, []
+
+    def counting(*arguments):
+        tiles = deal_tiles(*arguments)
+        dealt.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(bucket_search, "_deal_tiles", counting)
+    found = find_near_duplicates(documents(spark, enumerate(texts)))
+    assert rows_of(found) == groups_of(texts, 5, 80)
+    assert sum(dealt[1:]) < dealt[0]
+
+
 def test_one_row_of_each_group_stays_also_where_ids_repeat_or_are_null(spark):
     one, other, third = (text_of(seed, 80) for seed in range(3))
     rows = [(5, one), (5, one), (5, other), (None, one), (9, f"{one} more"), (None, third)]
