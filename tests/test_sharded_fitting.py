@@ -24,15 +24,18 @@ def rated(spark, monkeypatch):
     return frame(spark, rows + [(title, 0) for title in ODD_TITLES], "title string, label int")
 
 
-def test_a_sharded_classifier_takes_the_same_steps_and_warns_if_cut_short(rated, out, caplog):
+@pytest.mark.parametrize(("passes", "warnings"), [(3, 2), (26, 0)], ids=["short", "settled"])
+def test_a_sharded_classifier_takes_the_same_steps_and_warns_if_cut_short(
+    rated, out, caplog, passes, warnings
+):
     def fit(gradient_bytes):
-        fitting = replace(title_sentiment.FITTING, max_passes=26, gradient_bytes=gradient_bytes)
+        fitting = replace(title_sentiment.FITTING, max_passes=passes, gradient_bytes=gradient_bytes)
         title_sentiment.train_classifier(rated, f"{out}/{gradient_bytes}", fitting)
         model = PipelineModel.load(f"{out}/{gradient_bytes}/model").stages[-1]
         return np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
 
     assert fit(0) == pytest.approx(fit(2**30), abs=1e-6)
-    assert caplog.text.count("had not settled after 26 passes") == 2
+    assert caplog.text.count(f"had not settled after {passes} passes") == warnings
 
 
 @pytest.mark.parametrize("count", [3, 303], ids=["fewer posts than tasks", "all"])
